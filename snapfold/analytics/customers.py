@@ -29,11 +29,12 @@ def customer_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def customer_value(snapshots: DataFrame) -> DataFrame:
-    """``customer_totals`` ranked by revenue over all customers, with the revenue down to each rank."""
+    """``customer_totals`` ranked by revenue, with the revenue from the top down to each rank."""
     customers = materialize(customer_totals(snapshots), "customers")
     sortable = customers.withColumn("richest_first", F.bitwise_not("revenue_cents"))
     order = GroupOrder(sortable, [], ["richest_first", "customer_id"])
-    return order.scan(sortable, ahead=count_before(), cents_ahead=sum_before("revenue_cents")).select(
+    ranked = order.scan(sortable, ahead=count_before(), cents_ahead=sum_before("revenue_cents"))
+    return ranked.select(
         *customers.columns,
         (F.col("ahead") + 1).alias("revenue_rank"),
         (F.col("cents_ahead") + F.col("revenue_cents")).alias("running_cents"),
@@ -41,7 +42,7 @@ def customer_value(snapshots: DataFrame) -> DataFrame:
 
 
 def customer_cohorts(snapshots: DataFrame) -> DataFrame:
-    """Of the customers who first ordered in a month, how many ordered in each month from then on."""
+    """Of the customers who first ordered in a month, how many ordered in each later month."""
     # A customer's months, and a cohort's rows, number no more than the months of the calendar.
     months = F.collect_set(utc_month("created_time")).alias("months")
     activity = (

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from snapfold.functions.json_text import STRICT_JSON, opens_array
 from snapfold.operators.joins import join_on
@@ -36,12 +36,13 @@ def undeclared_fields(files: DataFrame, schema: DocumentSchema) -> DataFrame:
     )
 
 
+def _without_array(data_type: DataType) -> DataType:
+    return data_type.elementType if isinstance(data_type, ArrayType) else data_type
+
+
 def _undeclared_paths(text: Column, declared: StructType, prefix: str) -> Column:
     """The undeclared paths in the JSON text of one object, or of an array of objects."""
-    levels = {
-        field.name: field.dataType.elementType if isinstance(field.dataType, ArrayType) else field.dataType
-        for field in declared
-    }
+    levels = {field.name: _without_array(field.dataType) for field in declared}
 
     def within(members: Column) -> Column:
         names = F.array_except(F.map_keys(members), F.lit(declared.names))
@@ -126,11 +127,9 @@ def _count_value_kinds(lines: DataFrame) -> DataFrame:
                 except (ValueError, RecursionError):
                     continue
                 counts.update(seen.items())
-            rows = [
-                {"names": [name.encode(errors="replace") for name in names], "kinds": kinds, "lines": n}
-                for (names, kinds), n in counts.items()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, layout)
+            paths = [[name.encode(errors="replace") for name in names] for names, _ in counts]
+            kinds = [kinds for _, kinds in counts]
+            yield pa.record_batch([paths, kinds, list(counts.values())], schema=layout)
 
     layout = pa.schema({"names": pa.list_(pa.string()), "kinds": pa.int32(), "lines": pa.int64()})
     return lines.select("body").mapInArrow(count, "names array<string>, kinds int, lines bigint")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.money import total
@@ -36,9 +36,9 @@ def shipment_status_mismatches(snapshots: DataFrame) -> DataFrame:
     """The current orders whose status does not follow from those of their shipments.
 
     An order agrees if all its shipments have its status, or if its status is 'PARTIALLY-' and the
-    furthest one's. Cancelled orders and unknown shipment statuses are not judged.
+    furthest one's. Cancelled orders and unknown shipment statuses are left out.
     """
-    stages = F.transform("shipments.shipment_status", lambda status: stage_of(status, SHIPMENT_STAGES))
+    stages = F.transform("shipments.shipment_status", lambda each: stage_of(each, SHIPMENT_STAGES))
     orders = current_orders(snapshots.withColumn("stages", stages)).select(
         "order_id",
         "order_status",
@@ -51,31 +51,32 @@ def shipment_status_mismatches(snapshots: DataFrame) -> DataFrame:
     return orders.where(furthest.isNotNull() & ~(is_canceled() | is_uniform | is_partial))
 
 
-def fulfilment_reconciliation(snapshots: DataFrame) -> DataFrame:
-    """Per current order and listing: the units ordered, shipped and delivered, and the verdict."""
-    listing = ["seller_id", "seller_sku", "variant_id"]
+def _goods_entries() -> Column:
+    """An order's items and shipped lines in one array, so that they can meet without a join."""
 
-    def entry(seller, goods, is_line: bool, status):
+    def entry(seller_id: Column, goods: Column, is_line: bool) -> Column:
+        is_delivered = goods["line_status"] == "DELIVERED" if is_line else F.lit(False)
         return F.struct(
-            seller.alias("seller_id"),
+            seller_id.alias("seller_id"),
             *[goods[name].alias(name) for name in ("seller_sku", "variant_id", "quantity")],
             F.lit(is_line).alias("is_line"),
-            status.alias("line_status"),
+            is_delivered.alias("is_delivered"),
         )
 
-    def lines_of(shipment):
-        return F.transform(
-            shipment["lines"],
-            lambda line: entry(shipment["seller_id"], line, True, line["line_status"]),
-        )
+    def lines_of(shipment: Column) -> Column:
+        return F.transform(shipment["lines"], lambda line: entry(shipment["seller_id"], line, True))
 
-    # Items and lines go into one array, so that they meet in one aggregation and not in a join.
-    no_status = F.lit(None).cast("string")
-    ordered = F.transform("items", lambda item: entry(item["seller_id"], item, False, no_status))
+    ordered = F.transform("items", lambda item: entry(item["seller_id"], item, False))
     shipped = F.flatten(F.array_compact(F.transform("shipments", lines_of)))
-    entries = F.flatten(F.array_compact(F.array(ordered, shipped)))
+    return F.flatten(F.array_compact(F.array(ordered, shipped)))
+
+
+def fulfilment_reconciliation(snapshots: DataFrame) -> DataFrame:
+    """Per current order and listing: the units ordered, shipped and delivered, and the verdict."""
+    listing = ["seller_id", "seller_sku", "variant_id"]
     is_line, quantity = F.col("is_line"), F.col("quantity")
-    ordered_units, shipped_units = total(F.when(~is_line, quantity)), total(F.when(is_line, quantity))
+    ordered_units = total(F.when(~is_line, quantity))
+    shipped_units = total(F.when(is_line, quantity))
     verdict = (
         F.when(F.bool_and(is_line), "not_ordered")
         .when(~F.bool_or(is_line), "not_shipped")
@@ -85,12 +86,12 @@ def fulfilment_reconciliation(snapshots: DataFrame) -> DataFrame:
     )
     return (
         current_orders(snapshots, [*listing, "quantity"])
-        .select("order_id", F.inline(entries))
+        .select("order_id", F.inline(_goods_entries()))
         .groupBy("order_id", *listing)
         .agg(
             ordered_units.alias("ordered_units"),
             shipped_units.alias("shipped_units"),
-            total(F.when(F.col("line_status") == "DELIVERED", quantity)).alias("delivered_units"),
+            total(F.when(F.col("is_delivered"), quantity)).alias("delivered_units"),
             verdict.alias("fulfilment"),
         )
     )

@@ -1,4 +1,4 @@
-"""What orders look like now, what they looked like before, and how they got from one to the other."""
+"""What orders look like now, what they looked like before, and what changed in between."""
 
 from datetime import datetime
 
@@ -39,7 +39,8 @@ def current_order_items(snapshots: DataFrame) -> DataFrame:
 
 def shipment_lines(snapshots: DataFrame) -> DataFrame:
     """The lines of each order's current shipments. A shipment without lines has line_index -1."""
-    shipments = flatten_children(current_orders(snapshots), "shipments", ORDER_KEY, "shipment_index")
+    orders = current_orders(snapshots)
+    shipments = flatten_children(orders, "shipments", ORDER_KEY, "shipment_index")
     return shipments.select("*", F.posexplode_outer("lines").alias("line_index", "line")).select(
         "order_id",
         "shipment_index",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapfold.functions.times import instant, seconds_between, utc_week
 from snapfold.models.snapshots import VERSION, histories, is_canceled, stage_of, versions
-from snapfold.operators.ordered import max_before, previous
+from snapfold.operators.ordered import GroupOrder, max_before, previous
 from snapfold.operators.ranks import describe_groups
 from snapfold.operators.runs import collapse_runs
 from snapfold.operators.walks import arrival_probabilities
@@ -39,7 +39,7 @@ def order_funnel(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _status_histories(snapshots: DataFrame):
+def _status_histories(snapshots: DataFrame) -> tuple[DataFrame, GroupOrder]:
     return histories(snapshots.where(F.col("order_status").isNotNull()), "order_status")
 
 

@@ -23,7 +23,7 @@ _SELLER_SALE = ("seller_id", "quantity", "sale_price")
 
 
 def daily_revenue(snapshots: DataFrame) -> DataFrame:
-    """Orders, cancellations and revenue per day of creation, with the revenue of the last 7 days."""
+    """Orders, cancellations and revenue per day of creation, and the last 7 days' revenue."""
     orders = current_orders(snapshots.withColumn("amount", order_amount()))
     days = (
         orders.where(F.col("created_time").isNotNull())
@@ -155,7 +155,11 @@ def price_at_order_time(snapshots: DataFrame, offers: DataFrame) -> DataFrame:
     """Each current item's price, against that of its offer when the order was placed."""
     orders = current_orders(snapshots, ["offer_id", "sale_price"])
     charged = items_of(orders.where(F.col("created_time").isNotNull())).select(
-        "order_id", "item_index", "offer_id", "created_time", cents("sale_price").alias("charged_cents")
+        "order_id",
+        "item_index",
+        "offer_id",
+        "created_time",
+        cents("sale_price").alias("charged_cents"),
     )
     offered = offers.select(
         "offer_id",

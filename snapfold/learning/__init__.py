@@ -1 +1 @@
-"""Models learned from order history. Those that predict are trained before a cut and tested after."""
+"""Models learned from order history. Those that predict learn before a cut in time only."""

@@ -20,7 +20,7 @@ _PRIOR_ORDERS = 25
 
 
 def cancellation_probabilities(snapshots: DataFrame, cut: datetime) -> DataFrame:
-    """For each finished order created from ``cut`` on, its outcome and predicted chance of cancelling.
+    """Each finished order created from ``cut`` on: its outcome, and its predicted chance.
 
     A logistic regression learns from the finished orders before the cut. It sees only what is known
     when an order is placed: its value, its size, the time of day and its sellers' earlier record.
@@ -48,7 +48,8 @@ def cancellation_probabilities(snapshots: DataFrame, cut: datetime) -> DataFrame
             "order_id", "canceled", "is_training", features.alias("features")
         )
         examples = materialize(examples, "examples")
-        training = examples.where("is_training").withColumn("label", F.col("canceled").cast("double"))
+        label = F.col("canceled").cast("double")
+        training = examples.where("is_training").withColumn("label", label)
         scored = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(examples)
         probability = vector_to_array(F.col("probability"))[1]
     return scored.where(~F.col("is_training")).select(

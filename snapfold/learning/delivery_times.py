@@ -28,7 +28,8 @@ def delivery_time_predictions(snapshots: DataFrame, cut: datetime) -> DataFrame:
 
     trust = F.count("*") / (F.count("*") + _PRIOR_DELIVERIES)
     sellers = training.groupBy("seller_id").agg((trust * (log_median - usual)).alias("slowness"))
-    return join_on(timed.where(F.col("paid_time") >= F.lit(cut)), sellers, ["seller_id"], "left").select(
+    later = timed.where(F.col("paid_time") >= F.lit(cut))
+    return join_on(later, sellers, ["seller_id"], "left").select(
         "order_id",
         "seller_id",
         F.col("hours").alias("actual_hours"),

@@ -13,6 +13,8 @@ from snapfold.workspace import materialize
 _SIGNALS = ("price", "quantity", "amount", "item_count", "update_count", "item_edits", "duration")
 # Signals are logarithms. Where nearly all orders agree, a doubling counts as one unit of surprise.
 _LEAST_UNIT = 0.7
+# A quantity below 1 is as surprising as this one.
+_IMPOSSIBLE_QUANTITY = 100
 
 
 def unusual_order_scores(snapshots: DataFrame) -> DataFrame:
@@ -29,18 +31,20 @@ def unusual_order_scores(snapshots: DataFrame) -> DataFrame:
     signals = _update_signals(snapshots).join(_item_signals(snapshots), "order_id", "left")
     signals = materialize(signals, "signals")
     normal = signals.agg(*[F.percentile_approx(name, [0.5, 0.95]) for name in _SIGNALS]).first()
-    surprises = {name: _surprise(name, *(span or (0.0, 0.0))) for name, span in zip(_SIGNALS, normal)}
+    surprises = [_surprise(name, *(span or (0.0, 0.0))) for name, span in zip(_SIGNALS, normal)]
 
-    score = F.sqrt(sum(surprise**2 for surprise in surprises.values()))
-    named = [F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()]
+    score = F.sqrt(sum(surprise**2 for surprise in surprises))
+    strongest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
     scored = signals.select(
         "order_id",
         score.alias("score"),
-        F.when(score > 0, F.greatest(*named)["name"]).alias("main_signal"),
+        F.when(score > 0, F.try_element_at(F.lit(list(_SIGNALS)), strongest)).alias("main_signal"),
         (-score).alias("highest_first"),
     )
-    ranked = GroupOrder(scored, [], ["highest_first", "order_id"]).scan(scored, above=count_before())
-    return ranked.select("order_id", (F.col("above") + 1).alias("unusual_rank"), "score", "main_signal")
+    order = GroupOrder(scored, [], ["highest_first", "order_id"])
+    return order.scan(scored, above=count_before()).select(
+        "order_id", (F.col("above") + 1).alias("unusual_rank"), "score", "main_signal"
+    )
 
 
 def _surprise(signal: str, median: float, high: float) -> Column:
@@ -48,11 +52,11 @@ def _surprise(signal: str, median: float, high: float) -> Column:
 
 
 def _item_signals(snapshots: DataFrame) -> DataFrame:
-    price = cents("sale_price")
+    price, quantity = cents("sale_price"), F.col("quantity")
     items = items_of(current_orders(snapshots, ["variant_id", "quantity", "sale_price"])).select(
         "order_id",
         "variant_id",
-        F.when(F.col("quantity") < 1, 100).otherwise(F.col("quantity")).alias("units"),
+        F.when(quantity < 1, _IMPOSSIBLE_QUANTITY).otherwise(quantity).alias("units"),
         F.when(price > 0, F.log(price)).when(price <= 0, 0.0).alias("log_price"),
         item_amount().alias("cents"),
     )

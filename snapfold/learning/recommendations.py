@@ -35,15 +35,16 @@ def variant_recommendations(snapshots: DataFrame, cut: datetime, count: int = 10
         .agg(F.min(kind).alias("kind")),
         "purchases",
     )
+    usual_kind = F.max(F.struct("count", "kind"))["kind"]
     variants = materialize(
         purchases.groupBy("variant_id", "kind")
         .count()
         .groupBy("variant_id")
-        .agg(F.max(F.struct("count", "kind"))["kind"].alias("kind"), F.sum("count").alias("buyers")),
+        .agg(usual_kind.alias("kind"), F.sum("count").alias("buyers")),
         "variants",
     )
     bought = purchases.drop("kind")
-    by_kind = _candidates(join_on(bought, variants, ["variant_id"]), variants, ["kind"], count)
+    by_kind = _candidates(bought, variants, ["kind"], count)
     overall = _candidates(bought, variants, [], count)
 
     all_purchases = max(purchases.count(), 1)
@@ -64,16 +65,26 @@ def variant_recommendations(snapshots: DataFrame, cut: datetime, count: int = 10
     )
 
 
-def _candidates(bought: DataFrame, variants: DataFrame, lists: Sequence[str], count: int) -> DataFrame:
-    """From each popularity list that a customer bought from, enough variants for ``count`` new ones.
+def _candidates(
+    bought: DataFrame, variants: DataFrame, lists: Sequence[str], count: int
+) -> DataFrame:
+    """For each popularity list that a customer bought from, rows that hold its best new variants.
 
-    Adds the number ``bought`` from the list, and the variant's ``share`` of the list's buyers.
+    Each of the first ``count`` new ones lies within ``count`` places of the list's start, or of a
+    bought variant near the start. Adds the number ``bought`` from the list, and the variant's
+    ``share`` of the list's buyers. Rows may repeat, and may name bought variants.
     """
     sortable = variants.withColumn("popular_first", -F.col("buyers"))
     ranked = GroupOrder(sortable, lists, ["popular_first", "variant_id"]).scan(
         sortable, place=count_before(), above=sum_before("buyers"), below=sum_after("buyers")
     )
+    shopper = ["customer_id", *lists]
+    holdings = join_on(bought, ranked, ["variant_id"]).select(*shopper, "place")
+    sizes = holdings.groupBy(*shopper).agg(F.count("*").alias("bought"))
+    early = join_on(holdings, sizes, shopper).where(F.col("place") < F.col("bought") + count)
+    anchors = early.unionByName(sizes.withColumn("place", F.lit(-1)))
+    places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
+
     share = F.col("buyers") / (F.col("above") + F.col("buyers") + F.col("below"))
-    places = F.explode(F.sequence(F.lit(0), F.col("bought") + count - 1)).alias("place")
-    wanted = bought.groupBy("customer_id", *lists).agg(F.count("*").alias("bought")).select("*", places)
+    wanted = anchors.withColumn("place", places)
     return join_on(wanted, ranked.withColumn("share", share), [*lists, "place"])

@@ -20,11 +20,11 @@ def customer_segments(
     K-means runs on the standardised logarithms of the three. It can settle on a poor grouping, so
     the tightest of several seeded ``attempts`` is kept.
     """
-    zero = F.lit(0)
+    zero, days_ago = F.lit(0), F.datediff(F.lit(today), utc_date("last_order"))
     customers = materialize(
         customer_totals(snapshots).select(
             "customer_id",
-            F.greatest(F.datediff(F.lit(today), utc_date("last_order")), zero).alias("recency_days"),
+            F.greatest(days_ago, zero).alias("recency_days"),
             "order_count",
             F.greatest("revenue_cents", zero).alias("revenue_cents"),
         ),

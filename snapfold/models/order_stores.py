@@ -19,7 +19,7 @@ from snapfold.models.snapshots import HEADER, ITEM_FIELDS, LISTING_FIELDS, ORDER
 from snapfold.operators.joins import join_on
 from snapfold.session import cached, run_together
 from snapfold.sinks.incremental import IncrementalTable
-from snapfold.sinks.merges import insert_new, judge_versions, store_winners, upsert_latest
+from snapfold.sinks.merges import compare_versions, insert_new, store_winners, upsert_latest
 from snapfold.storage import child
 
 _LINE_KEY = (*ORDER_KEY, *ITEM_FIELDS)
@@ -33,8 +33,8 @@ class CurrentOrderStore:
 
     def merge(self, increment: int, snapshots: DataFrame) -> DataFrame:
         """Upsert the snapshots. Returns the ``merge_action`` for each order that they name."""
-        judged = upsert_latest(self.table, increment, order_states(snapshots), VERSION)
-        return judged.select("order_id", "merge_action")
+        compared = upsert_latest(self.table, increment, order_states(snapshots), VERSION)
+        return compared.select("order_id", "merge_action")
 
     def orders(self) -> DataFrame:
         """The latest header of every order."""
@@ -71,11 +71,11 @@ class WideStore:
     def merge(self, increment: int, snapshots: DataFrame) -> None:
         """Add new items, and renew the rows of orders whose header or shipments have changed."""
         states = order_states(snapshots)
-        with cached(judge_versions(self._latest, increment, states, VERSION)) as judged:
-            changes = self._changed_lines(increment, judged, item_rows(snapshots))
+        with cached(compare_versions(self._latest, increment, states, VERSION)) as compared:
+            changes = self._changed_lines(increment, compared, item_rows(snapshots))
             run_together(
                 snapshots.sparkSession,
-                lambda: store_winners(self._latest, increment, judged),
+                lambda: store_winners(self._latest, increment, compared),
                 lambda: self._lines.write(increment, changes),
             )
 
@@ -91,15 +91,15 @@ class WideStore:
         change = F.when(F.col("changed_in") == changed_in, F.col("row_change"))
         return lines.withColumn("row_change", change.otherwise("unchanged")).drop("changed_in")
 
-    def _changed_lines(self, increment: int, judged: DataFrame, items: DataFrame) -> DataFrame:
+    def _changed_lines(self, increment: int, compared: DataFrame, items: DataFrame) -> DataFrame:
         shown = [*HEADER, "shipments"]
         before = F.struct(*[F.col("stored")[name].alias(name) for name in shown])
         after = F.when(F.col("merge_action") == "ignored", before).otherwise(F.struct(*shown))
-        orders = judged.select(F.inline(F.array(after)), (after != before).alias("is_altered"))
+        orders = compared.select(F.inline(F.array(after)), (after != before).alias("is_altered"))
 
         lines = items.withColumn("is_stored", F.lit(False))
         if not self._lines.is_empty(before=increment):
-            stored = self._lines.read(before=increment, matching=judged.select(*ORDER_KEY))
+            stored = self._lines.read(before=increment, matching=compared.select(*ORDER_KEY))
             lines = lines.union(stored.select(*_LINE_KEY, F.lit(True)))
         lines = lines.groupBy(*_LINE_KEY).agg(F.max("is_stored").alias("is_stored"))
 

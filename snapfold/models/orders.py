@@ -116,14 +116,14 @@ def audit_tables(
     """
     implied = join_analyst_tables(orders, products, sellers, shipments)
     row = content_digest(implied.schema, WIDE_COLUMNS).alias("row")
-    balances = implied.select(row, F.lit(1).alias("side")).union(trusted.select(row, F.lit(-1)))
+    sides = implied.select(row, F.lit(1).alias("side")).union(trusted.select(row, F.lit(-1)))
     counted = {
         "order_rows": orders,
         "product_rows": products,
         "seller_rows": sellers,
         "shipment_rows": shipments,
         "wide_rows": trusted,
-        "mismatched_rows": balances.groupBy("row").agg(F.sum("side").alias("net")).where("net != 0"),
+        "mismatched_rows": sides.groupBy("row").agg(F.sum("side").alias("net")).where("net != 0"),
     }
     labels = [rows.select(F.lit(name).alias("label")) for name, rows in counted.items()]
     sizes = [F.count_if(F.col("label") == name).alias(name) for name in counted]

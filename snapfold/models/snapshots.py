@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions import as_column
 from snapfold.functions.money import amount_cents
 from snapfold.functions.times import instant
 from snapfold.operators.nested import flatten_children, only_fields
@@ -49,12 +48,14 @@ def is_canceled() -> Column:
 
 def stage_of(status: Column | str, stages: Sequence[str] = ORDER_STAGES) -> Column:
     """The place of a status among ``stages``, from 1; null if it is not exactly one of them."""
-    return F.nullifzero(F.array_position(F.lit(list(stages)), as_column(status))).cast("int")
+    places = F.map_from_arrays(F.lit(list(stages)), F.sequence(F.lit(1), F.lit(len(stages))))
+    return F.try_element_at(places, status)
 
 
 def status_at(stage: Column | str, stages: Sequence[str] = ORDER_STAGES) -> Column:
     """The inverse of ``stage_of``."""
-    return F.element_at(F.lit(list(stages)), as_column(stage))
+    # Given a constant array and a null index, plain element_at returns the last element.
+    return F.try_element_at(F.lit(list(stages)), stage)
 
 
 def versions(snapshots: DataFrame) -> DataFrame:

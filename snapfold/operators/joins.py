@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on ``keys`` with null matching null, and keep the left side's key columns.
 
     Use it wherever many left rows can share a key. Adaptive execution splits a skewed partition

@@ -8,6 +8,7 @@ plain window, wherever the cuts fall. If no group is too large, the plain window
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -198,4 +199,4 @@ class GroupOrder:
             )
             .collect()
         )
-        return [mark for before, mark in zip(marks, marks[1:]) if before.group_hash == mark.group_hash]
+        return [mark for before, mark in pairwise(marks) if before.group_hash == mark.group_hash]

@@ -33,7 +33,7 @@ def number_versions(
 def challenge(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Judge incoming rows against stored ones. Both sides hold at most one row per key.
+    """Compare incoming rows with stored ones. Both sides hold at most one row per key.
 
     Adds ``stored``, the stored row as a struct, and ``merge_action``: 'inserted' for a new key,
     'updated' for a strictly greater version, and otherwise 'ignored'.

@@ -14,7 +14,10 @@ _STEPS_PER_TABLE = 10
 
 
 def arrival_probabilities(
-    moves: DataFrame, outcomes: Mapping[str, str], steps: int, max_local_moves: int = MAX_LOCAL_MOVES
+    moves: DataFrame,
+    outcomes: Mapping[str, str],
+    steps: int,
+    max_local_moves: int = MAX_LOCAL_MOVES,
 ) -> DataFrame:
     """For each ``state``: its ``leaving_weight``, and the chance of each outcome after ``steps``.
 
@@ -25,9 +28,10 @@ def arrival_probabilities(
         max_local_moves: Up to this many moves are multiplied out in memory, which saves a join
             for each step. More are joined.
     """
-    ends = moves.select(F.col("source").alias("state"), "weight").union(moves.select("target", F.lit(0)))
+    moves = moves.withColumnRenamed("source", "state")
+    ends = moves.select("state", "weight").union(moves.select("target", F.lit(0)))
     states = ends.dropna().groupBy("state").agg(F.sum("weight").alias("leaving_weight"))
-    chain = join_on(states, moves.withColumnRenamed("source", "state"), ["state"], "left").select(
+    chain = join_on(states, moves, ["state"], "left").select(
         "state",
         "leaving_weight",
         F.coalesce("target", "state").alias("target"),
@@ -43,7 +47,9 @@ def arrival_probabilities(
     return _walk_by_joins(materialize(chain, "chain"), start, list(outcomes), steps)
 
 
-def _walk_by_joins(chain: DataFrame, start: DataFrame, names: Sequence[str], steps: int) -> DataFrame:
+def _walk_by_joins(
+    chain: DataFrame, start: DataFrame, names: Sequence[str], steps: int
+) -> DataFrame:
     chances = start
     for step in range(1, steps + 1):
         chances = (

@@ -4,7 +4,6 @@ A plan that runs a process lands its feed in a new data root within the shared f
 """
 
 import math
-from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,14 @@ from snapfold.models.base import Model
 from snapfold.models.events import EventModel
 from snapfold.models.offers import OfferModel
 from snapfold.models.orders import OrderModel
-from snapfold.models.snapshots import shipment_count
+from snapfold.models.snapshots import HEADER, shipment_count
 from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, read_published, rebuild
 from snapfold.schemas import DISPATCH_SCHEMA, EVENT_SCHEMA, OFFER_SCHEMA, ORDER_SCHEMA
 from snapfold.sinks.archive import compact_archive, quarantine, read_quarantine
 from snapfold.sources import feeds, replay
 from snapfold.sources.archive import read_archive, replay_archive
 from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
+from snapfold.sources.inferred import declared_text_fields, read_inferred
 from snapfold.sources.intake import file_bundles, json_lines
 from snapfold.storage import child
 from snapfold.streaming.drill import crash_before_commit
@@ -50,7 +50,9 @@ def _order_process(spark: SparkSession, processing_date: date = FILES_DATE) -> P
     )
 
 
-def _backfill(spark: SparkSession, process: Process, files: DataFrame, batches: int, **options) -> None:
+def _backfill(
+    spark: SparkSession, process: Process, files: DataFrame, batches: int, **options
+) -> None:
     """Land recorded files and drain them in about the given number of batches."""
     replay.land_files(files, process.data_root)
     files_per_batch = max(math.ceil(files.count() / batches), 1)
@@ -65,7 +67,7 @@ def order_stream_etl(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
 
 
 def order_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash and restart the main job; returns the orders, and their documents found in the archive."""
+    """Crash and restart the main job; returns the orders and their archived documents."""
     process, files = _order_process(spark), feeds.order_files(spark, data_dir)
     is_early = F.col("arrived_at") < datetime(2024, 5, 15, tzinfo=timezone.utc)
     replay.land_files(files.where(is_early), process.data_root)
@@ -85,11 +87,11 @@ def order_stream_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.restore_archive(feeds.archive_lines(spark, data_dir), process.folder("raw"))
     _backfill(spark, process, feeds.order_files(spark, data_dir), batches=1)
 
-    published = read_published(spark, process)
-    summary = published.tables["orders"].select("order_id", "order_status", "updated_at")
-    summary = summary.join(published.tables["shipments"].select("order_id", shipment_count()), "order_id")
-    for name, table in {"product_rows": published.tables["products"], "wide_rows": published.trusted}.items():
-        counts = table.groupBy("order_id").agg(F.count("*").alias(name))
+    tables = read_published(spark, process).all_tables()
+    summary = tables["orders"].select("order_id", "order_status", "updated_at")
+    summary = summary.join(tables["shipments"].select("order_id", shipment_count()), "order_id")
+    for name, table in {"product_rows": "products", "wide_rows": "trusted"}.items():
+        counts = tables[table].groupBy("order_id").agg(F.count("*").alias(name))
         summary = summary.join(counts, "order_id", "left").fillna({name: 0})
     return summary
 
@@ -129,7 +131,8 @@ def _run_own_model(rows: DataFrame, name: str, schema: DocumentSchema, model: Mo
 
 def custom_model_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream offers through the same runner, with their own schema and model."""
-    return _run_own_model(feeds.offer_snapshots(spark, data_dir), "offers", OFFER_SCHEMA, OfferModel())
+    offers = feeds.offer_snapshots(spark, data_dir)
+    return _run_own_model(offers, "offers", OFFER_SCHEMA, OfferModel())
 
 
 def custom_model_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +185,24 @@ def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.undeclared_fields(_input_files(spark, data_dir), ORDER_SCHEMA)
 
 
-def archive_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that the archive really holds, found from all of its lines."""
+def _restored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "archive")
     replay.restore_archive(feeds.archive_lines(spark, data_dir), folder)
-    return fields.infer_field_types(read_archive(spark, folder))
+    return read_archive(spark, folder)
+
+
+def archive_inferred_schema(spark: SparkSession, data_dir: str, view: str = "archive") -> DataFrame:
+    """Report the fields and types that the archive really holds, and open it as a view for SQL.
+
+    The view has the schema that Spark infers from all lines. The report is counted from the lines
+    themselves, since that schema cannot tell in how many of them a field has a value.
+    """
+    lines = _restored_archive(spark, data_dir)
+    read_inferred(lines).createOrReplaceTempView(view)
+    return fields.infer_field_types(lines)
+
+
+def archive_inferred_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header of every archived order, even one whose items the declared schema rejects."""
+    documents = read_inferred(_restored_archive(spark, data_dir))
+    return declared_text_fields(documents, ORDER_SCHEMA, HEADER).dropna(subset=["order_id"])

@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT DISTINCT customer_id, date_trunc('month', created_time)::DATE AS month,
-           date_trunc('month', min(created_time) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(created_time) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM latest
     WHERE NOT canceled AND customer_id IS NOT NULL AND created_time IS NOT NULL
 ),

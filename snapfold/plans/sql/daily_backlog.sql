@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY))::DATE
+        AS day
 ),
 states AS (
     SELECT day, order_status, order_cents

@@ -1,5 +1,8 @@
 WITH payments AS (
-    SELECT order_id, min(updated_time) AS paid FROM history WHERE payment_status = 'PAID' GROUP BY ALL
+    SELECT order_id, min(updated_time) AS paid
+    FROM history
+    WHERE payment_status = 'PAID'
+    GROUP BY ALL
 ),
 arrivals AS (
     SELECT order_id, s.seller_id, s.delivery_type, min(updated_time) AS delivered

@@ -17,8 +17,11 @@ compared AS (
     FULL JOIN (SELECT * REPLACE (n + 1 AS n) FROM offers) o USING (order_id, n, offer_id)
 )
 SELECT order_id, snapshot_id, offer_id, updated_time AS changed_at,
-       CASE WHEN old_units IS NULL THEN 'added' WHEN new_units IS NULL THEN 'removed' ELSE 'changed' END
-           AS change_kind,
+       CASE
+           WHEN old_units IS NULL THEN 'added'
+           WHEN new_units IS NULL THEN 'removed'
+           ELSE 'changed'
+       END AS change_kind,
        old_units, new_units, old_cents, new_cents
 FROM compared
 JOIN steps USING (order_id, n)

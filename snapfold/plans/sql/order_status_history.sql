@@ -11,7 +11,7 @@ runs AS (
     FROM islands
     GROUP BY ALL
 )
-SELECT order_id, (row_number() OVER in_time)::INTEGER AS period_number, order_status, payment_status,
-       valid_from, lead(valid_from) OVER in_time AS valid_to, snapshot_count
+SELECT order_id, (row_number() OVER in_time)::INTEGER AS period_number, order_status,
+       payment_status, valid_from, lead(valid_from) OVER in_time AS valid_to, snapshot_count
 FROM runs
 WINDOW in_time AS (PARTITION BY order_id ORDER BY first_step)

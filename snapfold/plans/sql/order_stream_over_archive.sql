@@ -2,7 +2,8 @@ WITH winners AS (
     SELECT *
     FROM latest_documents
     QUALIFY row_number() OVER (
-        PARTITION BY order_id ORDER BY updated_time DESC NULLS LAST, shipment_count DESC, is_file DESC
+        PARTITION BY order_id
+        ORDER BY updated_time DESC NULLS LAST, shipment_count DESC, is_file DESC
     ) = 1
 ),
 counts AS (

@@ -1,3 +1,3 @@
 SELECT source_id AS file_id, doc_index, file_path, reason
-FROM judged_documents
+FROM classified_documents
 WHERE is_file AND reason IS NOT NULL

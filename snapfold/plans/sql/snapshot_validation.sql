@@ -11,7 +11,8 @@ FROM (
             THEN 'unknown_payment_status' END,
         CASE WHEN coalesce(len(items), 0) = 0 THEN 'no_items' END,
         CASE WHEN list_bool_or([i.seller_id IS NULL FOR i IN items]) THEN 'no_seller' END,
-        CASE WHEN list_bool_or([coalesce(i.quantity, 0) < 1 FOR i IN items]) THEN 'bad_quantity' END,
+        CASE WHEN list_bool_or([coalesce(i.quantity, 0) < 1 FOR i IN items])
+            THEN 'bad_quantity' END,
         CASE WHEN list_bool_or([
             i.sale_price IS NULL OR NOT isfinite(i.sale_price) OR i.sale_price < 0 FOR i IN items
         ]) THEN 'bad_price' END

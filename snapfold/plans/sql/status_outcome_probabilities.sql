@@ -30,6 +30,7 @@ walk (steps, order_status, move_count, delivered, canceled) AS (
     WHERE steps < 50
     GROUP BY ALL
 )
-SELECT order_status, move_count, delivered AS delivered_probability, canceled AS canceled_probability
+SELECT order_status, move_count,
+       delivered AS delivered_probability, canceled AS canceled_probability
 FROM walk
 WHERE steps = 50

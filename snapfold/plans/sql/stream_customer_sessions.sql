@@ -9,7 +9,8 @@ marked AS (
     WINDOW in_time AS (PARTITION BY customer_id ORDER BY created_time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY created_time) AS number
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY created_time) AS number
     FROM marked
 )
 SELECT customer_id, min(created_time) AS session_start, max(created_time) AS session_end,

@@ -4,7 +4,8 @@ WITH found AS (
             'txt_detl_idt_pedi_pgto', 'cod_idef_clie', 'dat_hor_tran', 'dat_atui', 'stat_pgto',
             'stat_pedi', 'list_item_pedi', 'list_envo'
         )]
-        || ['list_item_pedi.' || k FOR k IN flatten(json_keys(doc, '$.list_item_pedi[*]')) IF k NOT IN (
+        || ['list_item_pedi.' || k
+            FOR k IN flatten(json_keys(doc, '$.list_item_pedi[*]')) IF k NOT IN (
             'nom_item', 'cod_ofrt_ineo_requ', 'vlr_oril', 'vlr_prod', 'vlr_prod_ofrt_desc',
             'qtd_item_pedi', 'idt_venr', 'nom_venr', 'idt_vrne_venr', 'cod_vrne_prod'
         )]

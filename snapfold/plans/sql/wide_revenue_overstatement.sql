@@ -5,7 +5,9 @@ WITH wide AS (
     WHERE seller_id IS NOT NULL
     GROUP BY ALL
 ),
-held AS (SELECT seller_id, count(*) AS n, sum(amount)::BIGINT AS amount FROM current_items GROUP BY ALL)
+held AS (
+    SELECT seller_id, count(*) AS n, sum(amount)::BIGINT AS amount FROM current_items GROUP BY ALL
+)
 SELECT wide.*, coalesce(n, 0) AS current_rows, coalesce(amount, 0) AS current_cents,
        wide_cents - current_cents AS difference_cents
 FROM wide

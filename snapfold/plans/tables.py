@@ -71,18 +71,28 @@ def order_lines_wide(
     return orders.publication_of(feeds.order_snapshots(spark, data_dir), processing_date).trusted
 
 
-def published_tables_sql(
-    spark: SparkSession, data_dir: str, statement: str = SELLER_STATUS_QUESTION
-) -> DataFrame:
-    """Publish the four analyst tables and run SQL on them; by default, sales by seller and status."""
+def _published_root(spark: SparkSession, data_dir: str) -> str:
+    """A new data root with the four analyst tables in its output folder."""
     data_root = new_folder(spark, "published")
     publication = orders.publication_of(feeds.order_snapshots(spark, data_dir))
     replace_tables(spark, publication.tables, child(data_root, DEFAULT_OUTPUT_FOLDER))
-    return run_sql(spark, open_tables(spark, data_root), statement)
+    return data_root
+
+
+def published_tables_sql(
+    spark: SparkSession, data_dir: str, statement: str = SELLER_STATUS_QUESTION
+) -> DataFrame:
+    """Publish the four analyst tables and run SQL on them: by default, sales by seller."""
+    return run_sql(spark, open_tables(spark, _published_root(spark, data_dir)), statement)
+
+
+def wide_from_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the wide rows by joining the four analyst tables, without any raw history."""
+    return orders.join_analyst_tables(**open_tables(spark, _published_root(spark, data_dir)))
 
 
 def wide_partition_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish three dated runs of the wide table, replacing or keeping dates, and count what stays."""
+    """Publish three dated wide tables, replacing or keeping dates, and count what stays."""
     snapshots = feeds.order_snapshots(spark, data_dir)
     arrived_at = F.col("arrived_at")
     runs = [

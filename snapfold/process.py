@@ -8,6 +8,7 @@
     analytics/TABLE/       the model's further tables
     trusted/NAME/          the model's main table, by processing date
     releases/NAME/         all tables of each run together, if releases are on
+    monitor/NAME/          a log of each batch, if a monitor is attached
     checkpoints/NAME/      the stream's progress and the model's state
 """
 
@@ -31,6 +32,8 @@ from snapfold.workspace import new_folder
 
 DEFAULT_INPUT_PATTERN = "input/*.json"
 
+_ZONES = ("raw", "quarantine", TRUSTED_FOLDER, "releases", "monitor", "checkpoints")
+
 
 @dataclass(frozen=True, kw_only=True)
 class Feed:
@@ -55,6 +58,11 @@ class Feed:
         """This feed's folder in a zone such as ``raw`` or ``trusted``."""
         return storage.child(self.data_root, zone, self.name, *below)
 
+    @property
+    def stream_checkpoint(self) -> str:
+        """Where Spark records which files the feed's stream has taken."""
+        return self.folder("checkpoints", "stream")
+
 
 @dataclass(frozen=True, kw_only=True)
 class Process(Feed):
@@ -76,6 +84,12 @@ class Process(Feed):
     keep_earlier_dates: bool = False
     releases: bool = False
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        zone, *_ = map(storage.require_plain_name, self.output_folder.rstrip("/").split("/"))
+        if zone in _ZONES:
+            raise ValueError(f"Tables are overwritten, so they cannot go into the {zone} zone.")
+
     def table_folder(self, *below: str) -> str:
         """Where the model's further tables are published."""
         return storage.child(self.data_root, self.output_folder, *below)

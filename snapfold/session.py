@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,14 @@ def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+def default_settings(
+    spark: SparkSession, values: Mapping[str, str | int]
+) -> AbstractContextManager[None]:
+    """Like ``settings``, except that any which the session has made itself stay as they are."""
+    unset = {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+    return settings(spark, unset)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from lineage."""

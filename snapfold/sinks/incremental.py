@@ -84,7 +84,7 @@ class IncrementalTable:
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _INCREMENT)
 
     def write(self, increment: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Store ``rows`` and delete the keys of ``removed``, unless the increment is stored already.
+        """Store ``rows`` and delete the keys of ``removed``, unless that was done before.
 
         No key may come twice in the two together. Derive both from ``read(before=increment)``, so
         that a retry computes the same.

@@ -19,7 +19,7 @@ def stored_rows(
     return table.read(before=increment, matching=rows.select(*keys).distinct())
 
 
-def judge_versions(
+def compare_versions(
     table: IncrementalTable, increment: int, rows: DataFrame, version: Sequence[str]
 ) -> DataFrame:
     """Each key's latest row in ``rows``, with the ``stored`` row and the ``merge_action``."""
@@ -27,19 +27,19 @@ def judge_versions(
     return challenge(stored, latest_by_key(rows, table.key, version), table.key, version)
 
 
-def store_winners(table: IncrementalTable, increment: int, judged: DataFrame) -> None:
-    """Write the rows of ``judge_versions`` that are new or outrank the stored row."""
-    winners = judged.where(F.col("merge_action") != "ignored")
+def store_winners(table: IncrementalTable, increment: int, compared: DataFrame) -> None:
+    """Write the rows of ``compare_versions`` that are new or outrank the stored row."""
+    winners = compared.where(F.col("merge_action") != "ignored")
     table.write(increment, winners.drop("stored", "merge_action"))
 
 
 def upsert_latest(
     table: IncrementalTable, increment: int, rows: DataFrame, version: Sequence[str]
 ) -> DataFrame:
-    """Keep each key's greatest version. Returns the rows of ``judge_versions``."""
-    judged = judge_versions(table, increment, rows, version)
-    store_winners(table, increment, judged)
-    return judged
+    """Keep each key's greatest version. Returns the rows of ``compare_versions``."""
+    compared = compare_versions(table, increment, rows, version)
+    store_winners(table, increment, compared)
+    return compared
 
 
 def insert_new(table: IncrementalTable, increment: int, rows: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def add_totals(table: IncrementalTable, increment: int, deltas: DataFrame, count
 def replace_members(
     table: IncrementalTable, increment: int, rows: DataFrame, belongs: Column
 ) -> None:
-    """Store the rows where ``belongs`` holds, and remove the stored row of every other one's key."""
+    """Store the rows where ``belongs`` holds, and delete the keys of all others."""
     belongs = F.coalesce(belongs, F.lit(False))
     leaving = stored_rows(table, increment, rows.where(~belongs), table.key)
     table.write(increment, rows.where(belongs), removed=leaving)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from snapfold import storage
 from snapfold.functions.json_text import STRICT_JSON
-from snapfold.session import settings
 from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
 from snapfold.sources.intake import path_below
 
@@ -59,16 +58,6 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return records.unionByName(bare, allowMissingColumns=True)
 
 
-def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The bare lines at the top of an archive, under a schema inferred from all of them.
-
-    This reads the files twice, and a field with values of several types becomes a string.
-    Lines that are not JSON are left out.
-    """
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        return spark.read.options(**STRICT_JSON).json(folder, mode="DROPMALFORMED")
-
-
 def origin() -> Column:
     """Where a document came from, as a value that settles ties between versions.
 
@@ -91,5 +80,5 @@ def history_of(parsed: DataFrame) -> DataFrame:
 
 
 def replay_archive(spark: SparkSession, folder: str, schema: DocumentSchema) -> DataFrame:
-    """The history in an archive under ``schema``, which need not be the one it was taken in with."""
+    """The history in an archive under ``schema``, whichever one it was taken in with."""
     return history_of(parse_bodies(read_archive(spark, folder), schema))

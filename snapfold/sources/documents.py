@@ -83,12 +83,13 @@ def parse_bodies(records: DataFrame, schema: DocumentSchema, keep_text: bool = F
     }
 
     def parse(text: Column, fields: StructType) -> Column:
-        return F.from_json(text, _rename(fields, _json_name).add(_UNREADABLE, StringType()), options)
+        read_as = _rename(fields, _json_name).add(_UNREADABLE, StringType())
+        return F.from_json(text, read_as, options)
 
     def read(text: Column) -> Column:
         return F.struct(text.alias("text"), parse(text, schema.fields).alias("value"))
 
-    def judge(document: Column, place: Column) -> Column:
+    def classify(document: Column, place: Column) -> Column:
         text, value = document["text"], document["value"]
         has_wrong_type = value[_UNREADABLE].isNotNull()
         if schema.enforced:
@@ -104,7 +105,7 @@ def parse_bodies(records: DataFrame, schema: DocumentSchema, keep_text: bool = F
         )
 
     texts = F.coalesce(document_texts("body"), F.array(F.lit(None).cast("string")))
-    documents = F.transform(F.transform(texts, read), judge)
+    documents = F.transform(F.transform(texts, read), classify)
     # Filters are not pushed through a generator, so they cannot make Spark parse a body twice.
     return records.select("*", F.explode(F.array(documents)).alias("documents"))
 

@@ -4,8 +4,8 @@ An intake turns the files that match a pattern into rows of ``file_id``, ``file_
 the root), ``arrived_at`` and ``body``. It is handed ``spark.readStream`` to follow new files, or
 ``spark.read`` to see all that have landed.
 
-Spark passes over files of zero bytes, and over names that start with a dot or an underscore.
-Upload under such a name and rename when done, since each path is read only once.
+Spark passes over names that start with a dot or an underscore. Upload under such a name and rename
+when done, since each path is read only once.
 """
 
 from collections.abc import Callable
@@ -66,17 +66,27 @@ def _load(
     folder = storage.child(data_root, fixed_folder(pattern))
     storage.make_folder(spark, folder)
     files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern.split("/")[-1])
-    return files.select(
-        F.regexp_extract("_metadata.file_name", r"^(-?\d+)-", 1).try_cast("bigint").alias("file_id"),
-        path_below(spark, data_root).alias("file_path"),
+    located = files.select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         body.alias("body"),
+    )
+    return describe_files(located, data_root, pattern)
+
+
+def describe_files(located: DataFrame, data_root: str, pattern: str) -> DataFrame:
+    """Turn rows of ``uri``, ``arrived_at`` and ``body`` into the landed files that match."""
+    return located.select(
+        F.regexp_extract("uri", r"/(-?\d+)-[^/]*$", 1).try_cast("bigint").alias("file_id"),
+        path_below(located.sparkSession, data_root, "uri").alias("file_path"),
+        "arrived_at",
+        "body",
     ).where(matches_pattern("file_path", pattern))
 
 
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """The path of the file being scanned, relative to ``folder``."""
+def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path relative to ``folder`` of a column of URIs; by default, of the file being read."""
     root = unquote(urlsplit(storage.full_uri(spark, folder)).path).rstrip("/")
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", "")
+    encoded = F.regexp_replace(uri, r"^[^/]*:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root) + 2))

@@ -38,8 +38,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
+    apache = spark._jvm.org.apache
+    entries = file_system.listStatus(location, apache.hadoop.fs.GlobFilter(pattern))
+    # Fetching the paths as one string takes one call to the JVM rather than several for each.
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

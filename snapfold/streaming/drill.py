@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold.process import Process
-from snapfold.streaming.runner import open_process, start_archiving
+from snapfold.streaming.runner import open_process, run_archiving
 
 
 class DrillCrash(RuntimeError):
@@ -25,11 +25,9 @@ def crash_before_commit(
         raise DrillCrash(f"Recovery drill: batch {batch_id} fails after being archived.")
 
     open_process(spark, process)
-    query = start_archiving(
-        spark, process, files_per_batch=files_per_batch, until_drained=True, after_archiving=crash
-    )
+    options = {"files_per_batch": files_per_batch, "until_drained": True}
     try:
-        query.awaitTermination()
+        run_archiving(spark, process, after_archiving=crash, **options)
     except StreamingQueryException:
         if not crashed:
             raise

@@ -3,9 +3,15 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from snapfold.session import settings, shuffle_partitions
+from snapfold.session import default_settings
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_QUERY_SETTINGS = {
+    # State never expires, so it belongs on disk, with only its changes checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def launch(
@@ -13,17 +19,9 @@ def launch(
 ) -> StreamingQuery:
     """Start or resume a query. It runs until stopped, or until the input there is now is done.
 
-    The settings below hold for this query only, and yield to any that the session makes itself.
+    A query copies the session's settings as it starts, so those above hold for it alone.
     """
-    preferred = {
-        # State never expires, so it belongs on disk, with only its changes checkpointed.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # By default Spark looks up a batch's files with one task for each, up to 10,000.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
-    }
-    unset = {name: value for name, value in preferred.items() if not spark.conf.get(name, None)}
     if until_drained:
         writer = writer.trigger(availableNow=True)
-    with settings(spark, unset):
+    with default_settings(spark, _QUERY_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()

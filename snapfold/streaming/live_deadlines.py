@@ -32,12 +32,13 @@ class PaymentDeadlines(LiveTable):
             return F.min(F.when(F.col("payment_status").isin(*statuses), F.col("updated_time")))
 
         placed_at = first_time("PRE-ORDER")
+        deadline = F.timestamp_micros(F.unix_micros(placed_at) + self._allowed_micros)
         return (
             timed_versions(snapshots)
             .groupBy("order_id")
             .agg(
                 placed_at.alias("placed_at"),
-                F.timestamp_micros(F.unix_micros(placed_at) + self._allowed_micros).alias("deadline"),
+                deadline.alias("deadline"),
                 first_time("PAID", "CANCELED").alias("settled_at"),
                 F.unix_micros(F.max("updated_time")).alias("seen_micros"),
             )

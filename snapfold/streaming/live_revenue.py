@@ -8,7 +8,7 @@ from snapfold.functions.times import instant, utc_date
 from snapfold.models.snapshots import ORDER_KEY, VERSION, is_canceled, item_amount, versions
 from snapfold.operators.nested import flatten_children, only_fields
 from snapfold.session import cached, run_together
-from snapfold.sinks.merges import add_totals, judge_versions, store_winners
+from snapfold.sinks.merges import add_totals, compare_versions, store_winners
 from snapfold.streaming.live import LiveTable
 
 
@@ -31,18 +31,18 @@ class SellerRevenue(LiveTable):
         return versions(snapshots).select(*ORDER_KEY, *VERSION, order_date, sold.alias("items"))
 
     def apply(self, batch: DataFrame, increment: int) -> None:
-        with cached(judge_versions(self._booked, increment, batch, VERSION)) as judged:
+        with cached(compare_versions(self._booked, increment, batch, VERSION)) as compared:
             run_together(
                 self.spark,
-                lambda: store_winners(self._booked, increment, judged),
-                lambda: add_totals(self.table, increment, self._deltas(judged), "order_count"),
+                lambda: store_winners(self._booked, increment, compared),
+                lambda: add_totals(self.table, increment, self._deltas(compared), "order_count"),
             )
 
-    def _deltas(self, judged: DataFrame) -> DataFrame:
-        """What each winning version adds, and the negative of what the version it replaces added."""
+    def _deltas(self, compared: DataFrame) -> DataFrame:
+        """What each winning version adds, less what the version that it replaces had added."""
         added = F.struct(F.lit(1).alias("sign"), "order_date", "items")
         taken_back = F.struct(F.lit(-1).alias("sign"), "stored.order_date", "stored.items")
-        winners = judged.where(F.col("merge_action") != "ignored")
+        winners = compared.where(F.col("merge_action") != "ignored")
         bookings = winners.select("order_id", F.inline(F.array(added, taken_back)))
         items = flatten_children(bookings, "items", ["order_id", "sign", "order_date"])
         sign = F.col("sign").cast("bigint")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapfold.functions.times import seconds_between
 from snapfold.process import Process
+from snapfold.session import shuffle_partitions
 from snapfold.sinks.archive import read_quarantine
 from snapfold.sinks.incremental import IncrementalTable
 
@@ -18,48 +19,45 @@ LOG_SCHEMA = (
 
 
 class FreshnessMonitor:
-    """Writes one row per batch to ``monitor/NAME``. Pass ``record`` as ``after_publishing``.
+    """Logs each batch in ``monitor/NAME``. Pass ``record`` to the runner as ``after_publishing``.
 
-    A row holds the files taken, the documents rejected, the files that have landed but are still
-    waiting, and the delays from the landing of the batch's files to the end of its publication.
-    Waiting files are those landed less those logged, so attach the monitor from the first start.
+    A row holds the files taken, the documents rejected, the files still waiting, and the delays
+    from the landing of the batch's files to the end of its publication. A file is waiting if it
+    has content and no logged batch took it, so attach the monitor from a process's first start.
     """
 
     def __init__(self, spark: SparkSession, process: Process):
         self._spark = spark
         self._process = process
-        self._log = IncrementalTable(spark, process.folder("monitor"))
+        self._files = IncrementalTable(spark, process.folder("monitor", "files"))
+        self._batches = IncrementalTable(spark, process.folder("monitor", "batches"))
 
     def record(self, files: DataFrame, batch_id: int) -> None:
         """Log a batch that has just been published."""
         published_at = F.lit(datetime.now(timezone.utc))
-        rejected = read_quarantine(self._spark, self._process.rejects_folder(batch_id)).count()
-        untaken = self._files_landed() - self._files_taken(before=batch_id)
+        self._files.write(batch_id, files.select("file_path", "arrived_at").distinct())
+        rejects = read_quarantine(self._spark, self._process.rejects_folder(batch_id))
         delay = seconds_between("arrived_at", published_at)
-        entry = files.select("file_path", "arrived_at").distinct().agg(
+        entry = self._files.written_by(batch_id).agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             published_at.alias("published_at"),
             F.count("*").alias("files_taken"),
-            F.lit(rejected).cast("bigint").alias("documents_rejected"),
-            F.greatest(untaken - F.count("*"), F.lit(0)).alias("files_waiting"),
+            F.lit(rejects.count()).cast("bigint").alias("documents_rejected"),
+            F.lit(self._waiting_files().count()).cast("bigint").alias("files_waiting"),
             F.min(delay).alias("min_delay_seconds"),
             F.avg(delay).alias("mean_delay_seconds"),
             F.max(delay).alias("max_delay_seconds"),
         )
-        self._log.write(batch_id, entry)
+        self._batches.write(batch_id, entry)
 
     def read(self) -> DataFrame:
         """The log so far."""
-        if self._log.is_empty():
+        if self._batches.is_empty():
             return self._spark.createDataFrame([], LOG_SCHEMA)
-        return self._log.read()
+        return self._batches.read()
 
-    def _files_landed(self) -> int:
+    def _waiting_files(self) -> DataFrame:
         spark, process = self._spark, self._process
         landed = process.intake(spark, spark.read, process.data_root, process.input_pattern)
-        return landed.select("file_path").distinct().count()
-
-    def _files_taken(self, before: int) -> int:
-        if self._log.is_empty(before):
-            return 0
-        return self._log.read(before).agg(F.sum("files_taken")).first()[0]
+        paths = landed.select("file_path").coalesce(shuffle_partitions(spark)).distinct()
+        return paths.join(self._files.read(), "file_path", "anti")
