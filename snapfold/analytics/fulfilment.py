@@ -171,9 +171,8 @@ def daily_backlog(snapshots: DataFrame, first_day: date, last_day: date) -> Data
     never multiplied by days. Both windows see at most one row for each day of the range.
     """
     day = F.greatest(utc_date("updated_time"), F.lit(first_day)).alias("day")
-    states = timed_versions(snapshots).select(
-        "order_id", day, "order_status", order_amount().alias("amount"), *VERSION
-    )
+    valued = timed_versions(snapshots.withColumn("amount", order_amount()))
+    states = valued.select("order_id", day, "order_status", "amount", *VERSION)
     closing = latest_by_key(states.where(F.col("day") <= last_day), ["order_id", "day"], VERSION)
     until = F.lead("day").over(Window.partitionBy("order_id").orderBy("day"))
     stays = closing.withColumn("until", until).where(~F.col("order_status").isin(*FINAL_STATUSES))

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold import storage
+from snapfold.models.orders import with_sender_names
 from snapfold.plans import all_plans
-from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, rebuild
+from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, archived_records, rebuild
 from snapfold.session import build_session
 from snapfold.sinks.archive import DEFAULT_FILE_BYTES, compact_archive
 from snapfold.sinks.releases import Releases
 from snapfold.sources import intake
-from snapfold.sources.archive import read_archive
+from snapfold.sources.archive import numbered_snapshots
 from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, open_tables, run_sql
 from snapfold.streaming.monitor import FreshnessMonitor
 from snapfold.streaming.runner import run_process
@@ -48,11 +49,8 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the raw archive into large files, as the archive of a new process name."""
-    source = Feed(data_root=options.root, name=options.name).folder("raw")
-    if not storage.exists(spark, source):
-        raise FileNotFoundError(f"There is no archive in {source}.")
     compact_archive(
-        read_archive(spark, source),
+        archived_records(spark, Feed(data_root=options.root, name=options.name)),
         Feed(data_root=options.root, name=options.new_name).folder("raw"),
         options.schema,
         options.time_field,
@@ -60,6 +58,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the archived orders as parsed snapshots, for the plans to run on."""
+    records = archived_records(spark, Feed(data_root=options.root, name=options.name))
+    target = storage.child(options.data_dir, "order_snapshots.parquet")
+    numbered_snapshots(records, options.schema).write.parquet(target)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL on the published tables."""
     if options.release_of:
@@ -67,6 +72,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
         tables = Releases(spark, feed.folder("releases")).open()
     else:
         tables = open_tables(spark, options.root, options.output_folder)
+    if options.sender_names:
+        tables = {name: with_sender_names(table) for name, table in tables.items()}
     _deliver(run_sql(spark, tables, options.statement), options)
 
 
@@ -161,9 +168,13 @@ def _parser() -> argparse.ArgumentParser:
         "--file-megabytes", type=int, default=DEFAULT_FILE_BYTES >> 20, help="the size to aim for"
     )
 
+    export = command("export", _export, feed)
+    export.add_argument("data_dir", help="a new folder of recorded feeds")
+
     sql = command("sql", _sql, root, output, result)
     sql.add_argument("statement", help="the SQL text")
     sql.add_argument("--release-of", metavar="NAME", help="query this process's current release")
+    sql.add_argument("--sender-names", action="store_true", help="name columns as in the documents")
 
     plan = command("plan", _plan, result)
     plan.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of: %(choices)s")

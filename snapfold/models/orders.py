@@ -17,15 +17,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.functions.digests import content_digest
 from snapfold.models.base import Model, ModelState, Publication, stamp_date
 from snapfold.models.snapshots import HEADER, LISTING_FIELDS, ORDER_KEY, VERSION, versions
 from snapfold.operators.joins import join_on
 from snapfold.operators.nested import flatten_children
 from snapfold.operators.versions import latest_by_key
+from snapfold.schemas import ITEM, ORDER_SCHEMA
 from snapfold.session import run_together
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sinks.merges import insert_new, upsert_latest
+from snapfold.sinks.tables import PARTITION_COLUMN
+from snapfold.sources.documents import json_names
 from snapfold.storage import child
 
 WIDE_COLUMNS = (
@@ -111,11 +113,11 @@ def audit_tables(
 ) -> DataFrame:
     """One row with the size of each published table, and ``mismatched_rows``.
 
-    That is the number of rows by which the wide table differs from the join of the other four. It
-    is 0 if all five come from the same run.
+    That is the number of rows, compared by hash, by which the wide table differs from the join of
+    the other four. It is 0 if all five come from the same run.
     """
     implied = join_analyst_tables(orders, products, sellers, shipments)
-    row = content_digest(implied.schema, WIDE_COLUMNS).alias("row")
+    row = F.xxhash64(*WIDE_COLUMNS).alias("row")
     sides = implied.select(row, F.lit(1).alias("side")).union(trusted.select(row, F.lit(-1)))
     counted = {
         "order_rows": orders,
@@ -130,6 +132,15 @@ def audit_tables(
     return reduce(DataFrame.union, labels).agg(*sizes)
 
 
+def with_sender_names(table: DataFrame) -> DataFrame:
+    """Any of the five tables with the Portuguese field names of the documents, at every depth."""
+    names = {**json_names(ORDER_SCHEMA.fields), **json_names(ITEM)}
+    if "shipments" in table.columns:
+        as_sent = ORDER_SCHEMA.in_json[names["shipments"]].dataType
+        table = table.withColumn("shipments", F.col("shipments").cast(as_sent))
+    return table.withColumnsRenamed({**names, PARTITION_COLUMN: "dt_processamento"})
+
+
 def order_publication(
     latest: DataFrame, products: DataFrame, processing_date: date | None = None
 ) -> Publication:

@@ -20,6 +20,7 @@ from snapfold.schemas import ITEM, ORDER_STAGES
 ORDER_KEY = ("order_id",)
 HEADER = ("order_id", "customer_id", "created_at", "payment_status", "order_status", "updated_at")
 VERSION = ("updated_time", "shipment_count", "snapshot_id")
+VERSION_SOURCES = ("order_id", "updated_at", "shipments", "snapshot_id")
 ITEM_FIELDS = tuple(ITEM.names)
 LISTING_FIELDS = ("seller_id", "seller_name", "seller_sku", "variant_id")
 

@@ -20,59 +20,73 @@ from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, read_publishe
 from snapfold.schemas import DISPATCH_SCHEMA, EVENT_SCHEMA, OFFER_SCHEMA, ORDER_SCHEMA
 from snapfold.sinks.archive import compact_archive, quarantine, read_quarantine
 from snapfold.sources import feeds, replay
-from snapfold.sources.archive import read_archive, replay_archive
+from snapfold.sources.archive import as_records, numbered_snapshots, read_archive, replay_archive
 from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
 from snapfold.sources.inferred import declared_text_fields, read_inferred
-from snapfold.sources.intake import file_bundles, json_lines
+from snapfold.sources.intake import Intake, file_bundles, json_lines, whole_files
 from snapfold.storage import child
 from snapfold.streaming.drill import crash_before_commit
 from snapfold.streaming.monitor import FreshnessMonitor
-from snapfold.streaming.runner import run_process, start_archiving
+from snapfold.streaming.runner import run_archiving, run_process
 from snapfold.workspace import new_folder
 
 # The days after the last entries of the recorded archive and of the recorded files.
 ARCHIVE_DATE = date(2024, 3, 15)
 FILES_DATE = date(2024, 7, 15)
 
+# Spark lists and remembers every file of a stream on one machine, so more than this are bundled.
+MAX_LOOSE_FILES = 50_000
+
 
 def _input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = feeds.order_files(spark, data_dir)
     return files.where(matches_pattern("file_path", DEFAULT_INPUT_PATTERN))
 
 
-def _order_process(spark: SparkSession, processing_date: date = FILES_DATE) -> Process:
+def _order_process(spark: SparkSession, processing_date: date, intake: Intake) -> Process:
     return Process(
         data_root=new_folder(spark, "marketplace"),
         name="orders",
+        intake=intake,
         schema=ORDER_SCHEMA,
         model=OrderModel(),
         processing_date=processing_date,
     )
 
 
-def _backfill(
-    spark: SparkSession, process: Process, files: DataFrame, batches: int, **options
-) -> None:
+def _process_for(files: DataFrame) -> Process:
+    """The order process for backfilling recorded files: one by one, or in bundles if many."""
+    intake = whole_files if files.count() <= MAX_LOOSE_FILES else file_bundles
+    return _order_process(files.sparkSession, FILES_DATE, intake)
+
+
+def _land(files: DataFrame, process: Process) -> int:
+    land = replay.land_files if process.intake is whole_files else replay.land_bundles
+    return land(files, process.data_root)
+
+
+def _backfill(files: DataFrame, process: Process, batches: int, **options) -> None:
     """Land recorded files and drain them in about the given number of batches."""
-    replay.land_files(files, process.data_root)
-    files_per_batch = max(math.ceil(files.count() / batches), 1)
-    run_process(spark, process, files_per_batch=files_per_batch, until_drained=True, **options)
+    size = max(math.ceil(_land(files, process) / batches), 1)
+    run_process(files.sparkSession, process, files_per_batch=size, until_drained=True, **options)
 
 
 def order_stream_etl(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The main job: stream order files into the archive and all tables; returns the wide table."""
-    process = _order_process(spark)
-    _backfill(spark, process, feeds.order_files(spark, data_dir), batches)
+    files = feeds.order_files(spark, data_dir)
+    process = _process_for(files)
+    _backfill(files, process, batches)
     return read_published(spark, process).trusted
 
 
 def order_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and restart the main job; returns the orders and their archived documents."""
-    process, files = _order_process(spark), feeds.order_files(spark, data_dir)
+    files = feeds.order_files(spark, data_dir)
+    process = _process_for(files)
     is_early = F.col("arrived_at") < datetime(2024, 5, 15, tzinfo=timezone.utc)
-    replay.land_files(files.where(is_early), process.data_root)
+    _land(files.where(is_early), process)
     crash_before_commit(spark, process)
-    replay.land_files(files.where(~is_early), process.data_root)
+    _land(files.where(~is_early), process)
     for _ in ("catch up", "find nothing new"):
         run_process(spark, process, files_per_batch=None, until_drained=True)
 
@@ -83,9 +97,10 @@ def order_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_stream_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on top of an inherited archive; returns each order's rows in the tables."""
-    process = _order_process(spark)
+    files = feeds.order_files(spark, data_dir)
+    process = _process_for(files)
     replay.restore_archive(feeds.archive_lines(spark, data_dir), process.folder("raw"))
-    _backfill(spark, process, feeds.order_files(spark, data_dir), batches=1)
+    _backfill(files, process, batches=1)
 
     tables = read_published(spark, process).all_tables()
     summary = tables["orders"].select("order_id", "order_status", "updated_at")
@@ -98,7 +113,7 @@ def order_stream_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five tables from a JSON Lines archive; returns the wide table."""
-    process = _order_process(spark, ARCHIVE_DATE)
+    process = _order_process(spark, ARCHIVE_DATE, whole_files)
     replay.restore_archive(feeds.archive_lines(spark, data_dir), process.folder("raw"))
     rebuild(spark, process)
     return read_published(spark, process).trusted
@@ -106,10 +121,10 @@ def order_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Run the main job with a monitor; returns each batch's files, rejects, backlog and delays."""
-    process = _order_process(spark)
-    monitor = FreshnessMonitor(spark, process)
     files = feeds.order_files(spark, data_dir)
-    _backfill(spark, process, files, batches, after_publishing=monitor.record)
+    process = _process_for(files)
+    monitor = FreshnessMonitor(spark, process)
+    _backfill(files, process, batches, after_publishing=monitor.record)
     return monitor.read()
 
 
@@ -144,7 +159,7 @@ def _archive_files(spark: SparkSession, data_dir: str) -> str:
     """Stream the recorded files, as bundles, into a new raw archive, and return its folder."""
     feed = Feed(data_root=new_folder(spark, "marketplace"), name="orders", intake=file_bundles)
     replay.land_bundles(feeds.order_files(spark, data_dir), feed.data_root)
-    start_archiving(spark, feed, files_per_batch=None, until_drained=True).awaitTermination()
+    run_archiving(spark, feed, files_per_batch=None, until_drained=True)
     return feed.folder("raw")
 
 
@@ -173,6 +188,12 @@ def parse_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_documents(parsed, keep=["file_id", "doc_index"])
 
 
+def snapshots_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived and landed documents as parsed snapshots, on which every report can run."""
+    lines = as_records(feeds.archive_lines(spark, data_dir).select("line_id", "body"))
+    return numbered_snapshots(lines.union(as_records(_input_files(spark, data_dir))), ORDER_SCHEMA)
+
+
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine malformed files and unusable documents, and list them with their reasons."""
     folder = new_folder(spark, "quarantine")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snapfold.models import orders
 from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
-from snapfold.models.snapshots import HEADER
+from snapfold.models.snapshots import HEADER, LISTING_FIELDS, items_ever_ordered
 from snapfold.session import cached, run_together
 from snapfold.sinks.releases import Releases, release_number
 from snapfold.sinks.tables import publish_by_date, replace_table, replace_tables
@@ -27,12 +27,16 @@ SELLER_STATUS_QUESTION = """
         WHERE seller_id IS NOT NULL
         GROUP BY seller_id, order_id
     ),
+    shipping AS (
+        SELECT order_id, array_size(s.shipments.shipment_status) > 0 AS is_shipped FROM shipments s
+    ),
     by_status AS (
         SELECT seller_id, order_status, sum(product_rows) AS product_rows, count(*) AS order_count,
-               count_if(array_size(s.shipments) > 0) AS shipped_orders
-        FROM orders o
-        JOIN shipments s ON s.order_id = o.order_id
-        JOIN sales ON sales.order_id <=> o.order_id
+               count_if(is_shipped) AS shipped_orders
+        FROM orders
+        JOIN shipping ON shipping.order_id = orders.order_id
+        -- A null-safe key gets its own shuffle, in which Spark can split an oversized order.
+        JOIN sales ON sales.order_id <=> orders.order_id
         GROUP BY seller_id, order_status
     ),
     listings AS (SELECT seller_id, count(*) AS listing_count FROM sellers GROUP BY seller_id)
@@ -60,8 +64,8 @@ def order_items(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 def seller_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replace the sellers table: every distinct listing that was ever ordered."""
-    sellers = orders.sellers_table(orders.item_rows(feeds.order_snapshots(spark, data_dir)))
-    return replace_table(sellers, folder or new_folder(spark, "sellers"))
+    listings = items_ever_ordered(feeds.order_snapshots(spark, data_dir), LISTING_FIELDS)
+    return replace_table(orders.sellers_table(listings), folder or new_folder(spark, "sellers"))
 
 
 def order_lines_wide(
@@ -71,6 +75,11 @@ def order_lines_wide(
     return orders.publication_of(feeds.order_snapshots(spark, data_dir), processing_date).trusted
 
 
+def wide_with_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table under the senders' field names, for SQL that was written against those."""
+    return orders.with_sender_names(order_lines_wide(spark, data_dir))
+
+
 def _published_root(spark: SparkSession, data_dir: str) -> str:
     """A new data root with the four analyst tables in its output folder."""
     data_root = new_folder(spark, "published")

@@ -105,6 +105,13 @@ class Process(Feed):
         return self.processing_date or datetime.now(timezone.utc).date()
 
 
+def archived_records(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The feed's whole raw archive. Raises if it has none, as a mistyped root or name would."""
+    if not storage.exists(spark, feed.folder("raw")):
+        raise FileNotFoundError(f"There is no archive in {feed.folder('raw')}.")
+    return read_archive(spark, feed.folder("raw"))
+
+
 def empty_publication(spark: SparkSession, process: Process) -> Publication:
     """The model's tables over no history, which shows their names and columns."""
     nothing = history_of(parse_bodies(no_records(spark), process.schema))
@@ -136,8 +143,7 @@ def publish(spark: SparkSession, process: Process, state: ModelState) -> None:
 
 def publish_archive(spark: SparkSession, process: Process, state: ModelState) -> None:
     """Fill an empty state from the whole raw archive, as increment 0, and publish it."""
-    records = read_archive(spark, process.folder("raw"))
-    absorb(process, state, 0, records, process.rejects_folder())
+    absorb(process, state, 0, archived_records(spark, process), process.rejects_folder())
     publish(spark, process, state)
 
 
@@ -146,8 +152,6 @@ def rebuild(spark: SparkSession, process: Process) -> None:
 
     A stream's checkpoint is left alone, so a stopped stream can go on afterwards.
     """
-    if not storage.exists(spark, process.folder("raw")):
-        raise FileNotFoundError(f"There is no archive in {process.folder('raw')}.")
     publish_archive(spark, process, process.model.open_state(spark, new_folder(spark, "rebuild")))
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from snapfold import storage
 from snapfold.functions.json_text import STRICT_JSON
+from snapfold.operators.ordered import GroupOrder, count_before
 from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
 from snapfold.sources.intake import path_below
+from snapfold.workspace import materialize
 
 # A landed file has the first three columns, and an inherited line the next two.
 RECORD_SCHEMA = (
@@ -82,3 +84,16 @@ def history_of(parsed: DataFrame) -> DataFrame:
 def replay_archive(spark: SparkSession, folder: str, schema: DocumentSchema) -> DataFrame:
     """The history in an archive under ``schema``, whichever one it was taken in with."""
     return history_of(parse_bodies(read_archive(spark, folder), schema))
+
+
+def numbered_snapshots(records: DataFrame, schema: DocumentSchema) -> DataFrame:
+    """The accepted documents with a ``snapshot_id`` and ``arrived_at``, as reports expect them.
+
+    Ids count from 1 in the order of ``origin``, so reports settle ties as the published tables do.
+    An inherited line has no time of arrival.
+    """
+    documents = accepted_documents(parse_bodies(records, schema), keep=[origin(), "arrived_at"])
+    documents = materialize(documents, "documents")
+    numbered = GroupOrder(documents, [], ["origin"]).scan(documents, earlier=count_before())
+    snapshot_id = (F.col("earlier") + 1).alias("snapshot_id")
+    return numbered.select(snapshot_id, "arrived_at", *schema.fields.names)

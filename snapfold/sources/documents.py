@@ -26,6 +26,11 @@ def _json_name(field: StructField) -> str:
     return field.metadata.get(_JSON_NAME, field.name)
 
 
+def json_names(fields: StructType) -> dict[str, str]:
+    """The name in documents of each top-level field, by its name in tables."""
+    return {field.name: _json_name(field) for field in fields}
+
+
 def _rename(data_type: DataType, name_of: Callable[[StructField], str]) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_rename(data_type.elementType, name_of))

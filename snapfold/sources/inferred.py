@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapfold.functions.json_text import STRICT_JSON, document_texts
 from snapfold.session import settings
-from snapfold.sources.documents import DocumentSchema
+from snapfold.sources.documents import DocumentSchema, json_names
 
 # JSON names can differ in nothing but case.
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
@@ -30,8 +30,11 @@ def declared_text_fields(
     documents: DataFrame, schema: DocumentSchema, names: Sequence[str]
 ) -> DataFrame:
     """The named fields of ``schema`` as text, from ``read_inferred``; null if never seen."""
-    json_names = dict(zip(schema.fields.names, schema.in_json.names))
-    found = {name: F.col(wire) for name, wire in json_names.items() if wire in documents.columns}
+    found = {
+        name: F.col(json_name)
+        for name, json_name in json_names(schema.fields).items()
+        if json_name in documents.columns
+    }
     with settings(documents.sparkSession, _CASE_SENSITIVE):
         return documents.select(
             *[found.get(name, F.lit(None)).cast("string").alias(name) for name in names]

@@ -24,11 +24,12 @@ def arrival_waves(rows: DataFrame, count: int) -> list[DataFrame]:
     return [*waves, rows]
 
 
-def land_files(files: DataFrame, data_root: str) -> None:
+def land_files(files: DataFrame, data_root: str) -> int:
     """Write each row's ``body`` as a file of its own below ``data_root``, from the executors.
 
     A file keeps its folder and the end of its name, and gets its ``file_id`` in front. Characters
-    that are unsafe in a path are replaced, so no recorded path can lead out of the root.
+    that are unsafe in a path are replaced, so no recorded path can lead out of the root. Returns
+    the number of files.
     """
     root_uri = re.sub(r"^s3[an]:", "s3:", storage.full_uri(files.sparkSession, data_root))
 
@@ -41,7 +42,7 @@ def land_files(files: DataFrame, data_root: str) -> None:
                 path = f"{root}/{file['folder']}{file['name']}"
                 with file_system.open_output_stream(path, compression=None) as output:
                     output.write(file["body"])
-        yield from ()
+            yield batch.select(["name"])
 
     safe_path = F.regexp_replace("file_path", r"[^\w./-]|(?<=^|/)\.*(?=/)", "_")
     placed = files.select(
@@ -49,12 +50,13 @@ def land_files(files: DataFrame, data_root: str) -> None:
         F.concat_ws("-", "file_id", F.regexp_extract(safe_path, "[^/]{0,200}$", 0)).alias("name"),
         F.col("body").cast("binary"),
     )
-    placed.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    return placed.mapInArrow(write, "name string").count()
 
 
-def land_bundles(files: DataFrame, data_root: str) -> None:
-    """Add recorded files to the bundles below ``data_root``."""
+def land_bundles(files: DataFrame, data_root: str) -> int:
+    """Add recorded files to the bundles below ``data_root``, and return the number of bundles."""
     files.write.mode("append").parquet(bundle_folder(data_root))
+    return len(storage.list_names(files.sparkSession, bundle_folder(data_root), "*.parquet"))
 
 
 def land_json_lines(rows: DataFrame, folder: str) -> None:

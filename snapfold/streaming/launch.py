@@ -1,7 +1,7 @@
 """Starting a streaming query the way all streams here do."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from snapfold.session import default_settings
 
@@ -14,6 +14,18 @@ _QUERY_SETTINGS = {
 }
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a stream of files, which takes all that are waiting unless given a limit.
+
+    By default Spark skips a new file whose modification time is a week behind the newest, as that
+    of a moved or restored file can be. This reader takes files of any age.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is None:
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def launch(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, until_drained: bool
 ) -> StreamingQuery:

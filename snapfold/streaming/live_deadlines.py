@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from snapfold.models.snapshots import ORDER_KEY, timed_versions
+from snapfold.models.snapshots import ORDER_KEY, VERSION_SOURCES, timed_versions
 from snapfold.operators.joins import join_on
 from snapfold.session import run_together
 from snapfold.sinks.merges import replace_members
@@ -19,6 +19,7 @@ class PaymentDeadlines(LiveTable):
     even if they send nothing more. A timely settlement that arrives late withdraws the alert.
     """
 
+    reads = (*VERSION_SOURCES, "payment_status")
     key = ORDER_KEY
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):

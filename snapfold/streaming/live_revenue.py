@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from snapfold.functions.money import total
 from snapfold.functions.times import instant, utc_date
-from snapfold.models.snapshots import ORDER_KEY, VERSION, is_canceled, item_amount, versions
+from snapfold.models.snapshots import (
+    ORDER_KEY,
+    VERSION,
+    VERSION_SOURCES,
+    is_canceled,
+    item_amount,
+    versions,
+)
 from snapfold.operators.nested import flatten_children, only_fields
 from snapfold.session import cached, run_together
 from snapfold.sinks.merges import add_totals, compare_versions, store_winners
@@ -19,6 +26,7 @@ class SellerRevenue(LiveTable):
     that is taken back and the new amounts are added, so no total is ever summed from scratch.
     """
 
+    reads = (*VERSION_SOURCES, "created_at", "order_status", "items")
     key = ("seller_id", "order_date")
 
     def __init__(self, spark: SparkSession, folder: str):

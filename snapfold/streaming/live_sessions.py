@@ -22,6 +22,7 @@ class CustomerSessions(LiveTable):
     and the two beside it, and only those sessions are opened again, however many the customer has.
     """
 
+    reads = ("customer_id", "order_id", "created_at")
     key = ("customer_id", "session_start")
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1_800):

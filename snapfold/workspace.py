@@ -25,8 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder, within one folder for the whole Spark application.
+
+    Results read from these paths lazily, so nothing here removes them.
+    """
+    application = f"snapfold-{spark.sparkContext.applicationId}"
+    return child(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

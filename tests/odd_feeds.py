@@ -1,4 +1,4 @@
-"""Feeds made up for the tests: small, full of ties and damage, with a third of rows in one order."""
+"""Feeds made up for the tests: full of ties and damage, with a third of all rows in one order."""
 
 import json
 import math

@@ -6,13 +6,20 @@ from snapfold.cli import main
 from tests.builders import body, land, order
 
 
-def test_stream_query_compact_and_rebuild(spark, tmp_path, capsys):
+def test_stream_query_export_compact_and_rebuild(spark, tmp_path, capsys):
     root = str(tmp_path)
     land(tmp_path, {"input/a.json": body(order("first"), order("second"))})
     main(["stream", root, "--until-drained", "--monitor", "--processing-date", "2024-07-15"])
     main(["sql", root, "SELECT max(order_id), max(processing_date) FROM trusted_orders"])
     assert "second" in (shown := capsys.readouterr().out) and "2024-07-15" in shown
 
+    main(["sql", root, "SELECT min(txt_detl_idt_pedi_pgto) FROM orders", "--sender-names"])
+    assert "first" in capsys.readouterr().out
+
+    main(["export", root, str(tmp_path / "feeds")])
+    main(["plan", "seller_scorecard", str(tmp_path / "feeds")])
+    assert "2000" in capsys.readouterr().out
+
     main(["compact", root, "compacted"])
     main(["rebuild", root, "--name", "compacted", "--releases"])
     saved = str(tmp_path / "answer")

@@ -21,8 +21,9 @@ def bodies(spark, *texts: str):
 
 def test_an_order_comes_back_from_json_unchanged(spark):
     odd_name = 'Café "big"\n\\ \U0001f381 ' + "x" * 3_000
+    items = [item(item_name=odd_name), None]
     orders = [
-        order("A", items=[item(item_name=odd_name), None], shipments=[None, shipment(lines=[None])]),
+        order("A", items=items, shipments=[None, shipment(lines=[None])]),
         order("", None, items=None, shipments=[shipment(lines=None), shipment(lines=[])]),
     ]
     expected = snapshots(spark, *orders).drop("snapshot_id", "arrived_at")

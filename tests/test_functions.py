@@ -85,7 +85,8 @@ def test_amount_is_zero_if_a_part_is_missing(spark):
 
 def test_wildcards_stay_within_a_folder_and_case_matters(spark):
     matching = ["input/a.json", "input/.json", "input/a b\n.json"]
-    others = ["input/held/a.json", "input/a.JSON", "x/input/a.json", "input/ajson", "input/a.json\n"]
+    others = ["input/held/a.json", "input/a.JSON", "x/input/a.json", "input/ajson"]
+    others.append("input/a.json\n")
     expected = dict.fromkeys(matching, True) | dict.fromkeys(others, False)
     assert_maps(spark, matches_pattern("x", "input/*.json"), expected)
 

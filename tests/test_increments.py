@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
 from snapfold.models.orders import publication_of
@@ -131,4 +130,7 @@ def test_the_change_output_holds_just_the_rows_that_differ(spark, tmp_path):
     ]
     store.merge(1, snapshots(spark, *updates, first_id=10))
     changes = store.changes(1).select("order_id", "variant_id", "order_status", "row_change")
-    assert rows_of(changes) == [("late", "v0", "PAID", "inserted"), ("newer", "v1", "SENT", "updated")]
+    assert rows_of(changes) == [
+        ("late", "v0", "PAID", "inserted"),
+        ("newer", "v1", "SENT", "updated"),
+    ]

@@ -73,7 +73,8 @@ def test_an_old_version_never_replaces_a_newer_one_however_long_the_silence(send
 def test_revenue_moves_with_the_order_and_goes_when_it_is_cancelled(send):
     first = send(SellerRevenue, order("A", at(10), items=[item(), item(quantity=2)]))
     assert rows_of(first) == [("s1", date(2024, 3, 1), 1, 3, 3_000)]
-    moved = order("A", at(11), created_at=at(9, day=2), items=[item(seller_id="s2", sale_price=0.0)])
+    gift = item(seller_id="s2", sale_price=0.0)
+    moved = order("A", at(11), created_at=at(9, day=2), items=[gift])
     assert rows_of(send(SellerRevenue, moved)) == [("s2", date(2024, 3, 2), 1, 1, 0)]
     assert send(SellerRevenue, order("A", at(12), order_status="CANCELED")).isEmpty()
 

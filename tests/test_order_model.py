@@ -43,7 +43,8 @@ def test_products_keep_every_version_of_an_item_once(spark):
     expected = [("v1", 10.0), ("v1", 9.0), ("v2", 10.0)]
     assert rows_of(tables["products"].select("variant_id", "sale_price")) == expected
     assert rows_of(tables["trusted"].select("variant_id", "sale_price")) == expected
-    assert rows_of(tables["sellers"].select("seller_id", "variant_id")) == [("s1", "v1"), ("s1", "v2")]
+    listings = tables["sellers"].select("seller_id", "variant_id")
+    assert rows_of(listings) == [("s1", "v1"), ("s1", "v2")]
 
 
 def test_which_orders_reach_which_table(spark):
@@ -84,8 +85,9 @@ def test_the_wide_table_equals_joining_all_four_tables(spark):
         .join(tables["sellers"].select("seller_id"), "seller_id")
         .join(tables["orders"], "order_id")
         .join(tables["shipments"].drop("updated_at"), "order_id")
+        .select(*WIDE_COLUMNS)
     )
-    assert_same_rows(tables["trusted"].select(*WIDE_COLUMNS), joined.select(*WIDE_COLUMNS).distinct())
+    assert_same_rows(tables["trusted"].select(*WIDE_COLUMNS), joined.distinct())
 
 
 def test_an_audit_notices_tables_of_two_runs(spark):

@@ -35,7 +35,7 @@ def is_cutting(request) -> bool:
 
 
 def skewed_rows(seed: int = 0) -> list[tuple]:
-    """A hot key, a hot null key and small groups; many rows tie on time, and most values are null."""
+    """A hot key, a hot null key and small groups; many times tie, and most values are null."""
     draw = random.Random(seed)
     return [
         (
@@ -150,7 +150,8 @@ def test_ties_share_a_rank(spark):
 
 def test_quantiles_interpolate_like_numpy(spark):
     shares = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
-    described = describe_groups(spark.createDataFrame(skewed_rows(), SCHEMA), ["key"], "time", shares)
+    rows = spark.createDataFrame(skewed_rows(), SCHEMA)
+    described = describe_groups(rows, ["key"], "time", shares)
     expected = {}
     for group in groups_in_order([row for row in skewed_rows() if row[1] is not None]):
         times = [row[1] for row in group]

@@ -1,10 +1,13 @@
 """Every plan against its SQL definition: on recorded feeds, on odd ones and on empty ones."""
 
+from collections import ChainMap
+
 import pytest
+from pyspark.sql.types import ArrayType, StructType
 
-from snapfold.plans import all_plans
+from snapfold.plans import all_plans, ingest
 from snapfold.plans.definitions import defined_plans, sql_for
-from tests.comparison import assert_matches_sql
+from tests.comparison import ask, assert_matches_sql, rows_of
 from tests.odd_feeds import odd_feeds, write_feeds
 
 PLANS = all_plans()
@@ -31,6 +34,34 @@ def test_matches_its_definition_on_odd_feeds_with_hot_groups_cut(spark, odd_dir,
     assert_matches_sql(PLANS[name](spark, odd_dir), odd_dir, sql_for(name))
 
 
+@pytest.mark.parametrize("name", ["order_stream_etl", "order_stream_restart"])
+def test_bundled_files_give_the_same_tables(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(ingest, "MAX_LOOSE_FILES", 0)
+    assert_matches_sql(PLANS[name](spark, odd_dir), odd_dir, sql_for(name))
+
+
+@pytest.mark.parametrize("max_loose_files", [10_000, 0], ids=["loose", "bundled"])
+def test_the_monitor_accounts_for_all_files(spark, odd_dir, monkeypatch, max_loose_files):
+    monkeypatch.setattr(ingest, "MAX_LOOSE_FILES", max_loose_files)
+    log = ingest.stream_freshness_monitor(spark, odd_dir).orderBy("batch_id").toPandas()
+    assert log.files_taken.sum() == len(ask(odd_dir, sql_for("raw_archive_ingest")))
+    assert log.documents_rejected.sum() == ingest.rejected_documents(spark, odd_dir).count()
+    assert log.files_waiting.is_monotonic_decreasing and log.files_waiting.iloc[-1] == 0
+
+
+def test_reported_field_types_are_those_that_spark_infers(spark, recorded):
+    def leaves(data_type, path: str) -> dict[str, str]:
+        if isinstance(data_type, ArrayType):
+            return leaves(data_type.elementType, path)
+        if not isinstance(data_type, StructType):
+            return {path[1:]: data_type.simpleString()}
+        below = [leaves(field.dataType, f"{path}.{field.name}") for field in data_type]
+        return dict(ChainMap(*below))
+
+    report = ingest.archive_inferred_schema(spark, str(recorded / "sf0.01"))
+    assert dict(rows_of(report.drop("line_count"))) == leaves(spark.table("archive").schema, "")
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_runs_on_empty_feeds(spark, empty_dir, name):
     result = PLANS[name](spark, empty_dir)

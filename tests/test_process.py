@@ -1,6 +1,7 @@
 """Processes from end to end, on real files: streaming, crashing, restarting and rebuilding."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -135,6 +136,14 @@ def test_a_restart_without_new_rows_writes_nothing(spark, tmp_path):
     assert [files_below(zone) for zone in zones] == before
 
 
+def test_a_file_with_an_old_modification_time_is_still_taken(spark, tmp_path):
+    for name, modified in {"input/new.json": 1_700_000_000, "input/restored.json": 1}.items():
+        land(tmp_path, {name: "{}"})
+        os.utime(tmp_path / name, (0, modified))
+        run_archiving(spark, order_process(tmp_path), until_drained=True)
+    assert len(archived(spark, order_process(tmp_path))) == 2
+
+
 def test_an_archive_without_its_checkpoint_is_left_alone(spark, tmp_path):
     record = json.dumps({"file_path": "input/old.json", "body": body(order())})
     land(tmp_path, {"raw/orders/batch=0/part.json": record, **FILES})

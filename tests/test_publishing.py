@@ -32,7 +32,8 @@ def test_replacing_a_table_leaves_no_earlier_row(spark, tmp_path):
 def test_earlier_dates_stay_only_on_request(spark, tmp_path, keep, session_mode, expected):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
         for run, day in enumerate([MONDAY, TUESDAY, TUESDAY]):
-            stored = publish_by_date(stamp_date(spark.range(run, run + 1), day), str(tmp_path), keep)
+            dated = stamp_date(spark.range(run, run + 1), day)
+            stored = publish_by_date(dated, str(tmp_path), keep)
     assert rows_of(stored) == expected
     assert (tmp_path / "processing_date=2024-07-02").is_dir()
 
@@ -47,7 +48,8 @@ def test_published_tables_answer_any_sql(spark, tmp_path):
     replace_tables(spark, {"small": spark.range(3)}, str(tmp_path / "analytics"))
     publish_by_date(stamp_date(spark.range(2, 9), MONDAY), str(tmp_path / "trusted" / "my-shop"))
     statement = "SELECT id, processing_date, '{x}' FROM small JOIN `trusted_my-shop` USING (id)"
-    assert rows_of(run_sql(spark, open_tables(spark, str(tmp_path)), statement)) == [(2, MONDAY, "{x}")]
+    answer = run_sql(spark, open_tables(spark, str(tmp_path)), statement)
+    assert rows_of(answer) == [(2, MONDAY, "{x}")]
 
 
 def test_a_failed_release_is_never_seen(spark, tmp_path):

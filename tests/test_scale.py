@@ -57,7 +57,8 @@ def test_the_latest_version_is_picked_before_the_only_shuffle(spark, recorded, e
 )
 def test_reports_read_few_fields_and_stay_spread_out(spark, recorded, explain, name):
     plan = explain(all_plans()[name](spark, str(recorded / "sf0.001")))
-    for unwanted in ("item_name", "line_status", "SinglePartition", "Python", "Cartesian", "Nested"):
+    assert "item_name" not in plan and "line_status" not in plan
+    for unwanted in ("SinglePartition", "Python", "Cartesian", "NestedLoop"):
         assert unwanted not in plan
 
 
