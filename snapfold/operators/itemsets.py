@@ -1,59 +1,129 @@
 """Frequent sets of a bounded size, grown one member at a time.
 
 Spark's FP-growth has no size limit, so a few large, equal baskets make it list 2**n sets. Here a
-set is a sorted *prefix*, and each basket that holds it offers a *tail*: its later members that can
-still extend it. Members that failed to reach the count are taken out of the tails before the next
-size, equal tails are merged with a weight, and a shuffle spreads a large basket's tails over tasks.
+set is a sorted *prefix*, and each basket that holds it has a *tail*: its later members, which it
+*offers* as extensions. Three things keep a basket from being expanded into all its subsets:
+
+* Offers that fail to reach the count are taken out of the tails before the next size.
+* Equal tails of a prefix are merged into one, with a weight.
+* A prefix's longest tails are *spared* for as long as their weights add up to less than the count.
+  Alone they cannot make anything frequent, so they are only asked about what the others offer.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.digests import content_digest
 from snapfold.operators.joins import join_on
+from snapfold.session import shuffle_partitions
 from snapfold.workspace import materialize
 
+SHORT_TAIL = 128
+
+_TAIL = ("prefix", "tail_id", "weight")
+_EXTENSION = ("prefix", "member")
+
 
-def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_count: int, max_size: int, short_tail: int = SHORT_TAIL
+) -> DataFrame:
     """Every set of 1 to ``max_size`` values that at least ``min_count`` baskets contain.
 
     ``baskets`` has a column ``members``, a sorted array without repeats. So has the result, beside
-    the exact ``basket_count``.
+    the exact ``basket_count``. Tails of up to ``short_tail`` members are not worth sparing.
     """
     no_members = F.array().cast(baskets.schema["members"].dataType)
-    tails = baskets.select(
-        no_members.alias("prefix"), F.col("members").alias("tail"), F.lit(1).alias("weight")
+    tails = baskets.select(no_members, "members", F.lit(1)).toDF("prefix", "tail", "weight")
+    tails = materialize(_merged(tails), "tails")
+    has_long_tails = not tails.where(F.size("tail") > short_tail).isEmpty()
+    offers = _offers(tails)
+
+    found = [_frequent(offers, min_count)]
+    for size in range(2, max_size + 1):
+        kept = join_on(offers, found[-1], _EXTENSION, "semi")
+        if has_long_tails:
+            offers = _extend_sparingly(materialize(kept, "kept"), min_count, short_tail)
+        else:
+            offers = _extend(_regrouped(kept), F.sequence(F.lit(1), F.size("tail")))
+        if size < max_size:
+            offers = materialize(offers, "offers")
+        found.append(_frequent(offers, min_count))
+    return reduce(DataFrame.union, found).select(_extended().alias("members"), "basket_count")
+
+
+def _extended() -> Column:
+    return F.array_append("prefix", F.col("member"))
+
+
+def _merged(tails: DataFrame) -> DataFrame:
+    return tails.groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
+
+
+def _offers(tails: DataFrame) -> DataFrame:
+    named = tails.withColumn("tail_id", content_digest(tails.schema, ["tail"]))
+    return named.select(*_TAIL, F.explode("tail").alias("member"))
+
+
+def _regrouped(offers: DataFrame) -> DataFrame:
+    """The inverse of ``_offers``. A group is part of one basket, so it fits in a row."""
+    return offers.groupBy(*_TAIL).agg(F.sort_array(F.collect_list("member")).alias("tail"))
+
+
+def _frequent(offers: DataFrame, min_count: int) -> DataFrame:
+    counted = offers.groupBy(*_EXTENSION).agg(F.sum("weight").alias("basket_count"))
+    return materialize(counted.where(F.col("basket_count") >= min_count), "itemsets")
+
+
+def _extend(tails: DataFrame, places: Column) -> DataFrame:
+    """The offers of the next size, after the member at each of ``places`` has joined the prefix."""
+    place = F.col("place")
+    longer = (
+        tails.withColumn("place", F.explode(places))
+        .where(place < F.size("tail"))
+        .select(
+            F.array_append("prefix", F.try_element_at("tail", place)).alias("prefix"),
+            F.slice("tail", place + 1, F.size("tail")).alias("tail"),
+            "weight",
+        )
     )
-    found = []
-    for size in range(1, max_size + 1):
-        offers = _offers(tails, reused=size < max_size)
-        counted = offers.groupBy("prefix", "member").agg(F.sum("weight").alias("basket_count"))
-        frequent = materialize(counted.where(F.col("basket_count") >= min_count), "itemsets")
-        found.append(frequent)
-        tails = _longer_prefixes(join_on(offers, frequent, ["prefix", "member"], "semi"))
-    members = F.array_append("prefix", F.col("member")).alias("members")
-    return reduce(DataFrame.union, found).select(members, "basket_count")
-
-
-def _offers(tails: DataFrame, reused: bool) -> DataFrame:
-    """One row for each member of each distinct tail of a prefix."""
-    merged = tails.groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
-    if reused:
-        merged = materialize(merged, "tails")
-    named = merged.withColumn("tail_id", content_digest(merged.schema, ["tail"]))
-    return named.select("prefix", "tail_id", "weight", F.explode("tail").alias("member"))
-
-
-def _longer_prefixes(offers: DataFrame) -> DataFrame:
-    """Extend each prefix by each offered member; the members after that one are its tail."""
-    kept = offers.groupBy("prefix", "tail_id", "weight").agg(
-        F.sort_array(F.collect_list("member")).alias("kept")
+    return _offers(_merged(longer))
+
+
+def _extend_sparingly(kept: DataFrame, min_count: int, short_tail: int) -> DataFrame:
+    """Those offers of the next size that can matter, without expanding the spared tails."""
+    tails = materialize(_regrouped(kept).withColumn("size", F.size("tail")), "tails")
+    steps = tails.select(*_TAIL, "size", F.posexplode("tail").alias("index", "member"))
+    spared = materialize(_spared(steps.where(F.col("size") > short_tail), min_count), "spared")
+
+    # What must be expanded of a long tail is cut into tiles, for several tasks to share.
+    tiles = (
+        join_on(steps, spared, [*_TAIL, "member"], "anti")
+        .groupBy(*_TAIL, F.floor(F.col("index") / short_tail).alias("tile"))
+        .agg(F.collect_list(F.col("index") + 1).alias("places"))
+    )
+    tasks = shuffle_partitions(kept.sparkSession)
+    spread = join_on(tiles, tails, _TAIL).repartition(tasks, *_TAIL, "tile")
+    offers = materialize(_extend(spread, F.col("places")), "offers")
+
+    questions = join_on(
+        offers.select(F.col("prefix").alias("longer"), "member").distinct(),
+        spared.select(*_TAIL, _extended().alias("longer")),
+        ["longer"],
     )
-    all_but_last = F.slice("kept", 1, F.size("kept") - 1)
-    return kept.select("*", F.posexplode(all_but_last).alias("place", "member")).select(
-        F.array_append("prefix", F.col("member")).alias("prefix"),
-        F.slice("kept", F.col("place") + 2, F.size("kept")).alias("tail"),
-        "weight",
+    confirmed = join_on(questions, kept, [*_TAIL, "member"], "semi")
+    return offers.union(confirmed.select("longer", "tail_id", "weight", "member"))
+
+
+def _spared(steps: DataFrame, min_count: int) -> DataFrame:
+    """For each extended prefix, its longest tails while they weigh less than ``min_count``."""
+    remaining = F.col("size") - F.col("index")
+    longest_first = Window.partitionBy(*_EXTENSION).orderBy(remaining.desc(), "tail_id")
+    return (
+        steps.withColumn("rank", F.row_number().over(longest_first))
+        .where(F.col("rank") < min_count)
+        .withColumn("together", F.sum("weight").over(longest_first))
+        .where(F.col("together") < min_count)
+        .select(*_TAIL, "member")
     )

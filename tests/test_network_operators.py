@@ -32,8 +32,8 @@ def test_components_join_long_chains_stars_and_cycles(spark):
     assert rows_of(found) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("min_count", [1, 4])
-def test_frequent_sets_equal_counting_all_subsets(spark, min_count):
+@pytest.mark.parametrize("min_count, short_tail", [(1, 128), (4, 128), (1, 3), (4, 3), (7, 1)])
+def test_frequent_sets_equal_counting_all_subsets(spark, min_count, short_tail):
     baskets = random_baskets(200) + [set(range(5, 15))] * 4 + [set(range(20))]
     counts = Counter(
         subset
@@ -42,7 +42,7 @@ def test_frequent_sets_equal_counting_all_subsets(spark, min_count):
         for subset in combinations(sorted(basket), size)
     )
     expected = [(subset, count) for subset, count in counts.items() if count >= min_count]
-    found = frequent_itemsets(as_baskets(spark, baskets), min_count, max_size=4)
+    found = frequent_itemsets(as_baskets(spark, baskets), min_count, 4, short_tail)
     assert rows_of(found) == sorted(expected, key=repr)
 
 
@@ -53,6 +53,14 @@ def test_a_giant_basket_counts_without_listing_its_subsets(spark):
     assert found[1, 2, 49_999] == 3
 
 
+def test_giant_baskets_of_frequent_members_are_not_expanded_either(spark):
+    # Every member is bought once with member 0, so all of them and all those pairs are frequent.
+    baskets = [set(range(30_000)), set(range(-1, 30_000))] + [{0, n} for n in range(1, 30_000)]
+    found = frequent_itemsets(as_baskets(spark, [*baskets, {0, 1, 2}]), 3, max_size=4)
+    sizes = found.selectExpr("size(members) AS size").groupBy("size").count()
+    assert dict(rows_of(sizes)) == {1: 30_000, 2: 30_000, 3: 1}
+
+
 def test_rank_and_neighbours_equal_those_over_explicit_links(spark):
     baskets = random_baskets(150) + [set(range(3, 400)), set(range(350, 700)), {-1}]
     links = defaultdict(Counter)
