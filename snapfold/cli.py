@@ -2,12 +2,13 @@
 
 import argparse
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold import storage
+from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
 from snapfold.models.orders import with_sender_names
 from snapfold.plans import all_plans
 from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, archived_records, rebuild
@@ -16,11 +17,26 @@ from snapfold.sinks.archive import DEFAULT_FILE_BYTES, compact_archive
 from snapfold.sinks.releases import Releases
 from snapfold.sources import intake
 from snapfold.sources.archive import numbered_snapshots
+from snapfold.sources.feeds import SNAPSHOT_SCHEMA
 from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, open_tables, run_sql
+from snapfold.streaming.launch import file_stream
+from snapfold.streaming.live_deadlines import PaymentDeadlines
+from snapfold.streaming.live_orders import DistinctSnapshots, HourlyActivity, LiveOrders
+from snapfold.streaming.live_revenue import SellerRevenue
+from snapfold.streaming.live_sessions import CustomerSessions
 from snapfold.streaming.monitor import FreshnessMonitor
 from snapfold.streaming.runner import run_process
 
 _INTAKES = {"files": intake.whole_files, "lines": intake.json_lines, "bundles": intake.file_bundles}
+_STORES = {"orders": CurrentOrderStore, "catalog": CatalogStore, "wide": WideStore}
+_LIVE_TABLES = {
+    "orders": LiveOrders,
+    "snapshots": DistinctSnapshots,
+    "activity": HourlyActivity,
+    "revenue": SellerRevenue,
+    "deadlines": PaymentDeadlines,
+    "sessions": CustomerSessions,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -77,6 +93,19 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(run_sql(spark, tables, options.statement), options)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge an increment of parsed snapshots into stored tables."""
+    snapshots = spark.read.schema(SNAPSHOT_SCHEMA).parquet(options.snapshots)
+    _STORES[options.store](spark, options.folder).merge(options.increment, snapshots)
+
+
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from parsed snapshots as they land."""
+    snapshots = file_stream(spark, options.files_per_batch or None).schema(SNAPSHOT_SCHEMA)
+    live = _LIVE_TABLES[options.table](spark, options.folder)
+    live.start(snapshots.parquet(options.snapshots), options.until_drained).awaitTermination()
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of recorded feeds."""
     _deliver(all_plans()[options.plan](spark, options.data_dir), options)
@@ -103,80 +132,94 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    def shared(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False, parents=parents)
-
-    root = shared()
-    root.add_argument("root", help="the data root: a path or any Hadoop URI")
-
-    output = shared()
-    output.add_argument("--output-folder", default=DEFAULT_OUTPUT_FOLDER, help="below the root")
-
-    feed = shared(root)
-    feed.add_argument("--name", default="orders", help="the name of the process")
-    feed.add_argument(
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("root", help="the data root: a path or any Hadoop URI")
+    parser.add_argument("--name", default="orders", help="the name of the process")
+    parser.add_argument(
         "--schema",
         type=pkgutil.resolve_name,
         default="snapfold.schemas:ORDER_SCHEMA",
         help="a DocumentSchema, as module:name",
     )
 
-    process = shared(feed, output)
-    process.add_argument(
+
+def _process_options(parser: argparse.ArgumentParser) -> None:
+    _feed_options(parser)
+    parser.add_argument(
         "--model",
         type=pkgutil.resolve_name,
         default="snapfold.models.orders:OrderModel",
         help="a Model class, as module:name",
     )
-    process.add_argument("--processing-date", type=date.fromisoformat, help="today if not given")
-    layout = process.add_mutually_exclusive_group()
+    parser.add_argument("--output-folder", default=DEFAULT_OUTPUT_FOLDER, help="below the root")
+    parser.add_argument("--processing-date", type=date.fromisoformat, help="today if not given")
+    layout = parser.add_mutually_exclusive_group()
     layout.add_argument("--keep-earlier-dates", action="store_true", help="one wide table per day")
     layout.add_argument("--releases", action="store_true", help="switch all tables at once")
 
-    result = shared()
-    result.add_argument("--show", type=int, default=20, help="how many rows to print")
-    result.add_argument("--save", help="write all rows to this new Parquet folder instead")
 
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--files-per-batch", type=int, default=1, help="0 takes all waiting files")
+    parser.add_argument("--until-drained", action="store_true", help="stop when none is waiting")
+
+
+def _result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--show", type=int, default=20, help="how many rows to print")
+    parser.add_argument("--save", help="write all rows to this new Parquet folder instead")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapfold", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(
             name,
             help=run.__doc__,
             description=run.__doc__,
-            parents=parents,
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
         added.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    stream = command("stream", _stream, process)
+    stream = command("stream", _stream, _process_options, _stream_options)
     stream.add_argument("--input", default=DEFAULT_INPUT_PATTERN, help="a pattern below the root")
     stream.add_argument("--intake", choices=_INTAKES, default="files", help="the form of the input")
-    stream.add_argument("--files-per-batch", type=int, default=1, help="0 takes all waiting files")
-    stream.add_argument("--until-drained", action="store_true", help="stop when none is waiting")
     stream.add_argument("--monitor", action="store_true", help="log each batch in monitor/NAME")
 
-    command("rebuild", _rebuild, process)
+    command("rebuild", _rebuild, _process_options)
 
-    compact = command("compact", _compact, feed)
+    compact = command("compact", _compact, _feed_options)
     compact.add_argument("new_name", help="the process name that gets the compacted archive")
     compact.add_argument("--time-field", default="updated_at", help="gives a record its month")
     compact.add_argument(
         "--file-megabytes", type=int, default=DEFAULT_FILE_BYTES >> 20, help="the size to aim for"
     )
 
-    export = command("export", _export, feed)
+    export = command("export", _export, _feed_options)
     export.add_argument("data_dir", help="a new folder of recorded feeds")
 
-    sql = command("sql", _sql, root, output, result)
+    sql = command("sql", _sql, _result_options)
+    sql.add_argument("root", help="the data root: a path or any Hadoop URI")
     sql.add_argument("statement", help="the SQL text")
+    sql.add_argument("--output-folder", default=DEFAULT_OUTPUT_FOLDER, help="below the root")
     sql.add_argument("--release-of", metavar="NAME", help="query this process's current release")
     sql.add_argument("--sender-names", action="store_true", help="name columns as in the documents")
 
-    plan = command("plan", _plan, result)
+    merge = command("merge", _merge)
+    merge.add_argument("store", choices=_STORES, help="which tables to keep")
+    merge.add_argument("snapshots", help="a Parquet table of snapshots")
+    merge.add_argument("folder", help="where the tables are stored")
+    merge.add_argument("increment", type=int, help="a rising number; give it again to retry")
+
+    live = command("live", _live, _stream_options)
+    live.add_argument("table", choices=_LIVE_TABLES, help="which table to keep")
+    live.add_argument("snapshots", help="a folder in which Parquet files of snapshots land")
+    live.add_argument("folder", help="where the table and its checkpoint are stored")
+
+    plan = command("plan", _plan, _result_options)
     plan.add_argument("plan", choices=all_plans(), metavar="PLAN", help="one of: %(choices)s")
     plan.add_argument("data_dir", help="the folder of recorded feeds")
     return parser

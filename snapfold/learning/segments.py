@@ -37,9 +37,8 @@ def customer_segments(
 
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fitted = [
-        KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points)
-        for seed in range(attempts)
-    ]
+    # The block solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, tol=0.02, solver="row", predictionCol="segment")
+    fitted = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
     tightest = min(fitted, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

@@ -15,7 +15,12 @@ def build_session(
 
     No result depends on the session's time zone; UTC only makes printed times match the data.
     """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Streams build their plans anew for each batch, and recording call sites slows that down.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

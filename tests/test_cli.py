@@ -3,7 +3,10 @@
 import pytest
 
 from snapfold.cli import main
-from tests.builders import body, land, order
+from snapfold.models.order_stores import CurrentOrderStore
+from snapfold.streaming.live_orders import LiveOrders
+from tests.builders import body, land, order, snapshots
+from tests.comparison import assert_same_rows
 
 
 def test_stream_query_export_compact_and_rebuild(spark, tmp_path, capsys):
@@ -34,6 +37,16 @@ def test_a_schema_and_model_are_named_by_import_path(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "analytics/event_counts")).first().event_count == 2
 
 
+def test_merged_and_live_orders_agree(spark, tmp_path):
+    landing, merged, live = (str(tmp_path / name) for name in ("landing", "merged", "live"))
+    snapshots(spark, order("A"), order("A"), order("B")).write.parquet(landing)
+    main(["merge", "orders", landing, merged, "20240301"])
+    main(["live", "orders", landing, live, "--until-drained", "--files-per-batch", "0"])
+    headers = CurrentOrderStore(spark, merged).orders()
+    assert headers.count() == 2
+    assert_same_rows(LiveOrders(spark, live).read().select(headers.columns), headers)
+
+
 def test_a_plan_runs_by_name(spark, recorded, capsys):
     main(["plan", "daily_revenue", str(recorded / "sf0.001"), "--show", "2"])
     assert "revenue_7d_cents" in capsys.readouterr().out
