@@ -99,7 +99,7 @@ class WideStore:
 
         lines = items.withColumn("is_stored", F.lit(False))
         if not self._lines.is_empty(before=increment):
-            stored = self._lines.read(before=increment, matching=compared.select(*ORDER_KEY))
+            stored = self._lines.lookup(compared.select(*ORDER_KEY), before=increment)
             lines = lines.union(stored.select(*_LINE_KEY, F.lit(True)))
         lines = lines.groupBy(*_LINE_KEY).agg(F.max("is_stored").alias("is_stored"))
 

@@ -23,19 +23,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
-def key_filter(wanted: DataFrame, try_broadcast: bool = True) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows which equal some row of ``wanted`` in all of its columns.
+def key_prefilter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that discards, without a shuffle, rows that cannot join ``wanted`` on its columns.
 
-    If a count shows ``wanted`` to be small, hashes of its rows are broadcast and discard nearly
-    all other rows before any shuffle. Either way an exact semi join has the last word.
+    It may keep others too: those with a colliding hash, or all of them if a count shows ``wanted``
+    to be too large for its hashes to be broadcast.
     """
     fingerprint = F.xxhash64(*wanted.columns)
-    is_small = try_broadcast and wanted.count() <= MAX_BROADCAST_FINGERPRINTS
-
-    def keep(rows: DataFrame) -> DataFrame:
-        if is_small:
-            fingerprints = F.broadcast(wanted.select(fingerprint.alias("_fingerprint")))
-            rows = rows.join(fingerprints, fingerprint == F.col("_fingerprint"), "semi")
-        return join_on(rows, wanted, wanted.columns, "semi")
-
-    return keep
+    fingerprints = wanted.select(fingerprint.alias("_fingerprint")).distinct()
+    if fingerprints.count() > MAX_BROADCAST_FINGERPRINTS:
+        return lambda rows: rows
+    is_wanted = fingerprint == F.col("_fingerprint")
+    return lambda rows: rows.join(F.broadcast(fingerprints), is_wanted, "semi")

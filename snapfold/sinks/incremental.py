@@ -5,20 +5,22 @@ its own, and then a marker. Readers see marked folders only and let newer rows r
 Nothing that a reader can see is ever overwritten, which is what makes a failed merge safe to retry.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapfold import storage
-from snapfold.operators.joins import join_on, key_filter
+from snapfold.operators.joins import join_on, key_prefilter
 from snapfold.operators.versions import latest_by_key
 
+SHUFFLE_FREELY_BYTES = 32 << 20
+
 _REMOVED = "_removed"
 _INCREMENT = "_increment"
 _MARKER = ".done"
-_SHUFFLE_FREELY_BYTES = 32 << 20
 
 
 class _Part(NamedTuple):
@@ -46,42 +48,36 @@ class IncrementalTable:
         self.folder = folder
         self.key = list(key)
         self.max_parts = max_parts
-        self._schema = None
+        self._schema: StructType | None = None
+        self._sizes: dict[_Part, int] = {}
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no increment has been written, or none below the number ``before``."""
         return not self._parts(before)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given increment.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given increment."""
+        return self._resolve(self._parts(before), self._scan)
+
+    def read_near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows that ``lookup`` returns, for callers that go on to join anyway.
 
-        With ``matching``, only the rows that equal one of its rows in all of its columns, which
-        must belong to the key if there is one. Few such rows filter a large table as it is
-        scanned, so that a small increment never shuffles it.
+        Few wanted rows filter a large table as it is scanned, so that it is not shuffled.
         """
         parts = self._parts(before)
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet.")
-        keep = None
-        if matching is not None:
-            is_large = sum(map(self._size, parts)) > _SHUFFLE_FREELY_BYTES
-            keep = key_filter(matching, try_broadcast=is_large)
-
-        def scan(chosen: Sequence[_Part]) -> DataFrame:
-            return keep(self._scan(chosen)) if keep else self._scan(chosen)
+        if sum(map(self._size, parts)) <= SHUFFLE_FREELY_BYTES:
+            return self._resolve(parts, self._scan)
+        thin = key_prefilter(wanted)
+        return self._resolve(parts, lambda chosen: thin(self._scan(chosen)))
 
-        if self.key and len(parts) > 1:
-            changes = latest_by_key(scan(parts[1:]), self.key, [_INCREMENT])
-            unchanged = join_on(scan(parts[:1]), scan(parts[1:]), self.key, "anti")
-            rows = unchanged.unionByName(changes)
-        else:
-            rows = scan(parts)
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _INCREMENT)
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that equal a row of ``wanted``. If there is a key, give only columns of it."""
+        wanted = wanted.distinct()
+        return join_on(self.read_near(wanted, before), wanted, wanted.columns, "semi")
 
     def written_by(self, increment: int) -> DataFrame:
         """The rows that one increment added or replaced."""
-        rows = self._scan([_Part(increment, increment)])
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _INCREMENT)
+        return self._resolve([_Part(increment, increment)], self._scan)
 
     def write(self, increment: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store ``rows`` and delete the keys of ``removed``, unless that was done before.
@@ -103,6 +99,20 @@ class IncrementalTable:
         numbered = changes.withColumn(_INCREMENT, F.lit(increment).cast("bigint"))
         self._store(_Part(increment, increment), numbered)
 
+    def _resolve(
+        self, parts: Sequence[_Part], scan: Callable[[Sequence[_Part]], DataFrame]
+    ) -> DataFrame:
+        """Let newer rows replace older ones. The oldest and largest part needs no ranking."""
+        if not parts:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet.")
+        if self.key and len(parts) > 1:
+            changes = scan(parts[1:])
+            unchanged = join_on(scan(parts[:1]), changes, self.key, "anti")
+            rows = unchanged.unionByName(latest_by_key(changes, self.key, [_INCREMENT]))
+        else:
+            rows = scan(parts)
+        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _INCREMENT)
+
     def _fold(self, parts: Sequence[_Part]) -> None:
         """Fold the newest parts into one, sparing each older part that outweighs all after it.
 
@@ -144,7 +154,9 @@ class IncrementalTable:
         return chosen
 
     def _size(self, part: _Part) -> int:
-        return storage.size_in_bytes(self.spark, self._path(part))
+        if part not in self._sizes:
+            self._sizes[part] = storage.size_in_bytes(self.spark, self._path(part))
+        return self._sizes[part]
 
     def _path(self, part: _Part) -> str:
         return storage.child(self.folder, part.name)

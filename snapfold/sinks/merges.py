@@ -10,20 +10,23 @@ from snapfold.operators.versions import challenge, latest_by_key
 from snapfold.sinks.incremental import IncrementalTable
 
 
-def stored_rows(
-    table: IncrementalTable, increment: int, rows: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """What the table held before ``increment`` for the keys of ``rows``, which have its columns."""
+def _stored_near(table: IncrementalTable, increment: int, rows: DataFrame) -> DataFrame:
+    """At least the rows that the table held before ``increment`` for the keys of ``rows``."""
     if table.is_empty(before=increment):
         return rows.limit(0)
-    return table.read(before=increment, matching=rows.select(*keys).distinct())
+    return table.read_near(rows.select(table.key or rows.columns), before=increment)
+
+
+def _stored(table: IncrementalTable, increment: int, rows: DataFrame) -> DataFrame:
+    """Exactly those rows, given ``rows`` with distinct keys."""
+    return join_on(_stored_near(table, increment, rows), rows, table.key, "semi")
 
 
 def compare_versions(
     table: IncrementalTable, increment: int, rows: DataFrame, version: Sequence[str]
 ) -> DataFrame:
     """Each key's latest row in ``rows``, with the ``stored`` row and the ``merge_action``."""
-    stored = stored_rows(table, increment, rows, table.key)
+    stored = _stored_near(table, increment, rows)
     return challenge(stored, latest_by_key(rows, table.key, version), table.key, version)
 
 
@@ -44,7 +47,7 @@ def upsert_latest(
 
 def insert_new(table: IncrementalTable, increment: int, rows: DataFrame) -> DataFrame:
     """Add the distinct rows that the table lacks, nulls equal, and return them."""
-    known = stored_rows(table, increment, rows, rows.columns)
+    known = _stored_near(table, increment, rows)
     table.write(increment, join_on(rows.distinct(), known, rows.columns, "anti"))
     return table.written_by(increment)
 
@@ -53,7 +56,7 @@ def add_totals(table: IncrementalTable, increment: int, deltas: DataFrame, count
     """Add ``deltas`` to the stored totals of their keys. A key whose ``count`` reaches 0 goes."""
     sums = [F.sum(name).alias(name) for name in deltas.columns if name not in table.key]
     deltas = deltas.groupBy(*table.key).agg(*sums)
-    both = deltas.unionByName(stored_rows(table, increment, deltas, table.key))
+    both = deltas.unionByName(_stored(table, increment, deltas))
     totals = both.groupBy(*table.key).agg(*sums)
     is_spent = F.col(count) == 0
     table.write(increment, totals.where(~is_spent), removed=totals.where(is_spent))
@@ -64,5 +67,5 @@ def replace_members(
 ) -> None:
     """Store the rows where ``belongs`` holds, and delete the keys of all others."""
     belongs = F.coalesce(belongs, F.lit(False))
-    leaving = stored_rows(table, increment, rows.where(~belongs), table.key)
+    leaving = _stored(table, increment, rows.where(~belongs))
     table.write(increment, rows.where(belongs), removed=leaving)

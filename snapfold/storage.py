@@ -1,5 +1,7 @@
 """Folder operations on any file system that the session's Hadoop settings can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +54,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """The text of a file of a few lines, without the delay of a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)

@@ -39,9 +39,9 @@ class CustomerSessions(LiveTable):
         if self.table.is_empty(before=increment):
             self.table.write(increment, self._sessions(new))
             return
-        customers = new.select("customer_id").distinct()
-        stored_sessions = self.table.read(before=increment, matching=customers)
-        stored_purchases = self._purchases.read(before=increment, matching=customers)
+        customers = new.select("customer_id")
+        stored_sessions = self.table.lookup(customers, before=increment)
+        stored_purchases = self._purchases.lookup(customers, before=increment)
         with (
             cached(self._within_reach(stored_sessions, new)) as reopened,
             cached(new.unionByName(self._members(stored_purchases, reopened))) as purchases,

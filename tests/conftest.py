@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from snapfold.operators.ordered import MIN_SLICE_ROWS_SETTING
 from snapfold.session import build_session, settings
+from snapfold.sinks import incremental
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -44,3 +45,9 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Have even small groups cut into slices, as very large ones are."""
     with settings(spark, {MIN_SLICE_ROWS_SETTING: 1}):
         yield
+
+
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have even small incremental tables filtered as they are scanned, as large ones are."""
+    monkeypatch.setattr(incremental, "SHUFFLE_FREELY_BYTES", 0)

@@ -29,8 +29,9 @@ def test_matches_its_definition_on_recorded_feeds(spark, recorded, name):
     assert_matches_sql(PLANS[name](spark, data_dir), data_dir, sql_for(name))
 
 
+@pytest.mark.usefixtures("tiny_slices", "large_tables")
 @pytest.mark.parametrize("name", defined_plans())
-def test_matches_its_definition_on_odd_feeds_with_hot_groups_cut(spark, odd_dir, tiny_slices, name):
+def test_matches_its_definition_on_odd_feeds_treated_as_large(spark, odd_dir, name):
     assert_matches_sql(PLANS[name](spark, odd_dir), odd_dir, sql_for(name))
 
 

@@ -9,8 +9,9 @@ from snapfold.models.orders import latest_states, orders_table, wide_table
 from snapfold.operators import joins
 from snapfold.plans import all_plans
 from snapfold.session import default_settings, run_together, settings
+from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sources import feeds
-from snapfold.workspace import materialize, shared_folder
+from snapfold.workspace import materialize, new_folder, shared_folder
 from tests.builders import item, order, snapshots
 from tests.comparison import rows_of
 
@@ -86,6 +87,7 @@ def test_the_wide_join_splits_an_order_that_holds_a_third_of_all_items(spark, ex
         assert "skew=true" in explain(wide)
 
 
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("limit, broadcasts", [(3, True), (2, False)])
 def test_keys_are_broadcast_only_if_counted_few(spark, explain, monkeypatch, limit, broadcasts):
     monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", limit)
@@ -93,9 +95,10 @@ def test_keys_are_broadcast_only_if_counted_few(spark, explain, monkeypatch, lim
     wanted = [("x", None, 0.0), (None, None, None), ("y", "y", nan)]
     # The last row has the same hash as the first, since hashing skips nulls.
     rows = [("x", None, -0.0), *wanted[1:], ("z", "z", 1.0), (None, "x", 0.0)]
+    table = IncrementalTable(spark, new_folder(spark, "stored"))
+    table.write(0, spark.createDataFrame(rows, schema))
     with settings(spark, NO_AUTOMATIC_BROADCAST):
-        keep = joins.key_filter(spark.createDataFrame(wanted, schema))
-        kept = keep(spark.createDataFrame(rows, schema))
+        kept = table.lookup(spark.createDataFrame(wanted, schema))
         assert ("BroadcastHashJoin" in explain(kept)) == broadcasts
         assert rows_of(kept) == [("x", None, 0.0), ("y", "y", "NaN"), (None, None, None)]
 
