@@ -11,12 +11,12 @@ from snapfold import storage
 from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
 from snapfold.models.orders import with_sender_names
 from snapfold.plans import all_plans
-from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, archived_records, rebuild
+from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, existing_archive, rebuild
 from snapfold.session import build_session
 from snapfold.sinks.archive import DEFAULT_FILE_BYTES, compact_archive
 from snapfold.sinks.releases import Releases
 from snapfold.sources import intake
-from snapfold.sources.archive import numbered_snapshots
+from snapfold.sources.archive import numbered_snapshots, read_archive
 from snapfold.sources.feeds import SNAPSHOT_SCHEMA
 from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, open_tables, run_sql
 from snapfold.streaming.launch import file_stream
@@ -64,21 +64,17 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the raw archive into large files, as the archive of a new process name."""
-    compact_archive(
-        archived_records(spark, Feed(data_root=options.root, name=options.name)),
-        Feed(data_root=options.root, name=options.new_name).folder("raw"),
-        options.schema,
-        options.time_field,
-        options.file_megabytes << 20,
-    )
+    """Rewrite the raw archive into large files, and switch its readers to them."""
+    archive = existing_archive(spark, Feed(data_root=options.root, name=options.name))
+    layout = {"time_field": options.time_field, "file_bytes": options.file_megabytes << 20}
+    compact_archive(spark, archive, options.schema, **layout)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the archived orders as parsed snapshots, for the plans to run on."""
-    records = archived_records(spark, Feed(data_root=options.root, name=options.name))
+    archive = existing_archive(spark, Feed(data_root=options.root, name=options.name))
     target = storage.child(options.data_dir, "order_snapshots.parquet")
-    numbered_snapshots(records, options.schema).write.parquet(target)
+    numbered_snapshots(read_archive(spark, archive), options.schema).write.parquet(target)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -192,7 +188,6 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, _process_options)
 
     compact = command("compact", _compact, _feed_options)
-    compact.add_argument("new_name", help="the process name that gets the compacted archive")
     compact.add_argument("--time-field", default="updated_at", help="gives a record its month")
     compact.add_argument(
         "--file-megabytes", type=int, default=DEFAULT_FILE_BYTES >> 20, help="the size to aim for"

@@ -18,7 +18,7 @@ from snapfold.models.orders import OrderModel
 from snapfold.models.snapshots import HEADER, shipment_count
 from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, read_published, rebuild
 from snapfold.schemas import DISPATCH_SCHEMA, EVENT_SCHEMA, OFFER_SCHEMA, ORDER_SCHEMA
-from snapfold.sinks.archive import compact_archive, quarantine, read_quarantine
+from snapfold.sinks.archive import quarantine, read_quarantine, write_compacted
 from snapfold.sources import feeds, replay
 from snapfold.sources.archive import as_records, numbered_snapshots, read_archive, replay_archive
 from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
@@ -177,8 +177,8 @@ def replay_with_wider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive into large monthly files without repeated lines, and read it back."""
-    lines = feeds.archive_lines(spark, data_dir)
-    compacted = compact_archive(lines, new_folder(spark, "compacted"), ORDER_SCHEMA)
+    lines = feeds.archive_lines(spark, data_dir).select("line_id", "body")
+    compacted = write_compacted(lines, new_folder(spark, "compacted"), ORDER_SCHEMA)
     return compacted.select("line_id", "update_month", "copies", "body")
 
 

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snapfold import storage
 from snapfold.models.base import Model, ModelState, Publication
 from snapfold.session import cached, run_together
-from snapfold.sinks.archive import batch_folder, quarantine
+from snapfold.sinks.archive import quarantine
 from snapfold.sinks.releases import Releases
 from snapfold.sinks.tables import publish_by_date, replace_tables, require_partition_column
-from snapfold.sources.archive import history_of, no_records, read_archive
+from snapfold.sources.archive import batch_folder, history_of, no_records, read_archive
 from snapfold.sources.documents import DocumentSchema, drop_sound_bodies, parse_bodies
 from snapfold.sources.intake import Intake, whole_files
 from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, TRUSTED_FOLDER
@@ -105,11 +105,12 @@ class Process(Feed):
         return self.processing_date or datetime.now(timezone.utc).date()
 
 
-def archived_records(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The feed's whole raw archive. Raises if it has none, as a mistyped root or name would."""
-    if not storage.exists(spark, feed.folder("raw")):
-        raise FileNotFoundError(f"There is no archive in {feed.folder('raw')}.")
-    return read_archive(spark, feed.folder("raw"))
+def existing_archive(spark: SparkSession, feed: Feed) -> str:
+    """The folder of the feed's raw archive. Raises if it has none, as with a mistyped name."""
+    archive = feed.folder("raw")
+    if not storage.exists(spark, archive):
+        raise FileNotFoundError(f"There is no archive in {archive}.")
+    return archive
 
 
 def empty_publication(spark: SparkSession, process: Process) -> Publication:
@@ -118,6 +119,22 @@ def empty_publication(spark: SparkSession, process: Process) -> Publication:
     return process.model.build(nothing, process.date_of_run())
 
 
+def claim_tables(spark: SparkSession, process: Process) -> None:
+    """Check that the model's result can be published, and reserve the names of its tables.
+
+    Raises if another process publishes a table of the same name in the same output folder.
+    """
+    publication = empty_publication(spark, process)
+    require_partition_column(publication.trusted)
+    names = [] if process.releases else map(storage.require_plain_name, publication.tables)
+    claims = {name: process.table_folder("_owners", name) for name in names}
+    for name, claim in claims.items():
+        if others := set(storage.list_names(spark, claim)) - {process.name}:
+            raise ValueError(f"{process.table_folder(name)} belongs to the process {min(others)}.")
+    for claim in claims.values():
+        storage.make_folder(spark, storage.child(claim, process.name))
+
+
 def absorb(
     process: Process, state: ModelState, increment: int, records: DataFrame, rejects_folder: str
 ) -> None:
@@ -133,7 +150,6 @@ def absorb(
 def publish(spark: SparkSession, process: Process, state: ModelState) -> None:
     """Replace the published tables with those of the model's state; the trusted table goes last."""
     publication = state.publication(process.date_of_run())
-    require_partition_column(publication.trusted)
     if process.releases:
         Releases(spark, process.folder("releases")).publish(publication.all_tables())
         return
@@ -143,7 +159,8 @@ def publish(spark: SparkSession, process: Process, state: ModelState) -> None:
 
 def publish_archive(spark: SparkSession, process: Process, state: ModelState) -> None:
     """Fill an empty state from the whole raw archive, as increment 0, and publish it."""
-    absorb(process, state, 0, archived_records(spark, process), process.rejects_folder())
+    records = read_archive(spark, process.folder("raw"))
+    absorb(process, state, 0, records, process.rejects_folder())
     publish(spark, process, state)
 
 
@@ -152,6 +169,8 @@ def rebuild(spark: SparkSession, process: Process) -> None:
 
     A stream's checkpoint is left alone, so a stopped stream can go on afterwards.
     """
+    existing_archive(spark, process)
+    claim_tables(spark, process)
     publish_archive(spark, process, process.model.open_state(spark, new_folder(spark, "rebuild")))
 
 

@@ -1,6 +1,7 @@
 """Writing the raw archive and the quarantine. ``snapfold.sources.archive`` describes the layout."""
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 from snapfold.functions.json_text import STRICT_JSON, opens_array
 from snapfold.functions.times import JSON_TIME_OPTIONS, instant, utc_month
 from snapfold.session import settings
-from snapfold.sources.archive import RECORD_SCHEMA, as_records
+from snapfold.sources.archive import (
+    RECORD_SCHEMA,
+    Compaction,
+    archived_batches,
+    as_records,
+    batch_folder,
+    latest_compaction,
+    read_archive,
+)
 from snapfold.sources.documents import DocumentSchema, faulty_bodies, parse_bodies
-from snapfold.storage import child
+from snapfold.storage import exists, write_marker
 
 DEFAULT_FILE_BYTES = 256 << 20
 
 
-def batch_folder(folder: str, batch_id: int) -> str:
-    """The folder that belongs to one batch. A retry overwrites it, and so leaves one copy."""
-    return child(folder, f"batch={batch_id}")
-
-
 def archive_batch(files: DataFrame, archive: str, batch_id: int) -> None:
     """Add a batch of landed files to the archive, with their original text and path."""
     files.write.mode("overwrite").options(**JSON_TIME_OPTIONS).json(batch_folder(archive, batch_id))
@@ -37,24 +41,41 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bodies.select("*", F.inline("rejects")).drop("rejects")
 
 
-def compact_archive(
+def compact_archive(spark: SparkSession, archive: str, schema: DocumentSchema, **layout) -> None:
+    """Rewrite an archive with ``write_compacted``, and then switch its readers to the new files.
+
+    The old files are left as they are. The stream may go on meanwhile: its newest batch, which a
+    retry could still overwrite, is not included.
+    """
+    earlier = latest_compaction(spark, archive) or Compaction(0, 0)
+    before = max([earlier.before, *archived_batches(spark, archive)])
+    attempts = (Compaction(generation, before) for generation in count(earlier.generation + 1))
+    compaction = next(new for new in attempts if not exists(spark, new.folder(archive)))
+    records = read_archive(spark, archive, before)
+    write_compacted(records, compaction.folder(archive), schema, **layout)
+    write_marker(spark, compaction.marker(archive))
+
+
+def write_compacted(
     records: DataFrame,
     target: str,
     schema: DocumentSchema,
     time_field: str = "updated_at",
     file_bytes: int = DEFAULT_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite an archive into files of about ``file_bytes``, and return the new archive.
+    """Write records to a new folder, in files of about ``file_bytes``, and read them back.
 
-    Lines with the same text become one record with the least ``line_id`` and their number in
-    ``copies``. Landed files with different paths stay apart, and unusable text is kept. Records
-    lie in folders by ``update_month``, the month of ``time_field`` if the body is one accepted
-    object. ``target`` must not exist: the old archive is only read, and stays whole throughout.
+    Lines with the same text become one record, with the first one's place and their number in
+    ``copies``. Landed files with different paths stay apart, and unusable text is kept. Records lie
+    in folders by ``update_month``: that of ``time_field``, if the body is one accepted object.
     """
     spark = records.sparkSession
     records = as_records(records)
+    first = F.min(F.struct("archive_file", "line_id"))
     distinct = records.groupBy("file_id", "file_path", "arrived_at", "body").agg(
-        F.min("line_id").alias("line_id"), F.sum(F.coalesce("copies", F.lit(1))).alias("copies")
+        first["archive_file"].alias("archive_file"),
+        first["line_id"].alias("line_id"),
+        F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
     )
     document = F.get("documents", 0)
     is_single_accepted = ~opens_array("body") & document["reason"].isNull()

@@ -1,12 +1,16 @@
 """Reading the raw archive.
 
-An archive is a folder of JSON Lines files of two kinds:
+An archive is a folder of JSON Lines files:
 
-* Files in a ``batch=...`` or ``update_month=...`` folder hold *records*: an object per line with
-  the original text in ``body`` and where it came from. Streams and compaction write these.
-* Any other file holds bare documents, one per line. This is history taken over from elsewhere.
+* ``batch=N/`` holds what one batch of the stream took in, as *records*: an object per line with the
+  original text in ``body`` and where it came from.
+* Any other file holds bare documents, one per line. This is history inherited from elsewhere.
+* ``compacted=G-N/`` holds, as records, the inherited history and all batches below N. Once it has a
+  marker, readers take it in place of those and of compactions with a lower G, which can then go.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +27,30 @@ RECORD_SCHEMA = (
     "copies bigint, body string"
 )
 
-_RECORD_FOLDER = r"^(batch|update_month)="
+_RECORD_FOLDER = r"^(batch|compacted|update_month)="
 _ROWS_PER_TASK = 1 << 33
 
 
+class Compaction(NamedTuple):
+    """A rewrite of all that an archive held ``before`` a batch."""
+
+    generation: int
+    before: int
+
+    def folder(self, archive: str) -> str:
+        """Where its records are."""
+        return storage.child(archive, f"compacted={self.generation}-{self.before}")
+
+    def marker(self, archive: str) -> str:
+        """The file that says that it is complete."""
+        return storage.child(archive, f"_compacted-{self.generation}-{self.before}")
+
+
+def batch_folder(folder: str, batch_id: int) -> str:
+    """The folder that belongs to one batch. A retry overwrites it, and so leaves one copy."""
+    return storage.child(folder, f"batch={batch_id}")
+
+
 def no_records(spark: SparkSession) -> DataFrame:
     """An empty archive."""
     return spark.createDataFrame([], RECORD_SCHEMA).limit(0)
@@ -38,15 +62,37 @@ def as_records(rows: DataFrame) -> DataFrame:
     return empty.unionByName(rows, allowMissingColumns=True).select(empty.columns)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+def archived_batches(spark: SparkSession, archive: str) -> list[int]:
+    """The numbers of the batch folders in an archive, ascending."""
+    names = storage.list_names(spark, archive, "batch=*")
+    return sorted(int(name.partition("=")[2]) for name in names)
+
+
+def latest_compaction(spark: SparkSession, archive: str) -> Compaction | None:
+    """The newest complete compaction of an archive."""
+    markers = storage.list_names(spark, archive, "_compacted-*")
+    return max((Compaction(*map(int, name.split("-")[1:])) for name in markers), default=None)
+
+
+def read_archive(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
     """Every line of the archive in ``folder`` as a record; none if there is no such folder.
 
     A bare line gets its file as ``archive_file`` and a ``line_id`` that rises within that file.
+    With ``before_batch``, that batch and later ones are left out.
     """
     if not storage.exists(spark, folder):
         return no_records(spark)
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    folders = [folder]
+    if compaction := latest_compaction(spark, folder):
+        later = [batch for batch in archived_batches(spark, folder) if batch >= compaction.before]
+        folders = [compaction.folder(folder), *[batch_folder(folder, batch) for batch in later]]
+    lines = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
     path = path_below(spark, folder)
+    if not compaction:
+        lines = lines.where(~path.startswith("compacted="))
+    if before_batch is not None:
+        batch = F.regexp_extract(path, r"^batch=(\d+)/", 1).try_cast("bigint")
+        lines = lines.where(batch.isNull() | (batch < before_batch))
     records = lines.where(path.rlike(_RECORD_FOLDER)).select(
         F.inline(F.array(F.from_json("value", RECORD_SCHEMA, STRICT_JSON)))
     )

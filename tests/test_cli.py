@@ -23,10 +23,10 @@ def test_stream_query_export_compact_and_rebuild(spark, tmp_path, capsys):
     main(["plan", "seller_scorecard", str(tmp_path / "feeds")])
     assert "2000" in capsys.readouterr().out
 
-    main(["compact", root, "compacted"])
-    main(["rebuild", root, "--name", "compacted", "--releases"])
+    main(["compact", root])
+    main(["rebuild", root, "--releases"])
     saved = str(tmp_path / "answer")
-    main(["sql", root, "SELECT * FROM orders", "--release-of", "compacted", "--save", saved])
+    main(["sql", root, "SELECT * FROM orders", "--release-of", "orders", "--save", saved])
     assert spark.read.parquet(saved).count() == 2
 
 

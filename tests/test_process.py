@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from snapfold.models.base import Model, Publication, stamp_date
 from snapfold.process import Process, read_published, rebuild
-from snapfold.sinks.archive import read_quarantine
+from snapfold.sinks.archive import compact_archive, read_quarantine
 from snapfold.sources.archive import read_archive
 from snapfold.sources.documents import DocumentSchema
 from snapfold.sources.intake import json_lines
@@ -153,6 +153,25 @@ def test_an_archive_without_its_checkpoint_is_left_alone(spark, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_a_checkpoint_older_than_the_archive_is_refused(spark, tmp_path):
+    land(tmp_path, {"input/a.json": "{}"})
+    run_archiving(spark, order_process(tmp_path), until_drained=True)
+    land(tmp_path, {"raw/orders/batch=1/part.json": '{"body": "{}"}', "input/b.json": "{}"})
+    with pytest.raises(MissingCheckpointError):
+        run_archiving(spark, order_process(tmp_path), until_drained=True)
+
+
+def test_a_process_without_state_builds_it_from_what_was_archived(spark, tmp_path, undisturbed):
+    process, files = order_process(tmp_path), list(FILES.items())
+    land(tmp_path, dict(files[:4]))
+    run_archiving(spark, process, until_drained=True)
+    compact_archive(spark, process.folder("raw"), process.schema)
+    land(tmp_path, dict(files[4:]))
+    drain(spark, process)
+    assert archived(spark, process) == archived(spark, undisturbed)
+    assert published(spark, process) == published(spark, undisturbed)
+
+
 def test_empty_files_are_found_in_every_batch_of_a_long_stream(spark, tmp_path):
     files = {f"input/{number:02d}.json": "{}" * (number % 2) for number in range(24)}
     land(tmp_path, files)
@@ -239,6 +258,13 @@ def test_processes_below_one_root_keep_apart(spark, tmp_path):
     assert wide_rows(spark, order_process(tmp_path)) == WIDE_ROWS
 
 
+def test_a_process_cannot_take_the_tables_of_another(spark, tmp_path):
+    drain(spark, order_process(tmp_path))
+    with pytest.raises(ValueError, match="belongs to the process orders"):
+        drain(spark, order_process(tmp_path, name="second"))
+    drain(spark, order_process(tmp_path, name="second", output_folder="second"))
+
+
 def test_a_model_without_the_partition_column_is_refused_before_any_write(spark, tmp_path):
     land(tmp_path, FILES)
     with pytest.raises(ValueError, match="processing_date"):
