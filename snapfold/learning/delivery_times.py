@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapfold.analytics.fulfilment import deliveries
 from snapfold.operators.joins import join_on
+from snapfold.operators.ranks import describe_groups
 from snapfold.workspace import materialize
 
 # A seller's estimate starts as if it had made this many deliveries in the usual time.
@@ -23,11 +24,13 @@ def delivery_time_predictions(snapshots: DataFrame, cut: datetime) -> DataFrame:
     """
     timed = materialize(deliveries(snapshots).where(F.col("hours") > 0), "deliveries")
     training = timed.where(F.col("delivered_time") < F.lit(cut))
-    log_median = F.percentile_approx(F.log("hours"), 0.5)
-    usual = training.agg(F.coalesce(log_median, F.lit(math.log(_HOURS_WITHOUT_HISTORY)))).first()[0]
+    logs = training.select("seller_id", F.log("hours").alias("log_hours"))
+    overall = describe_groups(logs, [], "log_hours", {"median": 0.5}).first()["median"]
+    usual = math.log(_HOURS_WITHOUT_HISTORY) if overall is None else overall
 
-    trust = F.count("*") / (F.count("*") + _PRIOR_DELIVERIES)
-    sellers = training.groupBy("seller_id").agg((trust * (log_median - usual)).alias("slowness"))
+    trust = F.col("count") / (F.col("count") + _PRIOR_DELIVERIES)
+    sellers = describe_groups(logs, ["seller_id"], "log_hours", {"median": 0.5})
+    sellers = sellers.select("seller_id", (trust * (F.col("median") - usual)).alias("slowness"))
     later = timed.where(F.col("paid_time") >= F.lit(cut))
     return join_on(later, sellers, ["seller_id"], "left").select(
         "order_id",

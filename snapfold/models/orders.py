@@ -22,7 +22,7 @@ from snapfold.models.snapshots import HEADER, LISTING_FIELDS, ORDER_KEY, VERSION
 from snapfold.operators.joins import join_on
 from snapfold.operators.nested import flatten_children
 from snapfold.operators.versions import latest_by_key
-from snapfold.schemas import ITEM, ORDER_SCHEMA
+from snapfold.schemas import ITEM, ORDER_SCHEMA, SENDER_DATE_NAME
 from snapfold.session import run_together
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sinks.merges import insert_new, upsert_latest
@@ -138,7 +138,7 @@ def with_sender_names(table: DataFrame) -> DataFrame:
     if "shipments" in table.columns:
         as_sent = ORDER_SCHEMA.in_json[names["shipments"]].dataType
         table = table.withColumn("shipments", F.col("shipments").cast(as_sent))
-    return table.withColumnsRenamed({**names, PARTITION_COLUMN: "dt_processamento"})
+    return table.withColumnsRenamed({**names, PARTITION_COLUMN: SENDER_DATE_NAME})
 
 
 def order_publication(

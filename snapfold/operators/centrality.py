@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from snapfold.functions.digests import content_digest
 from snapfold.operators.joins import join_on
+from snapfold.operators.ordered import GroupOrder, count_before
 from snapfold.workspace import materialize
 
 _STEPS_PER_TABLE = 5
-_TILE_MEMBERS = 256
 
 
 def memberships(baskets: DataFrame) -> DataFrame:
     """The network, from baskets with a column ``members``: a sorted array without repeats.
 
-    One row per ``node`` and distinct ``basket`` of two or more, with the basket's ``size``, its
-    number of copies as ``weight`` and the node's ``place`` in it.
+    One row per ``node`` and distinct ``basket`` of two or more, with the basket's ``size`` and its
+    number of copies as ``weight``.
     """
     distinct = baskets.where(F.size("members") > 1).groupBy("members").count()
     named = distinct.select(
@@ -27,7 +27,7 @@ def memberships(baskets: DataFrame) -> DataFrame:
         F.col("count").alias("weight"),
         "members",
     )
-    opened = named.select("*", F.posexplode("members").alias("place", "node"))
+    opened = named.select("*", F.explode("members").alias("node"))
     return materialize(opened.drop("members"), "memberships")
 
 
@@ -53,26 +53,35 @@ def page_rank(network: DataFrame, steps: int = 20, damping: float = 0.85) -> Dat
     return scores.select("node", "score")
 
 
-def neighbour_counts(network: DataFrame) -> DataFrame:
-    """Each node's exact ``neighbour_count``.
+def neighbour_counts(network: DataFrame, tile_members: int = 2_048) -> DataFrame:
+    """Each node's exact ``neighbour_count``: the size of the union of its baskets, less itself.
 
-    A node's largest basket counts by its size alone. Only its other baskets are opened, to find
-    the neighbours outside that one, and they are opened in tiles so that no task gets a whole one.
+    A node's largest basket, its home, counts by its size alone. The others are united as bit sets,
+    in which nodes with one home lie side by side, so that a large basket takes few 64-bit words.
+    Baskets are united in tiles, so that no task gets all the work of one.
     """
     homes = network.groupBy("node").agg(F.max(F.struct("size", "basket")).alias("home"))
-    tiles = F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / _TILE_MEMBERS)))
-    visits = (
-        join_on(network, homes, ["node"])
-        .where(F.col("basket") != F.col("home.basket"))
-        .select("node", F.col("home.basket").alias("home"), "basket", tiles.alias("tile"))
+    numbered = GroupOrder(homes, [], ["home", "node"]).scan(homes, number=count_before())
+    members = materialize(join_on(network, numbered, ["node"]), "members")
+    members = members.withColumn("tiles", F.ceil(F.col("size") / tile_members))
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number") % 64)
+    words = members.groupBy("basket", "tiles", F.shiftright("number", 6).alias("word")).agg(
+        F.bit_or(bit).alias("bits")
+    )
+    visits = members.where(F.col("basket") != F.col("home.basket"))
+    met = (
+        visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .join(words.withColumn("tile", F.col("word") % F.col("tiles")), ["basket", "tile"])
+        .groupBy("node", F.col("home.basket").alias("home"), "word")
+        .agg(F.bit_or("bits").alias("met"))
     )
-    residents = network.select(
-        "basket",
-        F.floor(F.col("place") / _TILE_MEMBERS).alias("tile"),
-        F.col("node").alias("neighbour"),
+    at_home = words.select(F.col("basket").alias("home"), "word", "bits")
+    elsewhere = F.bit_count(F.col("met").bitwiseAND(F.bitwise_not(F.zeroifnull("bits"))))
+    strangers = (
+        join_on(met, at_home, ["home", "word"], "left")
+        .groupBy("node")
+        .agg(F.sum(elsewhere).alias("strangers"))
     )
-    met = visits.join(residents, ["basket", "tile"]).select("node", "home", "neighbour").distinct()
-    at_home = residents.select(F.col("basket").alias("home"), "neighbour")
-    strangers = join_on(met, at_home, ["home", "neighbour"], "anti").groupBy("node").count()
-    neighbours = F.col("home.size") - 1 + F.zeroifnull("count")
+    neighbours = F.col("home.size") - 1 + F.zeroifnull("strangers")
     return homes.join(strangers, "node", "left").select("node", neighbours.alias("neighbour_count"))

@@ -57,7 +57,10 @@ def default_settings(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Without this, cached rows keep a partition for each shuffle task, however few they are.
+    merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, merge_partitions):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -75,7 +75,9 @@ def test_rank_and_neighbours_equal_those_over_explicit_links(spark):
 
     network = memberships(as_baskets(spark, baskets))
     assert dict(rows_of(page_rank(network, steps=7))) == pytest.approx(scores, rel=1e-9)
-    assert dict(rows_of(neighbour_counts(network))) == {node: len(links[node]) for node in links}
+    for tile_members in (50, 5_000):
+        counts = neighbour_counts(network, tile_members)
+        assert dict(rows_of(counts)) == {node: len(links[node]) for node in links}
 
 
 def test_a_giant_basket_gives_neighbours_without_listing_its_pairs(spark):
@@ -84,6 +86,12 @@ def test_a_giant_basket_gives_neighbours_without_listing_its_pairs(spark):
     assert dict(rows_of(counts)) == {99_999: 99_999, 100_000: 1, 1: 1}
 
 
+def test_overlapping_giant_baskets_are_united_as_bit_sets(spark):
+    network = memberships(as_baskets(spark, [set(range(20_001)), set(range(5_000, 25_000))]))
+    counts = neighbour_counts(network).groupBy("neighbour_count").count()
+    assert dict(rows_of(counts)) == {20_000: 5_000, 24_999: 15_001, 19_999: 4_999}
+
+
 @pytest.mark.parametrize("max_local_moves", [100, 0], ids=["in memory", "by joins"])
 def test_walk_equals_a_power_of_the_transition_matrix(spark, max_local_moves):
     moves = [("a", "b", 3), ("a", "lost", 1), ("b", "a", 1), ("b", "won", 1), (None, "idle", 9)]
