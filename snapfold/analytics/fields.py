@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from snapfold.functions.json_text import STRICT_JSON, opens_array
 from snapfold.operators.joins import join_on
 from snapfold.sources.documents import DocumentSchema, each_document, parse_bodies
+from snapfold.workspace import materialize
 
 # The kinds of JSON value, as bits, so that all kinds seen at a path fit one number.
 _INTEGER, _FRACTION, _BOOLEAN, _STRING, _OBJECT = 1, 2, 4, 8, 16
@@ -69,25 +70,26 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     kinds = F.col("kinds")
     paths = (
         _count_value_kinds(lines)
-        .groupBy("names")
+        .groupBy("field_path")
         .agg(
             F.bit_or(kinds).alias("kinds"),
             F.sum(F.when(kinds != _OBJECT, F.col("lines"))).alias("line_count"),
         )
         .where(kinds != _OBJECT)
     )
-    prefixes = F.transform("names", lambda _, place: F.slice("names", 1, place))
-    hiding = paths.select(F.col("names").alias("prefix"))
-    hidden = join_on(paths.select("names", F.explode(prefixes).alias("prefix")), hiding, ["prefix"])
+    paths = materialize(paths, "paths")
+    names = F.split("field_path", r"\.")
+    above = F.explode(F.transform(names, lambda _, depth: F.slice(names, 1, depth))).alias("names")
+    hiding = paths.select(names.alias("names"))
+    hidden = join_on(paths.select("field_path", above), hiding, ["names"], "semi")
     value_type = (
         F.when(kinds == _INTEGER, "bigint")
         .when(kinds.isin(_FRACTION, _INTEGER | _FRACTION), "double")
         .when(kinds == _BOOLEAN, "boolean")
         .otherwise("string")
     )
-    return join_on(paths, hidden, ["names"], "anti").select(
-        F.array_join("names", ".").alias("field_path"), value_type.alias("value_type"), "line_count"
-    )
+    visible = join_on(paths, hidden, ["field_path"], "anti")
+    return visible.select("field_path", value_type.alias("value_type"), "line_count")
 
 
 def _count_value_kinds(lines: DataFrame) -> DataFrame:
@@ -99,21 +101,21 @@ def _count_value_kinds(lines: DataFrame) -> DataFrame:
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON.")
 
-    def visit(value, names: tuple[str, ...], seen: Counter) -> None:
+    def visit(value, path: str, seen: Counter) -> None:
         if isinstance(value, dict):
-            seen[names] |= _OBJECT
+            seen[path] |= _OBJECT
             for name, member in value.items():
-                visit(member, (*names, name), seen)
+                visit(member, f"{path}.{name}", seen)
         elif isinstance(value, list):
             for element in value:
-                visit(element, names, seen)
+                visit(element, path, seen)
         elif isinstance(value, str):
-            seen[names] |= _STRING
+            seen[path] |= _STRING
         elif isinstance(value, bool):
-            seen[names] |= _BOOLEAN
+            seen[path] |= _BOOLEAN
         elif value is not None:
             is_integer = isinstance(value, int) and -(2**63) <= value < 2**63
-            seen[names] |= _INTEGER if is_integer else _FRACTION
+            seen[path] |= _INTEGER if is_integer else _FRACTION
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = json.JSONDecoder(parse_constant=refuse)
@@ -123,13 +125,14 @@ def _count_value_kinds(lines: DataFrame) -> DataFrame:
                 seen = Counter()
                 try:
                     if isinstance(document := decoder.decode(body), dict):
-                        visit(document, (), seen)
+                        visit(document, "", seen)
                 except (ValueError, RecursionError):
                     continue
+                seen.pop("", None)
                 counts.update(seen.items())
-            paths = [[name.encode(errors="replace") for name in names] for names, _ in counts]
+            paths = [path[1:].encode(errors="replace") for path, _ in counts]
             kinds = [kinds for _, kinds in counts]
             yield pa.record_batch([paths, kinds, list(counts.values())], schema=layout)
 
-    layout = pa.schema({"names": pa.list_(pa.string()), "kinds": pa.int32(), "lines": pa.int64()})
-    return lines.select("body").mapInArrow(count, "names array<string>, kinds int, lines bigint")
+    layout = pa.schema({"field_path": pa.string(), "kinds": pa.int32(), "lines": pa.int64()})
+    return lines.select("body").mapInArrow(count, "field_path string, kinds int, lines bigint")

@@ -18,7 +18,7 @@ _IMPOSSIBLE_QUANTITY = 100
 
 
 def unusual_order_scores(snapshots: DataFrame) -> DataFrame:
-    """Every order's ``score``, its ``unusual_rank`` from 1, and the signal that adds most to it.
+    """Every order's ``unusual_rank`` from 1, its ``score``, and how surprising each signal is.
 
     What is normal is learned from the orders themselves. A signal scores 0 up to its median and 1
     at its 95th percentile, and the signals combine like distances. They are:
@@ -39,12 +39,12 @@ def unusual_order_scores(snapshots: DataFrame) -> DataFrame:
         "order_id",
         score.alias("score"),
         F.when(score > 0, F.try_element_at(F.lit(list(_SIGNALS)), strongest)).alias("main_signal"),
-        (-score).alias("highest_first"),
-    )
-    order = GroupOrder(scored, [], ["highest_first", "order_id"])
-    return order.scan(scored, above=count_before()).select(
-        "order_id", (F.col("above") + 1).alias("unusual_rank"), "score", "main_signal"
+        *[surprise.alias(f"{name}_surprise") for name, surprise in zip(_SIGNALS, surprises)],
     )
+    sortable = scored.withColumn("highest_first", -F.col("score"))
+    order = GroupOrder(sortable, [], ["highest_first", "order_id"])
+    ranked = order.scan(sortable, above=count_before())
+    return ranked.select((F.col("above") + 1).alias("unusual_rank"), *scored.columns)
 
 
 def _surprise(signal: str, median: float, high: float) -> Column:

@@ -35,7 +35,8 @@ def page_rank(network: DataFrame, steps: int = 20, damping: float = 0.85) -> Dat
     """Each node's weighted PageRank ``score`` after a fixed number of steps from equal scores.
 
     In a step every node puts its score per link into each of its baskets, and takes out what the
-    other members put in. That costs one row per membership.
+    other members put in. That costs one row per membership. A basket came in one row, so its window
+    is bounded.
     """
     strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
     nodes = network.groupBy("node").agg(strength)

@@ -113,6 +113,11 @@ def test_field_types_are_the_narrowest_that_hold_all_values(spark):
     ]
 
 
+def test_a_name_with_a_dot_shares_its_path_and_an_empty_name_has_one(spark):
+    lines = bodies(spark, json.dumps({"a.b": 1, "a": {"b": 1.5}, "": True}))
+    assert rows_of(infer_field_types(lines)) == [("", "boolean", 1), ("a.b", "double", 1)]
+
+
 def test_an_inferred_schema_covers_all_documents(spark):
     texts = [body({"order_id": 7, "n": 1}), body({"order_id": 8}, {"n": 1.5, "late": "x"}), "{} {"]
     documents = read_inferred(bodies(spark, *texts))
