@@ -179,7 +179,8 @@ class OrderModel(Model):
 class OrderState(ModelState):
     """The latest states and the distinct items: all that the five tables need of history.
 
-    Both can be merged in any order and any number of times, so the result equals a rebuild.
+    Both can be merged in any order and any number of times, so the result equals a rebuild. It
+    takes parsed snapshots as well as documents.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

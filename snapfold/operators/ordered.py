@@ -129,7 +129,7 @@ class GroupOrder:
             )
 
         is_cut = self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
-        sliced = rows.withColumn(_SLICE, F.when(is_cut, self._cuts_passed()).otherwise(0))
+        sliced = self._with_slice(rows, is_cut)
         slice_keys = [*self.keys, _SLICE]
         # At most two rows per cut, and there are never more than _MAX_SLICES cuts.
         carried = F.broadcast(self._carried(sliced.where(is_cut), measures))
@@ -160,17 +160,19 @@ class GroupOrder:
         ]
         return summaries.select(*self.keys, _SLICE, F.struct(*contributions).alias("_carried"))
 
-    def _cuts_passed(self) -> Column:
-        """The number of cuts at or before a row, by binary search."""
+    def _with_slice(self, rows: DataFrame, is_cut: Column) -> DataFrame:
+        """Number each row's slice by the cuts at or before it; 0 in a group that is not cut.
+
+        The binary search takes one projection per step, which keeps it in generated code.
+        """
         listed = "[" + ",".join(cut.position for cut in self._cuts) + "]"
         cuts = F.from_json(F.lit(listed), ArrayType(self._position_type), JSON_TIME_OPTIONS)
-        strides = [1 << power for power in reversed(range(len(self._cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + stride) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.when(is_cut, self._position)})
+        for power in reversed(range(len(self._cuts).bit_length())):
+            further = F.col(_SLICE) + (1 << power)
+            is_reached = F.col("_position") >= F.try_element_at(cuts, further)
+            rows = rows.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
+        return rows.drop("_position")
 
     def _find_cuts(self, rows: DataFrame) -> list[Row]:
         """Evenly spaced positions within the groups that fill more than a slice.

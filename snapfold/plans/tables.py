@@ -17,8 +17,9 @@ from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, open_tables, run_s
 from snapfold.storage import child
 from snapfold.workspace import new_folder
 
-# The day after the last arrival in the recorded snapshots.
+# The days after the last arrivals in the recorded snapshots and in their updates.
 SNAPSHOTS_DATE = date(2024, 7, 1)
+UPDATES_DATE = date(2024, 7, 15)
 
 SELLER_STATUS_QUESTION = """
     WITH sales AS (
@@ -80,10 +81,17 @@ def wide_with_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.with_sender_names(order_lines_wide(spark, data_dir))
 
 
+def _state_of_history(spark: SparkSession, data_dir: str) -> orders.OrderState:
+    """The snapshots, ranked and deduplicated once for all the tables that are made from them."""
+    state = orders.OrderState(spark, new_folder(spark, "state"))
+    state.add(0, feeds.order_snapshots(spark, data_dir))
+    return state
+
+
 def _published_root(spark: SparkSession, data_dir: str) -> str:
     """A new data root with the four analyst tables in its output folder."""
     data_root = new_folder(spark, "published")
-    publication = orders.publication_of(feeds.order_snapshots(spark, data_dir))
+    publication = _state_of_history(spark, data_dir).publication(SNAPSHOTS_DATE)
     replace_tables(spark, publication.tables, child(data_root, DEFAULT_OUTPUT_FOLDER))
     return data_root
 
@@ -133,8 +141,7 @@ def consistent_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     release that it got, the size of each table, and the number of rows by which the wide table
     differs from the join of the other four. A mix of two runs would make that greater than 0.
     """
-    history = feeds.order_snapshots(spark, data_dir)
-    refreshed = history.union(feeds.order_updates(spark, data_dir))
+    state = _state_of_history(spark, data_dir)
     releases, audits = Releases(spark, new_folder(spark, "releases")), []
 
     def open_as_reader(moment: str) -> None:
@@ -142,9 +149,10 @@ def consistent_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         audit = orders.audit_tables(**releases.open())
         audits.append(audit.select(F.lit(moment).alias("opened"), number.alias("release"), "*"))
 
-    releases.publish(orders.publication_of(history, SNAPSHOTS_DATE).all_tables())
+    releases.publish(state.publication(SNAPSHOTS_DATE).all_tables())
     open_as_reader("before")
-    staged = releases.stage(orders.publication_of(refreshed, date(2024, 7, 15)).all_tables())
+    state.add(1, feeds.order_updates(spark, data_dir))
+    staged = releases.stage(state.publication(UPDATES_DATE).all_tables())
     open_as_reader("during")
     releases.promote(staged)
     open_as_reader("after")
