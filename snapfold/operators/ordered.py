@@ -107,7 +107,7 @@ class GroupOrder:
         self.keys = list(keys)
         self.order = list(order)
         self._position = F.struct(*keys, *order)
-        self._position_type = sample_from.select(*keys, *order).schema
+        self._cuts_type = ArrayType(sample_from.select(*keys, *order).schema)
         self._group_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self._cuts = self._find_cuts(sample_from)
 
@@ -163,15 +163,15 @@ class GroupOrder:
     def _with_slice(self, rows: DataFrame, is_cut: Column) -> DataFrame:
         """Number each row's slice by the cuts at or before it; 0 in a group that is not cut.
 
-        The binary search takes one projection per step, which keeps it in generated code.
+        The binary search finds one bit of the number in each projection, which keeps it in
+        generated code. A projection holds only the cuts that its step can be compared with.
         """
-        listed = "[" + ",".join(cut.position for cut in self._cuts) + "]"
-        cuts = F.from_json(F.lit(listed), ArrayType(self._position_type), JSON_TIME_OPTIONS)
         rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.when(is_cut, self._position)})
-        for power in reversed(range(len(self._cuts).bit_length())):
-            further = F.col(_SLICE) + (1 << power)
-            is_reached = F.col("_position") >= F.try_element_at(cuts, further)
-            rows = rows.withColumn(_SLICE, F.when(is_reached, further).otherwise(F.col(_SLICE)))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            listed = ",".join(cut.position for cut in self._cuts[(1 << bit) - 1 :: 2 << bit])
+            cuts = F.from_json(F.lit(f"[{listed}]"), self._cuts_type, JSON_TIME_OPTIONS)
+            is_past = (F.col("_position") >= F.get(cuts, _SLICE)).eqNullSafe(True)
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_past.cast("int"))
         return rows.drop("_position")
 
     def _find_cuts(self, rows: DataFrame) -> list[Row]:
