@@ -59,10 +59,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows, but expected {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """Assert that a DuckDB statement gives the same column names, types and rows."""
+def assert_matches_sql(
+    actual: DataFrame, data_dir: str, statement: str, may_be_empty: bool = False
+) -> None:
+    """Assert that a DuckDB statement gives the same columns and rows, and that there are some."""
     with duckdb_over(data_dir) as connection:
         expected = pa.table(connection.sql(statement))
     shape = actual.schema.simpleString().replace("timestamp_ntz", "timestamp")
     assert shape == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(actual, expected)
+    assert may_be_empty or expected.num_rows > 0

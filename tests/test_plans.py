@@ -67,6 +67,6 @@ def test_reported_field_types_are_those_that_spark_infers(spark, recorded):
 def test_runs_on_empty_feeds(spark, empty_dir, name):
     result = PLANS[name](spark, empty_dir)
     if name in defined_plans():
-        assert_matches_sql(result, empty_dir, sql_for(name))
+        assert_matches_sql(result, empty_dir, sql_for(name), may_be_empty=True)
     else:
         assert result.collect() == []
