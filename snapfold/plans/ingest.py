@@ -4,6 +4,7 @@ A plan that runs a process lands its feed in a new data root within the shared f
 """
 
 import math
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from snapfold.sources import feeds, replay
 from snapfold.sources.archive import as_records, numbered_snapshots, read_archive, replay_archive
 from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
 from snapfold.sources.inferred import declared_text_fields, read_inferred
-from snapfold.sources.intake import Intake, file_bundles, json_lines, whole_files
-from snapfold.storage import child
+from snapfold.sources.intake import file_bundles, json_lines, whole_files
+from snapfold.storage import child, mounted_path
 from snapfold.streaming.drill import crash_before_commit
 from snapfold.streaming.monitor import FreshnessMonitor
 from snapfold.streaming.runner import run_archiving, run_process
@@ -43,11 +44,10 @@ def _input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.where(matches_pattern("file_path", DEFAULT_INPUT_PATTERN))
 
 
-def _order_process(spark: SparkSession, processing_date: date, intake: Intake) -> Process:
+def _order_process(spark: SparkSession, processing_date: date) -> Process:
     return Process(
         data_root=new_folder(spark, "marketplace"),
         name="orders",
-        intake=intake,
         schema=ORDER_SCHEMA,
         model=OrderModel(),
         processing_date=processing_date,
@@ -55,9 +55,11 @@ def _order_process(spark: SparkSession, processing_date: date, intake: Intake) -
 
 
 def _process_for(files: DataFrame) -> Process:
-    """The order process for backfilling recorded files: one by one, or in bundles if many."""
-    intake = whole_files if files.count() <= MAX_LOOSE_FILES else file_bundles
-    return _order_process(files.sparkSession, FILES_DATE, intake)
+    """The order process for backfilling recorded files: singly where feasible, else in bundles."""
+    process = _order_process(files.sparkSession, FILES_DATE)
+    if mounted_path(files.sparkSession, process.data_root) and files.count() <= MAX_LOOSE_FILES:
+        return process
+    return replace(process, intake=file_bundles)
 
 
 def _land(files: DataFrame, process: Process) -> int:
@@ -113,7 +115,7 @@ def order_stream_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five tables from a JSON Lines archive; returns the wide table."""
-    process = _order_process(spark, ARCHIVE_DATE, whole_files)
+    process = _order_process(spark, ARCHIVE_DATE)
     replay.restore_archive(feeds.archive_lines(spark, data_dir), process.folder("raw"))
     rebuild(spark, process)
     return read_published(spark, process).trusted

@@ -1,9 +1,8 @@
 """Landing a recorded feed again, unchanged, so that a stream can be backfilled from it."""
 
-import re
 from collections.abc import Iterator
 
-from pyarrow import RecordBatch, fs
+from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,29 +18,29 @@ def arrival_waves(rows: DataFrame, count: int) -> list[DataFrame]:
     edges = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     waves = []
     for edge in edges:
-        waves.append(rows.where(F.col("arrived_at") < F.timestamp_seconds(F.lit(edge))))
-        rows = rows.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(edge)))
+        is_later = F.col("arrived_at") >= F.timestamp_seconds(F.lit(edge))
+        waves.append(rows.where(~is_later | F.col("arrived_at").isNull()))
+        rows = rows.where(is_later)
     return [*waves, rows]
 
 
 def land_files(files: DataFrame, data_root: str) -> int:
-    """Write each row's ``body`` as a file of its own below ``data_root``, from the executors.
+    """Write each row's ``body`` as a file of its own, below a root that all executors mount.
 
     A file keeps its folder and the end of its name, and gets its ``file_id`` in front. Characters
     that are unsafe in a path are replaced, so no recorded path can lead out of the root. Returns
     the number of files.
     """
-    root_uri = re.sub(r"^s3[an]:", "s3:", storage.full_uri(files.sparkSession, data_root))
+    root = storage.mounted_path(files.sparkSession, data_root)
+    if root is None:
+        raise ValueError(f"Single files need a mounted folder; land bundles in {data_root}.")
 
     def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(root_uri)
         for batch in batches:
-            for folder in batch["folder"].unique().to_pylist():
-                file_system.create_dir(f"{root}/{folder}")
             for file in batch.to_pylist():
-                path = f"{root}/{file['folder']}{file['name']}"
-                with file_system.open_output_stream(path, compression=None) as output:
-                    output.write(file["body"])
+                folder = root / file["folder"]
+                folder.mkdir(parents=True, exist_ok=True)
+                (folder / file["name"]).write_bytes(file["body"])
             yield batch.select(["name"])
 
     safe_path = F.regexp_replace("file_path", r"[^\w./-]|(?<=^|/)\.*(?=/)", "_")

@@ -1,6 +1,8 @@
 """Folder operations on any file system that the session's Hadoop settings can reach."""
 
 from contextlib import closing
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """``path`` as the operating system knows it; None if it lies on another kind of storage."""
+    uri = urlsplit(full_uri(spark, path))
+    return Path(unquote(uri.path)) if uri.scheme == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
