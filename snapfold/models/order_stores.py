@@ -17,10 +17,11 @@ from snapfold.models.orders import (
 )
 from snapfold.models.snapshots import HEADER, ITEM_FIELDS, LISTING_FIELDS, ORDER_KEY, VERSION
 from snapfold.operators.joins import join_on
-from snapfold.session import cached, run_together
+from snapfold.session import run_together
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sinks.merges import compare_versions, insert_new, store_winners, upsert_latest
 from snapfold.storage import child
+from snapfold.workspace import materialize
 
 _LINE_KEY = (*ORDER_KEY, *ITEM_FIELDS)
 
@@ -70,14 +71,14 @@ class WideStore:
 
     def merge(self, increment: int, snapshots: DataFrame) -> None:
         """Add new items, and renew the rows of orders whose header or shipments have changed."""
-        states = order_states(snapshots)
-        with cached(compare_versions(self._latest, increment, states, VERSION)) as compared:
-            changes = self._changed_lines(increment, compared, item_rows(snapshots))
-            run_together(
-                snapshots.sparkSession,
-                lambda: store_winners(self._latest, increment, compared),
-                lambda: self._lines.write(increment, changes),
-            )
+        compared = compare_versions(self._latest, increment, order_states(snapshots), VERSION)
+        compared = materialize(compared, "compared")
+        changes = self._changed_lines(increment, compared, item_rows(snapshots))
+        run_together(
+            snapshots.sparkSession,
+            lambda: store_winners(self._latest, increment, compared),
+            lambda: self._lines.write(increment, changes),
+        )
 
     def changes(self, increment: int) -> DataFrame:
         """The rows that an increment changed, with ``row_change`` 'inserted' or 'updated'."""
@@ -92,6 +93,7 @@ class WideStore:
         return lines.withColumn("row_change", change.otherwise("unchanged")).drop("changed_in")
 
     def _changed_lines(self, increment: int, compared: DataFrame, items: DataFrame) -> DataFrame:
+        """The wide rows that are new, and the stored ones of orders that now look different."""
         shown = [*HEADER, "shipments"]
         before = F.struct(*[F.col("stored")[name].alias(name) for name in shown])
         after = F.when(F.col("merge_action") == "ignored", before).otherwise(F.struct(*shown))

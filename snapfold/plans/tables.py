@@ -1,7 +1,7 @@
 """The published tables, built from parsed snapshots: one by one, together, and by increments."""
 
 from datetime import date, datetime, timezone
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from snapfold.models import orders
 from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
 from snapfold.models.snapshots import HEADER, LISTING_FIELDS, items_ever_ordered
-from snapfold.session import cached, run_together
 from snapfold.sinks.releases import Releases, release_number
 from snapfold.sinks.tables import publish_by_date, replace_table, replace_tables
 from snapfold.sources import feeds
@@ -117,18 +116,15 @@ def wide_partition_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         (SNAPSHOTS_DATE, snapshots.where(arrived_at < datetime(2024, 6, 15, tzinfo=timezone.utc))),
         (SNAPSHOTS_DATE, snapshots),
     ]
-    root, stored = new_folder(spark, "dated"), {}
-
-    def publish(wide: DataFrame, mode: str) -> None:
-        table = publish_by_date(wide, child(root, mode), keep_earlier_dates=mode == "keep")
-        stored[mode] = table.withColumn("publish_mode", F.lit(mode))
-
+    root = new_folder(spark, "dated")
     for processing_date, arrived in runs:
-        with cached(orders.publication_of(arrived, processing_date).trusted) as wide:
-            run_together(spark, partial(publish, wide, "replace"), partial(publish, wide, "keep"))
+        wide = orders.publication_of(arrived, processing_date).trusted
+        replaced = publish_by_date(wide, child(root, "replace"))
+        # The first target holds just this run, so the second copies it rather than join again.
+        kept = publish_by_date(replaced, child(root, "keep"), keep_earlier_dates=True)
     return (
-        stored["replace"]
-        .union(stored["keep"])
+        replaced.withColumn("publish_mode", F.lit("replace"))
+        .union(kept.withColumn("publish_mode", F.lit("keep")))
         .groupBy("publish_mode", "processing_date", "order_status")
         .agg(F.count("*").alias("line_count"), F.count_distinct("order_id").alias("order_count"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapfold import storage
 from snapfold.models.base import Model, ModelState, Publication
-from snapfold.session import cached, run_together
+from snapfold.session import run_together
 from snapfold.sinks.archive import quarantine
 from snapfold.sinks.releases import Releases
 from snapfold.sinks.tables import publish_by_date, replace_tables, require_partition_column
@@ -28,7 +28,7 @@ from snapfold.sources.archive import batch_folder, history_of, no_records, read_
 from snapfold.sources.documents import DocumentSchema, drop_sound_bodies, parse_bodies
 from snapfold.sources.intake import Intake, whole_files
 from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, TRUSTED_FOLDER
-from snapfold.workspace import new_folder
+from snapfold.workspace import materialize, new_folder
 
 DEFAULT_INPUT_PATTERN = "input/*.json"
 
@@ -135,16 +135,21 @@ def claim_tables(spark: SparkSession, process: Process) -> None:
         storage.make_folder(spark, storage.child(claim, process.name))
 
 
-def absorb(
-    process: Process, state: ModelState, increment: int, records: DataFrame, rejects_folder: str
-) -> None:
-    """Parse archive records once, quarantine the rejects and add the rest to the model's state."""
-    with cached(drop_sound_bodies(parse_bodies(records, process.schema))) as parsed:
-        run_together(
-            records.sparkSession,
-            partial(quarantine, parsed, rejects_folder),
-            partial(state.add, increment, history_of(parsed)),
-        )
+def parse_records(process: Process, records: DataFrame) -> DataFrame:
+    """Archive records with their documents, and with their text only where it is quarantined."""
+    return drop_sound_bodies(parse_bodies(records, process.schema))
+
+
+def absorb(parsed: DataFrame, state: ModelState, increment: int, rejects_folder: str) -> None:
+    """Quarantine the rejects of ``parse_records`` and add the rest to a model's state.
+
+    ``parsed`` is read several times, so cache or store it first.
+    """
+    run_together(
+        parsed.sparkSession,
+        partial(quarantine, parsed, rejects_folder),
+        partial(state.add, increment, history_of(parsed)),
+    )
 
 
 def publish(spark: SparkSession, process: Process, state: ModelState) -> None:
@@ -160,7 +165,8 @@ def publish(spark: SparkSession, process: Process, state: ModelState) -> None:
 def publish_archive(spark: SparkSession, process: Process, state: ModelState) -> None:
     """Fill an empty state from the whole raw archive, as increment 0, and publish it."""
     records = read_archive(spark, process.folder("raw"))
-    absorb(process, state, 0, records, process.rejects_folder())
+    parsed = materialize(parse_records(process, records), "parsed")
+    absorb(parsed, state, 0, process.rejects_folder())
     publish(spark, process, state)
 
 
