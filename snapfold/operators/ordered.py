@@ -118,33 +118,20 @@ class GroupOrder:
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure."""
-        if not self._cuts:
-            return rows.withColumns(
-                {
-                    name: measure.combine(
-                        measure.over(measure.value, self.keys, self.order), F.lit(None)
-                    )
-                    for name, measure in measures.items()
-                }
-            )
-
-        is_cut = self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
-        sliced = self._with_slice(rows, is_cut)
-        slice_keys = [*self.keys, _SLICE]
-        # At most two rows per cut, and there are never more than _MAX_SLICES cuts.
-        carried = F.broadcast(self._carried(sliced.where(is_cut), measures))
-        scanned = sliced.withColumns(
-            {
-                name: measure.over(measure.value, slice_keys, self.order)
-                for name, measure in measures.items()
-            }
+        keys, carried = self.keys, dict.fromkeys(measures, F.lit(None))
+        if self._cuts:
+            is_cut = self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
+            rows, keys = self._with_slice(rows, is_cut), [*self.keys, _SLICE]
+        scanned = rows.withColumns(
+            {name: each.over(each.value, keys, self.order) for name, each in measures.items()}
         )
-        whole = {
-            name: measure.combine(F.col(name), F.col("_carried")[name])
-            for name, measure in measures.items()
-        }
-        joined = join_on(scanned, carried, slice_keys, "left")
-        return joined.withColumns(whole).drop(_SLICE, "_carried")
+        if self._cuts:
+            # At most two rows per cut, and there are never more than _MAX_SLICES cuts.
+            summaries = F.broadcast(self._carried(rows.where(is_cut), measures))
+            scanned = join_on(scanned, summaries, keys, "left")
+            carried = {name: F.col("_carried")[name] for name in measures}
+        whole = {name: each.combine(F.col(name), carried[name]) for name, each in measures.items()}
+        return scanned.withColumns(whole).drop(_SLICE, "_carried")
 
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice, what the other slices of its group contribute to every measure."""

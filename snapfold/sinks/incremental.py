@@ -38,7 +38,8 @@ class IncrementalTable:
     """A table in ``folder`` with one writer, whose increments have rising numbers.
 
     With a ``key``, a row replaces the earlier row of the same key, nulls equal. Without one, rows
-    are only added. Once there are ``max_parts`` folders to read, they are folded into one.
+    are only added. Once there are ``max_parts`` folders to read, the newest are folded into one.
+    The folded ones stay, as the history of changes that ``written_by`` and ``before`` read.
     """
 
     def __init__(
@@ -55,6 +56,10 @@ class IncrementalTable:
         """Whether no increment has been written, or none below the number ``before``."""
         return not self._parts(before)
 
+    def last_increment(self) -> int | None:
+        """The number of the newest stored increment."""
+        return max((part.last for part in self._marked()), default=None)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given increment."""
         return self._resolve(self._parts(before), self._scan)

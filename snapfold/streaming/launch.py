@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from snapfold.session import default_settings
+from snapfold.storage import child, list_names
 
 _QUERY_SETTINGS = {
     # State never expires, so it belongs on disk, with only its changes checkpointed.
@@ -14,6 +15,20 @@ _QUERY_SETTINGS = {
 }
 
 
+class MissingCheckpointError(RuntimeError):
+    """A stream has stored batches before, but its checkpoint is gone or older than they are."""
+
+
+def require_checkpoint(spark: SparkSession, checkpoint: str, last_stored: int | None) -> None:
+    """Raise if a query on ``checkpoint`` would give new batches the numbers of stored ones."""
+    begun = map(int, list_names(spark, child(checkpoint, "offsets"), "[0-9]*"))
+    if last_stored is not None and last_stored > max(begun, default=-1):
+        raise MissingCheckpointError(
+            f"Batch {last_stored} is stored, but {checkpoint} does not know it, so going on would "
+            "lose data. Restore the latest checkpoint, or start afresh under another name."
+        )
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for a stream of files, which takes all that are waiting unless given a limit.
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from snapfold.plans.definitions import sql_for
 from snapfold.sources.feeds import SNAPSHOT_SCHEMA
+from snapfold.streaming.launch import MissingCheckpointError
 from snapfold.streaming.live_deadlines import PaymentDeadlines
 from snapfold.streaming.live_orders import DistinctSnapshots, HourlyActivity, LiveOrders
 from snapfold.streaming.live_revenue import SellerRevenue
@@ -61,6 +62,12 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(tmp_path, send, kind
     assert_matches_sql(final, write_feeds(tmp_path, {"order_snapshots": rows}), sql_for(plan))
 
 
+def test_a_stored_table_without_its_checkpoint_is_refused(spark, tmp_path, send):
+    DistinctSnapshots(spark, str(tmp_path / "live")).table.write(0, snapshots(spark, order("A")))
+    with pytest.raises(MissingCheckpointError):
+        send(DistinctSnapshots, order("B"))
+
+
 def test_an_old_version_never_replaces_a_newer_one_however_long_the_silence(send):
     def status_after(updated_at, status):
         return send(LiveOrders, order("A", updated_at, order_status=status)).first().order_status

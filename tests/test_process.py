@@ -16,13 +16,9 @@ from snapfold.sources.archive import read_archive
 from snapfold.sources.documents import DocumentSchema
 from snapfold.sources.intake import json_lines
 from snapfold.streaming.drill import crash_before_commit
+from snapfold.streaming.launch import MissingCheckpointError
 from snapfold.streaming.monitor import FreshnessMonitor
-from snapfold.streaming.runner import (
-    MissingCheckpointError,
-    run_archiving,
-    run_process,
-    start_process,
-)
+from snapfold.streaming.runner import run_archiving, run_process, start_process
 from tests.builders import DAY, at, body, files_below, item, land, order, order_process, shipment
 from tests.comparison import rows_of
 
