@@ -47,6 +47,20 @@ def is_well_formed(body: Column | str) -> Column:
 def document_texts(body: Column | str) -> Column:
     """The JSON text of each object in a body, in order; null if the body is malformed."""
     body = as_column(body)
-    elements = F.from_json(body, "array<string>", STRICT_JSON)
-    texts = F.when(opens_array(body), elements).otherwise(F.array(body))
+    texts = F.when(opens_array(body), _element_texts(body)).otherwise(F.array(body))
     return F.when(is_well_formed(body), texts)
+
+
+def _element_texts(array: Column) -> Column:
+    """Spark writes the elements out anew, and a number too large for a double as "Infinity".
+
+    That must become a number again, so the same word in the original text is marked beforehand.
+    """
+    word, marked = F.lit("Infinity"), F.lit("Infinity_")
+
+    def restore(text: Column) -> Column:
+        with_numbers = F.regexp_replace(text, '"(?<sign>-?)Infinity"', "${sign}1e999")
+        return F.replace(with_numbers, marked, word)
+
+    elements = F.from_json(F.replace(array, word, marked), "array<string>", STRICT_JSON)
+    return F.transform(elements, restore)

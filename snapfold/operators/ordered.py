@@ -99,8 +99,11 @@ class GroupOrder:
     """The order of the rows within groups, and the points at which oversized groups are cut.
 
     ``order`` must tell the rows of a group apart; null sorts first. Without ``keys`` all rows are
-    one group. Construction reads the key and order columns of ``sample_from`` once. Any rows that
-    are distributed like the ones to be scanned will do, so pass whichever are cheapest to read.
+    one group, which is cut unless it has only a few rows. Other groups are cut into slices of no
+    fewer rows than the session's ``spark.snapfold.minSliceRows``.
+
+    Construction reads the key and order columns of ``sample_from`` once. Any rows that are
+    distributed like the ones to be scanned will do, so pass whichever are cheapest to read.
     """
 
     def __init__(self, sample_from: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -170,6 +173,8 @@ class GroupOrder:
         spark = rows.sparkSession
         slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        if not self.keys:
+            min_rows = 1
         draw = F.xxhash64(self._position)
         sample = (
             rows.groupBy(F.pmod(draw, slices * _SAMPLES_PER_SLICE))

@@ -1,6 +1,10 @@
 """Parsing bodies under a declared schema, a wider one and none."""
 
 import json
+import random
+import re
+
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from snapfold.analytics.fields import infer_field_types, undeclared_fields
 from snapfold.schemas import DISPATCH_SCHEMA, ORDER_SCHEMA
@@ -59,6 +63,63 @@ def test_each_document_of_an_array_gets_the_first_reason_that_applies(spark):
     assert reasons == {place: reason for place, (_, reason) in enumerate(cases)}
 
 
+def test_an_overflowing_price_is_infinite_but_the_word_is_no_number(spark):
+    orders = [order(items=[item(item_name="Infinity_", sale_price=p)]) for p in (-7.5, "Infinity")]
+    parsed = parse_bodies(bodies(spark, body(*orders).replace("7.5", "1e999")), ORDER_SCHEMA)
+    accepted = accepted_documents(parsed).selectExpr("items[0].item_name", "items[0].sale_price")
+    assert rows_of(accepted) == [("Infinity_", float("-inf"))]
+
+
+def fits(value, data_type) -> bool:
+    if value is None:
+        return True
+    if isinstance(data_type, StructType):
+        members = (fits(value.get(field.name), field.dataType) for field in data_type)
+        return isinstance(value, dict) and all(members)
+    if isinstance(data_type, ArrayType):
+        return isinstance(value, list) and all(fits(each, data_type.elementType) for each in value)
+    if isinstance(data_type, LongType):
+        return type(value) is int and -(2**63) <= value < 2**63
+    return not isinstance(data_type, DoubleType) or type(value) in (int, float)
+
+
+def reasons_by_python(text: str) -> list[str | None]:
+    try:
+        value = json.loads(text, parse_constant=int)
+    except ValueError:
+        return ["malformed"]
+    documents = value if isinstance(value, list) else [value]
+    if not all(isinstance(document, dict) for document in documents):
+        return ["malformed"]
+
+    def reason(document: dict) -> str | None:
+        if not fits(document, ORDER_SCHEMA.in_json):
+            return "wrong_type"
+        return "no_key" if document.get("txt_detl_idt_pedi_pgto") is None else None
+
+    return [reason(document) for document in documents]
+
+
+def test_randomly_damaged_bodies_get_the_reasons_that_python_finds(spark):
+    # The damage is made up for this test: tokens of sound bodies are swapped for these.
+    swaps = [*'{}[],:"\\ \t\f\x00\ufeff', "", "null", "true", "NaN", "-Infinity", "[]", "{}"]
+    swaps += ["[[]]", "[null]"]
+    swaps += ["-0", "1.", "+1", "01", "1e2", "1e999", "9" * 19, '""', '"1"', '"\\u12"', "/**/"]
+    sound = order(items=[item(), None], shipments=[shipment()])
+    draw, texts = random.Random(0), []
+    for _ in range(20_000):
+        tokens = re.findall(r'"[^"]*"|[\w.]+|\S', body(*[sound] * draw.choice([1, 1, 2])))
+        for _ in range(draw.choice([1, 1, 2])):
+            place = draw.choice([0, len(tokens), *draw.sample(range(len(tokens)), 8)])
+            tokens[place : place + draw.choice([0, 1, 1])] = [draw.choice(swaps)]
+        texts.append("".join(tokens))
+
+    found = each_document(parse_bodies(bodies(spark, *texts), ORDER_SCHEMA))
+    assert set(rows_of(found.select("body", "doc_index", "reason"))) == {
+        (text, *verdict) for text in texts for verdict in enumerate(reasons_by_python(text))
+    }
+
+
 def test_a_faulty_body_is_set_aside_once_with_its_original_text(spark):
     mixed, cut_off = body(order(None), order(), order(None)), body(order())[:-5]
     parsed = parse_bodies(bodies(spark, mixed, cut_off, "[]", body(order())), ORDER_SCHEMA)

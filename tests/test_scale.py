@@ -1,5 +1,6 @@
 """The properties of physical plans and sessions that decide whether a job holds up on a cluster."""
 
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -57,12 +58,19 @@ def test_the_latest_version_is_picked_before_the_only_shuffle(spark, recorded, e
     ],
 )
 def test_reports_read_few_fields_and_stay_spread_out(spark, recorded, explain, name):
-    plan = explain(all_plans()[name](spark, str(recorded / "sf0.001")))
+    plan = explain(all_plans()[name](spark, str(recorded / "sf0.01")))
     assert "item_name" not in plan and "line_status" not in plan
     for unwanted in ("SinglePartition", "Python", "Cartesian", "NestedLoop"):
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("name", ["seller_scorecard", "customer_value", "unusual_order_scores"])
+def test_a_global_ranking_gathers_only_the_summaries_of_slices(spark, recorded, explain, name):
+    steps = explain(all_plans()[name](spark, str(recorded / "sf0.1"))).splitlines()
+    gathered = [source for step, source in pairwise(steps) if "SinglePartition" in step]
+    assert len(gathered) == 1 and "Aggregate(keys=[_slice" in gathered[0]
+
+
 def test_a_body_is_parsed_under_the_schema_once(spark, recorded, explain):
     plan = explain(all_plans()["parse_order_documents"](spark, str(recorded / "sf0.001")))
     assert plan.count("from_json(StructField(txt_detl_idt_pedi_pgto") == 1
