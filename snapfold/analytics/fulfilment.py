@@ -23,6 +23,7 @@ from snapfold.models.snapshots import (
     stage_of,
     status_at,
     timed_versions,
+    versions,
 )
 from snapfold.operators.joins import join_on
 from snapfold.operators.nested import flatten_children, only_fields
@@ -97,6 +98,33 @@ def fulfilment_reconciliation(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def shipment_milestones(snapshots: DataFrame) -> DataFrame:
+    """Per order and shipping seller: when a shipment first showed as billed, sent and delivered.
+
+    ``has_vanished`` tells that the order's latest snapshot has no shipment of the seller any more,
+    so that the shipments table shows no trace of it.
+    """
+    parcels = only_fields("shipments", ["seller_id", "shipment_status"])
+    newest = F.max(F.struct(*VERSION))
+
+    def first_shown(stage: str) -> Column:
+        shown_at = F.when(F.col("shipment_status") == stage, F.col("updated_time"))
+        return F.min(shown_at).alias(f"{stage.lower()}_at")
+
+    rows = versions(snapshots)
+    sellers = (
+        rows.select("order_id", *VERSION, F.inline(parcels))
+        .where(F.col("seller_id").isNotNull())
+        .groupBy("order_id", "seller_id")
+        .agg(*map(first_shown, SHIPMENT_STAGES), newest.alias("last_shown"))
+    )
+    return (
+        join_on(sellers, rows.groupBy("order_id").agg(newest.alias("latest")), ORDER_KEY)
+        .withColumn("has_vanished", F.col("last_shown") < F.col("latest"))
+        .drop("last_shown", "latest")
+    )
+
+
 def deliveries(snapshots: DataFrame, shipment_fields: Sequence[str] = ()) -> DataFrame:
     """Per paid order, seller and further ``shipment_fields``: when it was paid and delivered.
 

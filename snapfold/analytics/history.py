@@ -1,10 +1,11 @@
-"""What orders look like now, what they looked like before, and what changed in between."""
+"""What orders and offers look like now, what they looked like before, and what changed."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfold.functions.money import cents
 from snapfold.functions.times import instant
 from snapfold.models.snapshots import (
     HEADER,
@@ -19,9 +20,9 @@ from snapfold.models.snapshots import (
     versions,
 )
 from snapfold.operators.nested import flatten_children, only_fields
-from snapfold.operators.ordered import previous
+from snapfold.operators.ordered import GroupOrder, previous
 from snapfold.operators.runs import collapse_runs
-from snapfold.operators.versions import number_versions
+from snapfold.operators.versions import latest_by_key, number_versions
 
 
 def order_versions(snapshots: DataFrame) -> DataFrame:
@@ -132,3 +133,22 @@ def item_changes(snapshots: DataFrame) -> DataFrame:
         "old_cents",
         "new_cents",
     ).where(F.col("change_kind").isNotNull())
+
+
+def offer_price_history(offers: DataFrame) -> DataFrame:
+    """The periods for which each offer kept its list and sale price, in cents. The last is open.
+
+    Of an offer's versions at one instant only the greatest id was ever in force, so no period is
+    empty, and a time lies in at most one.
+    """
+    prices, moment = ["list_cents", "sale_cents"], ["offer_id", "valid_from"]
+    timed = offers.select(
+        "offer_id",
+        instant("updated_at").alias("valid_from"),
+        "snapshot_id",
+        cents("list_price").alias("list_cents"),
+        cents("sale_price").alias("sale_cents"),
+    ).dropna(subset=moment)
+    order = GroupOrder(timed, ["offer_id"], ["valid_from"])
+    periods = collapse_runs(latest_by_key(timed, moment, ["snapshot_id"]), order, prices)
+    return periods.select(*moment, F.col("next_run.valid_from").alias("valid_to"), *prices)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import amount_cents
+from snapfold.functions.money import amount_cents, array_total
 from snapfold.functions.times import instant
 from snapfold.operators.nested import flatten_children, only_fields
 from snapfold.operators.ordered import GroupOrder
@@ -35,11 +35,14 @@ def item_amount() -> Column:
     return amount_cents("quantity", "sale_price")
 
 
+def item_amounts() -> Column:
+    """The amount of each of a snapshot's items, in cents."""
+    return F.zip_with("items.quantity", "items.sale_price", amount_cents)
+
+
 def order_amount() -> Column:
     """The sum of a snapshot's item amounts, in cents."""
-    amounts = F.zip_with("items.quantity", "items.sale_price", amount_cents)
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(amounts, zero, lambda so_far, amount: so_far + amount), zero)
+    return array_total(item_amounts())
 
 
 def is_canceled() -> Column:

@@ -22,9 +22,15 @@ from snapfold.schemas import DISPATCH_SCHEMA, EVENT_SCHEMA, OFFER_SCHEMA, ORDER_
 from snapfold.sinks.archive import quarantine, read_quarantine, write_compacted
 from snapfold.sources import feeds, replay
 from snapfold.sources.archive import as_records, numbered_snapshots, read_archive, replay_archive
-from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
+from snapfold.sources.documents import (
+    DocumentSchema,
+    accepted_documents,
+    faulty_bodies,
+    parse_bodies,
+)
 from snapfold.sources.inferred import declared_text_fields, read_inferred
 from snapfold.sources.intake import file_bundles, json_lines, whole_files
+from snapfold.sources.repair import repair_numbers
 from snapfold.storage import child, mounted_path
 from snapfold.streaming.drill import crash_before_commit
 from snapfold.streaming.monitor import FreshnessMonitor
@@ -203,6 +209,12 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantine(spark, folder).select("file_id", "doc_index", "file_path", "reason")
 
 
+def repaired_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected documents that are sound once numbers like "12,90" are read from their text."""
+    faulty = faulty_bodies(parse_bodies(_input_files(spark, data_dir), ORDER_SCHEMA))
+    return repair_numbers(faulty, ORDER_SCHEMA, keep=["file_id", "doc_index"])
+
+
 def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that senders deliver but the order schema drops, and since when."""
     return fields.undeclared_fields(_input_files(spark, data_dir), ORDER_SCHEMA)

@@ -61,6 +61,11 @@ def item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.item_changes(feeds.order_snapshots(spark, data_dir))
 
 
+def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods for which each offer kept its prices."""
+    return history.offer_price_history(feeds.offer_snapshots(spark, data_dir))
+
+
 def snapshot_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the snapshots into a clean and a quarantine table, and list the rules they break."""
     clean, failing = quality.split_by_validity(feeds.order_snapshots(spark, data_dir))
@@ -90,6 +95,11 @@ def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.double_submitted_orders(feeds.order_snapshots(spark, data_dir))
 
 
+def wide_table_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the wide table leaves out, wholly or in part, and why."""
+    return quality.wide_table_gaps(feeds.order_snapshots(spark, data_dir))
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day, with a trailing week."""
     return sales.daily_revenue(feeds.order_snapshots(spark, data_dir))
@@ -146,6 +156,11 @@ def fulfilment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.fulfilment_reconciliation(feeds.order_snapshots(spark, data_dir))
 
 
+def shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each seller billed, sent and delivered an order, and which shipments have vanished."""
+    return fulfilment.shipment_milestones(feeds.order_snapshots(spark, data_dir))
+
+
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from payment to delivery, per seller and delivery type."""
     return fulfilment.delivery_lead_times(feeds.order_snapshots(spark, data_dir))

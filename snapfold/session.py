@@ -20,6 +20,8 @@ def build_session(
         "spark.ui.enabled": "false",
         # Streams build their plans anew for each batch, and recording call sites slows that down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One batch generates more classes than the 100 that Spark keeps compiled by default.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -15,6 +15,7 @@ from snapfold.sources.documents import (
     parse_bodies,
 )
 from snapfold.sources.inferred import declared_text_fields, read_inferred
+from snapfold.sources.repair import repair_numbers
 from tests.builders import at, body, item, order, shipment, snapshots
 from tests.comparison import assert_same_rows, rows_of
 
@@ -129,6 +130,20 @@ def test_a_faulty_body_is_set_aside_once_with_its_original_text(spark):
     ]
 
 
+def test_only_rejects_with_unambiguous_numbers_are_repaired(spark):
+    def written(quantity, price, **changes) -> dict:
+        items = [item(quantity=quantity, sale_price=price, list_price=None), None]
+        return order(items=items, shipments=[shipment(lines=[{"quantity": quantity}])], **changes)
+
+    repairable = [written("2", 12.9), written(2.0, "12,90"), written(2, "12.9")]
+    hopeless = [written(1.5, 12.9), written("2,000", 12.9), written(2, "1,299"), written(2, "")]
+    others = [written(2, 12.9), written("2", 12.9, order_id=None), order(items="none")]
+    texts = [body(*repairable, *hopeless, *others), "{"]
+    faulty = faulty_bodies(parse_bodies(bodies(spark, *texts), ORDER_SCHEMA))
+    expected = snapshots(spark, *[written(2, 12.9)] * 3, first_id=0).drop("arrived_at")
+    assert_same_rows(repair_numbers(faulty, ORDER_SCHEMA, keep=["doc_index"]), expected)
+
+
 def test_a_wider_schema_reads_more_but_accepts_the_same_documents(spark):
     def dispatched(order_id, dispatch, **changes):
         return body(order(order_id, shipments=[shipment(objt_des_stat_rtmt=dispatch)], **changes))

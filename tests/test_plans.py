@@ -50,6 +50,14 @@ def test_the_monitor_accounts_for_all_files(spark, odd_dir, monkeypatch, max_loo
     assert log.files_waiting.is_monotonic_decreasing and log.files_waiting.iloc[-1] == 0
 
 
+def test_repaired_documents_were_all_rejected_for_a_wrong_type(spark, recorded):
+    data_dir, place = str(recorded / "sf0.01"), ["file_id", "doc_index"]
+    repaired = ingest.repaired_documents(spark, data_dir)
+    rejected = ingest.rejected_documents(spark, data_dir).where("reason = 'wrong_type'")
+    assert repaired.dtypes == ingest.parse_order_documents(spark, data_dir).dtypes
+    assert set() < set(rows_of(repaired.select(place))) < set(rows_of(rejected.select(place)))
+
+
 def test_reported_field_types_are_those_that_spark_infers(spark, recorded):
     def leaves(data_type, path: str) -> dict[str, str]:
         if isinstance(data_type, ArrayType):

@@ -116,6 +116,39 @@ def test_the_offer_in_force_is_the_last_at_or_before_the_order(spark):
     ]
 
 
+def test_a_price_that_lost_a_tie_was_never_in_force(spark):
+    versions = [(at(8), 10.0), (at(9), 5.0), (at(9), 10.0), (at(11), None), ("pending", 1.0)]
+    offers = [
+        {"snapshot_id": number, "offer_id": "f", "updated_at": time, "sale_price": price}
+        for number, (time, price) in enumerate(versions)
+    ]
+    periods = history.offer_price_history(spark.createDataFrame(offers, OFFER_SCHEMA.in_tables))
+    assert rows_of(periods.select("sale_cents", "valid_from", "valid_to")) == [
+        (1_000, utc(at(8)), utc(at(11))),
+        (None, utc(at(11)), None),
+    ]
+
+
+def test_gaps_of_the_wide_table_are_explained(spark):
+    unsold = item(seller_id=None)
+    orders = [order("A", items=None), order("B", items=[unsold]), order("C"), order("D")]
+    later = [order("C", at(11), items=[unsold, None]), order("D", at(11), items=[])]
+    assert rows_of(quality.wide_table_gaps(snapshots(spark, *orders, *later))) == [
+        ("A", "no_items", 0, 0),
+        ("B", "no_seller", 1, 1_000),
+        ("C", "partial", 2, 1_000),
+    ]
+
+
+def test_a_shipment_missing_from_the_latest_snapshot_has_vanished(spark):
+    both = order("A", at(10), shipments=[shipment("BILLED"), shipment("SENT", seller_id="s2")])
+    rows = snapshots(spark, both, order("A", at(11), shipments=[shipment("DELIVERED")]))
+    assert rows_of(fulfilment.shipment_milestones(rows)) == [
+        ("A", "s1", utc(at(10)), None, utc(at(11)), False),
+        ("A", "s2", None, utc(at(10)), None, True),
+    ]
+
+
 def test_customers_with_equal_revenue_are_ranked_by_id(spark):
     prices = {"b": 10.0, "a": 10.0, "refunded": -5.0}
     orders = [order(c, customer_id=c, items=[item(sale_price=p)]) for c, p in prices.items()]

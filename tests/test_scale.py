@@ -49,6 +49,8 @@ def test_the_latest_version_is_picked_before_the_only_shuffle(spark, recorded, e
         "top_variants_per_seller",
         "customer_cohorts",
         "shipment_status_mismatches",
+        "shipment_milestones",
+        "wide_table_gaps",
         "stalled_orders",
         "daily_backlog",
         "order_funnel",
