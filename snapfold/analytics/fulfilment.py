@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import total
+from snapfold.functions.sums import total
 from snapfold.functions.times import (
     SECONDS_PER_DAY,
     hours_between,

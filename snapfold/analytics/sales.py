@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import cents, total
+from snapfold.functions.money import cents
+from snapfold.functions.sums import total
 from snapfold.functions.times import instant, utc_date, utc_month
 from snapfold.models.orders import products_table
 from snapfold.models.snapshots import (

@@ -18,14 +18,3 @@ def cents(price: Column | str) -> Column:
 def amount_cents(quantity: Column | str, price: Column | str) -> Column:
     """Quantity times price in cents; 0 if either is missing or the product exceeds 64 bits."""
     return F.coalesce(F.try_multiply(quantity, cents(price)), F.lit(0))
-
-
-def total(value: Column | str) -> Column:
-    """An aggregate sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def array_total(values: Column | str) -> Column:
-    """The sum of an array of whole numbers without nulls; 0 if it is null or empty."""
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(values, zero, lambda so_far, value: so_far + value), zero)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import total
+from snapfold.functions.sums import total
 from snapfold.functions.times import utc_date
 from snapfold.models.snapshots import items_of, standing_orders
 

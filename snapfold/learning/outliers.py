@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import cents, total
+from snapfold.functions.money import cents
+from snapfold.functions.sums import total
 from snapfold.functions.times import hours_between
 from snapfold.models.snapshots import current_orders, item_amount, items_of, versions
 from snapfold.operators.joins import join_on

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import amount_cents, array_total
+from snapfold.functions.money import amount_cents
+from snapfold.functions.sums import array_total
 from snapfold.functions.times import instant
 from snapfold.operators.nested import flatten_children, only_fields
 from snapfold.operators.ordered import GroupOrder

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from snapfold.functions import as_column
-from snapfold.functions.money import total
+from snapfold.functions.sums import total
 from snapfold.functions.times import JSON_TIME_OPTIONS
 from snapfold.operators.joins import join_on
 from snapfold.session import shuffle_partitions

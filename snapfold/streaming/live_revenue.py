@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import total
+from snapfold.functions.sums import total
 from snapfold.functions.times import instant, utc_date
 from snapfold.models.snapshots import (
     ORDER_KEY,
