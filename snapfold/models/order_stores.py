@@ -1,8 +1,8 @@
 """The order tables one by one, kept up to date from increments of parsed snapshots.
 
 Each store takes increments with rising numbers; the first is usually the whole history. No merge
-reads earlier increments again, and each writes only the rows that it changes. Merging the same
-rows twice, under the same number or a new one, changes nothing.
+reads earlier snapshots again, and each writes only the rows that it changes. Merging the same rows
+twice changes nothing. Retry a merge that died under the same number.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,13 @@ from snapfold.models.snapshots import HEADER, ITEM_FIELDS, LISTING_FIELDS, ORDER
 from snapfold.operators.joins import join_on
 from snapfold.session import run_together
 from snapfold.sinks.incremental import IncrementalTable
-from snapfold.sinks.merges import compare_versions, insert_new, store_winners, upsert_latest
+from snapfold.sinks.merges import (
+    compare_versions,
+    insert_new,
+    require_in_step,
+    store_winners,
+    upsert_latest,
+)
 from snapfold.storage import child
 from snapfold.workspace import materialize
 
@@ -55,6 +61,7 @@ class CatalogStore:
 
     def merge(self, increment: int, snapshots: DataFrame) -> DataFrame:
         """Add unseen items and listings. Returns the added products, with ``new_listing``."""
+        require_in_step(increment, self.products, self.sellers)
         products = insert_new(self.products, increment, item_rows(snapshots))
         # A listing can only be new if a product that has it is.
         listings = insert_new(self.sellers, increment, products.select(*LISTING_FIELDS))
@@ -71,6 +78,7 @@ class WideStore:
 
     def merge(self, increment: int, snapshots: DataFrame) -> None:
         """Add new items, and renew the rows of orders whose header or shipments have changed."""
+        require_in_step(increment, self._latest, self._lines)
         compared = compare_versions(self._latest, increment, order_states(snapshots), VERSION)
         compared = materialize(compared, "compared")
         changes = self._changed_lines(increment, compared, item_rows(snapshots))

@@ -10,6 +10,13 @@ from snapfold.operators.versions import challenge, latest_by_key
 from snapfold.sinks.incremental import IncrementalTable
 
 
+def require_in_step(increment: int, *tables: IncrementalTable) -> None:
+    """Raise if an earlier merge reached only some of the tables, and this is not its retry."""
+    reached = {table.last_increment() for table in tables}
+    if len(reached) > 1 and (unfinished := max(reached - {None})) != increment:
+        raise RuntimeError(f"Increment {unfinished} was left unfinished. Merge it again first.")
+
+
 def _stored_near(table: IncrementalTable, increment: int, rows: DataFrame) -> DataFrame:
     """At least the rows that the table held before ``increment`` for the keys of ``rows``."""
     if table.is_empty(before=increment):

@@ -120,6 +120,29 @@ def test_stores_equal_a_rebuild_and_a_second_merge_changes_nothing(spark, tmp_pa
     assert wide.changes(3).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "kind, lagging, read",
+    [
+        (CatalogStore, "sellers", lambda store: store.sellers.read()),
+        (WideStore, "lines", WideStore.read),
+        (WideStore, "latest", WideStore.read),
+    ],
+)
+def test_a_half_done_merge_must_be_finished_before_the_next(spark, tmp_path, kind, lagging, read):
+    store = kind(spark, str(tmp_path))
+    update = snapshots(spark, order("A", at(11), items=[item("v2")]), first_id=2)
+    store.merge(0, snapshots(spark, order("A", at(10))))
+    store.merge(1, update)
+    expected = rows_of(read(store))
+    max((tmp_path / lagging).glob("*.done")).unlink()
+
+    with pytest.raises(RuntimeError, match="Increment 1 was left unfinished"):
+        store.merge(2, update)
+    store.merge(1, update)
+    store.merge(2, update)
+    assert rows_of(read(store)) == expected
+
+
 def test_the_change_output_holds_just_the_rows_that_differ(spark, tmp_path):
     store = WideStore(spark, str(tmp_path))
     store.merge(0, snapshots(spark, order("late"), order("newer"), order("resent"), order("quiet")))
