@@ -19,7 +19,7 @@ from snapfold.models.orders import OrderModel
 from snapfold.models.snapshots import HEADER, shipment_count
 from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, read_published, rebuild
 from snapfold.schemas import DISPATCH_SCHEMA, EVENT_SCHEMA, OFFER_SCHEMA, ORDER_SCHEMA
-from snapfold.sinks.archive import quarantine, read_quarantine, write_compacted
+from snapfold.sinks.archive import DEFAULT_FILE_BYTES, quarantine, read_quarantine, write_compacted
 from snapfold.sources import feeds, replay
 from snapfold.sources.archive import as_records, numbered_snapshots, read_archive, replay_archive
 from snapfold.sources.documents import (
@@ -50,7 +50,7 @@ def _input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.where(matches_pattern("file_path", DEFAULT_INPUT_PATTERN))
 
 
-def _order_process(spark: SparkSession, processing_date: date) -> Process:
+def _order_process(spark: SparkSession, processing_date: date | None) -> Process:
     return Process(
         data_root=new_folder(spark, "marketplace"),
         name="orders",
@@ -60,9 +60,9 @@ def _order_process(spark: SparkSession, processing_date: date) -> Process:
     )
 
 
-def _process_for(files: DataFrame) -> Process:
+def _process_for(files: DataFrame, processing_date: date | None = FILES_DATE) -> Process:
     """The order process for backfilling recorded files: singly where feasible, else in bundles."""
-    process = _order_process(files.sparkSession, FILES_DATE)
+    process = _order_process(files.sparkSession, processing_date)
     if mounted_path(files.sparkSession, process.data_root) and files.count() <= MAX_LOOSE_FILES:
         return process
     return replace(process, intake=file_bundles)
@@ -79,10 +79,12 @@ def _backfill(files: DataFrame, process: Process, batches: int, **options) -> No
     run_process(files.sparkSession, process, files_per_batch=size, until_drained=True, **options)
 
 
-def order_stream_etl(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def order_stream_etl(
+    spark: SparkSession, data_dir: str, batches: int = 2, processing_date: date | None = FILES_DATE
+) -> DataFrame:
     """The main job: stream order files into the archive and all tables; returns the wide table."""
     files = feeds.order_files(spark, data_dir)
-    process = _process_for(files)
+    process = _process_for(files, processing_date)
     _backfill(files, process, batches)
     return read_published(spark, process).trusted
 
@@ -119,9 +121,11 @@ def order_stream_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
-def order_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_batch_rebuild(
+    spark: SparkSession, data_dir: str, processing_date: date | None = ARCHIVE_DATE
+) -> DataFrame:
     """Rebuild all five tables from a JSON Lines archive; returns the wide table."""
-    process = _order_process(spark, ARCHIVE_DATE)
+    process = _order_process(spark, processing_date)
     replay.restore_archive(feeds.archive_lines(spark, data_dir), process.folder("raw"))
     rebuild(spark, process)
     return read_published(spark, process).trusted
@@ -183,10 +187,13 @@ def replay_with_wider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.dispatch_times(history)
 
 
-def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_compaction(
+    spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES
+) -> DataFrame:
     """Rewrite the archive into large monthly files without repeated lines, and read it back."""
     lines = feeds.archive_lines(spark, data_dir).select("line_id", "body")
-    compacted = write_compacted(lines, new_folder(spark, "compacted"), ORDER_SCHEMA)
+    target = new_folder(spark, "compacted")
+    compacted = write_compacted(lines, target, ORDER_SCHEMA, file_bytes=file_bytes)
     return compacted.select("line_id", "update_month", "copies", "body")
 
 
