@@ -219,6 +219,12 @@ def test_a_rebuild_reads_every_line_and_replaces_earlier_output(spark, tmp_path)
     assert rows_of(rejects.select("archive_file", "body")) == [("old.json", lines[1])]
 
 
+def test_the_last_of_tied_documents_in_a_file_wins(spark, tmp_path):
+    land(tmp_path, {"input/a.json": body(order(order_status="SENT"), order(order_status="BILLED"))})
+    drain(spark, order_process(tmp_path))
+    assert wide_rows(spark, order_process(tmp_path)) == [("A", "v1", "BILLED", DAY)]
+
+
 def test_a_rebuild_without_an_archive_does_not_empty_the_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         rebuild(spark, order_process(tmp_path))
