@@ -1,4 +1,4 @@
-"""Matching file paths against input patterns."""
+"""Matching file paths against input patterns, which are written like Hadoop globs."""
 
 import re
 
@@ -7,14 +7,28 @@ from pyspark.sql import Column
 from snapfold.functions import as_column
 
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
+_PIECE = re.compile(r"\{(?P<choices>[^{}]*)\}|\[(?P<negated>[!^]?)(?P<members>[^\[\]]+)\]|.", re.S)
 
 
 def matches_pattern(path: Column | str, pattern: str) -> Column:
-    """Whether the whole path matches. Case matters, and ``*`` and ``?`` never match a slash."""
-    expression = "".join(_WILDCARDS.get(symbol, re.escape(symbol)) for symbol in pattern)
-    return as_column(path).rlike(rf"\A{expression}\z")
+    """Whether the whole path matches a pattern with ``*``, ``?``, ``[0-9]`` or ``{a,b}``.
+
+    Case matters, and no wildcard matches a slash.
+    """
+    return as_column(path).rlike(rf"\A{_as_regex(pattern)}\z")
 
 
 def fixed_folder(pattern: str) -> str:
     """The deepest folder that holds everything ``pattern`` can match."""
-    return re.split(r"[*?]", pattern)[0].rpartition("/")[0]
+    return re.split(r"[*?\[{]", pattern)[0].rpartition("/")[0]
+
+
+def _as_regex(pattern: str) -> str:
+    def translate(piece: re.Match) -> str:
+        if piece["choices"] is not None:
+            return f"(?:{'|'.join(map(_as_regex, piece['choices'].split(',')))})"
+        if piece["members"]:
+            return f"[{'^/' if piece['negated'] else ''}{piece['members']}]"
+        return _WILDCARDS.get(piece[0], re.escape(piece[0]))
+
+    return _PIECE.sub(translate, pattern)

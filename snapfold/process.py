@@ -89,6 +89,8 @@ class Process(Feed):
         zone, *_ = map(storage.require_plain_name, self.output_folder.rstrip("/").split("/"))
         if zone in _ZONES:
             raise ValueError(f"Tables are overwritten, so they cannot go into the {zone} zone.")
+        if self.releases and self.keep_earlier_dates:
+            raise ValueError("A release holds one processing date; earlier ones have their own.")
 
     def table_folder(self, *below: str) -> str:
         """Where the model's further tables are published."""

@@ -91,6 +91,12 @@ def test_wildcards_stay_within_a_folder_and_case_matters(spark):
     assert_maps(spark, matches_pattern("x", "input/*.json"), expected)
 
 
+def test_patterns_can_hold_choices_and_character_sets(spark):
+    expected = {"web/1a.json": True, "app-2/9-.json": True, "web/xa.json": False}
+    expected |= {"web/1x.json": False, "web/1/.json": False, "shop/1a.json": False}
+    assert_maps(spark, matches_pattern("x", "{web,app-*}/[0-9][!x].json"), expected)
+
+
 def test_fixed_folder_ends_before_the_first_wildcard():
     patterns = ["input/*.json", "a/b/day-??/*.json", "*.json"]
     assert [fixed_folder(pattern) for pattern in patterns] == ["input", "a/b", ""]

@@ -132,6 +132,15 @@ def test_a_restart_without_new_rows_writes_nothing(spark, tmp_path):
     assert [files_below(zone) for zone in zones] == before
 
 
+def test_a_pattern_over_the_whole_root_takes_only_its_matches(spark, tmp_path):
+    wanted = {"app/2.txt": "", "web/1.json": "{}"}
+    land(tmp_path, {**wanted, "web/x.json": "{}", "other/1.json": "{}"})
+    process = order_process(tmp_path, input_pattern="{web,app}/[0-9].{json,txt}")
+    for _ in range(2):
+        run_archiving(spark, process, until_drained=True)
+    assert archived(spark, process) == list(wanted.items())
+
+
 def test_a_file_with_an_old_modification_time_is_still_taken(spark, tmp_path):
     for name, modified in {"input/new.json": 1_700_000_000, "input/restored.json": 1}.items():
         land(tmp_path, {name: "{}"})
@@ -280,3 +289,8 @@ def test_a_model_without_the_partition_column_is_refused_before_any_write(spark,
 def test_folders_that_would_overwrite_other_data_are_refused(tmp_path, changes):
     with pytest.raises(ValueError):
         order_process(tmp_path, **changes)
+
+
+def test_releases_cannot_be_combined_with_keeping_dates(tmp_path):
+    with pytest.raises(ValueError, match="one processing date"):
+        order_process(tmp_path, releases=True, keep_earlier_dates=True)
