@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapfold.llm.arrays import binary_array, list_array, spread, text_bytes, true_spans
+from snapfold.llm.arrays import binary_array, bounds_of, list_array, spread, text_bytes, true_spans
 from snapfold.llm.hashing import hash_spans, mix
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -44,7 +44,8 @@ class Words:
         classes = bytes(chr(byte) not in separators for byte in range(256))
         is_inside = np.frombuffer(self._data.tobytes().translate(classes), bool)
         self._starts, self._ends = true_spans(is_inside)
-        self.bounds = np.searchsorted(self._starts, text_bounds + np.arange(len(text_bounds)))
+        self._text_bounds = text_bounds + np.arange(len(text_bounds))
+        self.bounds = np.searchsorted(self._starts, self._text_bounds)
         self.counts = np.diff(self.bounds)
 
     @cached_property
@@ -74,6 +75,27 @@ class Words:
         words = binary_array(self._data, edges).take(2 * (first[spans] + steps))
         return list_array(words.cast(pa.binary()).view(pa.string()), counts)
 
+    def covered(self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For every word, whether any such span holds it."""
+        size = len(self._starts) + 1
+        opened = np.bincount(self._clip(texts, starts), minlength=size)
+        return np.cumsum(opened - np.bincount(self._clip(texts, ends), minlength=size))[:-1] > 0
+
+    def without(
+        self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[pa.Array, np.ndarray]:
+        """All texts less such spans and the separators after them, and the words that each lost."""
+        gone = np.flatnonzero(self.covered(texts, starts, ends))
+        owners = np.searchsorted(self.bounds, gone, side="right") - 1
+        text_ends = self._text_bounds[1:] - 1
+        next_starts = np.append(self._starts, len(self._data))[gone + 1]
+        sizes = np.minimum(next_starts, text_ends[owners]) - self._starts[gone]
+        spans, steps = spread(sizes)
+        data = np.delete(self._data, np.append(self._starts[gone][spans] + steps, text_ends))
+        lost = np.bincount(owners, sizes, len(text_ends)).astype(np.int64)
+        left = binary_array(data, bounds_of(np.diff(self._text_bounds) - 1 - lost))
+        return left.cast(pa.binary()).view(pa.string()), np.bincount(owners, minlength=len(lost))
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, position and hash of every run of ``width`` words within one text."""
         texts, positions = spread(np.maximum(self.counts - width + 1, 0))
