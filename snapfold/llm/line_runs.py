@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -148,9 +147,8 @@ class LineRuns:
         return ranked.where(F.col("rank") <= self._min_documents).distinct()
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        tables = [self._read(run) for run in runs] or [self._spark.createDataFrame([], _RUN_SCHEMA)]
-        # Spark 4.1 takes a union of bucketed scans to be bucketed too, although it is not.
-        return self._largest(reduce(DataFrame.union, tables).repartition(*_HASH))
+        paths = [self._path(run.name) for run in runs]
+        return self._largest(self._spark.read.schema(_RUN_SCHEMA).parquet(*paths))
 
     def _write(self, rows: DataFrame, level: int, first: int, last: int, buckets: int) -> Run:
         table = f"line_run_{uuid.uuid4().hex}"
