@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapfold.llm.arrays import binary_array, bounds_of, slices, spread
 from snapfold.llm.bins import assign_bins
-from snapfold.llm.steps import stored
+from snapfold.llm.steps import stored, unbounded
 from snapfold.llm.tokens import SLICE_BYTES, Encoder, encodable, read_tokenizer
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -65,8 +65,8 @@ def pack_documents(
     placed = assign_bins(pieces.where(~is_full), capacity, **options)
     places = placed.select("item_id", F.col("bin_id").alias("sequence_id"), "offset")
     alone = pieces.where(is_full).withColumns({"sequence_id": F.col("item_id"), "offset": F.lit(0)})
-    packed = alone.unionByName(pieces.where(~is_full).join(places, "item_id")).drop("item_id")
-    return Packing(packed, placed.select("partition", "bins", "bound").distinct())
+    packed = alone.unionByName(pieces.where(~is_full).join(unbounded(places), "item_id"))
+    return Packing(packed.drop("item_id"), placed.select("partition", "bins", "bound").distinct())
 
 
 def _cut(

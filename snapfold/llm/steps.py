@@ -18,3 +18,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and read them from there."""
     with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, label)
+
+
+def unbounded(side: DataFrame) -> DataFrame:
+    """Mark one side of a join as growing with the corpus, so that it is never broadcast.
+
+    Spark would go by its size on disk, which for stored ids is a twentieth of that in memory.
+    """
+    return side.hint("merge")
