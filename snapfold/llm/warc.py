@@ -148,7 +148,7 @@ class _Record:
         for line in _head_lines(stream, _MAX_HEAD_BYTES):
             text = line.decode(errors="replace")
             if name and text[0] in " \t":
-                self._headers[name] += f" {text.strip()}"
+                self._headers[name] = f"{self._headers[name]} {text.strip()}".strip()
             elif ":" in text:
                 name, value = (part.strip() for part in text.split(":", 1))
                 earlier = self._headers.get(name := name.lower())
