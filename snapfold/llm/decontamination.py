@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapfold.llm.arrays import list_array, slices, spread
 from snapfold.llm.bloom import BloomFilter, build_filter
-from snapfold.llm.steps import stored
+from snapfold.llm.steps import stored, unbounded
 from snapfold.llm.words import NON_ALPHANUMERIC, Words
 from snapfold.operators.joins import join_on
 
@@ -77,7 +77,7 @@ def benchmark_overlap(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in which ``benchmark_overlap`` finds nothing, with all their columns."""
     hit = benchmark_overlap(docs, benchmark, **options).where(F.col("n_hit") > 0)
-    hit = stored(hit.select(_DOCUMENT).distinct(), "contaminated")
+    hit = unbounded(stored(hit.select(_DOCUMENT).distinct(), "contaminated"))
     is_same = docs["doc_id"].eqNullSafe(hit["doc_id"])
     return docs.join(hit, is_same & (F.xxhash64(docs["text"]) == hit["text_hash"]), "anti")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapfold import storage
-from snapfold.llm.steps import stored
+from snapfold.llm.steps import stored, unbounded
 from snapfold.llm.words import WHITE_SPACE, ascii_lower
 from snapfold.operators.joins import join_on
 from snapfold.session import settings, shuffle_partitions
@@ -112,7 +112,7 @@ class LineRuns:
 
         rows = docs.select("doc_id", F.struct("*").alias("doc"))
         has_id = F.col("doc_id").isNotNull()
-        matched = rows.where(has_id).join(stored(lost, "lost-lines"), "doc_id", "left")
+        matched = rows.where(has_id).join(unbounded(stored(lost, "lost-lines")), "doc_id", "left")
         rows = matched.unionByName(rows.where(~has_id), allowMissingColumns=True)
         rows = rows.withColumn("lines", _split(F.col("doc.text")))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapfold.llm.arrays import binary_array, list_array, run_bounds, slices, spread, text_bytes
 from snapfold.llm.darts import dart_signatures
 from snapfold.llm.hashing import mix
-from snapfold.llm.steps import stored
+from snapfold.llm.steps import stored, unbounded
 from snapfold.llm.tiles import link_within
 from snapfold.llm.words import Words
 from snapfold.operators.components import connected_components
@@ -71,7 +71,7 @@ def near_duplicate_groups(
     neighbours = connected_components(plausible).toDF("id", "group")
     load = F.least(F.greatest(seat, seat * F.col("shingles") / _SHINGLES_PER_SEAT), F.lit(1.0))
     neighbours = neighbours.join(signed.groupBy("id").agg(F.max(load).alias("load")), "id")
-    neighbours = stored(neighbours.join(texts, "id").distinct(), "neighbours")
+    neighbours = stored(texts.join(unbounded(neighbours), "id").distinct(), "neighbours")
     links = link_within(
         neighbours.drop("text"),
         neighbours.select("id", F.col("text").alias("payload")),
@@ -92,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     dropped = near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id")
     has_id = F.col("doc_id").isNotNull()
-    kept = docs.where(has_id).join(stored(dropped, "dropped"), "doc_id", "anti")
+    kept = docs.where(has_id).join(unbounded(stored(dropped, "dropped")), "doc_id", "anti")
     return docs.where(~has_id).unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 

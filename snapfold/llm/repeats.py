@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapfold.llm.anchors import anchor_hits
 from snapfold.llm.arrays import list_array, slices, true_spans
-from snapfold.llm.steps import stored
+from snapfold.llm.steps import stored, unbounded
 from snapfold.llm.words import WHITE_SPACE, Words
 from snapfold.operators.joins import join_on
 
@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     is_contested = F.col("source_id").isNull()
     settled = _settle(hits.where(is_contested), known, block, min_words)
     excerpts = stored(_excerpts(hits.where(~is_contested).union(settled), known, block), "excerpts")
-    equipped = known.join(excerpts, "doc_id", "left").unionByName(
+    equipped = known.join(unbounded(excerpts), "doc_id", "left").unionByName(
         texts.where(F.col("doc_id").isNull()), allowMissingColumns=True
     )
     return equipped.mapInArrow(partial(_cut, block=block, min_words=min_words), _RESULT)
@@ -61,16 +61,16 @@ def _settle(contested: DataFrame, texts: DataFrame, block: int, min_words: int)
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, places = Words(batch["text"]), batch["places"].flatten().to_numpy()
-            holders = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
-            may_start = words.covered(holders, places - block + 1, places + 1)
+            texts_hit = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
+            may_start = words.covered(texts_hit, places - block + 1, places + 1)
             owners, starts, hashes = words.windows(min_words)
             rows = {"key": hashes.view(np.int64), "doc_id": batch["doc_id"].take(owners)}
             rows = pa.record_batch(rows | {"start": starts.astype(np.int32)})
             yield rows.filter(may_start[words.bounds[owners] + starts])
 
     places = contested.groupBy("doc_id").agg(F.collect_set("position").alias("places"))
-    windows = texts.join(places, "doc_id").mapInArrow(extend, "key long, doc_id long, start int")
-    windows = stored(windows, "extended-hits")
+    holders = texts.join(unbounded(places), "doc_id")
+    windows = stored(holders.mapInArrow(extend, "key long, doc_id long, start int"), "extensions")
     earliest = windows.groupBy("key").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("start", "doc_id").alias("source_start"),
@@ -98,7 +98,7 @@ def _excerpts(hits: DataFrame, texts: DataFrame, block: int) -> DataFrame:
     )
     wanted = stored(wanted.distinct(), "wanted-blocks")
     sources = texts.withColumnRenamed("doc_id", "source_id")
-    sources = sources.join(wanted.select("source_id").distinct(), "source_id").distinct()
+    sources = sources.join(unbounded(wanted.select("source_id").distinct()), "source_id").distinct()
     one_block = F.lit(f"(?:[^{WHITE_SPACE}]++[{WHITE_SPACE}]*+){{1,{block}}}")
     blocks = sources.withColumn("version", F.xxhash64("text")).select(
         "source_id",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm.files import claim_folder, task_file
-from snapfold.llm.steps import stored
+from snapfold.llm.steps import stored, unbounded
 from snapfold.operators.joins import join_on
 
 PAGE_ID_HEADER = "Page-ID"
@@ -46,7 +46,7 @@ def write_archives(
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id", "url"))
     revisits = join_on(large, large.groupBy("digest").agg(first.alias("original")), ["digest"])
     revisits = stored(revisits.where(F.col("record_id") != F.col("original.record_id")), "revisits")
-    responses = join_on(records, revisits.select("record_id").distinct(), ["record_id"], "anti")
+    responses = join_on(records, unbounded(revisits.select("record_id")), ["record_id"], "anti")
     everything = responses.unionByName(revisits.withColumn("payload", F.lit(b"")), True)
     framed = everything.select(_head(stamp).cast("binary").alias("head"), "payload")
     return stored(framed.mapInArrow(partial(_write, uri), "file string, records long"), "archives")
