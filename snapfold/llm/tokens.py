@@ -1,6 +1,8 @@
 """Turning batches of texts into token ids, with a tokenizer in the format of ``tokenizers``."""
 
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -11,20 +13,29 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from snapfold.llm.arrays import binary_array, bounds_of, list_array, text_bytes
+from snapfold.llm.arrays import binary_array, text_bytes
 from snapfold.llm.words import WHITE_SPACE
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Larger slices repeat more of their words, and cost a few times their size in memory.
 SLICE_BYTES = 4 << 20
 
-_IS_SPACE = bytes(chr(byte) in WHITE_SPACE for byte in range(256))
+_SPACE, _LETTER, _STOP, _OTHER = range(4)
+_KINDS = (WHITE_SPACE, string.ascii_letters, ".,")
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, members in enumerate(_KINDS) if chr(byte) in members), _OTHER)
+    for byte in range(256)
+)
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
 ]
 _MAX_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 1000
+# A word of Latin or Cyrillic letters, which a byte-level tokenizer never splits beforehand.
+_ONE_PIECE = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]+\z"
+# Such a tokenizer spells the bytes that do not print with the characters from 256 on, in order.
+_UNPRINTED = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_SPELLING = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
 
 
 def read_tokenizer(file: str | None = None) -> str:
@@ -49,12 +60,12 @@ class Encoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _byte_lengths(self._tokenizer)
+        self._takes_words = _takes_words(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array, separator: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``separator``, and the bounds of each text."""
-        if self._token_bytes is None:
+        if not self._takes_words:
             encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             lists = pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
             firsts = np.arange(len(texts) + 1)
@@ -82,46 +93,40 @@ class Encoder:
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings, ids = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            ids += self._tokenizer.encode_batch_fast(
-                [strings[start : start + _WORDS_PER_CALL]],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )[0].ids
-        ids = np.array(ids, np.uint32)
-        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), text_bytes(words)[1])
-        return list_array(ids, np.diff(firsts))
-
-
-def _byte_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes that each id stands for; None unless the tokenizer takes words one by one."""
-    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
-    takes_words = (
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
+
+        def ids_of(word: bytes, is_one_piece: bool) -> list[int]:
+            if is_one_piece:
+                return [token.id for token in merge(word.decode("latin-1").translate(_SPELLING))]
+            return tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
+        are_pieces = pc.match_substring_regex(words.cast(pa.large_string()), _ONE_PIECE)
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in (words, are_pieces))
+        return pa.array(map(ids_of, *columns), pa.list_(pa.uint32()))
+
+
+def _takes_words(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of a text are those of its pieces from ``_cut_after_words``."""
+    splitter = tokenizer.pre_tokenizer
+    return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and vocabulary.keys() >= set(ByteLevel.alphabet())
         and all(
-            added.content.isascii()
-            and added.content.split() == [added.content]
-            and not (added.lstrip or added.rstrip)
+            re.fullmatch(r"<[^\s.,]+>", added.content) and not (added.lstrip or added.rstrip)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
-    if not takes_words:
-        return None
-    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-    return lengths
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut wherever a run of white space begins, and the first piece of each."""
+    """The texts, cut where white space, a comma or a stop ends a word, and each one's first piece."""
     data, bounds = text_bytes(texts)
-    is_space = np.frombuffer(data.tobytes().translate(_IS_SPACE), bool)
-    cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    ends_word = (after == _SPACE) & (before != _SPACE) | (after == _STOP) & (before == _LETTER)
+    cuts = np.flatnonzero(ends_word) + 1
     is_within_run = np.isin(data[cuts - 2].astype(np.int32) << 8 | data[cuts - 1], _WIDE_SPACE_ENDS)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts[~is_within_run]] = is_cut[bounds] = True

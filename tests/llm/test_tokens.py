@@ -20,7 +20,7 @@ from snapfold.llm.tokens import Encoder, read_tokenizer
 from tests.comparison import rows_of
 from tests.llm.texts import documents, prose, table
 
-PARTS = [*" \n\t\r\x0b\x1c\x85  　'sà1.😀\0", "  ", "the", "'ll", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x0b\x1c\x85  　'sà×ßж1.,😀\0", "  ", "the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
