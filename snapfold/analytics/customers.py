@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapfold.functions.money import narrow_amounts
 from snapfold.functions.times import utc_month
 from snapfold.models.snapshots import order_amount, standing_orders
 from snapfold.operators.ordered import GroupOrder, count_before, sum_before
@@ -31,14 +32,15 @@ def customer_totals(snapshots: DataFrame) -> DataFrame:
 def customer_value(snapshots: DataFrame) -> DataFrame:
     """``customer_totals`` ranked by revenue, with the revenue from the top down to each rank."""
     customers = materialize(customer_totals(snapshots), "customers")
-    sortable = customers.withColumn("richest_first", F.bitwise_not("revenue_cents"))
+    sortable = customers.withColumn("richest_first", -F.col("revenue_cents"))
     order = GroupOrder(sortable, [], ["richest_first", "customer_id"])
     ranked = order.scan(sortable, ahead=count_before(), cents_ahead=sum_before("revenue_cents"))
-    return ranked.select(
+    valued = ranked.select(
         *customers.columns,
         (F.col("ahead") + 1).alias("revenue_rank"),
         (F.col("cents_ahead") + F.col("revenue_cents")).alias("running_cents"),
     )
+    return narrow_amounts(valued)
 
 
 def customer_cohorts(snapshots: DataFrame) -> DataFrame:

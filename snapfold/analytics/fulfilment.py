@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapfold.functions.money import narrow_amounts
 from snapfold.functions.sums import total
 from snapfold.functions.times import (
     SECONDS_PER_DAY,
@@ -178,7 +179,7 @@ def stalled_orders(snapshots: DataFrame, as_of: datetime, idle_days: int = 7) ->
     """The orders that are neither delivered nor cancelled, and were last updated long ago."""
     idle_seconds = seconds_between("updated_time", F.lit(as_of))
     is_open = F.col("order_status").isNull() | ~F.col("order_status").isin(*FINAL_STATUSES)
-    return (
+    stalled = (
         current_orders(snapshots.withColumn("amount_cents", order_amount()))
         .where(is_open & (idle_seconds > idle_days * SECONDS_PER_DAY))
         .select(
@@ -190,6 +191,7 @@ def stalled_orders(snapshots: DataFrame, as_of: datetime, idle_days: int = 7) ->
             "amount_cents",
         )
     )
+    return narrow_amounts(stalled)
 
 
 def daily_backlog(snapshots: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -220,6 +222,7 @@ def daily_backlog(snapshots: DataFrame, first_day: date, last_day: date) -> Data
         F.sum("orders").over(by_day).alias("order_count"),
         F.sum("cents").over(by_day).alias("amount_cents"),
     )
-    return levels.where(F.col("order_count") > 0).select(
+    backlog = levels.where(F.col("order_count") > 0).select(
         F.explode("days").alias("backlog_date"), "order_status", "order_count", "amount_cents"
     )
+    return narrow_amounts(backlog)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import cents
+from snapfold.functions.money import cents, narrow_amounts
 from snapfold.functions.times import instant
 from snapfold.models.snapshots import (
     HEADER,
@@ -33,9 +33,10 @@ def order_versions(snapshots: DataFrame) -> DataFrame:
 
 def current_order_items(snapshots: DataFrame) -> DataFrame:
     """The items of each order's latest snapshot. Unlike the products table, they can be summed."""
-    return items_of(current_orders(snapshots)).select(
+    items = items_of(current_orders(snapshots)).select(
         "order_id", "item_index", *ITEM_FIELDS, "order_status", item_amount().alias("amount_cents")
     )
+    return narrow_amounts(items)
 
 
 def shipment_lines(snapshots: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def item_changes(snapshots: DataFrame) -> DataFrame:
         .when(F.col("old_units") != F.col("new_units"), "changed")
         .when(F.col("old_cents") != F.col("new_cents"), "changed")
     )
-    return compared.select(
+    changes = compared.select(
         "order_id",
         "snapshot_id",
         "offer_id",
@@ -133,6 +134,7 @@ def item_changes(snapshots: DataFrame) -> DataFrame:
         "old_cents",
         "new_cents",
     ).where(F.col("change_kind").isNotNull())
+    return narrow_amounts(changes)
 
 
 def offer_price_history(offers: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import cents
+from snapfold.functions.money import cents, narrow_amounts
 from snapfold.functions.sums import total
 from snapfold.functions.times import instant, utc_date, utc_month
 from snapfold.models.orders import products_table
@@ -40,12 +40,13 @@ def daily_revenue(snapshots: DataFrame) -> DataFrame:
         F.max(F.when(F.col("days_later") == 0, F.col(name))).alias(name)
         for name in ("order_count", "canceled_orders", "revenue_cents")
     ]
-    return (
+    weeks = (
         days.select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("days_later"))
         .groupBy(F.date_add("day", "days_later").alias("order_date"))
         .agg(*own_figures, F.sum("revenue_cents").alias("revenue_7d_cents"))
         .where(F.col("order_count").isNotNull())
     )
+    return narrow_amounts(weeks)
 
 
 def revenue_cube(snapshots: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def revenue_cube(snapshots: DataFrame) -> DataFrame:
         )
     )
     order_count = F.when(F.grouping("seller_id") == 1, F.sum("orders_begun"))
-    return (
+    cube = (
         cells.cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),
@@ -77,6 +78,7 @@ def revenue_cube(snapshots: DataFrame) -> DataFrame:
         )
         .select("grouping_level", *dimensions, "order_count", "units", "amount_cents")
     )
+    return narrow_amounts(cube)
 
 
 def seller_scorecard(snapshots: DataFrame) -> DataFrame:
@@ -95,7 +97,8 @@ def seller_scorecard(snapshots: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customer_count"),
         total(F.when(~is_canceled(), F.col("amount"))).alias("revenue_cents"),
     )
-    return rank_descending(materialize(sellers, "sellers"), "revenue_cents", "revenue_rank")
+    ranked = rank_descending(materialize(sellers, "sellers"), "revenue_cents", "revenue_rank")
+    return narrow_amounts(ranked)
 
 
 def top_variants_per_seller(snapshots: DataFrame, places: int = 5) -> DataFrame:
@@ -110,11 +113,12 @@ def top_variants_per_seller(snapshots: DataFrame, places: int = 5) -> DataFrame:
     best_first = Window.partitionBy("seller_id", "order_month").orderBy(
         F.desc("revenue_cents"), "variant_id"
     )
-    return (
+    best = (
         monthly.withColumn("variant_rank", F.row_number().over(best_first))
         .where(F.col("variant_rank") <= places)
         .select("seller_id", "order_month", "variant_rank", "variant_id", "units", "revenue_cents")
     )
+    return narrow_amounts(best)
 
 
 def variant_price_comparison(snapshots: DataFrame) -> DataFrame:
@@ -204,7 +208,7 @@ def wide_revenue_overstatement(snapshots: DataFrame) -> DataFrame:
     current_items = items_of(current_orders(snapshots, _SELLER_SALE))
     both = amounts(products_table(snapshots), True).union(amounts(current_items, False))
     wide = F.col("wide")
-    return (
+    sellers = (
         both.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
         .agg(
@@ -215,3 +219,4 @@ def wide_revenue_overstatement(snapshots: DataFrame) -> DataFrame:
         )
         .withColumn("difference_cents", F.col("wide_cents") - F.col("current_cents"))
     )
+    return narrow_amounts(sellers)

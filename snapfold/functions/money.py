@@ -1,10 +1,22 @@
-"""Prices as whole cents, so that sums are exact and do not depend on row order."""
+"""Prices as whole cents, so that sums are exact and do not depend on row order.
 
-from pyspark.sql import Column
+Amounts are multiplied and summed with 38 digits, and narrowed to 64 bits once, in a final result.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from snapfold.functions import as_column
 
+EXACT = DecimalType(38, 0)
+# Amounts are held within this, so that no number of rows can overflow their sum.
+_OUT_OF_RANGE = "1e24"
+
+
+def _exact_cents(price: Column | str) -> Column:
+    return (as_column(price).try_cast("decimal(26,2)") * 100).cast(EXACT)
+
 
 def cents(price: Column | str) -> Column:
     """A price in cents, with halves going away from zero.
@@ -12,9 +24,25 @@ def cents(price: Column | str) -> Column:
     Null if the price is null, NaN, infinite or too large for cents to fit 64 bits. The price is
     read as the decimal it prints as, so 1.005 gives 101 although the double lies just below it.
     """
-    return (as_column(price).try_cast("decimal(19,2)") * 100).try_cast("bigint")
+    return _exact_cents(price).try_cast("bigint")
 
 
 def amount_cents(quantity: Column | str, price: Column | str) -> Column:
-    """Quantity times price in cents; 0 if either is missing or the product exceeds 64 bits."""
-    return F.coalesce(F.try_multiply(quantity, cents(price)), F.lit(0))
+    """Quantity times price in cents, with 38 digits; 0 only if either is missing or zero.
+
+    An amount beyond 10^24 counts as that, which keeps any total with it out of range.
+    """
+    quantity, price, limit = as_column(quantity), as_column(price), F.lit(_OUT_OF_RANGE)
+    estimate = quantity * price * 100
+    return (
+        F.when(quantity.isNull() | price.isNull() | (quantity == 0), F.lit(0).cast(EXACT))
+        .when(F.abs(price) >= float("inf"), F.lit(0).cast(EXACT))
+        .when(F.abs(estimate) < limit.cast("double"), quantity * _exact_cents(price))
+        .otherwise(F.signum(estimate).cast("int") * limit.cast(EXACT))
+    )
+
+
+def narrow_amounts(rows: DataFrame) -> DataFrame:
+    """``rows`` with every amount as a 64-bit number, or null where it does not fit one."""
+    names = [field.name for field in rows.schema if field.dataType == EXACT]
+    return rows.withColumns({name: F.col(name).try_cast("bigint") for name in names})

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapfold.functions.money import EXACT
+
 
 def total(value: Column | str) -> Column:
     """The sum over the rows of a group."""
@@ -10,6 +12,6 @@ def total(value: Column | str) -> Column:
 
 
 def array_total(values: Column | str) -> Column:
-    """The sum of an array of whole numbers that holds no nulls."""
-    zero = F.lit(0).cast("bigint")
+    """The sum of an array of amounts that holds no nulls."""
+    zero = F.lit(0).cast(EXACT)
     return F.coalesce(F.aggregate(values, zero, lambda so_far, value: so_far + value), zero)

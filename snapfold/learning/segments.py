@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.analytics.customers import customer_totals
+from snapfold.functions.money import narrow_amounts
 from snapfold.functions.times import utc_date
 from snapfold.workspace import materialize
 
@@ -33,7 +34,7 @@ def customer_segments(
     logs = [F.log1p("recency_days"), F.log1p("order_count"), F.log1p(F.col("revenue_cents") / 100)]
     scales = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     if scales[0][0] is None:
-        return customers.withColumn("segment", zero)
+        return narrow_amounts(customers.withColumn("segment", zero))
 
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
@@ -41,4 +42,4 @@ def customer_segments(
     k_means = KMeans(k=segments, tol=0.02, solver="row", predictionCol="segment")
     fitted = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
     tightest = min(fitted, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    return narrow_amounts(tightest.transform(points).drop("features"))

@@ -78,8 +78,10 @@ def test_half_cents_go_away_from_zero(spark):
     assert_maps(spark, cents("x"), expected | missing, "double")
 
 
-def test_amount_is_zero_if_a_part_is_missing(spark):
-    expected = {(3, 0.335): 102, (-1, 2.0): -200, (None, 2.0): 0, (2, math.nan): 0, (2**62, 9.0): 0}
+def test_amount_is_zero_only_if_a_part_is_missing(spark):
+    expected = {(3, 0.335): 102, (-1, 2.0): -200, (None, 2.0): 0, (2, math.nan): 0}
+    expected |= {(2, None): 0, (2, -math.inf): 0, (0, 1e300): 0}
+    expected |= {(2**62, 9.0): 900 * 2**62, (-1, 1e300): -(10**24)}
     assert_maps(spark, amount_cents("x.q", "x.p"), expected, "struct<q:bigint,p:double>")
 
 
