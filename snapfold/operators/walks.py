@@ -2,75 +2,45 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.operators.joins import join_on
 from snapfold.workspace import materialize
 
-MAX_LOCAL_MOVES = 10_000
-_STEPS_PER_TABLE = 10
 
-
-def arrival_probabilities(
-    moves: DataFrame,
-    outcomes: Mapping[str, str],
-    steps: int,
-    max_local_moves: int = MAX_LOCAL_MOVES,
-) -> DataFrame:
+def arrival_probabilities(moves: DataFrame, outcomes: Mapping[str, str], steps: int) -> DataFrame:
     """For each ``state``: its ``leaving_weight``, and the chance of each outcome after ``steps``.
 
+    The table of moves is squared again and again, so the joins grow with the logarithm of the steps.
+
     Args:
         moves: ``source``, ``target`` and ``weight``, one row per pair. A null source only says
             that the target exists. A walk stays put in a state that no move leaves.
         outcomes: For each result column, the state whose chance it holds.
-        max_local_moves: Up to this many moves are multiplied out in memory, which saves a join
-            for each step. More are joined.
     """
-    moves = moves.withColumnRenamed("source", "state")
+    moves = materialize(moves.withColumnRenamed("source", "state"), "moves")
     ends = moves.select("state", "weight").union(moves.select("target", F.lit(0)))
     states = ends.dropna().groupBy("state").agg(F.sum("weight").alias("leaving_weight"))
     chain = join_on(states, moves, ["state"], "left").select(
         "state",
-        "leaving_weight",
         F.coalesce("target", "state").alias("target"),
         F.coalesce(F.try_divide("weight", "leaving_weight"), F.lit(1.0)).alias("chance"),
     )
-    start = states.withColumns(
+    chances = states.select("state").withColumns(
         {name: (F.col("state") == state).cast("double") for name, state in outcomes.items()}
     )
-    head = chain.head(max_local_moves + 1)
-    if len(head) <= max_local_moves:
-        rows = _walk_in_memory(head, list(outcomes.values()), steps)
-        return moves.sparkSession.createDataFrame(rows, start.schema)
-    return _walk_by_joins(materialize(chain, "chain"), start, list(outcomes), steps)
-
-
-def _walk_by_joins(
-    chain: DataFrame, start: DataFrame, names: Sequence[str], steps: int
-) -> DataFrame:
-    chances = start
-    for step in range(1, steps + 1):
-        chances = (
-            join_on(chain, chances.select(F.col("state").alias("target"), *names), ["target"])
-            .groupBy("state", "leaving_weight")
-            .agg(*[F.sum(F.col("chance") * F.col(name)).alias(name) for name in names])
-        )
-        if step % _STEPS_PER_TABLE == 0:
-            chances = materialize(chances, "chances")
-    return chances
-
-
-def _walk_in_memory(chain: Sequence[Row], outcomes: Sequence[str], steps: int) -> list[tuple]:
-    weights = {move.state: move.leaving_weight for move in chain}
-    number = {state: place for place, state in enumerate(weights)}
-    sources = [number[move.state] for move in chain]
-    targets = [number[move.target] for move in chain]
-    move_chances = np.array([move.chance for move in chain]).reshape(-1, 1)
-    chances = np.array([[float(state == outcome) for outcome in outcomes] for state in weights])
-    for _ in range(steps if chain else 0):
-        reached = move_chances * chances[targets]
-        chances = np.zeros_like(chances)
-        np.add.at(chances, sources, reached)
-    return [(*state, *row) for state, row in zip(weights.items(), chances.tolist())]
+    for power in range(steps.bit_length()):
+        if power:
+            onward = chain.toDF("state", "end", "onward")
+            chain = materialize(_after(chain, onward, ["onward"]).toDF(*chain.columns), "chain")
+        if steps >> power & 1:
+            chances = _after(chain, chances, list(outcomes))
+    return states.join(chances, "state")
+
+
+def _after(chain: DataFrame, values: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each state, the expected ``values`` of the state to which the chain takes it."""
+    reached = join_on(chain, values.withColumnRenamed("state", "target"), ["target"])
+    expected = [F.sum(F.col("chance") * F.col(name)).alias(name) for name in names]
+    return reached.groupBy(values.drop(*names).columns).agg(*expected)

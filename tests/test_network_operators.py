@@ -92,18 +92,17 @@ def test_overlapping_giant_baskets_are_united_as_bit_sets(spark):
     assert dict(rows_of(counts)) == {20_000: 5_000, 24_999: 15_001, 19_999: 4_999}
 
 
-@pytest.mark.parametrize("max_local_moves", [100, 0], ids=["in memory", "by joins"])
-def test_walk_equals_a_power_of_the_transition_matrix(spark, max_local_moves):
+@pytest.mark.parametrize("steps", [1, 50])
+def test_walk_equals_a_power_of_the_transition_matrix(spark, steps):
     moves = [("a", "b", 3), ("a", "lost", 1), ("b", "a", 1), ("b", "won", 1), (None, "idle", 9)]
     states = {"a": 4, "b": 2, "won": 0, "lost": 0, "idle": 0}
     matrix = np.eye(5)
     matrix[:2] = [[0, 0.75, 0, 0.25, 0], [0.5, 0, 0.5, 0, 0]]
-    after = np.linalg.matrix_power(matrix, 11)
+    after = np.linalg.matrix_power(matrix, steps)
     found = arrival_probabilities(
         spark.createDataFrame(moves, "source string, target string, weight bigint"),
         {"winning": "won", "losing": "lost", "never": "unseen"},
-        steps=11,
-        max_local_moves=max_local_moves,
+        steps=steps,
     )
     assert {state: figures for state, *figures in rows_of(found)} == {
         state: pytest.approx([weight, *after[place, 2:4], 0])
