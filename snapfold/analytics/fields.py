@@ -1,21 +1,19 @@
 """Which fields documents really hold, whatever a schema says."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from snapfold.functions.json_text import STRICT_JSON, opens_array
+from snapfold.functions.json_text import JSON_STRING, STRICT_JSON, is_well_formed, opens_array
 from snapfold.operators.joins import join_on
 from snapfold.sources.documents import DocumentSchema, each_document, parse_bodies
 from snapfold.workspace import materialize
 
 # The kinds of JSON value, as bits, so that all kinds seen at a path fit one number.
 _INTEGER, _FRACTION, _BOOLEAN, _STRING, _OBJECT = 1, 2, 4, 8, 16
+# A name with its colon, a plain value or a brace. Arrays add nothing to a path, and are skipped.
+_TOKEN = rf"{JSON_STRING}(?:\s*+:)?|[{{}}]|[-+.\w]++"
+_WALK = "struct<open: array<string>, path: string, seen: array<struct<path: string, kind: int>>>"
 
 
 def undeclared_fields(files: DataFrame, schema: DocumentSchema) -> DataFrame:
@@ -69,7 +67,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     """
     kinds = F.col("kinds")
     paths = (
-        _count_value_kinds(lines)
+        _count_value_kinds(_shapes(lines))
         .groupBy("field_path")
         .agg(
             F.bit_or(kinds).alias("kinds"),
@@ -92,47 +90,60 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     return visible.select("field_path", value_type.alias("value_type"), "line_count")
 
 
-def _count_value_kinds(lines: DataFrame) -> DataFrame:
-    """Partial counts of lines by path and by the kinds of value that they have there.
+def _shapes(lines: DataFrame) -> DataFrame:
+    """The tokens of each object with a kind in place of every value, and how many lines have them.
+
+    Most lines share their shape with many others, so only a few have to be walked.
+    """
+
+    def generalize(token: Column) -> Column:
+        kind = (
+            F.when(token.startswith('"'), _STRING)
+            .when(token.isin("true", "false"), _BOOLEAN)
+            .when(token.rlike(r"\A-?\d+\z") & token.try_cast("bigint").isNotNull(), _INTEGER)
+            .otherwise(_FRACTION)
+        )
+        is_value = ~token.endswith(":") & ~token.isin("{", "}", "null")
+        return F.when(is_value, kind.cast("string")).otherwise(token)
+
+    objects = lines.where(~opens_array("body") & is_well_formed("body"))
+    shape = F.transform(F.regexp_extract_all("body", F.lit(_TOKEN), 0), generalize)
+    return objects.select(shape.alias("shape")).groupBy("shape").agg(F.count("*").alias("lines"))
+
+
+def _count_value_kinds(shapes: DataFrame) -> DataFrame:
+    """For each shape and path, its ``lines`` and the ``kinds`` of value there.
 
-    This is Python because Spark's expressions cannot recurse to an unknown depth.
+    The walk keeps the paths of the open objects on a stack, so no depth is too great.
     """
 
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON.")
-
-    def visit(value, path: str, seen: Counter) -> None:
-        if isinstance(value, dict):
-            seen[path] |= _OBJECT
-            for name, member in value.items():
-                visit(member, f"{path}.{name}", seen)
-        elif isinstance(value, list):
-            for element in value:
-                visit(element, path, seen)
-        elif isinstance(value, str):
-            seen[path] |= _STRING
-        elif isinstance(value, bool):
-            seen[path] |= _BOOLEAN
-        elif value is not None:
-            is_integer = isinstance(value, int) and -(2**63) <= value < 2**63
-            seen[path] |= _INTEGER if is_integer else _FRACTION
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_constant=refuse)
-        for batch in batches:
-            counts = Counter()
-            for body in batch["body"].drop_null().to_pylist():
-                seen = Counter()
-                try:
-                    if isinstance(document := decoder.decode(body), dict):
-                        visit(document, "", seen)
-                except (ValueError, RecursionError):
-                    continue
-                seen.pop("", None)
-                counts.update(seen.items())
-            paths = [path[1:].encode(errors="replace") for path, _ in counts]
-            kinds = [kinds for _, kinds in counts]
-            yield pa.record_batch([paths, kinds, list(counts.values())], schema=layout)
-
-    layout = pa.schema({"field_path": pa.string(), "kinds": pa.int32(), "lines": pa.int64()})
-    return lines.select("body").mapInArrow(count, "field_path string, kinds int, lines bigint")
+    def step(walk: Column, token: Column) -> Column:
+        stack, path, seen = walk["open"], walk["path"], walk["seen"]
+        inner = F.try_element_at(stack, F.lit(-1))
+        quoted = F.concat(F.lit("["), F.rtrim(token, F.lit(":")), F.lit("]"))
+        name = F.get(F.from_json(quoted, "array<string>", STRICT_JSON), 0)
+
+        def noting(kind: Column) -> Column:
+            entry = F.struct(path.alias("path"), kind.alias("kind"))
+            return F.when(F.array_contains(seen, entry), seen).otherwise(F.array_append(seen, entry))
+
+        def state(*parts: Column) -> Column:
+            return F.struct(*parts).cast(_WALK)
+
+        return (
+            F.when(token.endswith(":"), state(stack, F.concat(inner, F.lit("."), name), seen))
+            .when(token == "{", state(F.array_append(stack, path), path, noting(F.lit(_OBJECT))))
+            .when(token == "}", state(F.slice(stack, 1, F.size(stack) - 1), inner, seen))
+            .when(token == "null", walk)
+            .otherwise(state(stack, path, noting(token.cast("int"))))
+        )
+
+    outset = F.struct(F.array(), F.lit(""), F.array()).cast(_WALK)
+    seen = F.aggregate("shape", outset, step, lambda walk: walk["seen"])
+    numbered = shapes.withColumn("number", F.sha2(F.array_join("shape", " "), 256))
+    return (
+        numbered.select("number", "lines", F.inline_outer(seen))
+        .where(F.col("path") != "")
+        .groupBy("number", "lines", F.substr("path", F.lit(2)).alias("field_path"))
+        .agg(F.bit_or("kind").alias("kinds"))
+    )

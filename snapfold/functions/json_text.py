@@ -1,5 +1,8 @@
 """Strict checks and splitting of JSON text."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +12,9 @@ from snapfold.functions import as_column
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def opens_array(body: Column | str) -> Column:
@@ -52,15 +56,36 @@ def document_texts(body: Column | str) -> Column:
 
 
 def _element_texts(array: Column) -> Column:
-    """Spark writes the elements out anew, and a number too large for a double as "Infinity".
+    """Cut the text after every brace, and join the pieces from one return to the top to the next."""
 
-    That must become a number again, so the same word in the original text is marked beforehand.
-    """
-    word, marked = F.lit("Infinity"), F.lit("Infinity_")
+    def follow(so_far: Column, piece: Column) -> Column:
+        depth = so_far["depth"] + F.when(piece.endswith("{"), 1).otherwise(-1)
+        count, ends = so_far["count"] + 1, so_far["ends"]
+        ends = F.when(depth == 0, F.concat(ends, F.array(count))).otherwise(ends)
+        return F.struct(depth.alias("depth"), count.alias("count"), ends.alias("ends"))
+
+    def split(pieces: Column) -> Column:
+        def text(start: Column, end: Column) -> Column:
+            joined = F.array_join(F.slice(pieces, start + 1, end - start), "")
+            return F.ltrim(joined, F.lit("[, \t\r\n"))
+
+        def texts(followed: Column) -> Column:
+            ends = followed["ends"]
+            return F.array_compact(F.zip_with(ends, F.slice(ends, 2, F.size(ends)), text))
 
-    def restore(text: Column) -> Column:
-        with_numbers = F.regexp_replace(text, '"(?<sign>-?)Infinity"', "${sign}1e999")
-        return F.replace(with_numbers, marked, word)
+        zero = F.lit(0)
+        outset = F.struct(zero.alias("depth"), zero.alias("count"), F.array(zero).alias("ends"))
+        return F.aggregate(pieces, outset, follow, texts)
 
-    elements = F.from_json(F.replace(array, word, marked), "array<string>", STRICT_JSON)
-    return F.transform(elements, restore)
+    cut = F.regexp_extract_all(array, F.lit(rf'(?:[^{{}}"]++|{JSON_STRING})*+[{{}}]'), 0)
+    return F.flatten(F.transform(F.array(cut), split))
+
+
+def quote_numbers(text: Column, names: Iterable[str]) -> Column:
+    """Well-formed JSON with the numbers in the named fields turned into strings.
+
+    Read as a string, such a number keeps its own digits. Spark would print 1.10 anew as 1.1.
+    """
+    choices = "|".join(map(re.escape, sorted(names))) or "(?!)"
+    number = rf'"(?=[^"]*+"\s*+:\s*+[-\d])({choices})"\s*+:\s*+([-+.\deE]++)'
+    return F.regexp_replace(text, number, '"$1":"$2"')

@@ -1,13 +1,13 @@
 """Turning JSON bodies into typed documents, and telling why a document cannot be used."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from snapfold.functions.json_text import STRICT_JSON, document_texts
+from snapfold.functions.json_text import STRICT_JSON, document_texts, quote_numbers
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
@@ -17,18 +17,19 @@ _JSON_NAME = "json_name"
 _UNREADABLE = "_unreadable"
 
 
-def json_field(name: str, json_name: str, data_type: DataType = StringType()) -> StructField:
-    """A field that is called ``json_name`` in documents and ``name`` in tables."""
-    return StructField(name, data_type, metadata={_JSON_NAME: json_name})
+def json_field(name: str, sent_as: str, data_type: DataType = StringType()) -> StructField:
+    """A field that is called ``sent_as`` in documents and ``name`` in tables."""
+    return StructField(name, data_type, metadata={_JSON_NAME: sent_as})
 
 
-def _json_name(field: StructField) -> str:
+def json_name(field: StructField) -> str:
+    """The name of a field in documents."""
     return field.metadata.get(_JSON_NAME, field.name)
 
 
 def json_names(fields: StructType) -> dict[str, str]:
     """The name in documents of each top-level field, by its name in tables."""
-    return {field.name: _json_name(field) for field in fields}
+    return {field.name: json_name(field) for field in fields}
 
 
 def _rename(data_type: DataType, name_of: Callable[[StructField], str]) -> DataType:
@@ -41,6 +42,22 @@ def _rename(data_type: DataType, name_of: Callable[[StructField], str]) -> DataT
     return data_type
 
 
+def _all_fields(data_type: DataType) -> Iterator[StructField]:
+    if isinstance(data_type, ArrayType):
+        yield from _all_fields(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield field
+            yield from _all_fields(field.dataType)
+
+
+def _text_names(fields: StructType) -> set[str]:
+    """The names in documents that stand for a string wherever they are declared."""
+    declared = list(_all_fields(fields))
+    others = [field for field in declared if not isinstance(field.dataType, StringType)]
+    return set(map(json_name, declared)) - set(map(json_name, others))
+
+
 @dataclass(frozen=True)
 class DocumentSchema:
     """What a feed's documents must look like.
@@ -51,17 +68,19 @@ class DocumentSchema:
         non_finite_numbers: Whether "NaN" and "Infinity" count as numbers, as Spark writes them.
         enforced: If set, only these fields can reject a document for a wrong type. In the others,
             a value of a wrong type reads as null.
+        date_name: What the senders call the processing date, if they have a name for it.
     """
 
     fields: StructType
     key: str | None = None
     non_finite_numbers: bool = False
     enforced: StructType | None = None
+    date_name: str | None = None
 
     @property
     def in_json(self) -> StructType:
         """The fields under their names in documents."""
-        return _rename(self.fields, _json_name)
+        return _rename(self.fields, json_name)
 
     @property
     def in_tables(self) -> StructType:
@@ -88,8 +107,8 @@ def parse_bodies(records: DataFrame, schema: DocumentSchema, keep_text: bool = F
     }
 
     def parse(text: Column, fields: StructType) -> Column:
-        read_as = _rename(fields, _json_name).add(_UNREADABLE, StringType())
-        return F.from_json(text, read_as, options)
+        read_as = _rename(fields, json_name).add(_UNREADABLE, StringType())
+        return F.from_json(quote_numbers(text, _text_names(fields)), read_as, options)
 
     def read(text: Column) -> Column:
         return F.struct(text.alias("text"), parse(text, schema.fields).alias("value"))
@@ -101,7 +120,7 @@ def parse_bodies(records: DataFrame, schema: DocumentSchema, keep_text: bool = F
             has_wrong_type &= parse(text, schema.enforced)[_UNREADABLE].isNotNull()
         reason = F.when(text.isNull(), MALFORMED).when(has_wrong_type, WRONG_TYPE)
         if schema.key:
-            reason = reason.when(value[_json_name(schema.fields[schema.key])].isNull(), NO_KEY)
+            reason = reason.when(value[json_name(schema.fields[schema.key])].isNull(), NO_KEY)
         return F.struct(
             place.alias("doc_index"),
             reason.alias("reason"),

@@ -200,3 +200,27 @@ def test_an_inferred_schema_covers_all_documents(spark):
     assert [kind for _, kind in documents.dtypes] == ["string", "double", "bigint"]
     headers = declared_text_fields(documents, ORDER_SCHEMA, ["order_id", "order_status"])
     assert rows_of(headers) == [("7", None), ("8", None), (None, None)]
+
+
+def test_numbers_in_text_fields_keep_their_digits_and_escapes_change_nothing(spark):
+    text = body({"order_id": "#1", "customer_id": "#2", "order_status": "#3", "updated_at": '}",{'})
+    long = "-0." + "1234567890" * 3
+    text = text.replace('"#1"', "1.10").replace('"#2"', "1e3").replace("#3", r"Infinit\u0079")
+    texts = [text, f"[{text} ,\n{text.replace('1e3', long)}]"]
+    accepted = accepted_documents(parse_bodies(bodies(spark, *texts), ORDER_SCHEMA))
+    assert rows_of(accepted.select("customer_id", "order_id", "order_status", "updated_at")) == [
+        (customer, "1.10", "Infinity", '}",{') for customer in (long, "1e3", "1e3")
+    ]
+
+
+def test_no_depth_and_no_number_is_too_great(spark):
+    extras = {"deep": '{"a":' * 1_100 + "1" + "}" * 1_100, "huge": "9" * 5_000, "small": "1"}
+    texts = [body({"order_id": "A", name: "#"}).replace('"#"', own) for name, own in extras.items()]
+    lines = bodies(spark, *texts, f"[{','.join(texts)}]")
+    assert accepted_documents(parse_bodies(lines, ORDER_SCHEMA)).count() == 6
+    assert rows_of(infer_field_types(lines)) == [
+        ("deep" + ".a" * 1_100, "bigint", 1),
+        ("huge", "double", 1),
+        ("small", "bigint", 1),
+        ("txt_detl_idt_pedi_pgto", "string", 3),
+    ]
