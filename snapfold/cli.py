@@ -3,15 +3,18 @@
 import argparse
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold import storage
 from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
-from snapfold.models.orders import with_sender_names
+from snapfold.models.sender_names import with_sender_names
 from snapfold.plans import all_plans
-from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, existing_archive, rebuild
+from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, existing_archive
+from snapfold.refresh import rebuild
+from snapfold.retirement import audit_archive, read_inputs, retire_inputs
+from snapfold.schemas import ORDER_SCHEMA
 from snapfold.session import build_session
 from snapfold.sinks.archive import DEFAULT_FILE_BYTES, compact_archive
 from snapfold.sinks.releases import Releases
@@ -48,7 +51,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive landing files and keep the published tables up to date."""
-    process = _process(options, input_pattern=options.input, intake=_INTAKES[options.intake])
+    process = _process(
+        options,
+        input_pattern=options.input,
+        intake=_INTAKES[options.intake],
+        remembered_days=options.remembered_days,
+    )
     run_process(
         spark,
         process,
@@ -70,6 +78,21 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact_archive(spark, archive, options.schema, **layout)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the inputs that the raw archive lacks, has altered or holds twice."""
+    feed = Feed(data_root=options.root, name=options.name, input_pattern=options.input)
+    records = read_archive(spark, existing_archive(spark, feed))
+    _deliver(audit_archive(read_inputs(spark, feed), records), options)
+
+
+def _retire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mend the raw archive from the inputs, and move the old ones to retired/NAME."""
+    feed = Feed(data_root=options.root, name=options.name, input_pattern=options.input)
+    existing_archive(spark, feed)
+    moved = retire_inputs(spark, feed, datetime.combine(options.before, time(), timezone.utc))
+    print(f"Retired {moved} files.")
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the archived orders as parsed snapshots, for the plans to run on."""
     archive = existing_archive(spark, Feed(data_root=options.root, name=options.name))
@@ -85,7 +108,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         tables = open_tables(spark, options.root, options.output_folder)
     if options.sender_names:
-        tables = {name: with_sender_names(table) for name, table in tables.items()}
+        tables = {name: with_sender_names(table, ORDER_SCHEMA) for name, table in tables.items()}
     _deliver(run_sql(spark, tables, options.statement), options)
 
 
@@ -117,6 +140,7 @@ def _process(options: argparse.Namespace, **feed_settings) -> Process:
         processing_date=options.processing_date,
         keep_earlier_dates=options.keep_earlier_dates,
         releases=options.releases,
+        sender_names=options.sender_names,
         **feed_settings,
     )
 
@@ -149,6 +173,7 @@ def _process_options(parser: argparse.ArgumentParser) -> None:
     )
     parser.add_argument("--output-folder", default=DEFAULT_OUTPUT_FOLDER, help="below the root")
     parser.add_argument("--processing-date", type=date.fromisoformat, help="today if not given")
+    parser.add_argument("--sender-names", action="store_true", help="as in the documents")
     layout = parser.add_mutually_exclusive_group()
     layout.add_argument("--keep-earlier-dates", action="store_true", help="one wide table per day")
     layout.add_argument("--releases", action="store_true", help="switch all tables at once")
@@ -184,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", default=DEFAULT_INPUT_PATTERN, help="a pattern below the root")
     stream.add_argument("--intake", choices=_INTAKES, default="files", help="the form of the input")
     stream.add_argument("--monitor", action="store_true", help="log each batch in monitor/NAME")
+    stream.add_argument("--remembered-days", type=int, help="forget and skip files that are older")
 
     command("rebuild", _rebuild, _process_options)
 
@@ -193,6 +219,12 @@ def _parser() -> argparse.ArgumentParser:
         "--file-megabytes", type=int, default=DEFAULT_FILE_BYTES >> 20, help="the size to aim for"
     )
 
+    audit = command("audit", _audit, _feed_options, _result_options)
+    retire = command("retire", _retire, _feed_options)
+    retire.add_argument("before", type=date.fromisoformat, help="the first UTC day to keep")
+    for checker in (audit, retire):
+        checker.add_argument("--input", default=DEFAULT_INPUT_PATTERN, help="as for the stream")
+
     export = command("export", _export, _feed_options)
     export.add_argument("data_dir", help="a new folder of recorded feeds")
 

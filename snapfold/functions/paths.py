@@ -18,6 +18,11 @@ def matches_pattern(path: Column | str, pattern: str) -> Column:
     return as_column(path).rlike(rf"\A{_as_regex(pattern)}\z")
 
 
+def compile_pattern(pattern: str) -> re.Pattern:
+    """The same pattern, for matching whole paths in Python."""
+    return re.compile(_as_regex(pattern))
+
+
 def fixed_folder(pattern: str) -> str:
     """The deepest folder that holds everything ``pattern`` can match."""
     return re.split(r"[*?\[{]", pattern)[0].rpartition("/")[0]

@@ -1,8 +1,8 @@
 """What the stream runner and the batch rebuild ask of a model."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,28 @@ class Publication:
     Attributes:
         trusted: The main table, with a ``processing_date`` column.
         tables: Further tables for the output folder, by name.
+        additions: For those of ``tables`` that only gain rows, what the last increment added.
+        shared: Rows that several tables are made from, to be computed once while they are written.
+        date_column: What ``processing_date`` is called.
     """
 
     trusted: DataFrame
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    additions: Mapping[str, DataFrame] = field(default_factory=dict)
+    shared: Sequence[DataFrame] = ()
+    date_column: str = PARTITION_COLUMN
+
+    def renamed(self, rename: Callable[[DataFrame], DataFrame]) -> "Publication":
+        """The same tables, each with the column names that ``rename`` gives it."""
+        trusted = rename(self.trusted)
+        names = dict(zip(self.trusted.columns, trusted.columns))
+        return replace(
+            self,
+            trusted=trusted,
+            tables={name: rename(rows) for name, rows in self.tables.items()},
+            additions={name: rename(rows) for name, rows in self.additions.items()},
+            date_column=names.get(self.date_column, self.date_column),
+        )
 
     def all_tables(self) -> dict[str, DataFrame]:
         """Every table by name, the main one as ``trusted``."""

@@ -2,13 +2,16 @@
 
 Each store takes increments with rising numbers; the first is usually the whole history. No merge
 reads earlier snapshots again, and each writes only the rows that it changes. Merging the same rows
-twice changes nothing. Retry a merge that died under the same number.
+twice changes nothing. Retry a merge that died under the same number; other rows under a stored
+number are refused. A store in ``stores/`` below a data root is open to SQL through ``open_tables``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.models.orders import (
+    SHIPMENT_COLUMNS,
+    WIDE_COLUMNS,
     item_rows,
     order_states,
     orders_table,
@@ -20,12 +23,13 @@ from snapfold.operators.joins import join_on
 from snapfold.session import run_together
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sinks.merges import (
+    claim_increment,
     compare_versions,
     insert_new,
-    require_in_step,
     store_winners,
     upsert_latest,
 )
+from snapfold.sinks.views import expose
 from snapfold.storage import child
 from snapfold.workspace import materialize
 
@@ -36,10 +40,13 @@ class CurrentOrderStore:
     """The orders and shipments tables. They share one stored row, so they cannot disagree."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = IncrementalTable(spark, folder, ORDER_KEY)
+        self.table = IncrementalTable(spark, folder, ORDER_KEY, bucket_by=ORDER_KEY)
 
     def merge(self, increment: int, snapshots: DataFrame) -> DataFrame:
         """Upsert the snapshots. Returns the ``merge_action`` for each order that they name."""
+        claim_increment(increment, snapshots, self.table)
+        expose(self.table.folder, "orders", self.table, HEADER)
+        expose(self.table.folder, "shipments", self.table, SHIPMENT_COLUMNS)
         compared = upsert_latest(self.table, increment, order_states(snapshots), VERSION)
         return compared.select("order_id", "merge_action")
 
@@ -56,12 +63,15 @@ class CatalogStore:
     """The products and sellers tables. Rows are only ever added."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.products = IncrementalTable(spark, child(folder, "products"))
-        self.sellers = IncrementalTable(spark, child(folder, "sellers"))
+        self._folder = folder
+        self.products = IncrementalTable(spark, child(folder, "products"), bucket_by=ORDER_KEY)
+        self.sellers = IncrementalTable(spark, child(folder, "sellers"), bucket_by=LISTING_FIELDS)
 
     def merge(self, increment: int, snapshots: DataFrame) -> DataFrame:
         """Add unseen items and listings. Returns the added products, with ``new_listing``."""
-        require_in_step(increment, self.products, self.sellers)
+        claim_increment(increment, snapshots, self.products, self.sellers)
+        expose(self._folder, "products", self.products)
+        expose(self._folder, "sellers", self.sellers)
         products = insert_new(self.products, increment, item_rows(snapshots))
         # A listing can only be new if a product that has it is.
         listings = insert_new(self.sellers, increment, products.select(*LISTING_FIELDS))
@@ -73,12 +83,16 @@ class WideStore:
     """The wide table, with a change output for downstream readers."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._latest = IncrementalTable(spark, child(folder, "latest"), ORDER_KEY)
-        self._lines = IncrementalTable(spark, child(folder, "lines"), _LINE_KEY)
+        self._folder = folder
+        self._latest, self._lines = (
+            IncrementalTable(spark, child(folder, name), key, bucket_by=ORDER_KEY)
+            for name, key in (("latest", ORDER_KEY), ("lines", _LINE_KEY))
+        )
 
     def merge(self, increment: int, snapshots: DataFrame) -> None:
         """Add new items, and renew the rows of orders whose header or shipments have changed."""
-        require_in_step(increment, self._latest, self._lines)
+        claim_increment(increment, snapshots, self._latest, self._lines)
+        expose(self._folder, "wide", self._lines, WIDE_COLUMNS)
         compared = compare_versions(self._latest, increment, order_states(snapshots), VERSION)
         compared = materialize(compared, "compared")
         changes = self._changed_lines(increment, compared, item_rows(snapshots))

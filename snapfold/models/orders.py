@@ -11,6 +11,7 @@ trusted    Each product with a seller, beside its order's header and shipments
 Products keep all versions of an item, so summing them, or the wide table, overstates revenue.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -18,18 +19,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.models.base import Model, ModelState, Publication, stamp_date
-from snapfold.models.snapshots import HEADER, LISTING_FIELDS, ORDER_KEY, VERSION, versions
+from snapfold.models.snapshots import (
+    HEADER,
+    LISTING_FIELDS,
+    ORDER_KEY,
+    VERSION,
+    shipment_count,
+    versions,
+)
 from snapfold.operators.joins import join_on
 from snapfold.operators.nested import flatten_children
 from snapfold.operators.versions import latest_by_key
-from snapfold.schemas import ITEM, ORDER_SCHEMA, SENDER_DATE_NAME
 from snapfold.session import run_together
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sinks.merges import insert_new, upsert_latest
-from snapfold.sinks.tables import PARTITION_COLUMN
-from snapfold.sources.documents import json_names
 from snapfold.storage import child
 
+SHIPMENT_COLUMNS = ("order_id", "shipments", "updated_at")
 WIDE_COLUMNS = (
     "order_id",
     "customer_id",
@@ -73,7 +79,7 @@ def orders_table(latest: DataFrame) -> DataFrame:
 
 def shipments_table(latest: DataFrame) -> DataFrame:
     """The shipments of the latest states, whole even when null or empty."""
-    return latest.select("order_id", "shipments", "updated_at")
+    return latest.select(*SHIPMENT_COLUMNS)
 
 
 def products_table(snapshots: DataFrame) -> DataFrame:
@@ -132,25 +138,27 @@ def audit_tables(
     return reduce(DataFrame.union, labels).agg(*sizes)
 
 
-def with_sender_names(table: DataFrame) -> DataFrame:
-    """Any of the five tables with the Portuguese field names of the documents, at every depth."""
-    names = {**json_names(ORDER_SCHEMA.fields), **json_names(ITEM)}
-    if "shipments" in table.columns:
-        as_sent = ORDER_SCHEMA.in_json[names["shipments"]].dataType
-        table = table.withColumn("shipments", F.col("shipments").cast(as_sent))
-    return table.withColumnsRenamed({**names, PARTITION_COLUMN: SENDER_DATE_NAME})
+def order_summary(publication: Publication) -> DataFrame:
+    """Each published order's status and version, and its numbers of shipments and rows."""
+    tables = publication.all_tables()
+    summary = tables["orders"].select("order_id", "order_status", "updated_at")
+    summary = summary.join(tables["shipments"].select("order_id", shipment_count()), "order_id")
+    for name, table in {"product_rows": "products", "wide_rows": "trusted"}.items():
+        counts = tables[table].groupBy("order_id").agg(F.count("*").alias(name))
+        summary = summary.join(counts, "order_id", "left").fillna({name: 0})
+    return summary
 
 
 def order_publication(
-    latest: DataFrame, products: DataFrame, processing_date: date | None = None
+    latest: DataFrame, products: DataFrame, sellers: DataFrame, processing_date: date | None = None
 ) -> Publication:
-    """All five tables, from the latest states and the distinct items."""
+    """All five tables, from the latest states, the distinct items and the distinct listings."""
     return Publication(
         trusted=stamp_date(wide_table(products, latest), processing_date),
         tables={
             "orders": orders_table(latest),
             "products": products,
-            "sellers": sellers_table(products),
+            "sellers": sellers,
             "shipments": shipments_table(latest),
         },
     )
@@ -158,7 +166,8 @@ def order_publication(
 
 def publication_of(snapshots: DataFrame, processing_date: date | None = None) -> Publication:
     """All five tables over the given snapshots."""
-    return order_publication(latest_states(snapshots), products_table(snapshots), processing_date)
+    latest, products = latest_states(snapshots), products_table(snapshots)
+    return order_publication(latest, products, sellers_table(products), processing_date)
 
 
 def _as_snapshots(history: DataFrame) -> DataFrame:
@@ -177,23 +186,36 @@ class OrderModel(Model):
 
 
 class OrderState(ModelState):
-    """The latest states and the distinct items: all that the five tables need of history.
+    """The latest states, distinct items and listings: all that the five tables need of history.
 
-    Both can be merged in any order and any number of times, so the result equals a rebuild. It
+    These can be merged in any order and any number of times, so the result equals a rebuild. It
     takes parsed snapshots as well as documents.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.latest = IncrementalTable(spark, child(folder, "latest"), ORDER_KEY)
-        self.products = IncrementalTable(spark, child(folder, "products"))
+        self.latest = IncrementalTable(spark, child(folder, "latest"), ORDER_KEY, bucket_by=ORDER_KEY)
+        self.products = IncrementalTable(spark, child(folder, "products"), bucket_by=ORDER_KEY)
+        self.sellers = IncrementalTable(spark, child(folder, "sellers"), bucket_by=LISTING_FIELDS)
 
     def add(self, increment: int, history: DataFrame) -> None:
         snapshots = _as_snapshots(history)
+
+        def add_catalog() -> None:
+            products = insert_new(self.products, increment, item_rows(snapshots))
+            # A listing can only be new if a product that has it is.
+            insert_new(self.sellers, increment, products.select(*LISTING_FIELDS))
+
         run_together(
             history.sparkSession,
             lambda: upsert_latest(self.latest, increment, order_states(snapshots), VERSION),
-            lambda: insert_new(self.products, increment, item_rows(snapshots)),
+            add_catalog,
         )
 
     def publication(self, processing_date: date) -> Publication:
-        return order_publication(self.latest.read(), self.products.read(), processing_date)
+        latest, growing = self.latest.read(), {"products": self.products, "sellers": self.sellers}
+        whole = order_publication(latest, self.products.read(), self.sellers.read(), processing_date)
+        last = self.latest.last_increment()
+        additions = {name: table.written_by(last) for name, table in growing.items()}
+        # With a single increment there is nothing to resolve, and a scan beats a cache.
+        shared = [] if self.latest.is_empty(before=last) else [latest]
+        return replace(whole, additions=additions, shared=shared)

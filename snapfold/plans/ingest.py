@@ -1,102 +1,73 @@
 """From files to tables: parsing, the raw archive, and whole processes run over recorded feeds.
 
-A plan that runs a process lands its feed in a new data root within the shared folder.
+A plan that runs a process lands its feed in a new data root within the shared folder. Order files
+land one by one, whatever their number; pass ``intake=file_bundles`` to have them packed instead.
 """
 
-import math
-from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.analytics import fields, fulfilment
-from snapfold.functions.paths import matches_pattern
-from snapfold.models.base import Model
 from snapfold.models.events import EventModel
 from snapfold.models.offers import OfferModel
-from snapfold.models.orders import OrderModel
-from snapfold.models.snapshots import HEADER, shipment_count
-from snapfold.process import DEFAULT_INPUT_PATTERN, Feed, Process, read_published, rebuild
+from snapfold.models.orders import order_summary
+from snapfold.models.snapshots import HEADER
+from snapfold.plans.backfill import (
+    FILES_DATE,
+    backfill,
+    in_batches,
+    input_files,
+    land,
+    new_order_process,
+)
+from snapfold.process import read_published
+from snapfold.refresh import rebuild
+from snapfold.retirement import audit_archive, input_states, retire_inputs
 from snapfold.schemas import DISPATCH_SCHEMA, EVENT_SCHEMA, OFFER_SCHEMA, ORDER_SCHEMA
-from snapfold.sinks.archive import DEFAULT_FILE_BYTES, quarantine, read_quarantine, write_compacted
+from snapfold.sinks.archive import DEFAULT_FILE_BYTES, compact_archive, quarantine, read_quarantine
 from snapfold.sources import feeds, replay
 from snapfold.sources.archive import as_records, numbered_snapshots, read_archive, replay_archive
-from snapfold.sources.documents import (
-    DocumentSchema,
-    accepted_documents,
-    faulty_bodies,
-    parse_bodies,
-)
+from snapfold.sources.documents import accepted_documents, faulty_bodies, parse_bodies
+from snapfold.sources.encodings import landed_bytes
 from snapfold.sources.inferred import declared_text_fields, read_inferred
-from snapfold.sources.intake import file_bundles, json_lines, whole_files
+from snapfold.sources.intake import Intake, json_lines, whole_files
 from snapfold.sources.repair import repair_numbers
-from snapfold.storage import child, mounted_path
+from snapfold.storage import child
 from snapfold.streaming.drill import crash_before_commit
 from snapfold.streaming.monitor import FreshnessMonitor
-from snapfold.streaming.runner import run_archiving, run_process
+from snapfold.streaming.runner import run_archiving, run_process, skip_landed
 from snapfold.workspace import new_folder
 
-# The days after the last entries of the recorded archive and of the recorded files.
+# The day after the last entry of the recorded archive.
 ARCHIVE_DATE = date(2024, 3, 15)
-FILES_DATE = date(2024, 7, 15)
-
-# Spark lists and remembers every file of a stream on one machine, so more than this are bundled.
-MAX_LOOSE_FILES = 50_000
-
-
-def _input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = feeds.order_files(spark, data_dir)
-    return files.where(matches_pattern("file_path", DEFAULT_INPUT_PATTERN))
-
-
-def _order_process(spark: SparkSession, processing_date: date | None) -> Process:
-    return Process(
-        data_root=new_folder(spark, "marketplace"),
-        name="orders",
-        schema=ORDER_SCHEMA,
-        model=OrderModel(),
-        processing_date=processing_date,
-    )
-
-
-def _process_for(files: DataFrame, processing_date: date | None = FILES_DATE) -> Process:
-    """The order process for backfilling recorded files: singly where feasible, else in bundles."""
-    process = _order_process(files.sparkSession, processing_date)
-    if mounted_path(files.sparkSession, process.data_root) and files.count() <= MAX_LOOSE_FILES:
-        return process
-    return replace(process, intake=file_bundles)
-
-
-def _land(files: DataFrame, process: Process) -> int:
-    land = replay.land_files if process.intake is whole_files else replay.land_bundles
-    return land(files, process.data_root)
-
-
-def _backfill(files: DataFrame, process: Process, batches: int, **options) -> None:
-    """Land recorded files and drain them in about the given number of batches."""
-    size = max(math.ceil(_land(files, process) / batches), 1)
-    run_process(files.sparkSession, process, files_per_batch=size, until_drained=True, **options)
+RETIRE_BEFORE = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
 def order_stream_etl(
-    spark: SparkSession, data_dir: str, batches: int = 2, processing_date: date | None = FILES_DATE
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 2,
+    processing_date: date | None = FILES_DATE,
+    intake: Intake = whole_files,
 ) -> DataFrame:
     """The main job: stream order files into the archive and all tables; returns the wide table."""
-    files = feeds.order_files(spark, data_dir)
-    process = _process_for(files, processing_date)
-    _backfill(files, process, batches)
+    process = new_order_process(spark, processing_date=processing_date, intake=intake)
+    backfill(feeds.order_files(spark, data_dir), process, batches)
     return read_published(spark, process).trusted
 
 
-def order_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_stream_restart(
+    spark: SparkSession, data_dir: str, intake: Intake = whole_files
+) -> DataFrame:
     """Crash and restart the main job; returns the orders and their archived documents."""
-    files = feeds.order_files(spark, data_dir)
-    process = _process_for(files)
+    files, process = feeds.order_files(spark, data_dir), new_order_process(spark, intake=intake)
     is_early = F.col("arrived_at") < datetime(2024, 5, 15, tzinfo=timezone.utc)
-    _land(files.where(is_early), process)
+    land(files.where(is_early), process)
     crash_before_commit(spark, process)
-    _land(files.where(~is_early), process)
+    land(files.where(~is_early), process)
     for _ in ("catch up", "find nothing new"):
         run_process(spark, process, files_per_batch=None, until_drained=True)
 
@@ -105,132 +76,157 @@ def order_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, process).tables["orders"].join(counts, "order_id", "left")
 
 
-def order_stream_over_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_stream_over_archive(
+    spark: SparkSession, data_dir: str, batches: int = 1, intake: Intake = whole_files
+) -> DataFrame:
     """Run the main job on top of an inherited archive; returns each order's rows in the tables."""
-    files = feeds.order_files(spark, data_dir)
-    process = _process_for(files)
+    process = new_order_process(spark, intake=intake)
     replay.restore_archive(feeds.archive_lines(spark, data_dir), process.folder("raw"))
-    _backfill(files, process, batches=1)
+    backfill(feeds.order_files(spark, data_dir), process, batches)
+    return order_summary(read_published(spark, process))
 
-    tables = read_published(spark, process).all_tables()
-    summary = tables["orders"].select("order_id", "order_status", "updated_at")
-    summary = summary.join(tables["shipments"].select("order_id", shipment_count()), "order_id")
-    for name, table in {"product_rows": "products", "wide_rows": "trusted"}.items():
-        counts = tables[table].groupBy("order_id").agg(F.count("*").alias(name))
-        summary = summary.join(counts, "order_id", "left").fillna({name: 0})
-    return summary
+
+def sender_layout_publish(
+    spark: SparkSession, data_dir: str, batches: int = 2, processing_date: date | None = FILES_DATE
+) -> DataFrame:
+    """Run the main job under the senders' field names; returns the rows of all five tables."""
+    process = new_order_process(spark, processing_date=processing_date, sender_names=True)
+    backfill(feeds.order_files(spark, data_dir), process, batches)
+    tables = reversed(read_published(spark, process).all_tables().items())
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def order_batch_rebuild(
     spark: SparkSession, data_dir: str, processing_date: date | None = ARCHIVE_DATE
 ) -> DataFrame:
     """Rebuild all five tables from a JSON Lines archive; returns the wide table."""
-    process = _order_process(spark, processing_date)
-    replay.restore_archive(feeds.archive_lines(spark, data_dir), process.folder("raw"))
+    process = new_order_process(spark, processing_date=processing_date)
+    _restore_lines(spark, data_dir, process.folder("raw"))
     rebuild(spark, process)
     return read_published(spark, process).trusted
 
 
-def stream_freshness_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_freshness_monitor(
+    spark: SparkSession, data_dir: str, batches: int = 3, intake: Intake = whole_files
+) -> DataFrame:
     """Run the main job with a monitor; returns each batch's files, rejects, backlog and delays."""
-    files = feeds.order_files(spark, data_dir)
-    process = _process_for(files)
+    process = new_order_process(spark, intake=intake)
     monitor = FreshnessMonitor(spark, process)
-    _backfill(files, process, batches, after_publishing=monitor.record)
+    backfill(feeds.order_files(spark, data_dir), process, batches, after_publishing=monitor.record)
     return monitor.read()
 
 
-def _run_own_model(rows: DataFrame, name: str, schema: DocumentSchema, model: Model) -> DataFrame:
-    spark = rows.sparkSession
-    process = Process(
-        data_root=new_folder(spark, "marketplace"),
-        name=name,
-        input_pattern=f"{name}/*.json",
-        intake=json_lines,
-        schema=schema,
-        model=model,
-        processing_date=FILES_DATE,
-    )
-    replay.land_json_lines(rows, child(process.data_root, name))
-    run_process(spark, process, files_per_batch=None, until_drained=True)
+def _run_own_model(rows: DataFrame, batches: int, name: str, **own) -> DataFrame:
+    spark, pattern = rows.sparkSession, f"{name}/*.json"
+    process = new_order_process(spark, name=name, input_pattern=pattern, intake=json_lines, **own)
+    files = replay.land_json_lines(rows, child(process.data_root, name), min_files=batches)
+    run_process(spark, process, **in_batches(files, batches))
     return read_published(spark, process).trusted
 
 
-def custom_model_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_model_offers(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Stream offers through the same runner, with their own schema and model."""
     offers = feeds.offer_snapshots(spark, data_dir)
-    return _run_own_model(offers, "offers", OFFER_SCHEMA, OfferModel())
+    return _run_own_model(offers, batches, "offers", schema=OFFER_SCHEMA, model=OfferModel())
 
 
-def custom_model_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_model_events(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Stream user events through the same runner, with a model that has a side table."""
-    return _run_own_model(feeds.events(spark, data_dir), "events", EVENT_SCHEMA, EventModel())
+    events = feeds.events(spark, data_dir)
+    return _run_own_model(events, batches, "events", schema=EVENT_SCHEMA, model=EventModel())
 
 
-def _archive_files(spark: SparkSession, data_dir: str) -> str:
-    """Stream the recorded files, as bundles, into a new raw archive, and return its folder."""
-    feed = Feed(data_root=new_folder(spark, "marketplace"), name="orders", intake=file_bundles)
-    replay.land_bundles(feeds.order_files(spark, data_dir), feed.data_root)
-    run_archiving(spark, feed, files_per_batch=None, until_drained=True)
+def _archive_files(spark: SparkSession, data_dir: str, batches: int, intake: Intake) -> str:
+    """Stream the recorded files into a new raw archive, and return its folder."""
+    feed = new_order_process(spark, intake=intake)
+    run_archiving(spark, feed, **in_batches(land(feeds.order_files(spark, data_dir), feed), batches))
     return feed.folder("raw")
 
 
-def raw_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_archive_ingest(
+    spark: SparkSession, data_dir: str, batches: int = 2, intake: Intake = whole_files
+) -> DataFrame:
     """Stream the input files into the raw archive, unchanged, and read the archive back."""
-    archive = read_archive(spark, _archive_files(spark, data_dir))
-    return archive.select("file_id", "file_path", "arrived_at", "body")
+    archive = read_archive(spark, _archive_files(spark, data_dir, batches, intake))
+    body = landed_bytes().cast("string").alias("body")
+    return archive.select("file_id", "file_path", "arrived_at", body)
 
 
-def replay_with_wider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_with_wider_schema(
+    spark: SparkSession, data_dir: str, batches: int = 1, intake: Intake = whole_files
+) -> DataFrame:
     """Archive the files, and recover dispatch times by replaying them under a wider schema."""
-    history = replay_archive(spark, _archive_files(spark, data_dir), DISPATCH_SCHEMA)
-    return fulfilment.dispatch_times(history)
+    archive = _archive_files(spark, data_dir, batches, intake)
+    return fulfilment.dispatch_times(replay_archive(spark, archive, DISPATCH_SCHEMA))
+
+
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that a raw archive lacks, has altered or holds twice."""
+    return audit_archive(input_files(spark, data_dir), feeds.archived_files(spark, data_dir))
+
+
+def input_retirement(
+    spark: SparkSession, data_dir: str, arrived_before: datetime = RETIRE_BEFORE
+) -> DataFrame:
+    """Mend a faulty archive, retire old inputs and restart; returns each record and its input."""
+    feed = new_order_process(spark)
+    land(feeds.order_files(spark, data_dir), feed)
+    replay.restore_records(feeds.archived_files(spark, data_dir), feed.folder("raw"))
+    skip_landed(spark, feed)
+    retire_inputs(spark, feed, arrived_before)
+    run_archiving(spark, feed, files_per_batch=None, until_drained=True)
+    body = landed_bytes().cast("string").alias("body")
+    return input_states(spark, feed).select("file_path", "arrived_at", body, "input_state")
+
+
+def _restore_lines(spark: SparkSession, data_dir: str, archive: str) -> str:
+    """Write the recorded lines into a new archive, where their ids alone tell their order."""
+    replay.restore_records(feeds.archive_lines(spark, data_dir).drop("archive_file"), archive)
+    return archive
 
 
 def archive_compaction(
     spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES
 ) -> DataFrame:
     """Rewrite the archive into large monthly files without repeated lines, and read it back."""
-    lines = feeds.archive_lines(spark, data_dir).select("line_id", "body")
-    target = new_folder(spark, "compacted")
-    compacted = write_compacted(lines, target, ORDER_SCHEMA, file_bytes=file_bytes)
+    archive = _restore_lines(spark, data_dir, new_folder(spark, "archive"))
+    compacted = compact_archive(spark, archive, ORDER_SCHEMA, file_bytes=file_bytes)
     return compacted.select("line_id", "update_month", "copies", "body")
 
 
 def parse_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted documents of the input files, as typed and nested snapshots."""
-    parsed = parse_bodies(_input_files(spark, data_dir), ORDER_SCHEMA)
+    parsed = parse_bodies(input_files(spark, data_dir), ORDER_SCHEMA)
     return accepted_documents(parsed, keep=["file_id", "doc_index"])
 
 
 def snapshots_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived and landed documents as parsed snapshots, on which every report can run."""
     lines = as_records(feeds.archive_lines(spark, data_dir).select("line_id", "body"))
-    return numbered_snapshots(lines.union(as_records(_input_files(spark, data_dir))), ORDER_SCHEMA)
+    return numbered_snapshots(lines.union(as_records(input_files(spark, data_dir))), ORDER_SCHEMA)
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine malformed files and unusable documents, and list them with their reasons."""
     folder = new_folder(spark, "quarantine")
-    quarantine(parse_bodies(_input_files(spark, data_dir), ORDER_SCHEMA), folder)
+    quarantine(parse_bodies(input_files(spark, data_dir), ORDER_SCHEMA), folder)
     return read_quarantine(spark, folder).select("file_id", "doc_index", "file_path", "reason")
 
 
 def repaired_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected documents that are sound once numbers like "12,90" are read from their text."""
-    faulty = faulty_bodies(parse_bodies(_input_files(spark, data_dir), ORDER_SCHEMA))
+    faulty = faulty_bodies(parse_bodies(input_files(spark, data_dir), ORDER_SCHEMA))
     return repair_numbers(faulty, ORDER_SCHEMA, keep=["file_id", "doc_index"])
 
 
 def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that senders deliver but the order schema drops, and since when."""
-    return fields.undeclared_fields(_input_files(spark, data_dir), ORDER_SCHEMA)
+    return fields.undeclared_fields(input_files(spark, data_dir), ORDER_SCHEMA)
 
 
 def _restored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_folder(spark, "archive")
-    replay.restore_archive(feeds.archive_lines(spark, data_dir), folder)
-    return read_archive(spark, folder)
+    return read_archive(spark, _restore_lines(spark, data_dir, new_folder(spark, "archive")))
 
 
 def archive_inferred_schema(spark: SparkSession, data_dir: str, view: str = "archive") -> DataFrame:

@@ -7,18 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.models import orders
+from snapfold.models.erasure import ErasableHistory
 from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
+from snapfold.models.sender_names import with_sender_names
 from snapfold.models.snapshots import HEADER, LISTING_FIELDS, items_ever_ordered
+from snapfold.schemas import ORDER_SCHEMA
 from snapfold.sinks.releases import Releases, release_number
 from snapfold.sinks.tables import publish_by_date, replace_table, replace_tables
 from snapfold.sources import feeds
-from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, open_tables, run_sql
+from snapfold.sources.published import (
+    DEFAULT_OUTPUT_FOLDER,
+    LIVE_ZONE,
+    STORES_ZONE,
+    open_tables,
+    run_sql,
+)
 from snapfold.storage import child
+from snapfold.streaming.launch import file_stream
+from snapfold.streaming.live_revenue import SellerRevenue
 from snapfold.workspace import new_folder
 
 # The days after the last arrivals in the recorded snapshots and in their updates.
 SNAPSHOTS_DATE = date(2024, 7, 1)
 UPDATES_DATE = date(2024, 7, 15)
+INACTIVE_SINCE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 SELLER_STATUS_QUESTION = """
     WITH sales AS (
@@ -43,6 +55,26 @@ SELLER_STATUS_QUESTION = """
     SELECT * FROM by_status JOIN listings USING (seller_id)
 """
 
+SELLER_OVERVIEW_QUESTION = """
+    WITH sales AS (
+        SELECT seller_id, order_id, count(*) AS product_rows
+        FROM products
+        WHERE seller_id IS NOT NULL
+        GROUP BY seller_id, order_id
+    ),
+    sold AS (
+        SELECT seller_id, sum(product_rows) AS product_rows, count(*) AS order_count,
+               count_if(order_status = 'DELIVERED') AS delivered_orders
+        FROM sales JOIN orders ON sales.order_id <=> orders.order_id
+        GROUP BY seller_id
+    ),
+    listings AS (SELECT seller_id, count(*) AS listing_count FROM sellers GROUP BY seller_id),
+    earned AS (SELECT seller_id, sum(revenue_cents) AS cents FROM revenue GROUP BY seller_id)
+    SELECT seller_id, product_rows, listing_count, order_count, delivered_orders,
+           coalesce(cents, 0) AS revenue_cents
+    FROM sold JOIN listings USING (seller_id) LEFT JOIN earned USING (seller_id)
+"""
+
 
 def orders_current(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replace the orders table: the latest header of every order."""
@@ -77,7 +109,7 @@ def order_lines_wide(
 
 def wide_with_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table under the senders' field names, for SQL that was written against those."""
-    return orders.with_sender_names(order_lines_wide(spark, data_dir))
+    return with_sender_names(order_lines_wide(spark, data_dir), ORDER_SCHEMA)
 
 
 def _state_of_history(spark: SparkSession, data_dir: str) -> orders.OrderState:
@@ -177,3 +209,41 @@ def wide_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store.merge(0, feeds.order_snapshots(spark, data_dir))
     store.merge(1, feeds.order_updates(spark, data_dir))
     return store.read(changed_in=1)
+
+
+def maintained_tables_sql(
+    spark: SparkSession, data_dir: str, statement: str = SELLER_OVERVIEW_QUESTION
+) -> DataFrame:
+    """Keep tables by merges and a live stream, and run SQL on them: by default, on each seller."""
+    data_root = new_folder(spark, "maintained")
+    current = CurrentOrderStore(spark, child(data_root, STORES_ZONE, "orders"))
+    catalog = CatalogStore(spark, child(data_root, STORES_ZONE, "catalog"))
+    revenue = SellerRevenue(spark, child(data_root, LIVE_ZONE, "revenue"))
+    for increment, feed in enumerate((feeds.order_snapshots, feeds.order_updates)):
+        snapshots, landing = feed(spark, data_dir), child(data_root, "landing")
+        snapshots.write.mode("append").parquet(landing)
+        stream = file_stream(spark).schema(snapshots.schema).parquet(landing)
+        query = revenue.start(stream, until_drained=True)
+        current.merge(increment, snapshots)
+        catalog.merge(increment, snapshots)
+        query.awaitTermination()
+    return run_sql(spark, open_tables(spark, data_root), statement)
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, inactive_since: datetime = INACTIVE_SINCE
+) -> DataFrame:
+    """Erase inactive customers' orders, take in the updates, and list the orders that remain."""
+    data_root = new_folder(spark, "erasable")
+    history = ErasableHistory(spark, data_root, UPDATES_DATE)
+    history.take_in(feeds.order_snapshots(spark, data_dir))
+    history.erase(history.inactive_customers(inactive_since))
+    history.take_in(feeds.order_updates(spark, data_dir))
+
+    tables = open_tables(spark, data_root)
+    remaining = tables["orders"].select("order_id", "customer_id", "order_status", "updated_at")
+    versions = history.snapshots().select("order_id", "snapshot_id").distinct()
+    for name, rows in {"snapshot_count": versions, "product_rows": tables["products"]}.items():
+        counts = rows.groupBy("order_id").agg(F.count("*").alias(name))
+        remaining = remaining.join(counts, "order_id", "left").fillna({name: 0})
+    return remaining

@@ -1,4 +1,4 @@
-"""A process: a feed of files, a schema and a model below one data root, and its batch operations.
+"""A process: a feed of files, a schema and a model below one data root.
 
 ::
 
@@ -9,6 +9,7 @@
     trusted/NAME/          the model's main table, by processing date
     releases/NAME/         all tables of each run together, if releases are on
     monitor/NAME/          a log of each batch, if a monitor is attached
+    retired/NAME/          inputs that were checked against the archive and moved aside
     checkpoints/NAME/      the stream's progress and the model's state
 """
 
@@ -19,20 +20,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold import storage
-from snapfold.models.base import Model, ModelState, Publication
-from snapfold.session import run_together
-from snapfold.sinks.archive import quarantine
+from snapfold.models.base import Model, Publication
+from snapfold.models.sender_names import with_sender_names
 from snapfold.sinks.releases import Releases
-from snapfold.sinks.tables import publish_by_date, replace_tables, require_partition_column
-from snapfold.sources.archive import batch_folder, history_of, no_records, read_archive
-from snapfold.sources.documents import DocumentSchema, drop_sound_bodies, parse_bodies
+from snapfold.sinks.tables import require_partition_column
+from snapfold.sources.archive import batch_folder, history_of, no_records
+from snapfold.sources.documents import DocumentSchema, parse_bodies
 from snapfold.sources.intake import Intake, whole_files
-from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, TRUSTED_FOLDER
-from snapfold.workspace import materialize, new_folder
+from snapfold.sources.published import DEFAULT_OUTPUT_FOLDER, MAINTAINED_ZONES, TRUSTED_FOLDER
 
 DEFAULT_INPUT_PATTERN = "input/*.json"
 
-_ZONES = ("raw", "quarantine", TRUSTED_FOLDER, "releases", "monitor", "checkpoints")
+_ZONES = (
+    *("raw", "quarantine", TRUSTED_FOLDER, "releases", "monitor", "checkpoints"),
+    *("receipts", "retired", *MAINTAINED_ZONES),
+)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -44,12 +46,16 @@ class Feed:
         name: Keeps this feed's folders apart from those of others below the same root.
         input_pattern: The files to take, relative to the root.
         intake: The form of the files; see ``snapfold.sources.intake``.
+        remembered_days: The stream forgets, and no longer takes, files that are so much older than
+            its newest. By default it keeps every path in memory. Set this where ``retire_inputs``
+            runs, which also archives any file that was passed over.
     """
 
     data_root: str
     name: str
     input_pattern: str = DEFAULT_INPUT_PATTERN
     intake: Intake = whole_files
+    remembered_days: int | None = None
 
     def __post_init__(self) -> None:
         storage.require_plain_name(self.name)
@@ -75,6 +81,7 @@ class Process(Feed):
         processing_date: The date to publish under; by default the UTC day of each refresh.
         keep_earlier_dates: Keep one copy of the trusted table per date, not just the last.
         releases: Publish all tables at once as a release, rather than replacing each in place.
+        sender_names: Store all tables under the names that their fields have in the documents.
     """
 
     schema: DocumentSchema
@@ -83,6 +90,7 @@ class Process(Feed):
     processing_date: date | None = None
     keep_earlier_dates: bool = False
     releases: bool = False
+    sender_names: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -102,6 +110,12 @@ class Process(Feed):
             return self.folder("quarantine", "archive")
         return batch_folder(self.folder("quarantine", "stream"), batch_id)
 
+    def as_stored(self, publication: Publication) -> Publication:
+        """The model's tables under the column names that this process publishes."""
+        if not self.sender_names:
+            return publication
+        return publication.renamed(partial(with_sender_names, schema=self.schema))
+
     def date_of_run(self) -> date:
         """The processing date for a refresh that starts now."""
         return self.processing_date or datetime.now(timezone.utc).date()
@@ -118,7 +132,7 @@ def existing_archive(spark: SparkSession, feed: Feed) -> str:
 def empty_publication(spark: SparkSession, process: Process) -> Publication:
     """The model's tables over no history, which shows their names and columns."""
     nothing = history_of(parse_bodies(no_records(spark), process.schema))
-    return process.model.build(nothing, process.date_of_run())
+    return process.as_stored(process.model.build(nothing, process.date_of_run()))
 
 
 def claim_tables(spark: SparkSession, process: Process) -> None:
@@ -127,7 +141,7 @@ def claim_tables(spark: SparkSession, process: Process) -> None:
     Raises if another process publishes a table of the same name in the same output folder.
     """
     publication = empty_publication(spark, process)
-    require_partition_column(publication.trusted)
+    require_partition_column(publication.trusted, publication.date_column)
     names = [] if process.releases else map(storage.require_plain_name, publication.tables)
     claims = {name: process.table_folder("_owners", name) for name in names}
     for name, claim in claims.items():
@@ -137,51 +151,6 @@ def claim_tables(spark: SparkSession, process: Process) -> None:
         storage.make_folder(spark, storage.child(claim, process.name))
 
 
-def parse_records(process: Process, records: DataFrame) -> DataFrame:
-    """Archive records with their documents, and with their text only where it is quarantined."""
-    return drop_sound_bodies(parse_bodies(records, process.schema))
-
-
-def absorb(parsed: DataFrame, state: ModelState, increment: int, rejects_folder: str) -> None:
-    """Quarantine the rejects of ``parse_records`` and add the rest to a model's state.
-
-    ``parsed`` is read several times, so cache or store it first.
-    """
-    run_together(
-        parsed.sparkSession,
-        partial(quarantine, parsed, rejects_folder),
-        partial(state.add, increment, history_of(parsed)),
-    )
-
-
-def publish(spark: SparkSession, process: Process, state: ModelState) -> None:
-    """Replace the published tables with those of the model's state; the trusted table goes last."""
-    publication = state.publication(process.date_of_run())
-    if process.releases:
-        Releases(spark, process.folder("releases")).publish(publication.all_tables())
-        return
-    replace_tables(spark, publication.tables, process.table_folder())
-    publish_by_date(publication.trusted, process.folder(TRUSTED_FOLDER), process.keep_earlier_dates)
-
-
-def publish_archive(spark: SparkSession, process: Process, state: ModelState) -> None:
-    """Fill an empty state from the whole raw archive, as increment 0, and publish it."""
-    records = read_archive(spark, process.folder("raw"))
-    parsed = materialize(parse_records(process, records), "parsed")
-    absorb(parsed, state, 0, process.rejects_folder())
-    publish(spark, process, state)
-
-
-def rebuild(spark: SparkSession, process: Process) -> None:
-    """The model as a batch job: replace all published tables from the whole raw archive.
-
-    A stream's checkpoint is left alone, so a stopped stream can go on afterwards.
-    """
-    existing_archive(spark, process)
-    claim_tables(spark, process)
-    publish_archive(spark, process, process.model.open_state(spark, new_folder(spark, "rebuild")))
-
-
 def read_published(spark: SparkSession, process: Process) -> Publication:
     """The process's tables as they are stored; empty if nothing has been published yet."""
     empty = empty_publication(spark, process)

@@ -82,10 +82,7 @@ def order_fields(item: StructType = ITEM, shipment: StructType = SHIPMENT) -> St
     return StructType(fields)
 
 
-ORDER_SCHEMA = DocumentSchema(order_fields(), key="order_id")
-
-# What the processing date is called in tables that go by the senders' names.
-SENDER_DATE_NAME = "dt_processamento"
+ORDER_SCHEMA = DocumentSchema(order_fields(), key="order_id", date_name="dt_processamento")
 
 # Some senders tell when a shipment was dispatched, in a field that the order schema leaves out.
 _DISPATCH = json_field(

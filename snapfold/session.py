@@ -1,8 +1,8 @@
 """Building a Spark session, and scoping settings, caches and threads within one."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_all(tables: Iterable[DataFrame]) -> Iterator[None]:
+    """Like ``cached``, for any number of tables."""
+    with ExitStack() as stack:
+        for rows in tables:
+            stack.enter_context(cached(rows))
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that none waits for another's last task.
 

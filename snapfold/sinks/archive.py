@@ -10,23 +10,58 @@ from snapfold.functions.json_text import STRICT_JSON, opens_array
 from snapfold.functions.times import JSON_TIME_OPTIONS, instant, utc_month
 from snapfold.session import settings
 from snapfold.sources.archive import (
+    COMPACTED,
+    INHERITED,
+    MENDED,
     RECORD_SCHEMA,
-    Compaction,
+    Rewrite,
+    archive_files,
     archived_batches,
     as_records,
     batch_folder,
-    latest_compaction,
-    read_archive,
+    batch_of,
+    read_files,
+    rewrites,
 )
 from snapfold.sources.documents import DocumentSchema, faulty_bodies, parse_bodies
-from snapfold.storage import exists, write_marker
+from snapfold.storage import child, exists, read_small_text, write_marker, write_small_text
 
 DEFAULT_FILE_BYTES = 256 << 20
 
 
+def write_records(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write those columns of ``rows`` that a record has, as JSON Lines."""
+    as_records(rows).write.mode(mode).options(**JSON_TIME_OPTIONS).json(folder)
+
+
 def archive_batch(files: DataFrame, archive: str, batch_id: int) -> None:
     """Add a batch of landed files to the archive, with their original text and path."""
-    files.write.mode("overwrite").options(**JSON_TIME_OPTIONS).json(batch_folder(archive, batch_id))
+    write_records(files, batch_folder(archive, batch_id), "overwrite")
+
+
+def is_archived(spark: SparkSession, archive: str, batch_id: int) -> bool:
+    """Whether an earlier attempt at a batch is known to have archived all of it."""
+    return exists(spark, child(batch_folder(archive, batch_id), "_SUCCESS"))
+
+
+def replace_records(files: DataFrame, archive: str) -> None:
+    """Make these files the only records with their paths. The feed's stream must be drained.
+
+    Only they are written. The records that they replace are hidden from readers at once, and left
+    out by the next compaction.
+    """
+    spark = files.sparkSession
+    before = max(archived_batches(spark, archive), default=INHERITED) + 1
+    mending = _next_rewrite(spark, archive, MENDED, before)
+    write_records(files, child(archive, mending.name))
+    write_marker(spark, mending.marker(archive))
+
+
+def _next_rewrite(spark: SparkSession, archive: str, kind: str, before: int) -> Rewrite:
+    """A rewrite that is newer than all complete ones, in a folder that no failed one has used."""
+    newest = max((rewrite.generation for rewrite in rewrites(spark, archive, kind)), default=0)
+    attempts = (Rewrite(kind, generation, before) for generation in count(newest + 1))
+    return next(new for new in attempts if not exists(spark, child(archive, new.name)))
 
 
 def quarantine(parsed: DataFrame, folder: str) -> None:
@@ -41,19 +76,28 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bodies.select("*", F.inline("rejects")).drop("rejects")
 
 
-def compact_archive(spark: SparkSession, archive: str, schema: DocumentSchema, **layout) -> None:
-    """Rewrite an archive with ``write_compacted``, and then switch its readers to the new files.
+def compact_archive(
+    spark: SparkSession, archive: str, schema: DocumentSchema, **layout
+) -> DataFrame:
+    """Rewrite an archive with ``write_compacted``, switch its readers over, and return the rewrite.
 
     The old files are left as they are. The stream may go on meanwhile: its newest batch, which a
     retry could still overwrite, is not included.
     """
-    earlier = latest_compaction(spark, archive) or Compaction(0, 0)
-    before = max([earlier.before, *archived_batches(spark, archive)])
-    attempts = (Compaction(generation, before) for generation in count(earlier.generation + 1))
-    compaction = next(new for new in attempts if not exists(spark, new.folder(archive)))
-    records = read_archive(spark, archive, before)
-    write_compacted(records, compaction.folder(archive), schema, **layout)
+    compactions = rewrites(spark, archive, COMPACTED)
+    settled = [rewrite.before for rewrite in compactions + rewrites(spark, archive, MENDED)]
+    before = max([0, *settled, *archived_batches(spark, archive)])
+    files = [file for file in archive_files(spark, archive) if batch_of(file) < before]
+    compaction = _next_rewrite(spark, archive, COMPACTED, before)
+    target = child(archive, compaction.name)
+    compacted = write_compacted(read_files(spark, archive, files), target, schema, **layout)
+
+    others = [file.path for file in files if batch_of(file) == INHERITED]
+    sources = [path for path in others if not path.startswith(f"{COMPACTED}=")]
+    sources += [read_small_text(spark, earlier.source_list(archive)) for earlier in compactions[-1:]]
+    write_small_text(spark, compaction.source_list(archive), "\0".join(sources))
     write_marker(spark, compaction.marker(archive))
+    return compacted
 
 
 def write_compacted(
@@ -72,7 +116,7 @@ def write_compacted(
     spark = records.sparkSession
     records = as_records(records)
     first = F.min(F.struct("archive_file", "line_id"))
-    distinct = records.groupBy("file_id", "file_path", "arrived_at", "body").agg(
+    distinct = records.groupBy("file_id", "file_path", "arrived_at", "body", "original").agg(
         first["archive_file"].alias("archive_file"),
         first["line_id"].alias("line_id"),
         F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),

@@ -5,10 +5,11 @@ its own, and then a marker. Readers see marked folders only and let newer rows r
 Nothing that a reader can see is ever overwritten, which is what makes a failed merge safe to retry.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +18,11 @@ from snapfold.operators.joins import join_on, key_prefilter
 from snapfold.operators.versions import latest_by_key
 
 SHUFFLE_FREELY_BYTES = 32 << 20
+BUCKET_BYTES = 64 << 20
 
 _REMOVED = "_removed"
 _INCREMENT = "_increment"
+_BUCKET = "key_bucket"
 _MARKER = ".done"
 
 
@@ -40,22 +43,37 @@ class IncrementalTable:
     With a ``key``, a row replaces the earlier row of the same key, nulls equal. Without one, rows
     are only added. Once there are ``max_parts`` folders to read, the newest are folded into one.
     The folded ones stay, as the history of changes that ``written_by`` and ``before`` read.
+
+    With ``bucket_by``, which must be columns of any key, a large part is also laid out by their
+    hash. A lookup by those columns then reads only the buckets that it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), max_parts: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        max_parts: int = 16,
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.max_parts = max_parts
+        self.bucket_by = list(bucket_by)
         self._schema: StructType | None = None
         self._sizes: dict[_Part, int] = {}
+        # The writer knows its own parts. Anyone else has to list them each time.
+        self._written: list[_Part] | None = None
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no increment has been written, or none below the number ``before``."""
         return not self._parts(before)
 
+    def holds(self, increment: int) -> bool:
+        """Whether an increment of this number has been written."""
+        return _Part(increment, increment) in self._marked()
+
     def last_increment(self) -> int | None:
         """The number of the newest stored increment."""
         return max((part.last for part in self._marked()), default=None)
@@ -73,7 +91,7 @@ class IncrementalTable:
         if sum(map(self._size, parts)) <= SHUFFLE_FREELY_BYTES:
             return self._resolve(parts, self._scan)
         thin = key_prefilter(wanted)
-        return self._resolve(parts, lambda chosen: thin(self._scan(chosen)))
+        return self._resolve(parts, lambda chosen: thin(self._scan(chosen, wanted)))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted``. If there is a key, give only columns of it."""
@@ -92,7 +110,7 @@ class IncrementalTable:
         """
         parts = self._parts()
         if parts and parts[-1].last >= increment:
-            if _Part(increment, increment) in self._marked():
+            if self.holds(increment):
                 return
             raise ValueError(f"{self.folder} is already past increment {increment}.")
         if len(parts) >= self.max_parts:
@@ -135,17 +153,47 @@ class IncrementalTable:
         self._store(_Part(parts[start].first, parts[-1].last), rows)
 
     def _store(self, part: _Part, rows: DataFrame) -> None:
+        earlier, self._schema = self._marked(), rows.schema
         rows.write.mode("overwrite").parquet(self._path(part))
+        self._sizes.pop(part, None)
+        if self._bucket_count(part) > 1:
+            # Rebalancing splits the bucket of a hot key over as many tasks as it needs.
+            bucketed = self._scan([part]).select("*", self._bucket(part)).hint("rebalance", _BUCKET)
+            writer = bucketed.sortWithinPartitions(_BUCKET, *self.bucket_by).write.mode("overwrite")
+            writer.partitionBy(_BUCKET).parquet(self._bucket_folder(part))
         storage.write_marker(self.spark, self._path(part) + _MARKER)
-        self._schema = rows.schema
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*map(self._path, parts))
-        self._schema = rows.schema
-        return rows
+        self._written = [*earlier, part]
+
+    def _scan(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self._path(parts[-1])).schema
+        paths = [path for part in parts for path in self._paths_for(part, wanted)]
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _paths_for(self, part: _Part, wanted: DataFrame | None) -> list[str]:
+        """The buckets of a part that can hold the wanted rows, or else the whole part."""
+        folder = self._bucket_folder(part)
+        is_by_bucket = wanted is not None and set(self.bucket_by) <= set(wanted.columns)
+        if not (is_by_bucket and (names := storage.list_names(self.spark, folder, f"{_BUCKET}=*"))):
+            return [self._path(part)]
+        buckets = wanted.select(self._bucket(part)).distinct().collect()
+        touched = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
+        return [storage.child(folder, name) for name in names if name in touched]
+
+    def _bucket_count(self, part: _Part) -> int:
+        return math.ceil(self._size(part) / BUCKET_BYTES) if self.bucket_by else 1
+
+    def _bucket(self, part: _Part) -> Column:
+        values = [F.col(name).cast(self._schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*values), self._bucket_count(part)).alias(_BUCKET)
+
+    def _bucket_folder(self, part: _Part) -> str:
+        return f"{self._path(part)}.{self._bucket_count(part)}-by-{'-'.join(self.bucket_by)}"
 
     def _marked(self) -> list[_Part]:
+        known = self._written
+        if known and storage.exists(self.spark, self._path(known[-1]) + _MARKER):
+            return known
         markers = storage.list_names(self.spark, self.folder, f"*{_MARKER}")
         return [_Part(*map(int, name.removesuffix(_MARKER).split("-"))) for name in markers]
 

@@ -5,18 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfold import storage
 from snapfold.operators.joins import join_on
 from snapfold.operators.versions import challenge, latest_by_key
 from snapfold.sinks.incremental import IncrementalTable
 
 
-def require_in_step(increment: int, *tables: IncrementalTable) -> None:
+def _require_in_step(increment: int, *tables: IncrementalTable) -> None:
     """Raise if an earlier merge reached only some of the tables, and this is not its retry."""
     reached = {table.last_increment() for table in tables}
     if len(reached) > 1 and (unfinished := max(reached - {None})) != increment:
         raise RuntimeError(f"Increment {unfinished} was left unfinished. Merge it again first.")
 
 
+def claim_increment(increment: int, rows: DataFrame, *tables: IncrementalTable) -> None:
+    """Check that ``rows`` may be merged into the tables under this number, and note that they are.
+
+    A stored increment is never written again, so other rows under its number would be lost. They
+    are told from a retry by a fingerprint, which does not depend on the order of the rows.
+    """
+    _require_in_step(increment, *tables)
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38,0)")
+    count, checksum = rows.agg(F.count("*"), F.sum(hashes)).first()
+    fingerprint = f"{count} {checksum}"
+    claim = storage.child(tables[0].folder, "_inputs", str(increment))
+    if not any(table.holds(increment) for table in tables):
+        storage.write_small_text(rows.sparkSession, claim, fingerprint)
+    elif storage.read_small_text(rows.sparkSession, claim) != fingerprint:
+        raise ValueError(f"Increment {increment} was merged from other rows. Use a new number.")
+
+
 def _stored_near(table: IncrementalTable, increment: int, rows: DataFrame) -> DataFrame:
     """At least the rows that the table held before ``increment`` for the keys of ``rows``."""
     if table.is_empty(before=increment):

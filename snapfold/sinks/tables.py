@@ -1,15 +1,19 @@
-"""Plain Parquet tables that are replaced as a whole."""
+"""Plain Parquet tables that any reader can open."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapfold import storage
 from snapfold.session import run_together
 from snapfold.storage import child, require_plain_name
 
 PARTITION_COLUMN = "processing_date"
 
+# After so many appends a table is replaced again, which merges their small files.
+_MAX_APPENDS = 100
+
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table in ``folder`` with ``rows`` and return it as stored."""
@@ -28,23 +32,48 @@ def replace_tables(
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def require_partition_column(rows: DataFrame) -> None:
+def extend_table(rows: DataFrame, added: DataFrame, folder: str, earlier: str, version: str) -> None:
+    """Make the table in ``folder`` hold ``rows``, which are version ``earlier`` plus ``added``.
+
+    A hidden marker names the version and the files that hold it. Only if it shows the folder to be
+    exactly the earlier version is ``added`` appended. After a crash or a change by anyone else, the
+    table is replaced.
+    """
+    spark = rows.sparkSession
+
+    def marker(name: str) -> str:
+        return child(folder, f"_holds-{name}-{storage.digest_of(storage.list_files(spark, folder))}")
+
+    appends = len(storage.list_names(spark, folder, "_holds-*")) - 1
+    if appends < _MAX_APPENDS and storage.exists(spark, marker(earlier)):
+        added.write.mode("append").parquet(folder)
+    else:
+        replace_table(rows, folder)
+    storage.write_marker(spark, marker(version))
+
+
+def require_partition_column(rows: DataFrame, name: str = PARTITION_COLUMN) -> None:
     """Raise unless ``rows`` can be published by date."""
-    if PARTITION_COLUMN not in rows.columns:
-        raise ValueError(f"The table needs a {PARTITION_COLUMN} column, but has {rows.columns}.")
+    if name not in rows.columns:
+        raise ValueError(f"The table needs a {name} column, but has {rows.columns}.")
 
 
-def publish_by_date(rows: DataFrame, folder: str, keep_earlier_dates: bool = False) -> DataFrame:
+def publish_by_date(
+    rows: DataFrame,
+    folder: str,
+    keep_earlier_dates: bool = False,
+    date_column: str = PARTITION_COLUMN,
+) -> DataFrame:
     """Write ``rows`` with one folder per processing date, and return the table as stored.
 
     By default nothing of the earlier table remains. With ``keep_earlier_dates`` only the dates in
     ``rows`` are replaced, which keeps one full copy per day.
     """
-    require_partition_column(rows)
+    require_partition_column(rows, date_column)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_earlier_dates else "static")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(date_column)
         .parquet(folder)
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,12 +3,18 @@
 An archive is a folder of JSON Lines files:
 
 * ``batch=N/`` holds what one batch of the stream took in, as *records*: an object per line with the
-  original text in ``body`` and where it came from.
-* Any other file holds bare documents, one per line. This is history inherited from elsewhere.
-* ``compacted=G-N/`` holds, as records, the inherited history and all batches below N. Once it has a
-  marker, readers take it in place of those and of compactions with a lower G, which can then go.
+  text in ``body``, where it came from, and the ``original`` bytes unless they are that text.
+* ``inherited=records/`` holds records from elsewhere.
+* Any other file holds bare documents, one per line. This too is inherited history.
+* ``mended=G-N/`` holds records that take the place of all earlier ones with their paths.
+* ``compacted=G-N/`` holds, as records, all batches below N and the other files that it lists.
+  Readers take it in place of those and of compactions with a lower G, which can then go.
+
+The last two count only once they have a marker.
 """
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,34 +22,47 @@ from pyspark.sql import functions as F
 
 from snapfold import storage
 from snapfold.functions.json_text import STRICT_JSON
-from snapfold.operators.ordered import GroupOrder, count_before
+from snapfold.functions.times import instant
+from snapfold.operators.joins import join_on
 from snapfold.sources.documents import DocumentSchema, accepted_documents, parse_bodies
+from snapfold.sources.encodings import content_bytes
 from snapfold.sources.intake import path_below
-from snapfold.workspace import materialize
+from snapfold.storage import FileInfo
 
 # A landed file has the first three columns, and an inherited line the next two.
 RECORD_SCHEMA = (
     "file_id bigint, file_path string, arrived_at timestamp, archive_file string, line_id bigint, "
-    "copies bigint, body string"
+    "copies bigint, body string, original binary"
 )
+COMPACTED, MENDED, INHERITED_RECORDS = "compacted", "mended", "inherited=records"
+# What ``batch_of`` gives for a file that belongs to no batch.
+INHERITED = -1
 
-_RECORD_FOLDER = r"^(batch|compacted|update_month)="
+_RECORD_FOLDER = re.compile(f"(batch|{COMPACTED}|{MENDED}|inherited|update_month)=")
+_BATCH_FOLDER = re.compile(r"batch=(\d+)(/|$)")
 _ROWS_PER_TASK = 1 << 33
+_NUMBER_BITS, _PLACE_BITS = 40, 21
 
 
-class Compaction(NamedTuple):
-    """A rewrite of all that an archive held ``before`` a batch."""
+class Rewrite(NamedTuple):
+    """A compaction or a mending of what an archive held ``before`` a batch."""
 
+    kind: str
     generation: int
     before: int
 
-    def folder(self, archive: str) -> str:
-        """Where its records are."""
-        return storage.child(archive, f"compacted={self.generation}-{self.before}")
+    @property
+    def name(self) -> str:
+        """The folder of its records."""
+        return f"{self.kind}={self.generation}-{self.before}"
 
     def marker(self, archive: str) -> str:
         """The file that says that it is complete."""
-        return storage.child(archive, f"_compacted-{self.generation}-{self.before}")
+        return storage.child(archive, f"_{self.kind}-{self.generation}-{self.before}")
+
+    def source_list(self, archive: str) -> str:
+        """The file that names what a compaction holds besides batches."""
+        return storage.child(archive, self.name, "_sources")
 
 
 def batch_folder(folder: str, batch_id: int) -> str:
@@ -68,42 +87,74 @@ def archived_batches(spark: SparkSession, archive: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in names)
 
 
-def latest_compaction(spark: SparkSession, archive: str) -> Compaction | None:
-    """The newest complete compaction of an archive."""
-    markers = storage.list_names(spark, archive, "_compacted-*")
-    return max((Compaction(*map(int, name.split("-")[1:])) for name in markers), default=None)
+def rewrites(spark: SparkSession, archive: str, kind: str) -> list[Rewrite]:
+    """The complete compactions or mendings of an archive, oldest first."""
+    markers = storage.list_names(spark, archive, f"_{kind}-*")
+    return sorted(Rewrite(kind, *map(int, name.split("-")[1:])) for name in markers)
+
+
+def batch_of(file: FileInfo) -> int:
+    """The number of the batch that wrote one of the ``archive_files``."""
+    return int(match[1]) if (match := _BATCH_FOLDER.match(file.path)) else INHERITED
+
+
+def archive_files(spark: SparkSession, archive: str) -> list[FileInfo]:
+    """The files that make up an archive as it stands; none if there is no such folder."""
+    compactions = rewrites(spark, archive, COMPACTED)[-1:]
+    in_force = {rewrite.name for rewrite in compactions + rewrites(spark, archive, MENDED)}
+    first_batch, replaced = 0, set()
+    for compaction in compactions:
+        sources = storage.read_small_text(spark, compaction.source_list(archive))
+        first_batch, replaced = compaction.before, set(sources.split("\0"))
 
+    def enters(path: str) -> bool:
+        if match := _BATCH_FOLDER.match(path):
+            return int(match[1]) >= first_batch
+        is_rewrite = path.startswith((f"{COMPACTED}=", f"{MENDED}="))
+        return not is_rewrite or path.partition("/")[0] in in_force
 
-def read_archive(spark: SparkSession, folder: str, before_batch: int | None = None) -> DataFrame:
-    """Every line of the archive in ``folder`` as a record; none if there is no such folder.
+    files = storage.list_files(spark, archive, enters)
+    return [file for file in files if file.size and file.path not in replaced]
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Every line of an archive as a record; none if there is no such folder."""
+    return read_files(spark, archive, archive_files(spark, archive))
+
+
+def read_files(spark: SparkSession, archive: str, files: Sequence[FileInfo]) -> DataFrame:
+    """The records in some of the ``archive_files``.
 
     A bare line gets its file as ``archive_file`` and a ``line_id`` that rises within that file.
-    With ``before_batch``, that batch and later ones are left out.
     """
-    if not storage.exists(spark, folder):
-        return no_records(spark)
-    folders = [folder]
-    if compaction := latest_compaction(spark, folder):
-        later = [batch for batch in archived_batches(spark, folder) if batch >= compaction.before]
-        folders = [compaction.folder(folder), *[batch_folder(folder, batch) for batch in later]]
-    lines = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-    path = path_below(spark, folder)
-    if not compaction:
-        lines = lines.where(~path.startswith("compacted="))
-    if before_batch is not None:
-        batch = F.regexp_extract(path, r"^batch=(\d+)/", 1).try_cast("bigint")
-        lines = lines.where(batch.isNull() | (batch < before_batch))
-    records = lines.where(path.rlike(_RECORD_FOLDER)).select(
-        F.inline(F.array(F.from_json("value", RECORD_SCHEMA, STRICT_JSON)))
-    )
-    # A split has fewer lines than bytes, so numbering on from its offset stays below the next one.
-    place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    bare = lines.where(~path.rlike(_RECORD_FOLDER)).select(
-        path.alias("archive_file"),
-        (F.col("_metadata.file_block_start") + place_in_task).alias("line_id"),
-        F.col("value").alias("body"),
-    )
-    return records.unionByName(bare, allowMissingColumns=True)
+    path, records = path_below(spark, archive), no_records(spark)
+
+    def lines_of(names: list[str]) -> DataFrame:
+        paths = [storage.literal(storage.child(archive, name)) for name in names]
+        return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+
+    def records_of(names: list[str]) -> DataFrame:
+        mending = F.regexp_extract(path, rf"^{MENDED}=(\d+)", 1).try_cast("int").alias("mending")
+        record = F.inline(F.array(F.from_json("value", RECORD_SCHEMA, STRICT_JSON)))
+        return lines_of(names).select(mending, record)
+
+    if names := [file.path for file in files if _RECORD_FOLDER.match(file.path)]:
+        records = records_of(names)
+        if mended := [name for name in names if name.startswith(MENDED)]:
+            newest = records_of(mended).groupBy("file_path").agg(F.max("mending").alias("newest"))
+            records = join_on(records, newest, ["file_path"], "left")
+            records = records.where(F.col("mending").eqNullSafe(F.col("newest")))
+        records = records.drop("mending", "newest")
+    if names := [file.path for file in files if not _RECORD_FOLDER.match(file.path)]:
+        # A split has fewer lines than bytes, so numbering on from its offset stays below the next.
+        place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+        bare = lines_of(names).select(
+            path.alias("archive_file"),
+            (F.col("_metadata.file_block_start") + place_in_task).alias("line_id"),
+            F.col("value").alias("body"),
+        )
+        records = records.unionByName(bare, allowMissingColumns=True)
+    return records
 
 
 def origin() -> Column:
@@ -132,14 +183,42 @@ def replay_archive(spark: SparkSession, folder: str, schema: DocumentSchema) ->
     return history_of(parse_bodies(read_archive(spark, folder), schema))
 
 
-def numbered_snapshots(records: DataFrame, schema: DocumentSchema) -> DataFrame:
+def archive_inventory(records: DataFrame, schema: DocumentSchema) -> DataFrame:
+    """Each landed file with the SHA-256 of its unpacked bytes, its text and its accepted documents."""
+    accepted = F.filter("documents", lambda document: document["reason"].isNull())
+    return parse_bodies(records.where(F.col("file_path").isNotNull()), schema).select(
+        "file_id",
+        "file_path",
+        F.sha2(content_bytes(), 256).alias("content_sha256"),
+        "body",
+        F.size(accepted).cast("bigint").alias("accepted_documents"),
+    )
+
+
+def numbered_snapshots(
+    records: DataFrame, schema: DocumentSchema, time_field: str = "updated_at"
+) -> DataFrame:
     """The accepted documents with a ``snapshot_id`` and ``arrived_at``, as reports expect them.
 
-    Ids count from 1 in the order of ``origin``, so reports settle ties as the published tables do.
-    An inherited line has no time of arrival.
+    An id depends only on where a document came from, so exports of a growing archive agree. An
+    inherited line counts as arrived at its own ``time_field``, or else at the start of 1970.
     """
     documents = accepted_documents(parse_bodies(records, schema), keep=[origin(), "arrived_at"])
-    documents = materialize(documents, "documents")
-    numbered = GroupOrder(documents, [], ["origin"]).scan(documents, earlier=count_before())
-    snapshot_id = (F.col("earlier") + 1).alias("snapshot_id")
-    return numbered.select(snapshot_id, "arrived_at", *schema.fields.names)
+    arrived_at = F.coalesce("arrived_at", instant(time_field), F.timestamp_seconds(F.lit(0)))
+    return documents.select(_stable_id(), arrived_at.alias("arrived_at"), *schema.fields.names)
+
+
+def _stable_id() -> Column:
+    """Two bits for the kind of ``origin``, then its file or line id and its place in the body.
+
+    Such ids rise with ``origin``, so reports settle ties as the published tables do. An origin that
+    has no id of its own, or too large a one, gets a hash instead.
+    """
+    source = F.col("origin")
+    line_id = F.when(source["archive_file"].isNull(), source["line_id"])
+    number = F.when(source["landed"], source["file_id"]).otherwise(line_id)
+    half, size = 1 << _NUMBER_BITS - 1, 1 << _NUMBER_BITS + _PLACE_BITS
+    fits = number.between(-half, half - 1) & (source["doc_index"] < 1 << _PLACE_BITS)
+    within_kind = F.when(fits, size + F.shiftleft(number + half, _PLACE_BITS) + source["doc_index"])
+    within_kind = within_kind.otherwise(F.pmod(F.xxhash64(source), size))
+    return (within_kind + source["landed"].cast("bigint") * 2 * size).alias("snapshot_id")

@@ -15,6 +15,7 @@ SNAPSHOT_SCHEMA = StructType(
     ]
 )
 ARCHIVE_LINE_SCHEMA = "line_id bigint, archive_file string, body string"
+ARCHIVED_FILE_SCHEMA = "record_id bigint, file_path string, arrived_at timestamp, body string"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
@@ -41,6 +42,11 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "archive_lines", ARCHIVE_LINE_SCHEMA)
 
 
+def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A raw archive of ``order_files``, as another writer has left it."""
+    return _read(spark, data_dir, "archived_files", ARCHIVED_FILE_SCHEMA)
+
+
 def offer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of sellers' offers."""
     return _read(spark, data_dir, "offer_snapshots", OFFER_SCHEMA.in_tables)

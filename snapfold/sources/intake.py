@@ -1,8 +1,8 @@
 """The forms in which input lands below a data root.
 
 An intake turns the files that match a pattern into rows of ``file_id``, ``file_path`` (relative to
-the root), ``arrived_at`` and ``body``. It is handed ``spark.readStream`` to follow new files, or
-``spark.read`` to see all that have landed.
+the root), ``arrived_at`` and ``body``, which holds the bytes as they are. It is handed
+``spark.readStream`` to follow new files, or ``spark.read`` to see all that have landed.
 
 Spark passes over names that start with a dot or an underscore. Upload under such a name and rename
 when done, since each path is read only once.
@@ -11,14 +11,17 @@ when done, since each path is read only once.
 from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from snapfold import storage
-from snapfold.functions.paths import fixed_folder, matches_pattern
+from snapfold.functions.paths import compile_pattern, fixed_folder, matches_pattern
+from snapfold.session import shuffle_partitions
 
 LANDED_FILE_SCHEMA = "file_id bigint, file_path string, arrived_at timestamp, body string"
+_RECEIPT_SCHEMA = "landed_path string, file_id bigint, file_path string, arrived_at timestamp"
 
 Reader = DataFrameReader | DataStreamReader
 Intake = Callable[[SparkSession, Reader, str, str], DataFrame]
@@ -66,27 +69,74 @@ def _load(
     folder = storage.child(data_root, fixed_folder(pattern))
     storage.make_folder(spark, folder)
     files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern.split("/")[-1])
-    located = files.select(
-        F.col("_metadata.file_path").alias("uri"),
+    return files.select(
+        _leading_number("_metadata.file_path"),
+        path_below(spark, data_root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         body.alias("body"),
+    ).where(matches_pattern("file_path", pattern))
+
+
+def _leading_number(path: str) -> Column:
+    return F.regexp_extract(path, r"(?:^|/)(-?\d+)-[^/]*$", 1).try_cast("bigint").alias("file_id")
+
+
+def list_landed(spark: SparkSession, data_root: str, pattern: str) -> list[storage.FileInfo]:
+    """The files that match, by their paths below the root. Unlike a read, this shows empty ones."""
+    folder, matches = fixed_folder(pattern), compile_pattern(pattern).fullmatch
+    prefix = f"{folder}/" if folder else ""
+    depth = pattern.count("/") - prefix.count("/")
+    files = storage.list_files(
+        spark, storage.child(data_root, folder), lambda path: path.count("/") < depth
+    )
+    return [file._replace(path=prefix + file.path) for file in files if matches(prefix + file.path)]
+
+
+def describe_listed(spark: SparkSession, files: list[storage.FileInfo]) -> DataFrame:
+    """Listed files as rows like those of ``whole_files``, but each with an empty body."""
+    paths = pa.array([file.path for file in files], pa.string())
+    times = pa.array([file.modified_millis for file in files], pa.int64())
+    return spark.createDataFrame(pa.table({"file_path": paths, "millis": times})).select(
+        _leading_number("file_path"),
+        "file_path",
+        F.timestamp_millis("millis").alias("arrived_at"),
+        F.lit("").alias("body"),
     )
-    return describe_files(located, data_root, pattern)
 
 
-def describe_files(located: DataFrame, data_root: str, pattern: str) -> DataFrame:
-    """Turn rows of ``uri``, ``arrived_at`` and ``body`` into the landed files that match."""
-    return located.select(
-        F.regexp_extract("uri", r"/(-?\d+)-[^/]*$", 1).try_cast("bigint").alias("file_id"),
-        path_below(located.sparkSession, data_root, "uri").alias("file_path"),
-        "arrived_at",
-        "body",
-    ).where(matches_pattern("file_path", pattern))
+def all_landed_files(spark: SparkSession, data_root: str, pattern: str) -> DataFrame:
+    """The ``whole_files`` that are there now, and the empty files, for which Spark has no row."""
+    empty = [file for file in list_landed(spark, data_root, pattern) if not file.size]
+    files = whole_files(spark, spark.read, data_root, pattern)
+    return files.union(describe_listed(spark, empty)).coalesce(shuffle_partitions(spark))
+
+
+def receipt_folder(data_root: str) -> str:
+    """Where whoever lands files may note, as Parquet, what each ``landed_path`` stands for."""
+    return storage.child(data_root, "receipts")
+
+
+def with_receipts(files: DataFrame, data_root: str, pattern: str) -> DataFrame:
+    """Give each file that has a receipt the ``file_id``, ``file_path`` and ``arrived_at`` on it.
+
+    That is how a backfill keeps what a file system cannot. Where and when a file really landed is
+    added as ``landed_path`` and ``landed_at``.
+    """
+    spark, noted = files.sparkSession, ("file_id", "file_path", "arrived_at")
+    files = files.withColumns({"landed_path": F.col("file_path"), "landed_at": F.col("arrived_at")})
+    if not storage.exists(spark, receipt_folder(data_root)):
+        return files
+    receipts = spark.read.schema(_RECEIPT_SCHEMA).parquet(receipt_folder(data_root))
+    receipts = receipts.groupBy("landed_path").agg(F.min(F.struct(*noted)).alias("receipt"))
+    known = F.coalesce("receipt", F.struct(*noted))
+    files = files.join(receipts, "landed_path", "left")
+    files = files.withColumns({name: known[name] for name in noted}).drop("receipt")
+    return files.where(matches_pattern("file_path", pattern))
 
 
-def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
-    """The path relative to ``folder`` of a column of URIs; by default, of the file being read."""
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """The path of the file being read, relative to ``folder``."""
     root = unquote(urlsplit(storage.full_uri(spark, folder)).path).rstrip("/")
-    encoded = F.regexp_replace(uri, r"^[^/]*:(//[^/]*)?", "")
+    encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root) + 2))

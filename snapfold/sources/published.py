@@ -5,9 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfold import storage
+from snapfold.sinks.views import read_views
 
 DEFAULT_OUTPUT_FOLDER = "analytics"
 TRUSTED_FOLDER = "trusted"
+# Where merges and live streams keep their tables, each in a folder of its own.
+MAINTAINED_ZONES = STORES_ZONE, LIVE_ZONE = ("stores", "live")
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -25,12 +28,22 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def open_tables(
     spark: SparkSession, data_root: str, output_folder: str = DEFAULT_OUTPUT_FOLDER
 ) -> dict[str, DataFrame]:
-    """The tables of the output folder, and each process's trusted table as ``trusted_NAME``."""
-    trusted = read_tables(spark, storage.child(data_root, TRUSTED_FOLDER))
-    return {
-        **read_tables(spark, storage.child(data_root, output_folder)),
-        **{f"trusted_{name}": table for name, table in trusted.items()},
-    }
+    """Every table below a data root by name, with its current rows only.
+
+    A process's trusted table is ``trusted_NAME``, a merged table ``stores_NAME`` and a live table
+    ``live_NAME``. The plain name goes to the table of the output folder, or else to the merged one,
+    or else to the live one.
+    """
+    tables = read_tables(spark, storage.child(data_root, output_folder))
+    for name, table in read_tables(spark, storage.child(data_root, TRUSTED_FOLDER)).items():
+        tables[f"trusted_{name}"] = table
+    for zone in MAINTAINED_ZONES:
+        for keeper in storage.list_names(spark, storage.child(data_root, zone)):
+            for name, table in read_views(spark, storage.child(data_root, zone, keeper)).items():
+                if tables.setdefault(f"{zone}_{name}", table) is not table:
+                    raise ValueError(f"{zone} holds more than one table named {name}.")
+                tables.setdefault(name, table)
+    return tables
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:

@@ -1,14 +1,23 @@
 """Landing a recorded feed again, unchanged, so that a stream can be backfilled from it."""
 
+import math
 from collections.abc import Iterator
 
 from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold import storage
 from snapfold.functions.times import JSON_TIME_OPTIONS
-from snapfold.sources.intake import bundle_folder
+from snapfold.sinks.archive import write_records
+from snapfold.sources.archive import INHERITED_RECORDS
+from snapfold.sources.intake import bundle_folder, receipt_folder
+
+# What every store can hold and Spark does not hide. Only files have a dot, so none meets a folder.
+_PLAIN_FOLDERS = r"\A(?:[A-Za-z0-9][\w-]{0,99}/){0,8}"
+_PLAIN_NAME = r"[A-Za-z0-9][\w .+-]{0,199}"
+_ENDING = r"(?:\.\w{1,10}){1,3}\z"
 
 
 def arrival_waves(rows: DataFrame, count: int) -> list[DataFrame]:
@@ -25,31 +34,36 @@ def arrival_waves(rows: DataFrame, count: int) -> list[DataFrame]:
 
 
 def land_files(files: DataFrame, data_root: str) -> int:
-    """Write each row's ``body`` as a file of its own, below a root that all executors mount.
+    """Write each row's ``body``, text or bytes, as a file of its own. Returns the number of files.
 
-    A file keeps its folder and the end of its name, and gets its ``file_id`` in front. Characters
-    that are unsafe in a path are replaced, so no recorded path can lead out of the root. Returns
-    the number of files.
+    A receipt keeps each file's id, path and time of arrival for the archive. A path that some store
+    would refuse or hide, or that leads out of the root, lands under a stand-in with its ending.
     """
-    root = storage.mounted_path(files.sparkSession, data_root)
-    if root is None:
-        raise ValueError(f"Single files need a mounted folder; land bundles in {data_root}.")
+    uri = storage.arrow_uri(files.sparkSession, data_root)
 
     def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for file in batch.to_pylist():
-                folder = root / file["folder"]
-                folder.mkdir(parents=True, exist_ok=True)
-                (folder / file["name"]).write_bytes(file["body"])
-            yield batch.select(["name"])
-
-    safe_path = F.regexp_replace("file_path", r"[^\w./-]|(?<=^|/)\.*(?=/)", "_")
-    placed = files.select(
-        F.regexp_extract(safe_path, "^.*/", 0).alias("folder"),
-        F.concat_ws("-", "file_id", F.regexp_extract(safe_path, "[^/]{0,200}$", 0)).alias("name"),
-        F.col("body").cast("binary"),
+            paths = [f"{root}/{path}" for path in batch["landed_path"].to_pylist()]
+            for folder in {path.rpartition("/")[0] for path in paths}:
+                file_system.create_dir(folder)
+            for path, body in zip(paths, batch["body"]):
+                with file_system.open_output_stream(path, compression=None) as file:
+                    file.write(body.as_buffer())
+            yield batch.select(["landed_path"])
+
+    path = F.col("file_path")
+    folder = F.regexp_substr(path, F.lit(rf"{_PLAIN_FOLDERS}(?=[^/]*\z)"))
+    stand_in = F.concat(
+        F.coalesce(folder, F.when(path.contains("/"), "unplaced/").otherwise("")),
+        F.sha2(path, 256),
+        F.coalesce(F.regexp_substr(path, F.lit(_ENDING)), F.lit(".file")),
     )
-    return placed.mapInArrow(write, "name string").count()
+    is_plain = path.rlike(_PLAIN_FOLDERS + _PLAIN_NAME + _ENDING)
+    placed = files.withColumn("landed_path", F.when(is_plain, path).otherwise(stand_in))
+    placed.drop("body").write.mode("append").parquet(receipt_folder(data_root))
+    contents = placed.select("landed_path", F.col("body").cast("binary"))
+    return contents.mapInArrow(write, "landed_path string").count()
 
 
 def land_bundles(files: DataFrame, data_root: str) -> int:
@@ -58,9 +72,11 @@ def land_bundles(files: DataFrame, data_root: str) -> int:
     return len(storage.list_names(files.sparkSession, bundle_folder(data_root), "*.parquet"))
 
 
-def land_json_lines(rows: DataFrame, folder: str) -> None:
-    """Add typed rows to ``folder`` as JSON Lines files."""
-    rows.write.mode("append").options(**JSON_TIME_OPTIONS).json(folder)
+def land_json_lines(rows: DataFrame, folder: str, min_files: int = 1) -> int:
+    """Add typed rows to ``folder`` as JSON Lines files, and return the number of files there."""
+    per_file = math.ceil(rows.count() / min_files)
+    rows.write.mode("append").options(**JSON_TIME_OPTIONS, maxRecordsPerFile=per_file).json(folder)
+    return len(storage.list_names(rows.sparkSession, folder, "*.json"))
 
 
 def restore_archive(lines: DataFrame, folder: str) -> None:
@@ -70,3 +86,8 @@ def restore_archive(lines: DataFrame, folder: str) -> None:
     """
     ordered = lines.repartitionByRange("line_id").sortWithinPartitions("line_id")
     ordered.select(F.replace("body", F.lit("\n"), F.lit("\r"))).write.text(folder)
+
+
+def restore_records(records: DataFrame, archive: str) -> None:
+    """Put recorded files or lines into a new archive as records, which keep their own ids."""
+    write_records(records, storage.child(archive, INHERITED_RECORDS))

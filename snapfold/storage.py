@@ -1,11 +1,24 @@
 """Folder operations on any file system that the session's Hadoop settings can reach."""
 
+import hashlib
+import re
+from collections.abc import Callable, Iterable
 from contextlib import closing
-from pathlib import Path
-from urllib.parse import unquote, urlsplit
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
+
+class FileInfo(NamedTuple):
+    """A file, by its path relative to the folder that was listed."""
+
+    path: str
+    size: int
+    modified_millis: int
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, which may be a URI."""
@@ -19,7 +32,8 @@ def require_plain_name(name: str) -> str:
     return name
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as an object that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(hadoop_settings), location
@@ -27,25 +41,24 @@ def _locate(spark: SparkSession, path: str):
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def mounted_path(spark: SparkSession, path: str) -> Path | None:
-    """``path`` as the operating system knows it; None if it lies on another kind of storage."""
-    uri = urlsplit(full_uri(spark, path))
-    return Path(unquote(uri.path)) if uri.scheme == "file" else None
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which tasks reach ``path`` through Arrow's file systems."""
+    return re.sub("^s3[an]:", "s3:", full_uri(spark, path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     apache = spark._jvm.org.apache
@@ -56,26 +69,93 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
+def list_files(
+    spark: SparkSession, folder: str, enters: Callable[[str], bool] = lambda _: True
+) -> list[FileInfo]:
+    """The files below ``folder``, empty ones too, within the folders whose paths ``enters`` likes.
+
+    Like Spark, this passes over names that start with a dot or an underscore.
+    """
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    strings = spark._jvm.org.apache.hadoop.util.StringUtils
+    splitter = spark._jvm.java.util.regex.Pattern.compile(_SEPARATOR)
+    root = file_system.makeQualified(location).toString()
+    level, files, depth = [root], [], 0
+    while level:
+        folders = strings.stringToPath(splitter.split(_SEPARATOR.join(level)))
+        entries = file_system.listStatus(folders)
+        getters = ("getPath", "isDirectory", "getLen", "getModificationTime")
+        level, depth = [], depth + 1
+        for uri, is_folder, size, modified in zip(*(_each(spark, entries, get) for get in getters)):
+            names = uri.split("/")[-depth:]
+            if names[-1].startswith((".", "_")):
+                continue
+            if is_folder == "false":
+                files.append(FileInfo("/".join(names), int(size), int(modified)))
+            elif enters("/".join(names)):
+                level.append(uri)
+    return sorted(files)
+
+
+def _each(spark: SparkSession, entries, getter: str) -> list[str]:
+    """A property of every entry of a listing, as text, without a call to the JVM for each."""
+    joined = _joiner(spark._jvm, getter)(entries)
+    return joined.split(_SEPARATOR) if joined else []
+
+
+@cache
+def _joiner(jvm, getter: str) -> Callable[[object], str]:
+    invoke, collections = jvm.java.lang.invoke, jvm.org.apache.commons.collections4
+    method = jvm.org.apache.hadoop.fs.FileStatus._java_lang_class.getMethod(getter, None)
+    get = invoke.MethodHandleProxies.asInterfaceInstance(
+        collections.Transformer._java_lang_class,
+        invoke.MethodHandles.publicLookup().unreflect(method),
+    )
+    wrap = jvm.scala.Predef.genericWrapArray
+    as_java = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection
+    collect, join = collections.CollectionUtils.collect, jvm.org.apache.hadoop.util.StringUtils.join
+    return lambda entries: join(_SEPARATOR, collect(as_java(wrap(entries)), get))
+
+
+def digest_of(files: Iterable[FileInfo]) -> str:
+    """A short name for a listing, which changes if any file is added, removed or rewritten."""
+    return hashlib.sha256(ascii(sorted(map(tuple, files))).encode()).hexdigest()[:32]
+
+
+def literal(path: str) -> str:
+    """``path`` written so that Spark's readers see no wildcard in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below ``folder``."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:
     """The text of a file of a few lines, without the delay of a Spark job."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """The counterpart of ``read_small_text``."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It appears whole or not at all, so it can mark work as complete."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location).close()

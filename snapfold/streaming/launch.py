@@ -29,13 +29,15 @@ def require_checkpoint(spark: SparkSession, checkpoint: str, last_stored: int |
         )
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, remembered_days: int | None = None
+) -> DataStreamReader:
     """A reader for a stream of files, which takes all that are waiting unless given a limit.
 
     By default Spark skips a new file whose modification time is a week behind the newest, as that
-    of a moved or restored file can be. This reader takes files of any age.
+    of a moved or restored file can be. This reader takes files of any age unless told otherwise.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", f"{remembered_days or 36500}d")
     if files_per_batch is None:
         return reader
     return reader.option("maxFilesPerTrigger", files_per_batch)

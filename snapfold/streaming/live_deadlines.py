@@ -19,13 +19,14 @@ class PaymentDeadlines(LiveTable):
     even if they send nothing more. A timely settlement that arrives late withdraws the alert.
     """
 
+    name = "deadlines"
     reads = (*VERSION_SOURCES, "payment_status")
-    key = ORDER_KEY
+    key = bucket_by = ORDER_KEY
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
         super().__init__(spark, folder)
         self._allowed_micros = hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
-        self._waiting = self.side_table("waiting", ORDER_KEY)
+        self._waiting = self.side_table("waiting", ORDER_KEY, bucket_by=ORDER_KEY)
         self._clock = self.side_table("clock")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:

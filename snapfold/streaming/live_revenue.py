@@ -26,12 +26,13 @@ class SellerRevenue(LiveTable):
     that is taken back and the new amounts are added, so no total is ever summed from scratch.
     """
 
+    name = "revenue"
     reads = (*VERSION_SOURCES, "created_at", "order_status", "items")
-    key = ("seller_id", "order_date")
+    key = bucket_by = ("seller_id", "order_date")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._booked = self.side_table("booked", ORDER_KEY)
+        self._booked = self.side_table("booked", ORDER_KEY, bucket_by=ORDER_KEY)
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         sold = F.when(~is_canceled(), only_fields("items", ["seller_id", "quantity", "sale_price"]))

@@ -7,7 +7,7 @@ from snapfold.functions.times import instant, period_number
 from snapfold.operators.joins import join_on
 from snapfold.operators.ordered import GroupOrder
 from snapfold.operators.runs import label_sessions
-from snapfold.session import cached
+from snapfold.session import cached, run_together
 from snapfold.sinks.merges import insert_new
 from snapfold.streaming.live import LiveTable
 
@@ -20,34 +20,47 @@ class CustomerSessions(LiveTable):
     Spark's session windows need a watermark to update, so sessions are regrouped here instead.
     Time is cut into slots as long as the gap. A purchase can only reach sessions in its own slot
     and the two beside it, and only those sessions are opened again, however many the customer has.
+    Side tables hold the purchases and the session of each slot, which no two sessions share.
     """
 
+    name = "sessions"
     reads = ("customer_id", "order_id", "created_at")
     key = ("customer_id", "session_start")
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1_800):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
-        self._purchases = self.side_table("purchases")
+        self._purchases = self.side_table("purchases", bucket_by=_SLOT_KEY)
+        self._slots = self.side_table("slots", _SLOT_KEY, bucket_by=_SLOT_KEY)
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         created_time = instant("created_at").alias("created_time")
-        return snapshots.select("customer_id", "order_id", created_time).dropna()
+        purchases = snapshots.select("customer_id", "order_id", created_time).dropna()
+        return purchases.select("*", self._slot("created_time"))
 
     def apply(self, batch: DataFrame, increment: int) -> None:
         new = insert_new(self._purchases, increment, batch)
         if self.table.is_empty(before=increment):
-            self.table.write(increment, self._sessions(new))
+            self._regroup(increment, new)
             return
-        customers = new.select("customer_id")
-        stored_sessions = self.table.lookup(customers, before=increment)
-        stored_purchases = self._purchases.lookup(customers, before=increment)
-        with (
-            cached(self._within_reach(stored_sessions, new)) as reopened,
-            cached(new.unionByName(self._members(stored_purchases, reopened))) as purchases,
-            cached(self._sessions(purchases)) as sessions,
-        ):
-            self.table.write(increment, sessions, join_on(reopened, sessions, self.key, "anti"))
+        beside = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+        within_reach = self._slots.lookup(new.select("customer_id", beside), before=increment)
+        with cached(within_reach.drop("slot").distinct()) as reopened:
+            slots = self._slots_of(reopened).select(*_SLOT_KEY)
+            with cached(new.unionByName(self._purchases.lookup(slots, increment))) as purchases:
+                self._regroup(increment, purchases, reopened)
+
+    def _regroup(
+        self, increment: int, purchases: DataFrame, reopened: DataFrame | None = None
+    ) -> None:
+        """Store the sessions of these purchases, in place of the reopened ones."""
+        with cached(self._sessions(purchases)) as sessions:
+            gone = None if reopened is None else join_on(reopened, sessions, self.key, "anti")
+            run_together(
+                self.spark,
+                lambda: self.table.write(increment, sessions, gone),
+                lambda: self._slots.write(increment, self._slots_of(sessions)),
+            )
 
     def _sessions(self, purchases: DataFrame) -> DataFrame:
         order = GroupOrder(purchases, ["customer_id"], ["created_time", "order_id"])
@@ -60,20 +73,9 @@ class CustomerSessions(LiveTable):
             )
         )
 
-    def _within_reach(self, sessions: DataFrame, purchases: DataFrame) -> DataFrame:
-        """The sessions that have a purchase in or beside one of their slots."""
-        touched = purchases.select("customer_id", self._slot("created_time")).distinct()
-        near = join_on(self._slots_of(sessions, margin=1), touched, _SLOT_KEY, "semi")
-        return near.drop("slot").distinct()
-
-    def _members(self, purchases: DataFrame, sessions: DataFrame) -> DataFrame:
-        """The purchases of the given sessions. No two sessions of a customer share a slot."""
-        slotted = purchases.select("*", self._slot("created_time"))
-        return join_on(slotted, self._slots_of(sessions), _SLOT_KEY, "semi").drop("slot")
-
-    def _slots_of(self, sessions: DataFrame, margin: int = 0) -> DataFrame:
-        slots = F.sequence(self._slot("session_start") - margin, self._slot("session_end") + margin)
-        return sessions.select("*", F.explode(slots).alias("slot"))
+    def _slots_of(self, sessions: DataFrame) -> DataFrame:
+        slots = F.sequence(self._slot("session_start"), self._slot("session_end"))
+        return sessions.select(*self.key, "session_end", F.explode(slots).alias("slot"))
 
     def _slot(self, time: str) -> Column:
         return period_number(time, self._gap_seconds).alias("slot")

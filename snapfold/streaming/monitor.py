@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snapfold.functions.times import seconds_between
 from snapfold.process import Process
 from snapfold.session import shuffle_partitions
-from snapfold.sinks.archive import read_quarantine
 from snapfold.sinks.incremental import IncrementalTable
+from snapfold.sources.documents import each_document, parse_bodies
+from snapfold.sources.intake import describe_listed, list_landed, whole_files
 
 LOG_SCHEMA = (
     "batch_id bigint, published_at timestamp, files_taken bigint, documents_rejected bigint, "
@@ -22,22 +23,25 @@ class FreshnessMonitor:
     """Logs each batch in ``monitor/NAME``. Pass ``record`` to the runner as ``after_publishing``.
 
     A row holds the files taken, the documents rejected, the files still waiting, and the delays
-    from the landing of the batch's files to the end of its publication. A file is waiting if it
-    has content and no logged batch took it, so attach the monitor from a process's first start.
+    from the landing of the batch's files to the end of its publication. A file is waiting if no
+    logged batch took it, so attach the monitor from a process's first start. Counting those lists
+    the input folder, which ``retire_inputs`` keeps small.
     """
 
     def __init__(self, spark: SparkSession, process: Process):
         self._spark = spark
         self._process = process
-        self._files = IncrementalTable(spark, process.folder("monitor", "files"))
+        folder = process.folder("monitor", "files")
+        self._files = IncrementalTable(spark, folder, bucket_by=["landed_path"])
         self._batches = IncrementalTable(spark, process.folder("monitor", "batches"))
 
     def record(self, files: DataFrame, batch_id: int) -> None:
         """Log a batch that has just been published."""
         published_at = F.lit(datetime.now(timezone.utc))
-        self._files.write(batch_id, files.select("file_path", "arrived_at").distinct())
-        rejects = read_quarantine(self._spark, self._process.rejects_folder(batch_id))
-        delay = seconds_between("arrived_at", published_at)
+        self._files.write(batch_id, files.select("landed_path", "landed_at").distinct())
+        documents = each_document(parse_bodies(files, self._process.schema))
+        rejects = documents.where(F.col("reason").isNotNull())
+        delay = seconds_between("landed_at", published_at)
         entry = self._files.written_by(batch_id).agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             published_at.alias("published_at"),
@@ -57,7 +61,11 @@ class FreshnessMonitor:
         return self._batches.read()
 
     def _waiting_files(self) -> DataFrame:
-        spark, process = self._spark, self._process
-        landed = process.intake(spark, spark.read, process.data_root, process.input_pattern)
-        paths = landed.select("file_path").coalesce(shuffle_partitions(spark)).distinct()
-        return paths.join(self._files.read(), "file_path", "anti")
+        spark, root, pattern = self._spark, self._process.data_root, self._process.input_pattern
+        if self._process.intake is whole_files:
+            landed = describe_listed(spark, list_landed(spark, root, pattern))
+        else:
+            landed = self._process.intake(spark, spark.read, root, pattern)
+        paths = landed.select(F.col("file_path").alias("landed_path"))
+        paths = paths.coalesce(shuffle_partitions(spark)).distinct()
+        return paths.join(self._files.read_near(paths), "landed_path", "anti")

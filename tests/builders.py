@@ -103,13 +103,13 @@ def body(*orders: dict, indent: int | None = 2) -> str:
     return json.dumps(documents[0] if len(documents) == 1 else documents, indent=indent)
 
 
-def land(root: Path, files: dict[str, str]) -> None:
+def land(root: Path, files: dict[str, str | bytes]) -> None:
     """Write files below a data root, each one newer than all before it."""
     for name, text in files.items():
         path = root / name
         path.parent.mkdir(parents=True, exist_ok=True)
         upload = path.with_name(f".{path.name}")
-        upload.write_bytes(text.encode())
+        upload.write_bytes(text if isinstance(text, bytes) else text.encode())
         os.utime(upload, (0, next(_landing_seconds)))
         upload.rename(path)
 

@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def recorded() -> Path:
     """The folder that holds the recorded feeds at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,5 +51,6 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Have even small incremental tables filtered as they are scanned, as large ones are."""
+    """Have even small incremental tables laid out in buckets and filtered, as large ones are."""
+    monkeypatch.setattr(incremental, "BUCKET_BYTES", 8 << 10)
     monkeypatch.setattr(incremental, "SHUFFLE_FREELY_BYTES", 0)

@@ -18,7 +18,7 @@ from snapfold.schemas import (
     PAYMENT_STATUSES,
     SHIPMENT_STAGES,
 )
-from snapfold.sources.feeds import ARCHIVE_LINE_SCHEMA, SNAPSHOT_SCHEMA
+from snapfold.sources.feeds import ARCHIVE_LINE_SCHEMA, ARCHIVED_FILE_SCHEMA, SNAPSHOT_SCHEMA
 from snapfold.sources.intake import LANDED_FILE_SCHEMA
 from tests.builders import in_json
 
@@ -146,6 +146,17 @@ class _Maker:
         return self.random.choice(broken) if self.random.random() < 0.15 else text
 
 
+def _badly_archived(files: list[dict]) -> list[dict]:
+    """Records of the files, with one kind of fault after another."""
+    records = []
+    for number, file in enumerate(files):
+        faults = [[{}], [], [{}, {}], [{"body": None}], [{}, {"body": file["body"] + " "}]]
+        faults += [[{"file_path": None}] * 2, [{"file_path": file["file_path"].upper()}]]
+        faults += [[{"arrived_at": file["arrived_at"] + timedelta(microseconds=1)}]]
+        records += [file | fault for fault in faults[number % len(faults)]]
+    return [record | {"record_id": number} for number, record in enumerate(records)]
+
+
 def odd_feeds(seed: int) -> dict[str, list[dict]]:
     """The rows of every feed."""
     make, prices = _Maker(seed), _PRICES + _NOT_NUMBERS
@@ -154,18 +165,20 @@ def odd_feeds(seed: int) -> dict[str, list[dict]]:
     bodies = [make.body(2).replace("\n", make.pick(["\n", "\r\n"], 0)) for _ in range(150)]
     paths = ["input/{} +%é.json"] * 20 + _OTHER_PATHS
     lines = [make.body(None) for _ in range(100)]
+    files = [
+        {
+            "file_id": make.ids.pop(),
+            "file_path": make.pick(paths, 0).format(number),
+            "arrived_at": make.instant(),
+            "body": text,
+        }
+        for number, text in enumerate(bodies + bodies[:10] + _BROKEN_BODIES)
+    ]
     return {
         "order_snapshots": history,
         "order_updates": updates,
-        "order_files": [
-            {
-                "file_id": make.ids.pop(),
-                "file_path": make.pick(paths, 0).format(number),
-                "arrived_at": make.instant(),
-                "body": text,
-            }
-            for number, text in enumerate(bodies + bodies[:10] + _BROKEN_BODIES)
-        ],
+        "order_files": files,
+        "archived_files": _badly_archived(files),
         "archive_lines": [
             {"line_id": make.ids.pop(), "archive_file": f"raw/{number // 3}.json", "body": text}
             for number, text in enumerate(lines + lines[:15])
@@ -193,6 +206,7 @@ def write_feeds(folder: Path, feeds: dict[str, list[dict]]) -> str:
         "order_snapshots": SNAPSHOT_SCHEMA,
         "order_updates": SNAPSHOT_SCHEMA,
         "order_files": StructType.fromDDL(LANDED_FILE_SCHEMA),
+        "archived_files": StructType.fromDDL(ARCHIVED_FILE_SCHEMA),
         "archive_lines": StructType.fromDDL(ARCHIVE_LINE_SCHEMA),
         "offer_snapshots": OFFER_SCHEMA.in_tables,
         "events": EVENT_SCHEMA.in_tables,

@@ -4,11 +4,15 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapfold.models.order_stores import CatalogStore, CurrentOrderStore, WideStore
 from snapfold.models.orders import publication_of
+from snapfold.sinks import incremental
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sinks.merges import add_totals, insert_new, upsert_latest
+from snapfold.sources.published import open_tables
+from snapfold.streaming.live_orders import LiveOrders
 from tests.builders import at, files_below, item, order, snapshots
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_feeds import odd_feeds
@@ -157,3 +161,42 @@ def test_the_change_output_holds_just_the_rows_that_differ(spark, tmp_path):
         ("late", "v0", "PAID", "inserted"),
         ("newer", "v1", "SENT", "updated"),
     ]
+
+
+def test_a_small_increment_reads_a_small_share_of_a_large_table(spark, tmp_path, monkeypatch):
+    for limit in ("SHUFFLE_FREELY_BYTES", "BUCKET_BYTES"):
+        monkeypatch.setattr(incremental, limit, 20_000)
+    table = IncrementalTable(spark, str(tmp_path), ["key"], bucket_by=["key"])
+    rows = spark.range(100_000).select(F.col("id").cast("string"), "id").toDF("key", "value")
+    upsert_latest(table, 0, rows, ["value"])
+    compared = upsert_latest(table, 1, pairs(spark, ("777", 778)), ["value"])
+    assert rows_of(compared.select("stored.value", "merge_action")) == [(777, "updated")]
+    assert spark.read.parquet(*compared.inputFiles()).count() < 5_000
+    found = table.lookup(pairs(spark, ("777", 0), ("5", 0), (None, 0)).select("key"))
+    assert rows_of(found) == [("5", 5), ("777", 778)] and table.read().count() == 100_000
+
+
+@pytest.mark.parametrize("kind", [CurrentOrderStore, CatalogStore, WideStore])
+def test_other_rows_under_a_stored_number_are_refused(spark, tmp_path, kind):
+    first = snapshots(spark, order("A"), order("B"))
+    kind(spark, str(tmp_path)).merge(20240701, first)
+    kind(spark, str(tmp_path)).merge(20240701, first.orderBy(F.desc("order_id")))
+    with pytest.raises(ValueError, match="other rows"):
+        kind(spark, str(tmp_path)).merge(20240701, snapshots(spark, order("A"), order("C")))
+
+
+def test_sql_sees_the_current_rows_of_merged_and_live_tables(spark, tmp_path):
+    kinds = (CurrentOrderStore, WideStore)
+    stores = [kind(spark, f"{tmp_path}/stores/{kind.__name__}") for kind in kinds]
+    for number, status in enumerate(["PAID", "SENT"]):
+        rows = snapshots(spark, order("A", at(10 + number), order_status=status))
+        rows.write.mode("append").parquet(f"{tmp_path}/landing")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing")
+        LiveOrders(spark, f"{tmp_path}/live/c").start(stream, until_drained=True).awaitTermination()
+        for store in stores:
+            store.merge(number, rows)
+
+    tables = open_tables(spark, str(tmp_path))
+    assert tables["orders"] is tables["stores_orders"] and len(tables["shipments"].columns) == 3
+    for name in ("orders", "wide", "live_orders"):
+        assert rows_of(tables[name].select("order_status")) == [("SENT",)]

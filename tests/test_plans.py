@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from snapfold.plans import all_plans, ingest
 from snapfold.plans.definitions import defined_plans, sql_for
+from snapfold.sources.intake import file_bundles, whole_files
 from tests.comparison import ask, assert_matches_sql, rows_of
 from tests.odd_feeds import odd_feeds, write_feeds
 
@@ -36,15 +37,13 @@ def test_matches_its_definition_on_odd_feeds_treated_as_large(spark, odd_dir, na
 
 
 @pytest.mark.parametrize("name", ["order_stream_etl", "order_stream_restart"])
-def test_bundled_files_give_the_same_tables(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(ingest, "MAX_LOOSE_FILES", 0)
-    assert_matches_sql(PLANS[name](spark, odd_dir), odd_dir, sql_for(name))
+def test_bundled_files_give_the_same_tables(spark, odd_dir, name):
+    assert_matches_sql(PLANS[name](spark, odd_dir, intake=file_bundles), odd_dir, sql_for(name))
 
 
-@pytest.mark.parametrize("max_loose_files", [10_000, 0], ids=["loose", "bundled"])
-def test_the_monitor_accounts_for_all_files(spark, odd_dir, monkeypatch, max_loose_files):
-    monkeypatch.setattr(ingest, "MAX_LOOSE_FILES", max_loose_files)
-    log = ingest.stream_freshness_monitor(spark, odd_dir).orderBy("batch_id").toPandas()
+@pytest.mark.parametrize("intake", [whole_files, file_bundles])
+def test_the_monitor_accounts_for_all_files(spark, odd_dir, intake):
+    log = ingest.stream_freshness_monitor(spark, odd_dir, intake=intake).sort("batch_id").toPandas()
     assert log.files_taken.sum() == len(ask(odd_dir, sql_for("raw_archive_ingest")))
     assert log.documents_rejected.sum() == ingest.rejected_documents(spark, odd_dir).count()
     assert log.files_waiting.is_monotonic_decreasing and log.files_waiting.iloc[-1] == 0

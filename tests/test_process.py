@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from snapfold.models.base import Model, Publication, stamp_date
-from snapfold.process import Process, read_published, rebuild
+from snapfold.process import Process, read_published
+from snapfold.refresh import rebuild
 from snapfold.sinks.archive import compact_archive, read_quarantine
 from snapfold.sources.archive import read_archive
 from snapfold.sources.documents import DocumentSchema
@@ -90,7 +91,7 @@ def test_the_monitor_logs_one_file_per_batch_by_default(spark, undisturbed):
     log = FreshnessMonitor(spark, undisturbed).read().orderBy("batch_id").collect()
     assert [entry.files_taken for entry in log] == [1] * 6
     assert [entry.documents_rejected for entry in log] == [0, 0, 1, 1, 0, 1]
-    assert [entry.files_waiting for entry in log] == [4, 3, 3, 2, 1, 0]
+    assert [entry.files_waiting for entry in log] == [5, 4, 3, 2, 1, 0]
     assert all(entry.max_delay_seconds > 0 for entry in log)
 
 
