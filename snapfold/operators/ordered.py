@@ -19,6 +19,7 @@ from snapfold.functions.sums import total
 from snapfold.functions.times import JSON_TIME_OPTIONS
 from snapfold.operators.joins import join_on
 from snapfold.session import shuffle_partitions
+from snapfold.workspace import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.snapfold.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -125,6 +126,8 @@ class GroupOrder:
         if self._cuts:
             is_cut = self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
             rows, keys = self._with_slice(rows, is_cut), [*self.keys, _SLICE]
+            # The rows are needed twice, for the summaries too, so they are computed only once.
+            rows = materialize(rows, "slices") if self.keys else rows
         scanned = rows.withColumns(
             {name: each.over(each.value, keys, self.order) for name, each in measures.items()}
         )
