@@ -63,8 +63,7 @@ class IncrementalTable:
         self.bucket_by = list(bucket_by)
         self._schema: StructType | None = None
         self._sizes: dict[_Part, int] = {}
-        # The writer knows its own parts. Anyone else has to list them each time.
-        self._written: list[_Part] | None = None
+        self._known: list[_Part] = []
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no increment has been written, or none below the number ``before``."""
@@ -161,8 +160,9 @@ class IncrementalTable:
             bucketed = self._scan([part]).select("*", self._bucket(part)).hint("rebalance", _BUCKET)
             writer = bucketed.sortWithinPartitions(_BUCKET, *self.bucket_by).write.mode("overwrite")
             writer.partitionBy(_BUCKET).parquet(self._bucket_folder(part))
+        storage.write_marker(self.spark, self._tally(len(earlier) + 1))
         storage.write_marker(self.spark, self._path(part) + _MARKER)
-        self._written = [*earlier, part]
+        self._known = [*earlier, part]
 
     def _scan(self, parts: Sequence[_Part], wanted: DataFrame | None = None) -> DataFrame:
         if self._schema is None:
@@ -191,11 +191,16 @@ class IncrementalTable:
         return f"{self._path(part)}.{self._bucket_count(part)}-by-{'-'.join(self.bucket_by)}"
 
     def _marked(self) -> list[_Part]:
-        known = self._written
-        if known and storage.exists(self.spark, self._path(known[-1]) + _MARKER):
-            return known
-        markers = storage.list_names(self.spark, self.folder, f"*{_MARKER}")
-        return [_Part(*map(int, name.removesuffix(_MARKER).split("-"))) for name in markers]
+        """All complete parts. They are listed again only if the tally shows that one was added."""
+        is_there = self._known and storage.exists(self.spark, self._path(self._known[-1]) + _MARKER)
+        if not is_there or storage.exists(self.spark, self._tally(len(self._known) + 1)):
+            markers = storage.list_names(self.spark, self.folder, f"*{_MARKER}")
+            names = [marker.removesuffix(_MARKER) for marker in markers]
+            self._known = [_Part(*map(int, name.split("-"))) for name in names]
+        return self._known
+
+    def _tally(self, count: int) -> str:
+        return storage.child(self.folder, "_tally", str(count))
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest parts that together hold all increments below ``before``, oldest first."""
