@@ -125,7 +125,8 @@ def _count_value_kinds(shapes: DataFrame) -> DataFrame:
 
         def noting(kind: Column) -> Column:
             entry = F.struct(path.alias("path"), kind.alias("kind"))
-            return F.when(F.array_contains(seen, entry), seen).otherwise(F.array_append(seen, entry))
+            is_new = ~F.array_contains(seen, entry)
+            return F.when(is_new, F.array_append(seen, entry)).otherwise(seen)
 
         def state(*parts: Column) -> Column:
             return F.struct(*parts).cast(_WALK)

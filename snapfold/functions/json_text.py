@@ -56,7 +56,7 @@ def document_texts(body: Column | str) -> Column:
 
 
 def _element_texts(array: Column) -> Column:
-    """Cut the text after every brace, and join the pieces from one return to the top to the next."""
+    """Cut the text after every brace, and join the pieces until the braces balance."""
 
     def follow(so_far: Column, piece: Column) -> Column:
         depth = so_far["depth"] + F.when(piece.endswith("{"), 1).otherwise(-1)

@@ -54,7 +54,8 @@ class ErasableHistory:
         self._finish_erasure()
         history, due = _with_digest(self.snapshots()), customers.select("customer_id").dropna()
         orders = join_on(history, due, ["customer_id"], "semi").select("digest").dropna().distinct()
-        staying = join_on(join_on(history, due, ["customer_id"], "anti"), orders, ["digest"], "anti")
+        staying = join_on(history, due, ["customer_id"], "anti")
+        staying = join_on(staying, orders, ["digest"], "anti")
         replace_table(staying.drop("digest"), self._folder("staying"))
         self._erased.write((self._erased.last_increment() or 0) + 1, orders)
         self._finish_erasure()

@@ -193,7 +193,9 @@ class OrderState(ModelState):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.latest = IncrementalTable(spark, child(folder, "latest"), ORDER_KEY, bucket_by=ORDER_KEY)
+        self.latest = IncrementalTable(
+            spark, child(folder, "latest"), ORDER_KEY, bucket_by=ORDER_KEY
+        )
         self.products = IncrementalTable(spark, child(folder, "products"), bucket_by=ORDER_KEY)
         self.sellers = IncrementalTable(spark, child(folder, "sellers"), bucket_by=LISTING_FIELDS)
 
@@ -212,9 +214,10 @@ class OrderState(ModelState):
         )
 
     def publication(self, processing_date: date) -> Publication:
-        latest, growing = self.latest.read(), {"products": self.products, "sellers": self.sellers}
-        whole = order_publication(latest, self.products.read(), self.sellers.read(), processing_date)
+        latest, products, sellers = self.latest.read(), self.products.read(), self.sellers.read()
+        whole = order_publication(latest, products, sellers, processing_date)
         last = self.latest.last_increment()
+        growing = {"products": self.products, "sellers": self.sellers}
         additions = {name: table.written_by(last) for name, table in growing.items()}
         # With a single increment there is nothing to resolve, and a scan beats a cache.
         shared = [] if self.latest.is_empty(before=last) else [latest]

@@ -12,7 +12,7 @@ from snapfold.workspace import materialize
 def arrival_probabilities(moves: DataFrame, outcomes: Mapping[str, str], steps: int) -> DataFrame:
     """For each ``state``: its ``leaving_weight``, and the chance of each outcome after ``steps``.
 
-    The table of moves is squared again and again, so the joins grow with the logarithm of the steps.
+    The table of moves is squared again and again, so joins grow with the logarithm of the steps.
 
     Args:
         moves: ``source``, ``target`` and ``weight``, one row per pair. A null source only says

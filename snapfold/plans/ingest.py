@@ -139,8 +139,8 @@ def custom_model_events(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 def _archive_files(spark: SparkSession, data_dir: str, batches: int, intake: Intake) -> str:
     """Stream the recorded files into a new raw archive, and return its folder."""
-    feed = new_order_process(spark, intake=intake)
-    run_archiving(spark, feed, **in_batches(land(feeds.order_files(spark, data_dir), feed), batches))
+    files, feed = feeds.order_files(spark, data_dir), new_order_process(spark, intake=intake)
+    run_archiving(spark, feed, **in_batches(land(files, feed), batches))
     return feed.folder("raw")
 
 

@@ -94,7 +94,7 @@ def compact_archive(
 
     others = [file.path for file in files if batch_of(file) == INHERITED]
     sources = [path for path in others if not path.startswith(f"{COMPACTED}=")]
-    sources += [read_small_text(spark, earlier.source_list(archive)) for earlier in compactions[-1:]]
+    sources += [read_small_text(spark, last.source_list(archive)) for last in compactions[-1:]]
     write_small_text(spark, compaction.source_list(archive), "\0".join(sources))
     write_marker(spark, compaction.marker(archive))
     return compacted

@@ -32,7 +32,9 @@ def replace_tables(
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def extend_table(rows: DataFrame, added: DataFrame, folder: str, earlier: str, version: str) -> None:
+def extend_table(
+    rows: DataFrame, added: DataFrame, folder: str, earlier: str, version: str
+) -> None:
     """Make the table in ``folder`` hold ``rows``, which are version ``earlier`` plus ``added``.
 
     A hidden marker names the version and the files that hold it. Only if it shows the folder to be
@@ -42,7 +44,8 @@ def extend_table(rows: DataFrame, added: DataFrame, folder: str, earlier: str, v
     spark = rows.sparkSession
 
     def marker(name: str) -> str:
-        return child(folder, f"_holds-{name}-{storage.digest_of(storage.list_files(spark, folder))}")
+        files = storage.list_files(spark, folder)
+        return child(folder, f"_holds-{name}-{storage.digest_of(files)}")
 
     appends = len(storage.list_names(spark, folder, "_holds-*")) - 1
     if appends < _MAX_APPENDS and storage.exists(spark, marker(earlier)):

@@ -184,7 +184,7 @@ def replay_archive(spark: SparkSession, folder: str, schema: DocumentSchema) ->
 
 
 def archive_inventory(records: DataFrame, schema: DocumentSchema) -> DataFrame:
-    """Each landed file with the SHA-256 of its unpacked bytes, its text and its accepted documents."""
+    """Each landed file with the SHA-256 of its unpacked bytes, its text and accepted documents."""
     accepted = F.filter("documents", lambda document: document["reason"].isNull())
     return parse_bodies(records.where(F.col("file_path").isNotNull()), schema).select(
         "file_id",

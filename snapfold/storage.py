@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The URI schemes of Hadoop that Arrow knows under another name, and that name.
+ARROW_SCHEME = ("^s3[an]:", "s3:")
+
 _SEPARATOR = "\0"
 
 
@@ -47,7 +50,7 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The URI under which tasks reach ``path`` through Arrow's file systems."""
-    return re.sub("^s3[an]:", "s3:", full_uri(spark, path))
+    return re.sub(*ARROW_SCHEME, full_uri(spark, path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
