@@ -44,7 +44,7 @@ class _Index(NamedTuple):
 
 
 def anchor_hits(texts: DataFrame, block: int) -> DataFrame:
-    """Where a run of ``block`` words may equal an anchor: one of the blocks that a text is cut into.
+    """Where a run of ``block`` words may equal an anchor, which is a fixed block of a text.
 
     A hit has ``doc_id`` and ``position``. If all anchors with these words also have the same blocks
     on either side, only the earliest matters, and ``source_id`` and ``source_position`` name it to
@@ -79,7 +79,7 @@ def _deal(batches: Iterator[pa.RecordBatch], block: int, parts: int) -> Iterator
 
 
 def _pack(kind: int, parts: int, hashes: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
-    """One row for each part. The high half of a hash picks the part, and the low half is the key."""
+    """One row for each part. The high half of a hash picks the part; the low half is the key."""
     entries = np.sort((hashes >> 32) * parts >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64))
     order, targets = entries.astype(np.uint32).astype(np.intp), (entries >> 32).astype(np.int32)
     bounds = run_bounds(targets)
@@ -120,7 +120,8 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, positions, _ = _unpack(batch, _PROBES)
         places = pc.index_in(keys, pa.array(index.key)).fill_null(-1).to_numpy()
         found = np.flatnonzero(places >= 0)
-        found = found[index.is_contested[places[found]] | (index.doc_id[places[found]] < ids[found])]
+        is_later = index.doc_id[places[found]] < ids[found]
+        found = found[is_later | index.is_contested[places[found]]]
         _, *source = (column[places[found]] for column in index)
         yield _hits(ids[found], positions[found], *source)
 

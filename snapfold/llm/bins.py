@@ -87,7 +87,7 @@ def assign_bins(
     placed = stored(dealt.groupBy("partition").applyInPandas(pack, _PLACED), "bins")
     bins_before = math.inf
     for turn in range(max_exchanges):
-        certificates = stored(placed.select("partition", "bins", "bound").distinct(), "certificates")
+        certificates = stored(placed.select("partition", "bins", "bound").distinct(), "bounds")
         bins, pairs = certificates.agg(F.sum("bins")).first()[0], _partners(certificates, turn)
         if bins == bins_before or pairs.isEmpty():
             break
@@ -112,8 +112,10 @@ def _partners(certificates: DataFrame, turn: int) -> DataFrame:
     ring, has_gap = F.floor(F.col("partition") / _RING_PARTITIONS), F.col("bins") > F.col("bound")
     order = Window.partitionBy(ring).orderBy(~has_gap, F.xxhash64("partition", F.lit(turn)))
     pair = ring * _RING_PARTITIONS + F.ceil(F.row_number().over(order) / 2)
-    pairs = certificates.withColumn("pair", pair).groupBy("pair")
-    pairs = pairs.agg(F.collect_list("partition").alias("both"), F.bool_or(has_gap).alias("has_gap"))
+    pairs = certificates.withColumn("pair", pair)
+    pairs = pairs.groupBy("pair").agg(
+        F.collect_list("partition").alias("both"), F.bool_or(has_gap).alias("has_gap")
+    )
     pairs = pairs.where(F.col("has_gap") & (F.size("both") == 2))
     return pairs.select(F.explode("both").alias("partition"), "pair")
 

@@ -37,8 +37,8 @@ def embedding_groups(
     ``component_id`` is the least id that links lead to, and that vector is the one kept.
 
     Equal vectors are compared once. Each label is cut into tiles, which meet as int8 codes. Only
-    vectors with a possible link are then fetched in full, and only those pairs recomputed. A meeting
-    returns a count and a label for each vector, never pairs.
+    vectors with a possible link are then fetched in full, and only those pairs recomputed. A
+    meeting returns a count and a label for each vector, never pairs.
 
     Rows with a null id or label, and vectors that are null, zero or hold a null or non-finite
     value, link with nothing. Ids should be unique; a repeated row counts as a copy of itself.
@@ -109,8 +109,9 @@ def quantise(vectors: pa.Array) -> pa.Array:
     bounds = bounds_of(lengths)
     units = values / np.repeat(np.sqrt(np.add.reduceat(values**2, bounds[:-1])), lengths)
     scales = np.maximum.reduceat(np.abs(units), bounds[:-1]) / _LARGEST_CODE
-    codes = np.rint(units / np.repeat(scales, lengths))
-    errors = np.sqrt(np.add.reduceat((units - codes * np.repeat(scales, lengths)) ** 2, bounds[:-1]))
+    steps = np.repeat(scales, lengths)
+    codes = np.rint(units / steps)
+    errors = np.sqrt(np.add.reduceat((units - codes * steps) ** 2, bounds[:-1]))
     packed = binary_array(codes.astype(np.int8), bounds).cast(pa.binary())
     return pa.StructArray.from_arrays([packed, scales, errors], ["codes", "scale", "error"])
 
@@ -133,7 +134,9 @@ def _possible_pairs(
     highest = np.outer(scales[low], scales[high]) * (codes[low] @ codes[high].T)
     highest += np.outer(1 + errors[low], 1 + errors[high]) - 1
     is_possible = highest >= threshold - _ROUNDING
-    left, right = np.nonzero(np.triu(is_possible, 1) if pair["low"] == pair["high"] else is_possible)
+    if pair["low"] == pair["high"]:
+        is_possible = np.triu(is_possible, 1)
+    left, right = np.nonzero(is_possible)
     return low[left], high[right]
 
 

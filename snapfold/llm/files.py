@@ -3,7 +3,6 @@
 Tasks reach the store through Arrow's file systems: mounted folders, HDFS, S3, GCS or Azure.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,23 +16,19 @@ from pyspark.sql import functions as F
 from snapfold import storage
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``file`` (the name), ``uri`` and ``size`` of the non-empty files that match a glob."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file"),
-        F.col("_metadata.file_path").alias("uri"),
+        F.regexp_replace("_metadata.file_path", *storage.ARROW_SCHEME).alias("uri"),
         F.col("length").alias("size"),
     )
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """The file at ``uri``, for reading at any offset."""
-    file_system, path = _locate(uri)
+    file_system, path = FileSystem.from_uri(uri)
     return file_system.open_input_file(path)
 
 
@@ -42,7 +37,7 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
     if storage.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     storage.make_folder(spark, folder)
-    return storage.full_uri(spark, folder)
+    return storage.arrow_uri(spark, folder)
 
 
 @contextmanager
@@ -52,7 +47,7 @@ def task_file(folder_uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile
     The file is hidden until it is whole. Every attempt at a task gives it the same name, so a
     retry neither leaves half a file nor adds a second one.
     """
-    file_system, folder = _locate(folder_uri)
+    file_system, folder = FileSystem.from_uri(folder_uri)
     name = f"part-{TaskContext.get().partitionId():06d}{suffix}"
     hidden = f"{folder}/_{uuid.uuid4().hex}"
     with file_system.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as stream:

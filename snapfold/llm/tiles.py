@@ -20,10 +20,11 @@ _ENVOY_PARTS = 16
 
 
 def tile_pair(partners: Column) -> Column:
-    """Rows of ``low`` and ``high``: the ``tile`` column with each of the first ``partners`` tiles."""
+    """Rows of ``low`` and ``high``: ``tile`` with each of the first ``partners`` tiles."""
 
     def pair(other: Column) -> Column:
-        return F.struct(F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high"))
+        low, high = F.least("tile", other), F.greatest("tile", other)
+        return F.struct(low.alias("low"), high.alias("high"))
 
     return F.inline(F.transform(F.sequence(F.lit(0), partners - 1), pair))
 

@@ -117,4 +117,6 @@ def write_token_files(
                 written += count
 
     texts = docs.select(F.col("doc_id").cast("long"), encodable("text").alias("text"))
+    # In a fixed order, every attempt at a task writes the same file and reports the same places.
+    texts = texts.sortWithinPartitions("doc_id", "text")
     return stored(texts.mapInArrow(write, "doc_id long, file string, document long"), "token-files")

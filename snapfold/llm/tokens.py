@@ -78,7 +78,8 @@ class Encoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
@@ -121,7 +122,7 @@ def _takes_words(tokenizer: Tokenizer) -> bool:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut where white space, a comma or a stop ends a word, and each one's first piece."""
+    """The texts, cut where a space, comma or stop ends a word, and each one's first piece."""
     data, bounds = text_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     before, after = kinds[:-1], kinds[1:]

@@ -1,4 +1,4 @@
-"""Reading WARC archives (ISO 28500) as a table of chunks, so that no record has to fit in memory."""
+"""Reading WARC archives (ISO 28500) as a table of chunks, so no record has to fit in memory."""
 
 import gzip
 import hashlib

@@ -53,7 +53,7 @@ def write_archives(
 
 
 def _identified(pages: DataFrame) -> DataFrame:
-    """The pages with the ``size`` and ``digest`` of their payload, and an id that retries repeat."""
+    """The pages with the ``size`` and ``digest`` of their payload, and a repeatable id."""
     url = F.coalesce("url", F.lit("about:blank"))
     for character in _ESCAPED_IN_URLS:
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))

@@ -63,7 +63,7 @@ class Words:
         return mix((sums[last] - sums[first]) * inverse_powers[first])
 
     def hashes(self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of the words of each span, given by positions in a text and cut off at its ends."""
+        """A hash of the words of each span, given by positions in a text and clipped to it."""
         return self._hash_between(self._clip(texts, starts), self._clip(texts, ends))
 
     def lists(self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

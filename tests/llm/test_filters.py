@@ -144,7 +144,8 @@ def test_a_classifier_generalizes_over_spellings_and_reads_whole_texts(spark):
     model = train_toxicity(docs, labels_table(spark, labels + odd_labels))
 
     long = " ".join(prose(1, 100_000))
-    texts = [None, "", " ".join(prose(777, 30)), f"you {insult.upper()}ES!", long, f"{long} {insult}"]
+    texts = [None, "", " ".join(prose(777, 30)), f"you {insult.upper()}ES!"]
+    texts += [long, f"{long} {insult}"]
     null, empty, clean, toxic, without_end, with_end = scores(spark, model, texts)
     assert 0 < null == empty < 0.5 and clean < 0.5 < toxic <= 1
     assert without_end < with_end

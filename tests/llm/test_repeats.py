@@ -93,7 +93,8 @@ def line_rows() -> list[tuple]:
 
     def text(number: int) -> str:
         lines = [chance.choice(styles)(chance.choice(pool)) for _ in range(number % 9)]
-        return "\n".join([*lines, *lines[:1], *["a footer on every third page"] * (number % 3 == 0)])
+        footer = ["a footer on every third page"] * (number % 3 == 0)
+        return "\n".join(lines + lines[:1] + footer)
 
     rows = [(number * 37 % 101 - 20, text(number)) for number in range(90)]
     return [*rows, rows[5], rows[5], (None, rows[6][1]), (200, None), (201, "x" * 30 + "\n" * 9999)]
