@@ -124,15 +124,17 @@ class IncrementalTable:
     def _resolve(
         self, parts: Sequence[_Part], scan: Callable[[Sequence[_Part]], DataFrame]
     ) -> DataFrame:
-        """Let newer rows replace older ones. The oldest and largest part needs no ranking."""
+        """Let newer rows replace older ones. Unless tiny, the oldest part is not ranked."""
         if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self.folder} yet.")
-        if self.key and len(parts) > 1:
+        if not self.key or len(parts) == 1:
+            rows = scan(parts)
+        elif self._are_tiny(parts[:1]):
+            rows = latest_by_key(scan(parts), self.key, [_INCREMENT])
+        else:
             changes = scan(parts[1:])
             unchanged = join_on(scan(parts[:1]), changes, self.key, "anti")
             rows = unchanged.unionByName(latest_by_key(changes, self.key, [_INCREMENT]))
-        else:
-            rows = scan(parts)
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _INCREMENT)
 
     def _fold(self, parts: Sequence[_Part]) -> None:
@@ -168,7 +170,12 @@ class IncrementalTable:
         if self._schema is None:
             self._schema = self.spark.read.parquet(self._path(parts[-1])).schema
         paths = [path for part in parts for path in self._paths_for(part, wanted)]
-        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        # Tiny files would get a task each. In one partition they are also ranked without a shuffle.
+        return rows.coalesce(1) if self._are_tiny(parts) else rows
+
+    def _are_tiny(self, parts: Sequence[_Part]) -> bool:
+        return sum(map(self._size, parts)) <= SHUFFLE_FREELY_BYTES // 128
 
     def _paths_for(self, part: _Part, wanted: DataFrame | None) -> list[str]:
         """The buckets of a part that can hold the wanted rows, or else the whole part."""

@@ -72,13 +72,15 @@ def batch_folder(folder: str, batch_id: int) -> str:
 
 def no_records(spark: SparkSession) -> DataFrame:
     """An empty archive."""
-    return spark.createDataFrame([], RECORD_SCHEMA).limit(0)
+    return as_records(spark.range(0)).limit(0)
 
 
 def as_records(rows: DataFrame) -> DataFrame:
     """``rows`` with the columns of a record, those they lack being null."""
-    empty = no_records(rows.sparkSession)
-    return empty.unionByName(rows, allowMissingColumns=True).select(empty.columns)
+    fields = [field.split() for field in RECORD_SCHEMA.split(", ")]
+    given = {name: name for name in rows.columns}
+    columns = [f"{given.get(name, 'NULL')}::{kind} AS {name}" for name, kind in fields]
+    return rows.selectExpr(*columns)
 
 
 def archived_batches(spark: SparkSession, archive: str) -> list[int]:

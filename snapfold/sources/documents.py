@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,13 @@ def parse_bodies(records: DataFrame, schema: DocumentSchema, keep_text: bool = F
     objects; anything else gives a single element with the reason 'malformed'. Absent fields are
     null and undeclared ones are ignored, at every depth.
     """
+    # Filters are not pushed through a generator, so they cannot make Spark parse a body twice.
+    return records.select("*", F.explode(F.array(_documents(schema, keep_text))).alias("documents"))
+
+
+@lru_cache(maxsize=32)
+def _documents(schema: DocumentSchema, keep_text: bool) -> Column:
+    """Building this expression takes longer than a small batch takes to parse, so it is kept."""
     options = {
         **STRICT_JSON,
         "allowNonNumericNumbers": str(schema.non_finite_numbers),
@@ -129,9 +137,7 @@ def parse_bodies(records: DataFrame, schema: DocumentSchema, keep_text: bool = F
         )
 
     texts = F.coalesce(document_texts("body"), F.array(F.lit(None).cast("string")))
-    documents = F.transform(F.transform(texts, read), classify)
-    # Filters are not pushed through a generator, so they cannot make Spark parse a body twice.
-    return records.select("*", F.explode(F.array(documents)).alias("documents"))
+    return F.transform(F.transform(texts, read), classify)
 
 
 def each_document(parsed: DataFrame) -> DataFrame:

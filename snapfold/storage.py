@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable
 from contextlib import closing
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 ARROW_SCHEME = ("^s3[an]:", "s3:")
 
 _SEPARATOR = "\0"
+_STORE = re.compile(r"([^:/]+:(//[^/]*)?)?")
 
 
 class FileInfo(NamedTuple):
@@ -37,9 +38,16 @@ def require_plain_name(name: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path as an object that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system, path_class = _store(spark, _STORE.match(str(path))[0])
+    return file_system, path_class(str(path))
+
+
+@lru_cache(maxsize=16)
+def _store(spark: SparkSession, prefix: str):
+    """Finding a file system copies all of the session's settings, so it is done once for each."""
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
     hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(hadoop_settings), location
+    return path_class(f"{prefix}/").getFileSystem(hadoop_settings), path_class
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
