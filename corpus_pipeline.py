@@ -29,8 +29,8 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     ``n_chars`` follows a text that has changed.
     """
-    left = remove_common_lines(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"])))
-    left = left.toDF("doc_id", "text", "others", "n_lines", "n_dropped")
+    others = F.struct(docs.drop("text")["*"]).alias("others")
+    left = remove_common_lines(docs.select("doc_id", "text", others))
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         is_changed = F.col("n_dropped") > 0

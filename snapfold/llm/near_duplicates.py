@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from snapfold.llm.arrays import binary_array, list_array, run_bounds, slices, spread, text_bytes
 from snapfold.llm.darts import dart_signatures
 from snapfold.llm.hashing import mix
+from snapfold.llm.links import linked_groups
 from snapfold.llm.steps import stored, unbounded
 from snapfold.llm.tiles import link_within
 from snapfold.llm.words import Words
-from snapfold.operators.components import connected_components
 from snapfold.operators.joins import join_on
 
 _SIGNED = "id long, digest binary, shingles long, sketch binary, bands array<long>"
@@ -57,7 +57,7 @@ def near_duplicate_groups(
     firsts = signed.groupBy("digest").agg(F.min("id").alias("node"))
     copies = join_on(signed.select("id", "digest"), firsts, ["digest"]).drop("digest")
     copies = stored(copies, "copies")
-    originals = signed.join(copies.select(F.col("node").alias("id")).distinct(), "id", "semi")
+    originals = signed.join(copies.where(F.col("id") == F.col("node")), "id", "semi")
 
     size = bands * band_rows
     needed = size * threshold - _DEVIATIONS * math.sqrt(size * threshold * (1 - threshold))
@@ -68,7 +68,7 @@ def near_duplicate_groups(
         partial(_agreeing, needed=needed),
     )
 
-    neighbours = connected_components(plausible).toDF("id", "group")
+    neighbours = linked_groups(plausible).toDF("id", "group")
     load = F.least(F.greatest(seat, seat * F.col("shingles") / _SHINGLES_PER_SEAT), F.lit(1.0))
     neighbours = neighbours.join(signed.groupBy("id").agg(F.max(load).alias("load")), "id")
     neighbours = stored(texts.join(unbounded(neighbours), "id").distinct(), "neighbours")
@@ -78,7 +78,7 @@ def near_duplicate_groups(
         partial(_similar, shingle_words=shingle_words, threshold=threshold),
     )
 
-    grouped = join_on(copies, connected_components(links), ["node"], "left")
+    grouped = join_on(copies, linked_groups(links), ["node"], "left")
     groups = grouped.groupBy(F.col("id").alias("doc_id")).agg(
         F.max(F.coalesce("component", "node")).alias("group_id")
     )

@@ -99,7 +99,7 @@ def train_toxicity(
 
     Spark counts the toxic and the clean examples that hold each n-gram. The ``max_features`` that
     tell them apart best are scaled by their log-count ratios and fitted with an L2 ``penalty``.
-    Only these features reach the driver.
+    Only these features are collected.
 
     Other labels and null ids are ignored, and a document with both labels counts as toxic. Without
     a telling feature, as with one class or none, all texts get one score from the share of toxic

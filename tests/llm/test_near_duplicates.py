@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from snapfold.llm import links as link_groups
 from snapfold.llm.embeddings import embedding_groups
 from snapfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import rows_of
@@ -59,6 +60,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == rows_of(documents(spark, [(1, near), (3, None), (None, text)]))
 
 
+def test_a_chain_is_one_group_however_its_links_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(link_groups, "LINKS_AT_ONCE", 20)
+    chain = spark.range(100, numPartitions=5).selectExpr("id * 37 % 100", "id * 37 % 100 + 1")
+    assert dict(rows_of(link_groups.linked_groups(chain))) == dict.fromkeys(range(101), 0)
+
+
 def vectors_table(spark, rows):
     types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.string()}
     return with_clashing_columns(table(spark, rows, **types))
