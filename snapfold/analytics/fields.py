@@ -11,8 +11,8 @@ from snapfold.workspace import materialize
 
 # The kinds of JSON value, as bits, so that all kinds seen at a path fit one number.
 _INTEGER, _FRACTION, _BOOLEAN, _STRING, _OBJECT = 1, 2, 4, 8, 16
-# A name with its colon, a plain value or a brace. Arrays add nothing to a path, and are skipped.
-_TOKEN = rf"{JSON_STRING}(?:\s*+:)?|[{{}}]|[-+.\w]++"
+# A name with its colon, a plain value, a brace or a bracket.
+_TOKEN = rf"{JSON_STRING}(?:\s*+:)?|[{{}}\[\]]|[-+.\w]++"
 _WALK = "struct<open: array<string>, path: string, seen: array<struct<path: string, kind: int>>>"
 
 
@@ -58,16 +58,16 @@ def _undeclared_paths(text: Column, declared: StructType, prefix: str) -> Column
     return F.flatten(F.array_compact(F.transform(objects, within)))
 
 
-def infer_field_types(lines: DataFrame) -> DataFrame:
-    """Every path at which some ``body`` has a plain value: its type, and in how many lines.
+def infer_field_types(shapes: DataFrame) -> DataFrame:
+    """Every path at which the ``line_shapes`` have a plain value: its type, and in how many lines.
 
-    Only bodies that are one JSON object count, and arrays add nothing to a path. The type is the
-    narrowest of bigint, double, boolean and string that holds all values. A path that holds both
-    plain values and objects is a string, and hides the paths below it.
+    Arrays add nothing to a path. The type is the narrowest of bigint, double, boolean and string
+    that holds all values. A path that holds both plain values and objects is a string, and hides
+    the paths below it.
     """
     kinds = F.col("kinds")
     paths = (
-        _count_value_kinds(_shapes(lines))
+        _count_value_kinds(shapes)
         .groupBy("field_path")
         .agg(
             F.bit_or(kinds).alias("kinds"),
@@ -90,25 +90,27 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     return visible.select("field_path", value_type.alias("value_type"), "line_count")
 
 
-def _shapes(lines: DataFrame) -> DataFrame:
-    """The tokens of each object with a kind in place of every value, and how many lines have them.
+def line_shapes(lines: DataFrame) -> DataFrame:
+    """Each ``shape`` of the bodies that are one JSON object, its ``lines`` and one ``body``.
 
-    Most lines share their shape with many others, so only a few have to be walked.
+    A shape is a body's tokens with a kind in place of every value, but for integers beyond 64 bits.
+    Most lines share theirs with many others, so these few rows tell all about their fields.
     """
 
     def generalize(token: Column) -> Column:
         kind = (
-            F.when(token.startswith('"'), _STRING)
+            F.when(token.endswith(":") | token.isin(*"{}[]", "null"), None)
+            .when(token.startswith('"'), _STRING)
             .when(token.isin("true", "false"), _BOOLEAN)
-            .when(token.rlike(r"\A-?\d+\z") & token.try_cast("bigint").isNotNull(), _INTEGER)
-            .otherwise(_FRACTION)
+            .when(token.rlike("[.eE]"), _FRACTION)
+            .when(token.try_cast("bigint").isNotNull(), _INTEGER)
         )
-        is_value = ~token.endswith(":") & ~token.isin("{", "}", "null")
-        return F.when(is_value, kind.cast("string")).otherwise(token)
+        return F.coalesce(kind.cast("string"), token)
 
     objects = lines.where(~opens_array("body") & is_well_formed("body"))
-    shape = F.transform(F.regexp_extract_all("body", F.lit(_TOKEN), 0), generalize)
-    return objects.select(shape.alias("shape")).groupBy("shape").agg(F.count("*").alias("lines"))
+    shape = F.transform(F.regexp_extract_all("body", F.lit(_TOKEN), 0), generalize).alias("shape")
+    shapes = objects.groupBy(shape).agg(F.count("*").alias("lines"), F.first("body").alias("body"))
+    return materialize(shapes, "shapes")
 
 
 def _count_value_kinds(shapes: DataFrame) -> DataFrame:
@@ -122,9 +124,10 @@ def _count_value_kinds(shapes: DataFrame) -> DataFrame:
         inner = F.try_element_at(stack, F.lit(-1))
         quoted = F.concat(F.lit("["), F.rtrim(token, F.lit(":")), F.lit("]"))
         name = F.get(F.from_json(quoted, "array<string>", STRICT_JSON), 0)
+        kind = F.coalesce(token.try_cast("int"), F.lit(_FRACTION))
 
-        def noting(kind: Column) -> Column:
-            entry = F.struct(path.alias("path"), kind.alias("kind"))
+        def noting(found: Column) -> Column:
+            entry = F.struct(path.alias("path"), found.alias("kind"))
             is_new = ~F.array_contains(seen, entry)
             return F.when(is_new, F.array_append(seen, entry)).otherwise(seen)
 
@@ -135,8 +138,8 @@ def _count_value_kinds(shapes: DataFrame) -> DataFrame:
             F.when(token.endswith(":"), state(stack, F.concat(inner, F.lit("."), name), seen))
             .when(token == "{", state(F.array_append(stack, path), path, noting(F.lit(_OBJECT))))
             .when(token == "}", state(F.slice(stack, 1, F.size(stack) - 1), inner, seen))
-            .when(token == "null", walk)
-            .otherwise(state(stack, path, noting(token.cast("int"))))
+            .when(token.isin("null", "[", "]"), walk)
+            .otherwise(state(stack, path, noting(kind)))
         )
 
     outset = F.struct(F.array(), F.lit(""), F.array()).cast(_WALK)

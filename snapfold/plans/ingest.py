@@ -232,12 +232,12 @@ def _restored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_inferred_schema(spark: SparkSession, data_dir: str, view: str = "archive") -> DataFrame:
     """Report the fields and types that the archive really holds, and open it as a view for SQL.
 
-    The view has the schema that Spark infers from all lines. The report is counted from the lines
-    themselves, since that schema cannot tell in how many of them a field has a value.
+    One scan finds the distinct shapes of all lines. Both the report and the schema come from those.
     """
     lines = _restored_archive(spark, data_dir)
-    read_inferred(lines).createOrReplaceTempView(view)
-    return fields.infer_field_types(lines)
+    shapes = fields.line_shapes(lines)
+    read_inferred(lines, examples=shapes).createOrReplaceTempView(view)
+    return fields.infer_field_types(shapes)
 
 
 def archive_inferred_headers(spark: SparkSession, data_dir: str) -> DataFrame:

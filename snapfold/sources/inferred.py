@@ -13,17 +13,19 @@ from snapfold.sources.documents import DocumentSchema, json_names
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
 
-def read_inferred(records: DataFrame) -> DataFrame:
+def read_inferred(records: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """The documents of all well-formed bodies, under a schema that Spark infers from all of them.
 
-    Inference is a pass of its own, and a field with values of several types becomes a string.
+    Inference is a pass of its own, and a field with values of several types becomes a string. If
+    ``examples`` has a body of every shape, only those are read for it.
     """
     spark = records.sparkSession
+    reader = spark.read if examples is None else spark.read.schema(read_inferred(examples).schema)
     texts = records.select(F.explode(document_texts("body")))
     # Only the JVM's reader takes a column of text; Python's would copy it through Python workers.
     strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     with settings(spark, _CASE_SENSITIVE):
-        return DataFrame(spark.read.options(**STRICT_JSON)._jreader.json(strings), spark)
+        return DataFrame(reader.options(**STRICT_JSON)._jreader.json(strings), spark)
 
 
 def declared_text_fields(

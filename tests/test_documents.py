@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from snapfold.analytics.fields import infer_field_types, undeclared_fields
+from snapfold.analytics.fields import infer_field_types, line_shapes, undeclared_fields
 from snapfold.schemas import DISPATCH_SCHEMA, ORDER_SCHEMA
 from snapfold.sources.documents import (
     accepted_documents,
@@ -177,7 +177,7 @@ def test_field_types_are_the_narrowest_that_hold_all_values(spark):
     ]
     # The last three lines are not single objects, and are made up to be ignored.
     texts = [*map(json.dumps, lines + lines[-1:]), '[{"x": 1}]', '{"x": 1} {', '{"x": NaN}']
-    assert rows_of(infer_field_types(bodies(spark, *texts))) == [
+    assert rows_of(infer_field_types(line_shapes(bodies(spark, *texts)))) == [
         ("Int", "string", 1),
         ("a.b.c", "bigint", 2),
         ("both", "string", 1),
@@ -190,8 +190,8 @@ def test_field_types_are_the_narrowest_that_hold_all_values(spark):
 
 
 def test_a_name_with_a_dot_shares_its_path_and_an_empty_name_has_one(spark):
-    lines = bodies(spark, json.dumps({"a.b": 1, "a": {"b": 1.5}, "": True}))
-    assert rows_of(infer_field_types(lines)) == [("", "boolean", 1), ("a.b", "double", 1)]
+    shapes = line_shapes(bodies(spark, json.dumps({"a.b": 1, "a": {"b": 1.5}, "": True})))
+    assert rows_of(infer_field_types(shapes)) == [("", "boolean", 1), ("a.b", "double", 1)]
 
 
 def test_an_inferred_schema_covers_all_documents(spark):
@@ -218,7 +218,7 @@ def test_no_depth_and_no_number_is_too_great(spark):
     texts = [body({"order_id": "A", name: "#"}).replace('"#"', own) for name, own in extras.items()]
     lines = bodies(spark, *texts, f"[{','.join(texts)}]")
     assert accepted_documents(parse_bodies(lines, ORDER_SCHEMA)).count() == 6
-    assert rows_of(infer_field_types(lines)) == [
+    assert rows_of(infer_field_types(line_shapes(lines))) == [
         ("deep" + ".a" * 1_100, "bigint", 1),
         ("huge", "double", 1),
         ("small", "bigint", 1),
