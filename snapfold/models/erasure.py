@@ -32,12 +32,15 @@ class ErasableHistory:
 
     def snapshots(self) -> DataFrame:
         """The stored history."""
-        return self._read("snapshots")
+        return self._read("snapshots").drop("delivery")
 
     def take_in(self, snapshots: DataFrame) -> None:
         """Add the snapshots that are not of erased orders, and publish all tables."""
         self._finish_erasure()
-        rows = _with_digest(snapshots.select(SNAPSHOT_SCHEMA.names))
+        storage.make_folder(self._spark, self._folder("snapshots"))
+        delivery = (self._read("snapshots").agg(F.max("delivery")).first()[0] or 0) + 1
+        rows = snapshots.select(SNAPSHOT_SCHEMA.names).withColumn("delivery", F.lit(delivery))
+        rows = _with_digest(rows)
         if not self._erased.is_empty():
             rows = join_on(rows, self._erased.read_near(rows.select("digest")), ["digest"], "anti")
         rows.drop("digest").write.mode("append").parquet(self._folder("snapshots"))
@@ -52,7 +55,8 @@ class ErasableHistory:
     def erase(self, customers: DataFrame) -> None:
         """Erase all rows that name one of these customers, and all other rows of their orders."""
         self._finish_erasure()
-        history, due = _with_digest(self.snapshots()), customers.select("customer_id").dropna()
+        history = _with_digest(self._read("snapshots"))
+        due = customers.select("customer_id").dropna()
         orders = join_on(history, due, ["customer_id"], "semi").select("digest").dropna().distinct()
         staying = join_on(history, due, ["customer_id"], "anti")
         staying = join_on(staying, orders, ["digest"], "anti")
@@ -69,13 +73,17 @@ class ErasableHistory:
             storage.write_marker(self._spark, marker)
 
     def _publish(self) -> None:
-        publication = publication_of(self.snapshots(), self._date)
+        # Of two snapshots that tie even in their ids, the one that was stored first wins.
+        rank = F.struct("snapshot_id", -F.col("delivery"))
+        snapshots = self._read("snapshots").withColumn("snapshot_id", rank)
+        publication = publication_of(snapshots, self._date)
         output_folder = storage.child(self._root, DEFAULT_OUTPUT_FOLDER)
         replace_tables(self._spark, publication.tables, output_folder)
         publish_by_date(publication.trusted, storage.child(self._root, TRUSTED_FOLDER, "orders"))
 
     def _read(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SNAPSHOT_SCHEMA).parquet(self._folder(name))
+        schema = f"{SNAPSHOT_SCHEMA.toDDL()}, delivery int"
+        return self._spark.read.schema(schema).parquet(self._folder(name))
 
     def _folder(self, *names: str) -> str:
         return storage.child(self._root, "history", *names)

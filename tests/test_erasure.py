@@ -26,10 +26,13 @@ def test_an_erasure_that_dies_is_finished_and_leaves_no_trace(spark, tmp_path, m
         patch.setattr(erasure, "replace_table", die_while_replacing)
         history.erase(spark.sql("SELECT explode(array('secret', NULL)) AS customer_id"))
     history = ErasableHistory(spark, str(tmp_path), DAY)
-    history.take_in(snapshots(spark, theirs[-1], order("B"), first_id=10))
+    tied = order("A", order_status="SENT", snapshot_id=4)
+    history.take_in(snapshots(spark, theirs[-1], order("B"), tied, first_id=10))
 
-    assert rows_of(history.snapshots().select("order_id")) == [("A",), ("B",), (None,)]
-    sizes = {name: table.count() for name, table in open_tables(spark, str(tmp_path)).items()}
+    assert rows_of(history.snapshots().select("order_id")) == [("A",), ("A",), ("B",), (None,)]
+    tables = open_tables(spark, str(tmp_path))
+    assert rows_of(tables["orders"].select("order_status")) == [("PAID",)] * 2
+    sizes = {name: table.count() for name, table in tables.items()}
     assert sizes == {"orders": 2, "products": 2, "sellers": 1, "shipments": 2, "trusted_orders": 2}
     stored = [pq.ParquetFile(file).read().to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert "secret" not in str(stored)
