@@ -1,5 +1,6 @@
 """Plain Parquet tables that any reader can open."""
 
+import zlib
 from collections.abc import Mapping
 from functools import partial
 
@@ -37,15 +38,15 @@ def extend_table(
 ) -> None:
     """Make the table in ``folder`` hold ``rows``, which are version ``earlier`` plus ``added``.
 
-    A hidden marker names the version and the files that hold it. Only if it shows the folder to be
+    A hidden marker names the version, its columns and its files. Only if it shows the folder to be
     exactly the earlier version is ``added`` appended. After a crash or a change by anyone else, the
     table is replaced.
     """
-    spark = rows.sparkSession
+    spark, columns = rows.sparkSession, zlib.crc32(rows.schema.simpleString().encode())
 
     def marker(name: str) -> str:
         files = storage.list_files(spark, folder)
-        return child(folder, f"_holds-{name}-{storage.digest_of(files)}")
+        return child(folder, f"_holds-{name}-{columns}-{storage.digest_of(files)}")
 
     appends = len(storage.list_names(spark, folder, "_holds-*")) - 1
     if appends < _MAX_APPENDS and storage.exists(spark, marker(earlier)):
