@@ -82,10 +82,12 @@ def _element_texts(array: Column) -> Column:
 
 
 def quote_numbers(text: Column, names: Iterable[str]) -> Column:
-    """Well-formed JSON with the numbers in the named fields turned into strings.
+    """JSON with the numbers in the named fields turned into strings. Malformed text stays so.
 
     Read as a string, such a number keeps its own digits. Spark would print 1.10 anew as 1.1.
     """
     choices = "|".join(map(re.escape, sorted(names))) or "(?!)"
-    number = rf'"(?=[^"]*+"\s*+:\s*+[-\d])({choices})"\s*+:\s*+([-+.\deE]++)'
-    return F.regexp_replace(text, number, '"$1":"$2"')
+    # Few colons are followed by a number, so the name is only looked back at for those.
+    after_name = rf':(?=\s*+[-\d])(?<="(?:{choices})"\s{{0,8}}:)'
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+    return F.regexp_replace(text, rf"{after_name}(\s*+)({number})", ':$1"$2"')

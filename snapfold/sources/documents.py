@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from snapfold.functions.json_text import STRICT_JSON, document_texts, quote_numbers
+from snapfold.functions.json_text import STRICT_JSON, document_texts, opens_array, quote_numbers
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
@@ -137,7 +137,28 @@ def _documents(schema: DocumentSchema, keep_text: bool) -> Column:
         )
 
     texts = F.coalesce(document_texts("body"), F.array(F.lit(None).cast("string")))
-    return F.transform(F.transform(texts, read), classify)
+    documents = F.coalesce(_sound_object(schema, options), F.transform(texts, read))
+    return F.transform(documents, classify)
+
+
+def _sound_object(schema: DocumentSchema, options: dict[str, str]) -> Column:
+    """The usual body, one object without a wrong type, checked and read in one pass; else null.
+
+    As in ``is_well_formed``, the parser must arrive at a seal right behind the body.
+    """
+    body, seal = F.col("body"), F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit('{"all":['), body, F.lit(f',{{"{_UNREADABLE}":"'), seal, F.lit('"}]}'))
+    objects = ArrayType(schema.in_json.add(_UNREADABLE, StringType()))
+    read_as = StructType().add("all", objects).add(_UNREADABLE, StringType())
+    parsed = F.from_json(quote_numbers(sealed, _text_names(schema.fields)), read_as, options)
+
+    def if_sound(whole: Column) -> Column:
+        value, closing = F.get(whole["all"], 0), F.get(whole["all"], 1)
+        is_sound = whole[_UNREADABLE].isNull() & (closing[_UNREADABLE] == seal)
+        is_sound &= value.isNotNull() & value[_UNREADABLE].isNull()
+        return F.when(is_sound, F.array(F.struct(body.alias("text"), value.alias("value"))))
+
+    return F.when(~opens_array(body), F.get(F.transform(F.array(parsed), if_sound), 0))
 
 
 def each_document(parsed: DataFrame) -> DataFrame:
