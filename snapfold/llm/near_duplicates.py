@@ -9,13 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.llm.arrays import binary_array, list_array, run_bounds, slices, spread, text_bytes
+from snapfold.llm.arrays import binary_array, list_array, run_bounds, slices, text_bytes
 from snapfold.llm.darts import dart_signatures
-from snapfold.llm.hashing import mix
 from snapfold.llm.links import linked_groups
+from snapfold.llm.shingles import links_by_rare_shingles, shingles, similar_texts
 from snapfold.llm.steps import stored, unbounded
-from snapfold.llm.tiles import link_within
-from snapfold.llm.words import Words
+from snapfold.llm.tiles import link_within, size_groups
 from snapfold.operators.joins import join_on
 
 _SIGNED = "id long, digest binary, shingles long, sketch binary, bands array<long>"
@@ -23,7 +22,8 @@ _SIGNED = "id long, digest binary, shingles long, sketch binary, bands array<lon
 _DEVIATIONS = 4.5
 _SHINGLES_PER_SEAT = 1000
 _ELEMENT_BITS = 48
-_COLUMNS_AT_ONCE = 4096
+# Beyond so many tiles, comparing them could cost more than counting their shingles does.
+_CROWD_TILES = 32
 
 
 def near_duplicate_groups(
@@ -43,7 +43,8 @@ def near_duplicate_groups(
     Of exact copies only the first is compared. Documents that share a band of their DartMinHash
     signatures, and agree in enough of the rest, form neighbourhoods, in which the whole texts are
     compared exactly. So no link is false, and with the default bands a link right at the threshold
-    is missed less than once in 10,000. No bucket is capped: see ``link_within``.
+    is missed less than once in 10,000. No bucket is capped. A crowded one joins a neighbourhood
+    whole, and a crowded neighbourhood is split where rare shingles prove that no link crosses.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts form one group.
     Rows with one id count as one document, and rows without an id are left out.
@@ -59,24 +60,13 @@ def near_duplicate_groups(
     copies = stored(copies, "copies")
     originals = signed.join(copies.where(F.col("id") == F.col("node")), "id", "semi")
 
-    size = bands * band_rows
-    needed = size * threshold - _DEVIATIONS * math.sqrt(size * threshold * (1 - threshold))
     seat = F.lit(1 / tile_rows)
-    plausible = link_within(
-        originals.select(F.explode("bands").alias("group"), "id", seat.alias("load")),
-        signed.select("id", F.col("sketch").alias("payload")),
-        partial(_agreeing, needed=needed),
-    )
-
-    neighbours = linked_groups(plausible).toDF("id", "group")
+    buckets = size_groups(originals.withColumns({"group": F.explode("bands"), "load": seat}))
+    neighbours = _neighbourhoods(buckets, signed, bands * band_rows, threshold)
     load = F.least(F.greatest(seat, seat * F.col("shingles") / _SHINGLES_PER_SEAT), F.lit(1.0))
     neighbours = neighbours.join(signed.groupBy("id").agg(F.max(load).alias("load")), "id")
     neighbours = stored(texts.join(unbounded(neighbours), "id").distinct(), "neighbours")
-    links = link_within(
-        neighbours.drop("text"),
-        neighbours.select("id", F.col("text").alias("payload")),
-        partial(_similar, shingle_words=shingle_words, threshold=threshold),
-    )
+    links = _exact_links(neighbours, shingle_words, threshold)
 
     grouped = join_on(copies, linked_groups(links), ["node"], "left")
     groups = grouped.groupBy(F.col("id").alias("doc_id")).agg(
@@ -96,12 +86,27 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.where(~has_id).unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every shingle, as often as it occurs."""
-    words = Words(texts, lower=True)
-    owners, _, hashes = words.windows(width)
-    short = np.flatnonzero(words.counts < width)
-    return np.append(owners, short), np.append(hashes, words.hashes(short, 0, width))
+def _neighbourhoods(
+    buckets: DataFrame, signed: DataFrame, size: int, threshold: float
+) -> DataFrame:
+    """``id`` and ``group`` of the documents whose signatures suggest that they have a link."""
+    needed = size * threshold - _DEVIATIONS * math.sqrt(size * threshold * (1 - threshold))
+    is_crowded = F.col("tiles") > _CROWD_TILES
+    sketches = signed.select("id", F.col("sketch").alias("payload"))
+    plausible = link_within(buckets.where(~is_crowded), sketches, partial(_agreeing, needed=needed))
+    unchecked = buckets.where(is_crowded).select("id", "first")
+    return linked_groups(plausible.union(unchecked)).toDF("id", "group")
+
+
+def _exact_links(neighbours: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Pairs of ids that connect what comparing all texts of each neighbourhood would connect."""
+    sized, is_crowded = size_groups(neighbours), F.col("tiles") > _CROWD_TILES
+    if not sized.where(is_crowded).isEmpty():
+        crowd = neighbours.drop("group").join(sized.where(is_crowded), "id", "semi")
+        parts = linked_groups(links_by_rare_shingles(crowd, width, threshold)).toDF("id", "group")
+        sized = sized.where(~is_crowded).union(size_groups(crowd.join(parts, "id")))
+    texts = neighbours.select("id", F.col("text").alias("payload"))
+    return link_within(sized, texts, partial(similar_texts, width=width, threshold=threshold))
 
 
 def _sign(
@@ -110,7 +115,7 @@ def _sign(
     size = bands * band_rows
     for batch in slices(batches, max_bytes=1 << 18):
         count = len(batch)
-        owners, hashes = _shingles(batch["text"], shingle_words)
+        owners, hashes = shingles(batch["text"], shingle_words)
         entries = np.sort(owners.astype(np.uint64) << _ELEMENT_BITS | hashes >> 64 - _ELEMENT_BITS)
         runs = run_bounds(entries)
         sets, elements = np.divmod(entries[runs[:-1]], np.uint64(1 << _ELEMENT_BITS))
@@ -133,24 +138,3 @@ def _agreeing(sketches: pa.Array, needed: float) -> np.ndarray:
     coordinates = text_bytes(sketches)[0].reshape(len(sketches), -1).T.copy()
     is_equal = coordinates[:, :, None] == coordinates[:, None, :]
     return is_equal.view(np.uint8).sum(0, np.min_scalar_type(len(coordinates))) >= needed
-
-
-def _similar(texts: pa.Array, shingle_words: int, threshold: float) -> np.ndarray:
-    """Which texts reach the threshold, by their exact weighted Jaccard similarity."""
-    owners, hashes = _shingles(texts, shingle_words)
-    sizes = np.bincount(owners)
-    order = np.argsort(hashes, kind="stable")
-    owners, hashes = owners[order], hashes[order]
-    # With each repeat of a shingle as an element of its own, weighted overlap is plain overlap.
-    _, repeats = spread(np.diff(run_bounds(hashes, owners)))
-    _, columns, holders = np.unique(mix(hashes, repeats), return_inverse=True, return_counts=True)
-    is_shared = holders[columns] > 1
-    owners, columns = owners[is_shared], (np.cumsum(holders > 1) - 1)[columns[is_shared]]
-    width = np.count_nonzero(holders > 1)
-    overlaps = np.zeros((len(texts), len(texts)))
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        held = np.zeros((len(texts), min(_COLUMNS_AT_ONCE, width - start)), np.float32)
-        inside = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
-        held[owners[inside], columns[inside] - start] = 1
-        overlaps += held @ held.T
-    return overlaps / (sizes[:, None] + sizes - overlaps) >= threshold

@@ -29,21 +29,27 @@ def tile_pair(partners: Column) -> Column:
     return F.inline(F.transform(F.sequence(F.lit(0), partners - 1), pair))
 
 
-def link_within(members: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
-    """Pairs of ids that connect exactly what comparing all members of each group would connect.
-
-    ``members`` has ``group``, ``id`` and ``load``, the share of a tile that the member fills, and
-    ``payloads`` has ``id`` and ``payload``. A tile yields at most one pair for each member.
+def size_groups(members: DataFrame) -> DataFrame:
+    """The members of groups of two or more, with their group's ``first`` id and its ``tiles``.
 
-    A large group is cut into tiles that share a few envoys, through which a mass of similar members
-    is connected in linear time. Only the strays outside that core then meet all other tiles.
+    ``members`` has ``group``, ``id`` and ``load``, the share of a tile that the member fills.
     """
     sizes = members.groupBy("group").agg(
         F.ceil(F.sum("load")).alias("tiles"), F.min("id").alias("first"), F.max("id").alias("last")
     )
     sizes = sizes.where(F.col("first") < F.col("last")).drop("last")
-    sized = stored(join_on(members, sizes, ["group"]), "members")
+    return stored(join_on(members.select("group", "id", "load"), sizes, ["group"]), "members")
+
 
+def link_within(sized: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
+    """Pairs of ids that connect exactly what comparing all members of each group would connect.
+
+    ``sized`` comes from ``size_groups``, and ``payloads`` has ``id`` and ``payload``. A tile yields
+    at most one pair for each member.
+
+    A large group is cut into tiles that share a few envoys, through which a mass of similar members
+    is connected in linear time. Only the strays outside that core then meet all other tiles.
+    """
     draw = F.pmod(F.xxhash64("id", "group"), F.col("tiles") * _ENVOY_PARTS)
     is_envoy = (draw == 0) | (F.col("id") == F.col("first"))
     seats = F.when(is_envoy, F.sequence(F.lit(0), F.col("tiles") - 1))

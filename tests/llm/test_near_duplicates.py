@@ -11,6 +11,7 @@ import pytest
 from snapfold.llm import links as link_groups
 from snapfold.llm.embeddings import embedding_groups
 from snapfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from snapfold.llm.shingles import links_by_rare_shingles
 from tests.comparison import rows_of
 from tests.llm.texts import components, documents, edited, prose, table, with_clashing_columns
 
@@ -30,7 +31,7 @@ def text_groups(texts: dict[int, str | None]) -> list[tuple]:
     return sorted(((doc_id, group, doc_id == group) for doc_id, group in groups.items()), key=repr)
 
 
-@pytest.mark.parametrize("tile_rows", [256, 8], ids=["whole buckets", "buckets cut into tiles"])
+@pytest.mark.parametrize("tile_rows", [256, 8, 1], ids=["whole", "in tiles", "crowded"])
 def test_text_groups_are_those_of_all_pairs(spark, tile_rows):
     original, passage, long, chain = prose(1, 120), prose(2, 80), prose(3, 60_000), prose(4, 400)
     word_lists = [
@@ -60,6 +61,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == rows_of(documents(spark, [(1, near), (3, None), (None, text)]))
 
 
+def test_a_shared_template_alone_makes_no_candidates(spark):
+    template = prose(0, 100)
+    word_lists = [template + prose(seed, 15) for seed in range(1, 200)]
+    # A near copy of the first text, and two texts that are exactly at the threshold.
+    word_lists += [template + prose(1, 16), prose(500, 44), prose(500, 54)]
+    texts = table(spark, enumerate(map(" ".join, word_lists)), id=pa.int64(), text=pa.string())
+    links = links_by_rare_shingles(texts, 5, 0.8).where("id != leader")
+    assert rows_of(links) == [(199, 0), (201, 200)]
+
+
 def test_a_chain_is_one_group_however_its_links_are_shared_out(spark, monkeypatch):
     monkeypatch.setattr(link_groups, "LINKS_AT_ONCE", 20)
     chain = spark.range(100, numPartitions=5).selectExpr("id * 37 % 100", "id * 37 % 100 + 1")
