@@ -4,18 +4,17 @@ Cut a text into blocks of half the shortest repeat, and every repeat holds a who
 those blocks are indexed, and each hit is extended word by word, over the blocks next to it.
 """
 
-import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm.anchors import anchor_hits
-from snapfold.llm.arrays import list_array, slices, true_spans
+from snapfold.llm.arrays import list_array, run_bounds, slices, spread
 from snapfold.llm.steps import stored, unbounded
 from snapfold.llm.words import WHITE_SPACE, Words
 from snapfold.operators.joins import join_on
@@ -77,10 +76,20 @@ def _settle(contested: DataFrame, texts: DataFrame, block: int, min_words: int)
         F.max("doc_id").alias("last_id"),
     )
     repeated = join_on(windows, earliest.where(F.col("source_id") < F.col("last_id")), ["key"])
-    to_block = F.pmod(-F.col("source_start"), block)
-    return repeated.where(F.col("source_id") < F.col("doc_id")).select(
-        "doc_id", F.col("start") + to_block, "source_id", F.col("source_start") + to_block
-    )
+    repeated = repeated.where(F.col("source_id") < F.col("doc_id"))
+
+    def hit(pick: Callable[[Column, str], Column]) -> Column:
+        to_block = F.pmod(-F.col("source_start"), block)
+        return F.struct(
+            pick(F.col("start") + to_block, "start").alias("position"),
+            pick(F.col("source_id"), "start").alias("source_id"),
+            pick(F.col("source_start") + to_block, "start").alias("source_position"),
+        )
+
+    # Of the repeats that start within one block, the first and the last cover all the others.
+    outermost = repeated.groupBy("doc_id", F.floor(F.col("start") / block))
+    outermost = outermost.agg(F.array(hit(F.min_by), hit(F.max_by)).alias("hits"))
+    return outermost.select("doc_id", F.inline("hits"))
 
 
 def _excerpts(hits: DataFrame, texts: DataFrame, block: int) -> DataFrame:
@@ -105,44 +114,39 @@ def _excerpts(hits: DataFrame, texts: DataFrame, block: int) -> DataFrame:
         "version",
         F.posexplode_outer(F.regexp_extract_all("text", one_block, 0)).alias("number", "words"),
     )
-    excerpt = F.struct(
-        "source_id", "version", "shift", "number", F.col("words").cast("binary").alias("words")
-    )
+    excerpt = F.struct("source_id", "version", "shift", "number", "words")
     served = join_on(wanted, blocks, ["source_id", "number"])
     return served.groupBy("doc_id").agg(F.sort_array(F.collect_list(excerpt)).alias("excerpts"))
 
 
-def _extend(text: bytes, excerpts: list[dict], block: int, min_words: int) -> Iterator[tuple]:
-    """The maximal runs, of ``min_words`` or more, in which a text equals adjoining excerpts."""
+def _extend(words: Words, excerpts: pa.Array, block: int, min_words: int) -> list[np.ndarray]:
+    """The maximal runs, of ``min_words`` or more, in which texts equal their adjoining excerpts.
 
-    def stretch(entry: tuple[int, dict]) -> tuple:
-        place, excerpt = entry
-        return excerpt["source_id"], excerpt["shift"], excerpt["version"], excerpt["number"] - place
-
-    own = text.split()
-    for (source_id, shift, *_), entries in groupby(enumerate(excerpts), stretch):
-        adjoining = [excerpt for _, excerpt in entries]
-        theirs = b" ".join(excerpt["words"] for excerpt in adjoining).split()
-        first = adjoining[0]["number"] * block + shift
-        theirs, first = theirs[max(-first, 0) :], max(first, 0)
-        is_same = np.fromiter(map(operator.eq, own[first : first + len(theirs)], theirs), bool)
-        for start, end in zip(*true_spans(is_same)):
-            if end - start >= min_words:
-                yield first + start, first + end, source_id, first + start - shift
+    Returns the text of each run, and then its ``_REPEAT_FIELDS``.
+    """
+    rows = np.repeat(np.arange(len(excerpts)), excerpts.value_lengths().fill_null(0))
+    *places, texts = excerpts.flatten().flatten()
+    sources, versions, shifts, numbers = (column.to_numpy() for column in places)
+    theirs, each, origins = Words(texts), np.arange(len(rows)), numbers * block + shifts
+    starts, ends = np.clip([origins, origins + theirs.counts], 0, words.counts[rows])
+    own = words.lists(rows, starts, ends).flatten()
+    other = theirs.lists(each, starts - origins, ends - origins).flatten()
+    is_same = pc.equal(own, other).to_numpy(zero_copy_only=False)
+
+    stretches, _ = spread(np.diff(run_bounds(rows, sources, versions, shifts, numbers - each)))
+    owners, steps = spread(ends - starts)
+    runs = run_bounds(stretches[owners], is_same)
+    is_repeat = is_same[runs[:-1]] & (np.diff(runs) >= min_words)
+    firsts, sizes = runs[:-1][is_repeat], np.diff(runs)[is_repeat]
+    found, positions = owners[firsts], starts[owners[firsts]] + steps[firsts]
+    return [rows[found], positions, positions + sizes, sources[found], positions - shifts[found]]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block: int, min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        bodies = batch["text"].cast(pa.binary()).fill_null(b"")
-        found = [
-            (row, *repeat)
-            for row, excerpts in enumerate(batch["excerpts"].to_pylist())
-            if excerpts
-            for repeat in _extend(bodies[row].as_py(), excerpts, block, min_words)
-        ]
-        rows, *fields = np.array(found, np.int64).reshape(-1, 1 + len(_REPEAT_FIELDS)).T
-        repeats = pa.StructArray.from_arrays(fields, _REPEAT_FIELDS)
+    for batch in slices(batches, max_bytes=1 << 17):
         words = Words(batch["text"])
+        rows, *fields = _extend(words, batch["excerpts"], block, min_words)
+        repeats = pa.StructArray.from_arrays(fields, _REPEAT_FIELDS)
         left, removed = words.without(rows, *fields[:2])
         yield pa.record_batch(
             {
