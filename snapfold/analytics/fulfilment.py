@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.money import narrow_amounts
-from snapfold.functions.sums import total
+from snapfold.functions.sums import exact_total, total
 from snapfold.functions.times import (
     SECONDS_PER_DAY,
     hours_between,
@@ -77,8 +77,8 @@ def fulfilment_reconciliation(snapshots: DataFrame) -> DataFrame:
     """Per current order and listing: the units ordered, shipped and delivered, and the verdict."""
     listing = ["seller_id", "seller_sku", "variant_id"]
     is_line, quantity = F.col("is_line"), F.col("quantity")
-    ordered_units = total(F.when(~is_line, quantity))
-    shipped_units = total(F.when(is_line, quantity))
+    ordered_units = exact_total(F.when(~is_line, quantity))
+    shipped_units = exact_total(F.when(is_line, quantity))
     verdict = (
         F.when(F.bool_and(is_line), "not_ordered")
         .when(~F.bool_or(is_line), "not_shipped")
@@ -86,14 +86,14 @@ def fulfilment_reconciliation(snapshots: DataFrame) -> DataFrame:
         .when(shipped_units > ordered_units, "over")
         .otherwise("complete")
     )
-    return (
+    return narrow_amounts(
         current_orders(snapshots, [*listing, "quantity"])
         .select("order_id", F.inline(_goods_entries()))
         .groupBy("order_id", *listing)
         .agg(
             ordered_units.alias("ordered_units"),
             shipped_units.alias("shipped_units"),
-            total(F.when(F.col("is_delivered"), quantity)).alias("delivered_units"),
+            exact_total(F.when(F.col("is_delivered"), quantity)).alias("delivered_units"),
             verdict.alias("fulfilment"),
         )
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions.money import cents, narrow_amounts
+from snapfold.functions.money import EXACT, cents, narrow_amounts
 from snapfold.functions.times import instant
 from snapfold.models.snapshots import (
     HEADER,
@@ -105,7 +105,7 @@ def item_changes(snapshots: DataFrame) -> DataFrame:
     def side_sum(side: str, value: Column) -> Column:
         return F.sum(F.when(F.col("side") == side, value))
 
-    units = F.coalesce("quantity", F.lit(0))
+    units = F.coalesce("quantity", F.lit(0)).cast(EXACT)
     compared = (
         flatten_children(sides, "items", [*step, "side"])
         .where(F.col("offer_id").isNotNull())

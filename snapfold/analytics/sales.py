@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions.money import cents, narrow_amounts
-from snapfold.functions.sums import total
+from snapfold.functions.sums import exact_total, total
 from snapfold.functions.times import instant, utc_date, utc_month
 from snapfold.models.orders import products_table
 from snapfold.models.snapshots import (
@@ -63,7 +63,7 @@ def revenue_cube(snapshots: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("orders_of_seller"),
             F.count_if(F.col("item_index") == 0).alias("orders_begun"),
-            total("quantity").alias("units"),
+            exact_total("quantity").alias("units"),
             total(item_amount()).alias("amount_cents"),
         )
     )
@@ -107,7 +107,7 @@ def top_variants_per_seller(snapshots: DataFrame, places: int = 5) -> DataFrame:
         items_of(standing_orders(snapshots, [*_SELLER_SALE, "variant_id"]))
         .dropna(subset=["seller_id", "variant_id"])
         .groupBy("seller_id", utc_month("created_time").alias("order_month"), "variant_id")
-        .agg(total("quantity").alias("units"), total(item_amount()).alias("revenue_cents"))
+        .agg(exact_total("quantity").alias("units"), total(item_amount()).alias("revenue_cents"))
     )
     # With a limit on the rank, every task keeps only its own best rows before the shuffle.
     best_first = Window.partitionBy("seller_id", "order_month").orderBy(
@@ -134,7 +134,7 @@ def variant_price_comparison(snapshots: DataFrame) -> DataFrame:
         .where((quantity > 0) & (charged > 0) & (listed > 0))
         .groupBy("variant_id", "seller_id")
         .agg(
-            F.sum(quantity).alias("units"),
+            exact_total(quantity).alias("units"),
             F.sum(quantity.cast("double") * charged).alias("charged"),
             F.sum(quantity.cast("double") * listed).alias("listed"),
         ),
@@ -145,7 +145,7 @@ def variant_price_comparison(snapshots: DataFrame) -> DataFrame:
         F.count("*").alias("seller_count"),
     )
     mean_price = F.col("charged") / F.col("units")
-    return join_on(by_seller, market, ["variant_id"]).select(
+    compared = join_on(by_seller, market, ["variant_id"]).select(
         "variant_id",
         "seller_id",
         "units",
@@ -154,6 +154,7 @@ def variant_price_comparison(snapshots: DataFrame) -> DataFrame:
         (mean_price / F.col("market_price")).alias("price_index"),
         "seller_count",
     )
+    return narrow_amounts(compared)
 
 
 def price_at_order_time(snapshots: DataFrame, offers: DataFrame) -> DataFrame:

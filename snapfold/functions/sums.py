@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapfold.functions import as_column
 from snapfold.functions.money import EXACT
 
 
@@ -11,6 +12,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def exact_total(value: Column | str) -> Column:
+    """The sum of 64-bit numbers with 38 digits, so it cannot overflow; see ``narrow_amounts``."""
+    return total(as_column(value).cast(EXACT))
+
+
 def array_total(values: Column | str) -> Column:
     """The sum of an array of amounts that holds no nulls."""
     zero = F.lit(0).cast(EXACT)

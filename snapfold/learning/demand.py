@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.functions.sums import total
+from snapfold.functions.money import narrow_amounts
+from snapfold.functions.sums import exact_total, total
 from snapfold.functions.times import utc_date
 from snapfold.models.snapshots import items_of, standing_orders
 
@@ -26,7 +27,7 @@ def seller_demand_forecast(
         .where(F.col("seller_id").isNotNull() & (F.col("quantity") > 0))
         .withColumn("week", F.floor(F.datediff(utc_date("created_time"), F.lit(first_week)) / 7))
         .groupBy("seller_id", "week")
-        .agg(F.sum("quantity").alias("units"))
+        .agg(exact_total("quantity").alias("units"))
     )
     weighted_roots = F.sum(F.when(week < 0, F.pow(F.lit(decay), -1 - week) * F.sqrt(units)))
     all_weights = (1 - F.pow(F.lit(decay), -F.min(week))) / (1 - decay)
@@ -34,7 +35,7 @@ def seller_demand_forecast(
         (F.try_divide(weighted_roots, all_weights) ** 2).alias("forecast_units"),
         F.array(*[total(F.when(week == ahead, units)) for ahead in range(weeks)]).alias("actuals"),
     )
-    return (
+    return narrow_amounts(
         sellers.where(F.col("forecast_units").isNotNull())
         .select("*", F.posexplode("actuals").alias("ahead", "actual_units"))
         .select(

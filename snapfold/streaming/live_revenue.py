@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.functions.sums import total
+from snapfold.functions.sums import exact_total, total
 from snapfold.functions.times import instant, utc_date
 from snapfold.models.snapshots import (
     ORDER_KEY,
@@ -60,7 +60,7 @@ class SellerRevenue(LiveTable):
             .groupBy(*self.key, "order_id", "sign")
             .agg(
                 sign.alias("order_count"),
-                (sign * total("quantity")).alias("units"),
+                (sign * exact_total("quantity")).alias("units"),
                 (sign * total(item_amount())).alias("revenue_cents"),
             )
             .drop("order_id", "sign")
