@@ -45,7 +45,8 @@ class IncrementalTable:
     The folded ones stay, as the history of changes that ``written_by`` and ``before`` read.
 
     With ``bucket_by``, which must be columns of any key, a large part is also laid out by their
-    hash. A lookup by those columns then reads only the buckets that it touches.
+    hash. A lookup by those columns then reads only the buckets that it touches. With ``sort_by``,
+    Parquet's statistics let ``read_where`` skip what lies outside a range of those columns.
     """
 
     def __init__(
@@ -55,12 +56,14 @@ class IncrementalTable:
         key: Sequence[str] = (),
         max_parts: int = 16,
         bucket_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.max_parts = max_parts
         self.bucket_by = list(bucket_by)
+        self.sort_by = list(sort_by)
         self._schema: StructType | None = None
         self._sizes: dict[_Part, int] = {}
         self._known: list[_Part] = []
@@ -92,6 +95,15 @@ class IncrementalTable:
         thin = key_prefilter(wanted)
         return self._resolve(parts, lambda chosen: thin(self._scan(chosen, wanted)))
 
+    def read_where(self, condition: Column, before: int | None = None) -> DataFrame:
+        """The rows that meet a condition, in a table with a key.
+
+        The condition is pushed into the scan of every part. The keys found there are then looked
+        up, since a newer row that does not meet it may have replaced them.
+        """
+        keys = self._scan(self._parts(before)).where(condition).select(self.key)
+        return self.read_near(keys, before).where(condition)
+
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted``. If there is a key, give only columns of it."""
         wanted = wanted.distinct()
@@ -155,6 +167,7 @@ class IncrementalTable:
 
     def _store(self, part: _Part, rows: DataFrame) -> None:
         earlier, self._schema = self._marked(), rows.schema
+        rows = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
         rows.write.mode("overwrite").parquet(self._path(part))
         self._sizes.pop(part, None)
         if self._bucket_count(part) > 1:

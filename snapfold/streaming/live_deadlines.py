@@ -10,13 +10,18 @@ from snapfold.session import run_together
 from snapfold.sinks.merges import replace_members
 from snapfold.streaming.live import LiveTable
 
+# The deadline as a number, since Spark by default writes timestamps without usable statistics.
+_DUE = "due_micros"
+
 
 class PaymentDeadlines(LiveTable):
     """An alert for each order that was neither paid nor cancelled within ``hours`` of being placed.
 
     Time is the feed's own: the clock stands at the greatest update time seen. Orders that are
     heading for an alert wait in a side table, and are raised when the clock passes their deadline,
-    even if they send nothing more. A timely settlement that arrives late withdraws the alert.
+    even if they send nothing more. That table is sorted by deadline, so a batch reads only the
+    stretch that the clock has just passed. A timely settlement that arrives late withdraws the
+    alert.
     """
 
     name = "deadlines"
@@ -26,7 +31,7 @@ class PaymentDeadlines(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
         super().__init__(spark, folder)
         self._allowed_micros = hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
-        self._waiting = self.side_table("waiting", ORDER_KEY, bucket_by=ORDER_KEY)
+        self._waiting = self.side_table("waiting", ORDER_KEY, bucket_by=ORDER_KEY, sort_by=[_DUE])
         self._clock = self.side_table("clock")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
@@ -47,19 +52,26 @@ class PaymentDeadlines(LiveTable):
         )
 
     def apply(self, batch: DataFrame, increment: int) -> None:
-        is_due = F.col("deadline") < self._advance_clock(batch, increment)
+        earlier, now = self._advance_clock(batch, increment)
+        is_due = F.unix_micros("deadline") < now
         is_unsettled = F.col("settled_at").isNull() | (F.col("settled_at") > F.col("deadline"))
         orders = batch.drop("seen_micros").where(F.col("placed_at").isNotNull())
         if not self._waiting.is_empty(before=increment):
-            now_due = self._waiting.read(before=increment).where(is_due)
+            has_passed = (F.col(_DUE) >= earlier) & (F.col(_DUE) < now)
+            now_due = self._waiting.read_where(has_passed, before=increment).drop(_DUE)
             orders = orders.unionByName(join_on(now_due, orders, ORDER_KEY, "anti"))
+        timed = orders.withColumn(_DUE, F.unix_micros("deadline"))
         run_together(
             self.spark,
             lambda: replace_members(self.table, increment, orders, is_unsettled & is_due),
-            lambda: replace_members(self._waiting, increment, orders, is_unsettled & ~is_due),
+            lambda: replace_members(self._waiting, increment, timed, is_unsettled & ~is_due),
         )
 
-    def _advance_clock(self, batch: DataFrame, increment: int) -> Column:
-        self._clock.write(increment, batch.agg(F.max("seen_micros").alias("seen_micros")))
-        micros = self._clock.read(before=increment + 1).agg(F.max("seen_micros")).first()[0]
-        return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    def _advance_clock(self, batch: DataFrame, increment: int) -> list[Column]:
+        """Where the clock stood before this batch and where it stands now, in microseconds."""
+        seen = F.col("seen_micros")
+        reading = batch.agg(F.max(seen).alias("seen_micros"), F.lit(increment).alias("batch"))
+        self._clock.write(increment, reading)
+        earlier = F.max(F.when(F.col("batch") < increment, seen))
+        times = self._clock.read(before=increment + 1).agg(earlier, F.max(seen)).first()
+        return [F.lit(micros).cast("bigint") for micros in times]

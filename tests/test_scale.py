@@ -3,6 +3,7 @@
 from itertools import pairwise
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,22 @@ def test_keys_are_broadcast_only_if_counted_few(spark, explain, monkeypatch, lim
         assert rows_of(kept) == [("x", None, 0.0), ("y", "y", "NaN"), (None, None, None)]
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_a_range_is_read_from_sorted_parts_and_few_buckets(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), ["id"], bucket_by=["id"], sort_by=["due"])
+    table.write(0, spark.range(20_000, numPartitions=2).withColumn("due", -F.col("id")))
+    moved = spark.createDataFrame([(1, 99), (500, -1)], "id long, due long")
+    table.write(1, moved, removed=spark.range(2, 3))
+
+    found = table.read_where(F.col("due").between(-3, 0))
+    assert rows_of(found) == [(0, 0), (3, -3), (500, -1)]
+    assert table.read_where(F.col("due") > 99).isEmpty()
+    buckets_read = {file.rpartition("/")[0] for file in found.inputFiles() if "bucket=" in file}
+    assert 0 < len(buckets_read) < len(list(tmp_path.glob("*/key_bucket=*"))) / 2
+    for file in tmp_path.glob("*/*.parquet"):
+        assert pq.read_table(file)["due"].drop_null().to_pandas().is_monotonic_increasing
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
