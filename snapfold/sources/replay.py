@@ -22,6 +22,8 @@ _ENDING = r"(?:\.\w{1,10}){1,3}\z"
 
 def arrival_waves(rows: DataFrame, count: int) -> list[DataFrame]:
     """Split rows by ``arrived_at`` into ``count`` consecutive parts of about equal size."""
+    if count == 1:
+        return [rows]
     arrival = F.unix_seconds("arrived_at")
     shares = [part / count for part in range(1, count)]
     edges = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from snapfold.plans.definitions import sql_for
 from snapfold.sources.feeds import SNAPSHOT_SCHEMA
+from snapfold.sources.replay import arrival_waves
 from snapfold.streaming.launch import MissingCheckpointError
 from snapfold.streaming.live_deadlines import PaymentDeadlines
 from snapfold.streaming.live_orders import DistinctSnapshots, HourlyActivity, LiveOrders
@@ -62,6 +63,13 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(tmp_path, send, kind
     assert_matches_sql(final, write_feeds(tmp_path, {"order_snapshots": rows}), sql_for(plan))
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_waves_hold_every_snapshot_once(spark, count):
+    rows = snapshots(spark, *[order(arrived_at=utc(at(hour))) for hour in range(9)])
+    waves = [rows_of(wave.select("snapshot_id")) for wave in arrival_waves(rows, count)]
+    assert len(waves) == count and sum(waves, []) == rows_of(rows.select("snapshot_id"))
+
+
 def test_a_stored_table_without_its_checkpoint_is_refused(spark, tmp_path, send):
     DistinctSnapshots(spark, str(tmp_path / "live")).table.write(0, snapshots(spark, order("A")))
     with pytest.raises(MissingCheckpointError):
