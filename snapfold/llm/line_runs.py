@@ -74,7 +74,8 @@ class LineRuns:
 
     def lines_of(self, docs: DataFrame) -> DataFrame:
         """The distinct line hashes of each document that has an id, for ``add`` and ``strip``."""
-        hashes = F.array_distinct(F.array_compact(self._hashes(_split(F.col("text")))))
+        # Spark makes strings distinct with a hash set, but would compare structs pair by pair.
+        hashes = F.array_compact(self._hashes(F.array_distinct(_keys(_split(F.col("text"))))))
         known = docs.where(F.col("doc_id").isNotNull())
         return stored(known.select(F.inline(hashes), F.col("doc_id").cast("long")), "line-hashes")
 
@@ -108,7 +109,9 @@ class LineRuns:
         holders = holders.agg(F.max("doc_id").alias("keeper"), F.count("*").alias("holders"))
         common = holders.where(F.col("holders") == self._min_documents)
         lost = join_on(lines, common, _HASH).where(F.col("doc_id") < F.col("keeper"))
-        lost = lost.groupBy("doc_id").agg(F.collect_set(F.struct(*_HASH)).alias("lost"))
+        in_order = F.sort_array(F.collect_set(F.struct(*_HASH)))
+        lost = lost.groupBy("doc_id").agg(in_order.alias("lost"))
+        lost = lost.withColumn("strides", _strides(F.size("lost")))
 
         rows = docs.select("doc_id", F.struct("*").alias("doc"))
         has_id = F.col("doc_id").isNotNull()
@@ -117,9 +120,10 @@ class LineRuns:
         rows = rows.withColumn("lines", _split(F.col("doc.text")))
 
         def unless_lost(line: Column, digest: Column) -> Column:
-            return F.when(F.array_contains("lost", digest), None).otherwise(line)
+            return F.when(_is_among(digest, "lost", "strides"), None).otherwise(line)
 
-        kept = F.array_compact(F.zip_with("lines", self._hashes(F.col("lines")), unless_lost))
+        digests = self._hashes(_keys(F.col("lines")))
+        kept = F.array_compact(F.zip_with("lines", digests, unless_lost))
         rows = rows.withColumn("kept", F.when(F.col("lost").isNotNull(), kept))
         results = {
             "text": F.coalesce(F.array_join("kept", "\n"), "doc.text"),
@@ -130,15 +134,14 @@ class LineRuns:
         columns = {name: F.col("doc")[name] for name in others} | results
         return rows.select([value.alias(name) for name, value in columns.items()])
 
-    def _hashes(self, lines: Column) -> Column:
-        """The hash of each line's key, or null where that is too short."""
+    def _hashes(self, keys: Column) -> Column:
+        """The hash of each key, or null where that is too short."""
 
         def digest(key: Column) -> Column:
             halves = (F.xxhash64(F.lit(name), key).alias(name) for name in _HASH)
             return F.when(F.length(key) >= self._min_length, F.struct(*halves))
 
-        trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
-        return F.transform(F.transform(trimmed, ascii_lower), digest)
+        return F.transform(keys, digest)
 
     def _largest(self, lines: DataFrame) -> DataFrame:
         """The largest holders of each hash with their ``rank``, picked before any shuffle too."""
@@ -181,6 +184,26 @@ def _split(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _keys(lines: Column) -> Column:
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return F.transform(trimmed, ascii_lower)
+
+
+def _strides(size: Column) -> Column:
+    """The falling powers of two by which a binary search moves through ``size`` values."""
+    bits = F.sequence(F.length(F.bin(size)) - 1, F.lit(0))
+    return F.transform(bits, lambda bit: F.call_function("shiftleft", F.lit(1), bit))
+
+
+def _is_among(value: Column, ordered: str, strides: str) -> Column:
+    """Binary search, as ``array_contains`` would cost a long text the square of its lines."""
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(ordered, place + stride) <= value, place + stride).otherwise(place)
+
+    return F.get(ordered, F.aggregate(strides, F.lit(0), advance)) == value
+
+
 def remove_common_lines(docs: DataFrame, batches: int = 4, **options) -> DataFrame:
     """``docs`` less the lines that many share, each of which stays in its largest ``doc_id``.
 
@@ -191,7 +214,8 @@ def remove_common_lines(docs: DataFrame, batches: int = 4, **options) -> DataFra
     """
     runs = LineRuns(docs.sparkSession, new_folder(docs.sparkSession, "line-runs"), **options)
     lines = runs.lines_of(docs)
-    cuts = lines.approxQuantile("doc_id", [part / batches for part in range(1, batches)], 0.01)
+    shares = [part / batches for part in range(1, batches)]
+    cuts = lines.approxQuantile("doc_id", shares, 0.01) if shares else []
     for upper, lower in pairwise([None, *sorted(set(cuts), reverse=True), None]):
         batch = lines if upper is None else lines.where(F.col("doc_id") < upper)
         runs.add(batch if lower is None else batch.where(F.col("doc_id") >= lower))

@@ -107,6 +107,13 @@ def test_common_lines_stay_only_with_their_largest_holder(spark, line_rows):
     assert left.columns == [*docs.drop("n_lines").columns, "n_lines", "n_dropped"]
 
 
+def test_texts_of_very_many_lines_lose_just_the_common_ones(spark):
+    lines = [f"line number {number} of a long log" for number in range(60_000)]
+    rows = [(step, "\n".join(lines[::step])) for step in (1, 2, 3, 5)]
+    left = remove_common_lines(documents(spark, rows), batches=1)
+    assert rows_of(left.select("doc_id", "text", "n_lines", "n_dropped")) == lines_left(rows)
+
+
 def test_batches_may_come_in_any_order_twice_and_across_restarts(spark, tmp_path, line_rows):
     def reopened() -> LineRuns:
         return LineRuns(spark, str(tmp_path / "it's here"), fanout=2)
