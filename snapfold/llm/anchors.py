@@ -32,6 +32,8 @@ _TEXT_BYTES_PER_SLICE = 4 << 20
 _CROWD = 8
 # The context of the one anchor that stands for a key which is crowded in a slice.
 _ANY_CONTEXT = 0
+# A sieve has a cell for the keys that differ only in so many low bits: 16 MB, mostly empty.
+_SIEVE_SHIFT = 8
 
 
 class _Index(NamedTuple):
@@ -41,6 +43,14 @@ class _Index(NamedTuple):
     doc_id: np.ndarray
     position: np.ndarray
     is_contested: np.ndarray
+    sieve: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` have an anchor, and their places here. Few keys take little time."""
+        found = np.flatnonzero(self.sieve[keys >> _SIEVE_SHIFT])
+        places = np.searchsorted(self.key, keys[found], side="right") - 1
+        is_equal = self.key[places] == keys[found]
+        return found[is_equal], places[is_equal]
 
 
 def anchor_hits(texts: DataFrame, block: int) -> DataFrame:
@@ -101,8 +111,9 @@ def _build_index(anchors: list[list[np.ndarray]]) -> _Index:
     starts, contexts = run_bounds(keys[order])[:-1], contexts[order]
     least, greatest = np.minimum.reduceat(contexts, starts), np.maximum.reduceat(contexts, starts)
     is_contested = (least != greatest) | (least == _ANY_CONTEXT)
-    earliest = order[starts]
-    return _Index(keys[earliest], ids[earliest], positions[earliest], is_contested)
+    earliest, sieve = order[starts], np.zeros(1 << 32 - _SIEVE_SHIFT, bool)
+    sieve[keys >> _SIEVE_SHIFT] = True
+    return _Index(keys[earliest], ids[earliest], positions[earliest], is_contested, sieve)
 
 
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +129,10 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _hits(ids, positions, ids, positions, np.ones(len(ids), bool))
 
         keys, ids, positions, _ = _unpack(batch, _PROBES)
-        places = pc.index_in(keys, pa.array(index.key)).fill_null(-1).to_numpy()
-        found = np.flatnonzero(places >= 0)
-        is_later = index.doc_id[places[found]] < ids[found]
-        found = found[is_later | index.is_contested[places[found]]]
-        _, *source = (column[places[found]] for column in index)
+        found, places = index.find(keys)
+        is_hit = (index.doc_id[places] < ids[found]) | index.is_contested[places]
+        found, places = found[is_hit], places[is_hit]
+        source = index.doc_id[places], index.position[places], index.is_contested[places]
         yield _hits(ids[found], positions[found], *source)
 
 
