@@ -5,12 +5,14 @@ the cosine of two vectors differs from ``scale_a * scale_b * (codes_a . codes_b)
 ``error_a + error_b + error_a * error_b``. Pairs that miss the threshold even so are settled.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm.arrays import binary_array, bounds_of, component_labels, text_bytes
@@ -23,9 +25,12 @@ from snapfold.session import shuffle_partitions
 _PAIR = ("block", "low", "high")
 _CODED = ("id", "tile", "codes", "scale", "error")
 _LARGEST_CODE = 127
-# Far above what rounding can do to a cosine or its bound in double precision.
-_ROUNDING = 1e-9
-_VALUES_AT_ONCE = 1 << 20
+# An estimate is at most 4 and is rounded to single precision twice, which moves it under 5e-7.
+_ROUNDING = 1e-5
+_VALUES_AT_ONCE = 1 << 16
+# A tile holds about 8 MB in full precision at most, counting a vector's id, scale and the like.
+_VALUES_PER_TILE, _VALUES_BESIDE_VECTOR = 1 << 20, 8
+_MEETINGS_PER_TASK = 4
 
 
 def embedding_groups(
@@ -38,7 +43,8 @@ def embedding_groups(
 
     Equal vectors are compared once. Each label is cut into tiles, which meet as int8 codes. Only
     vectors with a possible link are then fetched in full, and only those pairs recomputed. A
-    meeting returns a count and a label for each vector, never pairs.
+    meeting returns a count and a label for each vector, never pairs. Tiles start at ``tile_rows``
+    and grow with their label, up to a fixed size in bytes, since each is sent to all the others.
 
     Rows with a null id or label, and vectors that are null, zero or hold a null or non-finite
     value, link with nothing. Ids should be unique; a repeated row counts as a copy of itself.
@@ -67,11 +73,20 @@ def embedding_groups(
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _tile_count(vectors: Column, dimensions: Column, tile_rows: int, tasks: int) -> Column:
+    """As few tiles as keep all tasks busy and fit in memory."""
+    enough = math.ceil(math.sqrt(2 * _MEETINGS_PER_TASK * tasks))
+    fewest = F.ceil(vectors * (dimensions + _VALUES_BESIDE_VECTOR) / _VALUES_PER_TILE)
+    return F.least(F.ceil(vectors / tile_rows), F.greatest(fewest, F.lit(enough)))
+
+
 def _links_by_tile(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """For each vector and pair of tiles: its ``links`` there, and the ``first`` id they lead to."""
+    tasks = shuffle_partitions(distinct.sparkSession)
+    options = {"threshold": threshold, "rows": tile_rows}
     shaped = distinct.withColumn("dimensions", F.size("embedding"))
     blocks = shaped.groupBy("label", "dimensions").agg(
-        F.ceil(F.count("*") / tile_rows).alias("tiles")
+        _tile_count(F.count("*"), F.col("dimensions"), tile_rows, tasks).alias("tiles")
     )
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "labels")
     seated = join_on(shaped, blocks, ["label", "dimensions"]).drop("label", "dimensions")
@@ -80,19 +95,18 @@ def _links_by_tile(distinct: DataFrame, threshold: float, tile_rows: int) -> Dat
     seated = stored(seated.select("*", "q.*").drop("q"), "codes")
 
     # Meetings are few bytes and much work, so adaptive execution must not merge their partitions.
-    tasks = shuffle_partitions(distinct.sparkSession)
     tiles = seated.groupBy("block", "tile", "tiles").agg(
         F.collect_list(F.struct(*_CODED)).alias("members")
     )
     halves = tiles.select("block", "members", tile_pair(F.col("tiles"))).repartition(tasks, *_PAIR)
     meetings = halves.groupBy(*_PAIR).agg(F.flatten(F.collect_list("members")).alias("members"))
     suspects = meetings.mapInArrow(
-        partial(_screen, threshold=threshold), "block long, low long, high long, id long"
+        partial(_screen, **options), "block long, low long, high long, id long"
     )
     in_full = F.sort_array(F.collect_list(F.struct(*_CODED, "copies", "embedding")))
-    hearings = join_on(suspects, seated, ["block", "id"]).groupBy(*_PAIR)
+    hearings = join_on(suspects, seated, ["block", "id"]).repartition(tasks, *_PAIR).groupBy(*_PAIR)
     return hearings.agg(in_full.alias("members")).mapInArrow(
-        partial(_confirm, threshold=threshold), "id long, links long, first long"
+        partial(_confirm, **options), "id long, links long, first long"
     )
 
 
@@ -123,42 +137,69 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Stru
 
 
 def _possible_pairs(
-    pair: dict, members: pa.StructArray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of members, one from each tile, whose cosine may reach the threshold."""
+    pair: dict, members: pa.StructArray, threshold: float, rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of members, one from each tile, whose cosine may reach the threshold.
+
+    They come for ``rows`` by ``rows`` members at a time, however large the tiles are.
+    """
     tiles, scales, errors = (members.field(name).to_numpy() for name in ("tile", "scale", "error"))
     codes = text_bytes(members.field("codes"))[0].view(np.int8).reshape(len(members), -1)
     # Floats multiply faster than NumPy's integers, and exactly while sums stay below 2^24.
     codes = codes.astype(np.float32 if codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else float)
-    low, high = np.flatnonzero(tiles == pair["low"]), np.flatnonzero(tiles == pair["high"])
-    highest = np.outer(scales[low], scales[high]) * (codes[low] @ codes[high].T)
-    highest += np.outer(1 + errors[low], 1 + errors[high]) - 1
-    is_possible = highest >= threshold - _ROUNDING
-    if pair["low"] == pair["high"]:
-        is_possible = np.triu(is_possible, 1)
-    left, right = np.nonzero(is_possible)
-    return low[left], high[right]
-
-
-def _screen(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    slack, needed, is_one_tile = 1 + errors, 1 + threshold - _ROUNDING, pair["low"] == pair["high"]
+
+    def parts(tile: int) -> list[np.ndarray]:
+        own = np.flatnonzero(tiles == tile)
+        return [own[start : start + rows] for start in range(0, len(own), rows)]
+
+    for low, high in product(parts(pair["low"]), parts(pair["high"])):
+        if is_one_tile and low[0] > high[0]:
+            continue
+        products = codes[low] @ codes[high].T
+        products *= scales[high].astype(codes.dtype)
+        # Most members are settled by their best product together with the largest error.
+        is_open = products.max(axis=1) * scales[low] + slack[low] * slack[high].max() >= needed
+        low = low[is_open]
+        highest = products[is_open] * scales[low, None] + np.outer(slack[low], slack[high])
+        is_possible = highest >= needed
+        if is_one_tile:
+            is_possible &= low[:, None] < high
+        left, right = np.nonzero(is_possible)
+        if len(left):
+            yield low[left], high[right]
+
+
+def _screen(
+    batches: Iterator[pa.RecordBatch], threshold: float, rows: int
+) -> Iterator[pa.RecordBatch]:
     for pair, members in _meetings(batches):
-        ends = np.concatenate(_possible_pairs(pair, members, threshold))
-        ids = members.field("id").take(np.flatnonzero(np.bincount(ends))).unique()
+        is_suspect = np.zeros(len(members), bool)
+        for left, right in _possible_pairs(pair, members, threshold, rows):
+            is_suspect[left] = is_suspect[right] = True
+        ids = members.field("id").filter(is_suspect).unique()
         yield pa.record_batch({name: np.full(len(ids), pair[name]) for name in _PAIR} | {"id": ids})
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _confirm(
+    batches: Iterator[pa.RecordBatch], threshold: float, rows: int
+) -> Iterator[pa.RecordBatch]:
     for pair, members in _meetings(batches):
-        count, (left, right) = len(members), _possible_pairs(pair, members, threshold)
+        count, ids, copies = len(members), members.field("id"), members.field("copies").to_numpy()
         vectors = _rescaled(members.field("embedding"))[0].reshape(count, -1)
-        norms, products = np.linalg.norm(vectors, axis=1), np.empty(len(left))
-        step = max(1, _VALUES_AT_ONCE // vectors.shape[1])
-        for part in (slice(start, start + step) for start in range(0, len(left), step)):
-            products[part] = np.einsum("ij,ij->i", vectors[left[part]], vectors[right[part]])
-        is_linked = products / (norms[left] * norms[right]) >= threshold
-        left, right = left[is_linked], right[is_linked]
-        ids, copies = members.field("id"), members.field("copies").to_numpy()
-        links = np.bincount(left, copies[right], count) + np.bincount(right, copies[left], count)
-        firsts = ids.take(component_labels(count, left, right))
-        rows = pa.record_batch({"id": ids, "links": links.astype(np.int64), "first": firsts})
-        yield rows.filter(links > 0)
+        norms, links, firsts = np.linalg.norm(vectors, axis=1), np.zeros(count), np.arange(count)
+        for left, right in _possible_pairs(pair, members, threshold, rows):
+            is_linked = _dots(vectors, left, right) / (norms[left] * norms[right]) >= threshold
+            left, right = left[is_linked], right[is_linked]
+            links += np.bincount(left, copies[right], count)
+            links += np.bincount(right, copies[left], count)
+            firsts = component_labels(count, firsts[left], firsts[right])[firsts]
+        found = {"id": ids, "links": links.astype(np.int64), "first": ids.take(firsts)}
+        yield pa.record_batch(found).filter(links > 0)
+
+
+def _dots(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    products, step = np.empty(len(left)), max(1, _VALUES_AT_ONCE // vectors.shape[1])
+    for part in (slice(start, start + step) for start in range(0, len(left), step)):
+        products[part] = np.einsum("ij,ij->i", vectors[left[part]], vectors[right[part]])
+    return products

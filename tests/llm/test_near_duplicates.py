@@ -82,7 +82,7 @@ def vectors_table(spark, rows):
     return with_clashing_columns(table(spark, rows, **types))
 
 
-@pytest.mark.parametrize("tile_rows", [1024, 16], ids=["one tile", "many tiles"])
+@pytest.mark.parametrize("tile_rows", [1024, 16, 3], ids=["one tile", "many tiles", "grown tiles"])
 def test_vector_groups_are_those_of_all_pairs(spark, tile_rows):
     chance = np.random.default_rng(0)
     centre = chance.normal(size=24)
