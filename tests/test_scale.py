@@ -130,6 +130,14 @@ def test_a_range_is_read_from_sorted_parts_and_few_buckets(spark, tmp_path):
         assert pq.read_table(file)["due"].drop_null().to_pandas().is_monotonic_increasing
 
 
+def test_a_large_batch_is_not_looked_up_in_a_tiny_table_by_one_task(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), ["id"])
+    table.write(0, spark.range(100))
+    with settings(spark, {**NO_AUTOMATIC_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        found = rows_of(table.lookup(spark.range(10_000)).select("id", F.spark_partition_id()))
+    assert len(found) == 100 and len({task for _, task in found}) == 8
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
