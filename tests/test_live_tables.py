@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snapfold.plans.definitions import sql_for
+from snapfold.session import settings
 from snapfold.sources.feeds import SNAPSHOT_SCHEMA
 from snapfold.sources.replay import arrival_waves
 from snapfold.streaming.launch import MissingCheckpointError
@@ -76,6 +77,15 @@ def test_a_stored_table_without_its_checkpoint_is_refused(spark, tmp_path, send)
         send(DistinctSnapshots, order("B"))
 
 
+def test_a_large_batch_is_spread_over_more_tasks_than_the_session_has(spark, send, monkeypatch):
+    monkeypatch.setattr("snapfold.streaming.live._ROWS_PER_TASK", 4)
+    orders = [order(str(number)) for number in range(50)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = send(DistinctSnapshots, *orders, *orders)
+    assert stored.count() == 50 and len(stored.inputFiles()) > 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_an_old_version_never_replaces_a_newer_one_however_long_the_silence(send):
     def status_after(updated_at, status):
         return send(LiveOrders, order("A", updated_at, order_status=status)).first().order_status
