@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold import storage
-from snapfold.models.orders import publication_of
-from snapfold.operators.joins import join_on
+from snapfold.models.orders import latest_states, order_publication, products_table, sellers_table
+from snapfold.operators.joins import join_on, without_keys
+from snapfold.session import cached
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sinks.tables import publish_by_date, replace_table, replace_tables
 from snapfold.sources.feeds import SNAPSHOT_SCHEMA
@@ -55,13 +56,16 @@ class ErasableHistory:
     def erase(self, customers: DataFrame) -> None:
         """Erase all rows that name one of these customers, and all other rows of their orders."""
         self._finish_erasure()
-        history = _with_digest(self._read("snapshots"))
+        history, names_order = self._read("snapshots"), F.col("order_id").isNotNull()
         due = customers.select("customer_id").dropna()
-        orders = join_on(history, due, ["customer_id"], "semi").select("digest").dropna().distinct()
-        staying = join_on(history, due, ["customer_id"], "anti")
-        staying = join_on(staying, orders, ["digest"], "anti")
-        replace_table(staying.drop("digest"), self._folder("staying"))
-        self._erased.write((self._erased.last_increment() or 0) + 1, orders)
+        theirs = join_on(history.where(names_order), due, ["customer_id"], "semi")
+        with cached(theirs.select("order_id").distinct()) as orders:
+            # A row that names an order goes with that order, so only the others need the customer.
+            keyless = join_on(history.where(~names_order), due, ["customer_id"], "anti")
+            staying = without_keys(history.where(names_order), orders).union(keyless)
+            replace_table(staying, self._folder("staying"))
+            digests = _with_digest(orders).select("digest")
+            self._erased.write((self._erased.last_increment() or 0) + 1, digests)
         self._finish_erasure()
 
     def _finish_erasure(self) -> None:
@@ -76,10 +80,16 @@ class ErasableHistory:
         # Of two snapshots that tie even in their ids, the one that was stored first wins.
         rank = F.struct("snapshot_id", -F.col("delivery"))
         snapshots = self._read("snapshots").withColumn("snapshot_id", rank)
-        publication = publication_of(snapshots, self._date)
         output_folder = storage.child(self._root, DEFAULT_OUTPUT_FOLDER)
-        replace_tables(self._spark, publication.tables, output_folder)
-        publish_by_date(publication.trusted, storage.child(self._root, TRUSTED_FOLDER, "orders"))
+        trusted_folder = storage.child(self._root, TRUSTED_FOLDER, "orders")
+        # The history is read twice, for its items and its latest states. All else comes from those.
+        products = products_table(snapshots)
+        products = replace_table(products, storage.child(output_folder, "products"))
+        with cached(latest_states(snapshots)) as latest:
+            publication = order_publication(latest, products, sellers_table(products), self._date)
+            others = {name: rows for name, rows in publication.tables.items() if name != "products"}
+            replace_tables(self._spark, others, output_folder)
+            publish_by_date(publication.trusted, trusted_folder)
 
     def _read(self, name: str) -> DataFrame:
         schema = f"{SNAPSHOT_SCHEMA.toDDL()}, delivery int"

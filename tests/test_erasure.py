@@ -5,6 +5,8 @@ import pytest
 
 from snapfold.models import erasure
 from snapfold.models.erasure import ErasableHistory
+from snapfold.operators import joins
+from snapfold.session import settings
 from snapfold.sources.published import open_tables
 from tests.builders import DAY, item, order, snapshots
 from tests.comparison import rows_of
@@ -36,3 +38,28 @@ def test_an_erasure_that_dies_is_finished_and_leaves_no_trace(spark, tmp_path, m
     assert sizes == {"orders": 2, "products": 2, "sellers": 1, "shipments": 2, "trusted_orders": 2}
     stored = [pq.ParquetFile(file).read().to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert "secret" not in str(stored)
+
+
+def test_rows_that_stay_are_not_shuffled_and_items_are_made_distinct_once(
+    spark, tmp_path, monkeypatch
+):
+    history, published = ErasableHistory(spark, str(tmp_path), DAY), []
+    monkeypatch.setattr(erasure, "publish_by_date", lambda rows, _: published.append(rows))
+    orders = [order(str(number), customer_id=f"c{number % 3}") for number in range(30)]
+    history.take_in(snapshots(spark, *orders).coalesce(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        history.erase(spark.sql("SELECT 'c0' AS customer_id"))
+
+    # A shuffle and its sort would have changed their order.
+    stored = pq.read_table(tmp_path / "history/snapshots")["order_id"].to_pylist()
+    assert stored == [str(number) for number in range(30) if number % 3]
+    assert any("/analytics/products/" in file for file in published[-1].inputFiles())
+
+
+@pytest.mark.parametrize("limit", [0, 1])
+def test_a_key_that_only_shares_a_hash_with_an_unwanted_one_stays(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", limit)
+    # The first two rows have the same hash, since hashing skips nulls.
+    rows = spark.createDataFrame([("x", None), (None, "x"), ("y", "y")] * 2, "a string, b string")
+    unwanted = spark.createDataFrame([("x", None)], rows.schema)
+    assert rows_of(joins.without_keys(rows, unwanted)) == [("y", "y")] * 2 + [(None, "x")] * 2
