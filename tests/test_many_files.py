@@ -17,6 +17,7 @@ from tests.odd_feeds import write_feeds
 
 FILE_PLANS = [
     "replay_with_wider_schema",
+    "input_retirement",
     "raw_archive_ingest",
 ]
 
