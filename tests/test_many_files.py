@@ -18,6 +18,7 @@ from tests.odd_feeds import write_feeds
 FILE_PLANS = [
     "replay_with_wider_schema",
     "input_retirement",
+    "order_stream_etl",
     "raw_archive_ingest",
 ]
 
