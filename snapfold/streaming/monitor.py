@@ -5,12 +5,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfold import storage
 from snapfold.functions.times import seconds_between
 from snapfold.process import Process
 from snapfold.session import shuffle_partitions
+from snapfold.sinks.archive import read_quarantine
 from snapfold.sinks.incremental import IncrementalTable
 from snapfold.sources.documents import each_document, parse_bodies
 from snapfold.sources.intake import describe_listed, list_landed, whole_files
+from snapfold.sources.landing import list_in_tasks, tasks_can_reach
 
 LOG_SCHEMA = (
     "batch_id bigint, published_at timestamp, files_taken bigint, documents_rejected bigint, "
@@ -39,8 +42,7 @@ class FreshnessMonitor:
         """Log a batch that has just been published."""
         published_at = F.lit(datetime.now(timezone.utc))
         self._files.write(batch_id, files.select("landed_path", "landed_at").distinct())
-        documents = each_document(parse_bodies(files, self._process.schema))
-        rejects = documents.where(F.col("reason").isNotNull())
+        rejects = self._rejects(files, batch_id)
         delay = seconds_between("landed_at", published_at)
         entry = self._files.written_by(batch_id).agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -60,12 +62,22 @@ class FreshnessMonitor:
             return self._spark.createDataFrame([], LOG_SCHEMA)
         return self._batches.read()
 
+    def _rejects(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """A batch is parsed again only if its rejects were quarantined together with others."""
+        folder = self._process.rejects_folder(batch_id)
+        if storage.exists(self._spark, storage.child(folder, "_SUCCESS")):
+            return read_quarantine(self._spark, folder)
+        documents = each_document(parse_bodies(files, self._process.schema))
+        return documents.where(F.col("reason").isNotNull())
+
     def _waiting_files(self) -> DataFrame:
         spark, root, pattern = self._spark, self._process.data_root, self._process.input_pattern
-        if self._process.intake is whole_files:
-            landed = describe_listed(spark, list_landed(spark, root, pattern))
-        else:
+        if self._process.intake is not whole_files:
             landed = self._process.intake(spark, spark.read, root, pattern)
+        elif tasks_can_reach(spark, root):
+            landed = list_in_tasks(spark, root, pattern)
+        else:
+            landed = describe_listed(spark, list_landed(spark, root, pattern))
         paths = landed.select(F.col("file_path").alias("landed_path"))
         paths = paths.coalesce(shuffle_partitions(spark)).distinct()
         return paths.join(self._files.read_near(paths), "landed_path", "anti")

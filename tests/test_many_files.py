@@ -55,3 +55,12 @@ def paths_kept_in_tasks(folder: Path) -> Iterator[str]:
 def test_landed_paths_stay_in_tasks(spark, tmp_path, name):
     with paths_kept_in_tasks(tmp_path) as data_dir:
         assert_matches_sql(getattr(ingest, name)(spark, data_dir), data_dir, sql_for(name))
+
+
+def test_the_monitor_neither_gathers_paths_nor_parses_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitor, "parse_bodies", lambda *_: 1 / 0)
+    with paths_kept_in_tasks(tmp_path) as data_dir:
+        log = ingest.stream_freshness_monitor(spark, data_dir, batches=2)
+        counts = log.select("batch_id", "files_taken", "files_waiting")
+        assert rows_of(counts) == [(0, 2, 2), (1, 2, 0)]
+        assert rows_of(log.groupBy().sum("documents_rejected")) == [(1,)]
