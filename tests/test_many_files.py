@@ -19,6 +19,7 @@ FILE_PLANS = [
     "replay_with_wider_schema",
     "input_retirement",
     "order_stream_etl",
+    "order_stream_restart",
     "raw_archive_ingest",
 ]
 
