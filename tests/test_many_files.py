@@ -20,6 +20,7 @@ FILE_PLANS = [
     "input_retirement",
     "order_stream_etl",
     "order_stream_restart",
+    "order_stream_over_archive",
     "raw_archive_ingest",
 ]
 
