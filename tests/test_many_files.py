@@ -22,6 +22,7 @@ FILE_PLANS = [
     "order_stream_restart",
     "order_stream_over_archive",
     "raw_archive_ingest",
+    "sender_layout_publish",
 ]
 
 
