@@ -1,5 +1,6 @@
 """The properties of physical plans and sessions that decide whether a job holds up on a cluster."""
 
+from datetime import date
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -7,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from snapfold.models.orders import latest_states, orders_table, wide_table
+from snapfold.models.orders import OrderState, latest_states, orders_table, wide_table
 from snapfold.operators import joins
 from snapfold.plans import all_plans
 from snapfold.session import default_settings, run_together, settings
 from snapfold.sinks.incremental import IncrementalTable
+from snapfold.sinks.merges import compare_versions
 from snapfold.sources import feeds
 from snapfold.workspace import materialize, new_folder, shared_folder
 from tests.builders import item, order, snapshots
@@ -163,3 +165,23 @@ def test_no_action_is_left_running_when_another_fails(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_stored_rows_are_not_broadcast_because_they_pack_well(spark, tmp_path, explain):
+    text = F.repeat(F.md5(F.col("id").cast("string")), 50)
+    rows = spark.range(20_000).withColumns({"version": F.lit(1), "text": text})
+    table = IncrementalTable(spark, str(tmp_path), ["id"])
+    table.write(0, rows)
+    compared = compare_versions(table, 1, rows.withColumn("version", F.col("id") % 4), ["version"])
+    assert "Broadcast" not in explain(compared)
+    actions = compared.groupBy("merge_action").count()
+    assert rows_of(actions) == [("ignored", 10_000), ("updated", 10_000)]
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_the_state_is_not_broadcast_to_make_the_wide_table(spark, tmp_path, explain):
+    state = OrderState(spark, str(tmp_path))
+    state.add(0, snapshots(spark, order("A"), order("B")))
+    wide = state.publication(date(2024, 7, 15)).trusted
+    assert "Broadcast" not in explain(wide)
+    assert rows_of(wide.select("order_id")) == [("A",), ("B",)]
