@@ -8,7 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from snapfold.models.orders import OrderState, latest_states, orders_table, wide_table
+from snapfold.models.base import Publication
+from snapfold.models.orders import (
+    OrderState,
+    latest_states,
+    order_summary,
+    orders_table,
+    publication_of,
+    wide_table,
+)
 from snapfold.operators import joins
 from snapfold.plans import all_plans
 from snapfold.session import default_settings, run_together, settings
@@ -185,3 +193,12 @@ def test_the_state_is_not_broadcast_to_make_the_wide_table(spark, tmp_path, expl
     wide = state.publication(date(2024, 7, 15)).trusted
     assert "Broadcast" not in explain(wide)
     assert rows_of(wide.select("order_id")) == [("A",), ("B",)]
+
+
+def test_the_summary_of_orders_broadcasts_no_published_table(spark, explain):
+    made = publication_of(snapshots(spark, order("A"), order("B", items=[])))
+    tables = {name: materialize(rows, name) for name, rows in made.tables.items()}
+    summary = order_summary(Publication(materialize(made.trusted, "trusted"), tables))
+    assert "Broadcast" not in explain(summary)
+    counts = summary.select("order_id", "product_rows", "wide_rows")
+    assert rows_of(counts) == [("A", 1, 1), ("B", 0, 0)]
